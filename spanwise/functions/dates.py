@@ -25,6 +25,9 @@ class Horizon:
         if self.last < self.first:
             raise ValueError(f"the horizon ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
     @classmethod
     def year(cls, year: int) -> Horizon:
         """A whole calendar year."""
@@ -49,6 +52,10 @@ class Horizon:
         """True for dates inside the horizon."""
         return column(day).between(self.first, self.last)
 
+    def holds_month(self, number: ColumnLike) -> Column:
+        """True for the ``month_number`` of a month that the horizon touches."""
+        return column(number).between(self.months[0], self.months[-1])
+
     @property
     def months(self) -> range:
         """The ``month_number`` of every month that the horizon touches."""

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
 from spanwise.functions.hashing import Algorithm, Encoding
-from spanwise.jobs.incremental import append_unseen, quarantine_nulls
-from spanwise.operators.replays import (
-    HASH,
-    first_sightings,
-    key_violations,
-    unseen_rows,
-    with_content_hash,
-)
+from spanwise.jobs.incremental import append_unseen, not_yet_stored, quarantine_nulls
+from spanwise.operators.replays import HASH, first_sightings, key_violations, with_content_hash
 from spanwise.sources import schemas
 from spanwise.sources.store import CommitConflict, Store
 from spanwise.sources.tables import Source, read_input
@@ -44,9 +38,8 @@ def log_events(
 
     Rows that the delimited encoding can't hash, because a field is null, are quarantined.
     """
-    if encoding == "delimited":
-        batch = quarantine_nulls(store, batch, fields)
-    hashed = with_content_hash(batch, fields, algo=algo, encoding=encoding)
+    rows = _hashable(store, batch, fields, encoding)
+    hashed = with_content_hash(rows, fields, algo=algo, encoding=encoding)
     firsts = first_sightings(hashed.withColumn("_seen", _stamp(seen_at)), fields, "_seen")
     return append_unseen(store, LOG, firsts, HASH, keys_from=hashed)
 
@@ -64,23 +57,15 @@ def ingest(
 
     ``seen_at`` is the column or the time to store as ``first_seen_at``, by default now. Rows that
     are already logged are always skipped. A null hash, or a new one that occurs twice, raises
-    ``KeyViolation``; with ``on_conflict="ignore"`` the first is quarantined and the second kept once.
-
-    Loaders may share a log. One that loses the race to commit compares its rows with the log
-    again; since the other one got through, all of them finish.
+    ``KeyViolation``. With ``on_conflict="ignore"``, a row without a hash is quarantined and a
+    repeated one is kept once. Several loaders may write to one log at the same time.
     """
     if on_conflict not in ("error", "ignore"):
         raise ValueError(f"unknown on_conflict {on_conflict!r}; use 'error' or 'ignore'")
-    while True:
-        store = Store(batch.sparkSession, location)
-        if on_conflict == "error":
-            _check_key(store, with_content_hash(batch, fields, algo=algo, encoding=encoding))
-        added = log_events(store, batch, fields, seen_at, algo, encoding)
-        try:
-            store.commit()
-        except CommitConflict:
-            continue
-        return added.count()
+    store = Store(batch.sparkSession, location)
+    if on_conflict == "error":
+        _check_key(store, with_content_hash(batch, fields, algo=algo, encoding=encoding))
+    return _commit_events(store, batch, fields, seen_at, algo, encoding).count()
 
 
 def load_polls(
@@ -90,12 +75,41 @@ def load_polls(
     algo: Algorithm = "md5",
     encoding: Encoding = "delimited",
 ) -> DataFrame:
-    """Load staged polls into ``event_log``, stamping each content with the first poll that had it."""
+    """Load staged polls into ``event_log``, stamping each content with its first poll."""
     batch = read_input(spark, polls, schemas.STAGING_EVENTS)
-    ingest(batch, output, EVENT_FIELDS, POLL, "ignore", algo, encoding)
+    _commit_events(Store(spark, output), batch, EVENT_FIELDS, POLL, algo, encoding)
     return Store(spark, output).read(LOG)
 
 
+def _commit_events(
+    store: Store,
+    batch: DataFrame,
+    fields: Sequence[str],
+    seen_at: str | datetime | None,
+    algo: Algorithm,
+    encoding: Encoding,
+) -> DataFrame:
+    """Log and commit a batch, and return the rows that were added.
+
+    A loader that loses the race to commit compares the rows that it meant to add with the log
+    again. Each loss is another loader's success, so all of them finish.
+    """
+    added = log_events(store, batch, fields, seen_at, algo, encoding)
+    while True:
+        try:
+            store.commit()
+            return added
+        except CommitConflict:
+            store = Store(store.spark, store.location)
+            _hashable(store, batch, fields, encoding)
+            added = append_unseen(store, LOG, added, HASH)
+
+
+def _hashable(store: Store, batch: DataFrame, fields: Sequence[str], encoding: Encoding) -> DataFrame:
+    """Quarantine the rows that the encoding can't hash, and return the others."""
+    return quarantine_nulls(store, batch, fields) if encoding == "delimited" else batch
+
+
 def _stamp(seen_at: str | datetime | None) -> Column:
     if seen_at is None:
         return F.localtimestamp()
@@ -103,7 +117,6 @@ def _stamp(seen_at: str | datetime | None) -> Column:
 
 
 def _check_key(store: Store, hashed: DataFrame) -> None:
-    hashes = hashed.select(HASH)
-    new = unseen_rows(hashes, store.read(LOG)) if LOG in store else hashes
+    new = not_yet_stored(store, LOG, hashed.select(HASH), HASH)
     if found := key_violations(new, [HASH]).first():
         raise KeyViolation(f"{found.violation}: {found.row_count} row(s) with hash {found[HASH]}")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.hashing import fingerprint
-from spanwise.operators.lookups import broadcast_if_small, join_on_keys
+from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
 from spanwise.operators.replays import unseen_rows
+from spanwise.settings import SMALL_TABLE_BYTES
 from spanwise.sources.scratch import materialize
 from spanwise.sources.store import Store, part_name
 
@@ -33,13 +34,28 @@ def arrival_batches(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     return [*batches, df]
 
 
+def not_yet_stored(
+    store: Store, table: str, rows: DataFrame, key: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key the table doesn't hold.
+
+    The keys of a small batch are sent to a large table, which is then scanned but not shuffled.
+    ``keys_from`` may be a DataFrame with the batch's keys that is cheaper to compute.
+    """
+    if table not in store:
+        return rows
+    known = store.read(table)
+    wanted = (rows if keys_from is None else keys_from).select(key)
+    if _is_large(store, table) and fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), key, "left_semi")
+    return unseen_rows(rows, known, key)
+
+
 def append_unseen(
     store: Store, table: str, rows: DataFrame, key: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Append the rows, one per key, whose key the table doesn't hold yet. Returns those rows."""
-    if table in store:
-        rows = unseen_rows(rows, store.read(table), key, keys_from)
-    return store.append(table, rows)
+    """Append the rows, one per key, that are ``not_yet_stored``. Returns those rows."""
+    return store.append(table, not_yet_stored(store, table, rows, key, keys_from))
 
 
 def quarantine(store: Store, rejected: DataFrame) -> None:
@@ -71,15 +87,16 @@ def revise(
     initial: DataFrame,
     reach: Column | None = None,
 ) -> None:
-    """Replace the stored rows of some keys by ``recompute`` of those rows.
+    """Replace a table, or ``initial`` if it doesn't exist yet, by ``recompute`` of its rows.
 
-    ``touched`` has one row per key. ``reach`` may narrow a key's rows by a condition on them and
-    the other columns of ``touched``. The table is stored by ``part``, a calendar period, and only
-    the parts in which a row really changes are written again. A table that doesn't exist yet
-    starts as ``recompute(initial)``.
+    A small table is recomputed whole. One that has grown large is stored by ``part``, a calendar
+    period; only the keys in ``touched`` are recomputed, and only the parts in which a row really
+    changes are written again. ``reach`` may narrow a key's rows further, by a condition on them
+    and the other columns of ``touched``. ``recompute`` must return all other rows as they are.
     """
-    if table not in store:
-        store.replace(table, recompute(initial), part)
+    if not store.has_parts(table):
+        stored = store.read(table) if table in store else initial
+        store.replace(table, recompute(stored), part if _is_large(store, table) else None)
         return
     touched = broadcast_if_small(materialize(touched))
     before = join_on_keys(store.read(table), touched, keys, "left_semi", reach)
@@ -89,6 +106,10 @@ def revise(
         store.replace_parts(table, others.unionByName(after), part, changed)
 
 
+def _is_large(store: Store, table: str) -> bool:
+    return store.size(table) > SMALL_TABLE_BYTES.of(store.spark)
+
+
 def _changed_parts(before: DataFrame, after: DataFrame, part: Column) -> list[str]:
     differing = (
         before.withColumn("_sign", F.lit(-1))

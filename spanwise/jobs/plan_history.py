@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import ColumnLike
-from spanwise.jobs.incremental import quarantine, revise
+from spanwise.jobs.incremental import not_yet_stored, quarantine, revise
 from spanwise.operators.changes import (
     apply_changes,
     history_entries,
@@ -20,7 +20,6 @@ from spanwise.operators.dimensions import (
     versions_as_of,
 )
 from spanwise.operators.joins import as_of_join
-from spanwise.operators.replays import unseen_rows
 from spanwise.operators.timelines import Bounds, end_included, winning_timeline
 from spanwise.sources import schemas
 from spanwise.sources.store import Store, publish
@@ -63,9 +62,7 @@ def fold_changes(
     ``seen_changes``, and the rejected ones in ``quarantine`` too.
     """
     history = store.read(HISTORY) if HISTORY in store else initial
-    fresh = changes.distinct()
-    if SEEN_CHANGES in store:
-        fresh = unseen_rows(fresh, store.read(SEEN_CHANGES), "change_id", keys_from=changes)
+    fresh = not_yet_stored(store, SEEN_CHANGES, changes.distinct(), "change_id", keys_from=changes)
     issued = "change_id" if in_issue_order else None
     screened = store.append(
         SEEN_CHANGES, screen_changes(history, fresh, CUSTOMER, PLAN, "effective_date", issued)
@@ -142,6 +139,6 @@ def rebuild_plan_history(
     )
     store = Store(spark, output)
     quarantine(store, entries.where(F.isnotnull("reason")))
-    store.replace(HISTORY, rebuild_history(entries, CUSTOMER, PLAN, "change_id"), F.year("valid_to"))
+    store.replace(HISTORY, rebuild_history(entries, CUSTOMER, PLAN, "change_id"))
     store.commit()
     return store.read(HISTORY)

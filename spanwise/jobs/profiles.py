@@ -31,24 +31,34 @@ def fold_profile_polls(store: Store, polls: DataFrame) -> None:
     A late poll can turn a later, unchanged one into a change, so all polls are kept in
     ``observations``. A customer's history is rebuilt from the day of their earliest new poll.
     """
-    earlier = store.read(OBSERVATIONS) if OBSERVATIONS in store else None
-    polls = store.append(OBSERVATIONS, polls)
-    day, rebuild_from = F.col("polled_at").cast("date"), F.col("rebuild_from")
-    touched = polls.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
-    part = F.trunc("valid_to", "quarter")
-    if earlier is None:
-        first = build_history(polls, CUSTOMER, PROFILE, "polled_at", bounds="half_open")
-        store.replace(HISTORY, first, part)
+    rebuild_from = F.col("rebuild_from")
+    day = F.col("polled_at").cast("date")
+    if HISTORY not in store:
+        first = store.append(OBSERVATIONS, polls)
+        history = build_history(first, CUSTOMER, PROFILE, "polled_at", bounds="half_open")
+        store.replace(HISTORY, history)
         return
+    new = store.append(OBSERVATIONS, polls)
+    touched = new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
     limits = broadcast_if_small(touched)
-    relevant = join_on_keys(earlier, limits, CUSTOMER, "left_semi", day >= rebuild_from)
-    observed = observed_timeline(relevant.unionByName(polls), CUSTOMER, PROFILE, "polled_at")
+    recent = join_on_keys(store.read(OBSERVATIONS), limits, CUSTOMER, "left_semi", day >= rebuild_from)
+    observed = observed_timeline(recent, CUSTOMER, PROFILE, "polled_at")
 
     def with_polls(stored: DataFrame) -> DataFrame:
-        # The version in force just before stands in for all the polls that aren't read again.
-        in_force = join_on_keys(stored, limits, CUSTOMER, "left_semi", F.col("valid_from") < rebuild_from)
-        opening = in_force.select(*CUSTOMER, F.col("valid_from").alias("since"), *PROFILE)
-        return to_versions(observed.unionByName(opening), CUSTOMER, PROFILE, "half_open")
+        # The versions that began earlier stand in for all the polls that aren't read again.
+        outdated = F.col("valid_from") >= rebuild_from
+        earlier = join_on_keys(stored, limits, CUSTOMER, "left_anti", outdated).select(
+            *CUSTOMER, F.col("valid_from").alias("since"), *PROFILE
+        )
+        return to_versions(observed.unionByName(earlier), CUSTOMER, PROFILE, "half_open")
 
-    reach = F.col("valid_to") >= rebuild_from
-    revise(store, HISTORY, CUSTOMER, touched, with_polls, part, store.read(HISTORY), reach)
+    revise(
+        store,
+        HISTORY,
+        CUSTOMER,
+        touched,
+        with_polls,
+        part=F.trunc("valid_to", "quarter"),
+        initial=store.read(HISTORY),
+        reach=F.col("valid_to") >= rebuild_from,
+    )

@@ -8,7 +8,13 @@ from spanwise.jobs.snapshots import DELIVERY, RESOLVED, SPAN_KEY
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.snapshots import resolve_snapshots
 from spanwise.sources import schemas
-from spanwise.sources.roster_lines import ROSTER_FIELDS, parse_roster_lines
+from spanwise.sources.roster_lines import (
+    DROP_SCHEMA,
+    ROSTER_FIELDS,
+    number_lines,
+    parse_roster_lines,
+    with_origin,
+)
 from spanwise.sources.scratch import materialize
 from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, read_input
@@ -19,6 +25,12 @@ _DROP = ["file_name", DELIVERY]
 _LINE = [*_DROP, "line_no"]
 
 
+def load_roster_files(spark: SparkSession, drops: str, output: str) -> DataFrame:
+    """Load the CSV files under ``<drops>/file_received_date=<day>/``; a reload adds nothing."""
+    lines = number_lines(with_origin(spark.read.schema(DROP_SCHEMA).text(drops)))
+    return load_roster_lines(spark, lines, output)
+
+
 def load_roster_lines(spark: SparkSession, lines: Source, output: str) -> DataFrame:
     """Append good lines to ``snapshots`` and bad ones to ``quarantine``; a reload adds nothing.
 

@@ -11,11 +11,11 @@ from spanwise.jobs.event_log import log_events
 from spanwise.jobs.incremental import revise
 from spanwise.operators.islands import (
     SESSION_GAP,
-    Measures,
     join_fragments,
     session_fragments,
     summarize_sessions,
 )
+from spanwise.operators.ordered import Measures
 from spanwise.operators.sketches import daily_sketches, merge_sketches
 from spanwise.sources import schemas
 from spanwise.sources.store import Store, publish

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from spanwise.functions.clock import instant
 from spanwise.functions.columns import all_present
 from spanwise.jobs.event_log import EVENT_FIELDS, LOG, POLL
-from spanwise.jobs.incremental import append_unseen
-from spanwise.operators.replays import HASH, first_sightings, unseen_rows, with_content_hash
+from spanwise.jobs.incremental import append_unseen, not_yet_stored
+from spanwise.operators.replays import HASH, first_sightings, with_content_hash
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, local_table, read_input
@@ -65,7 +65,7 @@ def load_whole_polls(spark: SparkSession, polls: Source, output: str) -> DataFra
         store.append(VERDICTS, local_table(spark, verdicts, _VERDICT_SCHEMA))
         store.commit()
         log_rows = verdicts[-1].log_rows
-    return store.read_or_empty(VERDICTS, like=local_table(spark, [], _VERDICT_SCHEMA))
+    return store.read(VERDICTS) if VERDICTS in store else local_table(spark, [], _VERDICT_SCHEMA)
 
 
 def _of_polls(staged: DataFrame, times: Sequence[datetime]) -> DataFrame:
@@ -77,12 +77,11 @@ def _unlogged_counts(store: Store, hashed: DataFrame, group: Sequence[Row]) -> d
     index = F.array_position(F.array(*[instant(poll[POLL]) for poll in group]), F.col(POLL)) - 1
     rows = _of_polls(hashed, [poll[POLL] for poll in group if poll.complete])
     sightings = rows.groupBy(HASH, index.cast("int").alias("poll")).count()
-    if LOG in store:
-        sightings = unseen_rows(sightings, store.read(LOG), keys_from=rows)
     before = Window.partitionBy(HASH).orderBy("poll").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("poll"))).over(before)
     counts = (
-        sightings.withColumn("earlier", F.coalesce(earlier, F.lit(0)))
+        not_yet_stored(store, LOG, sightings, HASH, keys_from=rows)
+        .withColumn("earlier", F.coalesce(earlier, F.lit(0)))
         .groupBy("poll", "earlier")
         .agg(F.count("*").alias("hashes"), F.bool_or(F.col("count") > 1).alias("repeated"))
     )

@@ -15,6 +15,7 @@ from spanwise.functions.dates import Horizon, day_count, month_number, month_sta
 from spanwise.operators.islands import merge_spans
 from spanwise.operators.joins import Span, as_of_join, overlap_join
 from spanwise.operators.spans import clip_spans, day_spine, month_spine, proper_spans
+from spanwise.sources.scratch import materialize
 
 
 def coverage_gaps(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -82,7 +83,7 @@ def monthly_census(
         F.sum(F.col("started") - F.col("ended")).over(Window.orderBy("day")).alias("covered"),
         F.col("started").alias("joined"),
         F.col("ended").alias("lapsed"),
-    ).where(month_number("month_start").between(horizon.months[0], horizon.months[-1]))
+    ).where(horizon.holds_month(month_number("month_start")))
 
 
 def cohort_retention(
@@ -127,7 +128,7 @@ def period_exposure(
     def shape(kind: str, first: str, last: str) -> dict:
         return {"_kind": kind, "_first": F.col(first), "_last": F.col(last)}
 
-    shapes = (
+    shapes = materialize(
         _linked_windows(df, keys, start, end)
         .select(
             rows_of(

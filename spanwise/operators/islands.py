@@ -5,7 +5,7 @@ a gap. That happens before the shuffle, and leaves even the busiest key one row
 window that joins cells into islands. Operators that need every row use ``OrderedRows``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import minutes_between, time_cell
 from spanwise.functions.columns import ColumnLike
-from spanwise.operators.ordered import Aggregate, OrderedRows
+from spanwise.operators.ordered import Measures, OrderedRows
 from spanwise.operators.spans import proper_spans
 
 SESSION_GAP = timedelta(minutes=30)
 
-Measures = Mapping[str, tuple[Aggregate, ColumnLike]]
-
 
 def event_gaps(
     df: DataFrame, keys: Sequence[str], ts: str, tie_break: Sequence[ColumnLike] = ()

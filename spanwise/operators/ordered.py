@@ -24,6 +24,8 @@ from spanwise.settings import MAX_KEY_ROWS
 from spanwise.sources.scratch import materialize
 
 Aggregate = Callable[[ColumnLike], Column]
+Measures = Mapping[str, tuple[Aggregate, ColumnLike]]
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 # These two limits bound everything that is collected or broadcast here. A key that misses the
 # list holds under 1/4096 of the rows and takes the ordinary window.
@@ -96,49 +98,50 @@ class OrderedRows:
         """Order a table whose keys are known to be small, such as one row per key and day."""
         return cls(keys, sort_order(order), df)
 
-    def nearby(
-        self,
-        columns: Callable[[WindowSpec], dict[str, Column]],
-        preceding: int = 0,
-        following: int = 0,
-    ) -> Self:
+    def nearby(self, columns: WindowColumns, preceding: int = 0, following: int = 0) -> Self:
         """Add window columns that look no further than so many rows back and ahead."""
         whole = self.whole.withColumns(columns(self._whole_window()))
         if self.sliced is None:
             return replace(self, whole=whole)
-        place = F.col(_PLACE)
-        needed_by = F.sequence(
-            self._slice_of(F.greatest(place - following, F.lit(0))),
-            self._slice_of(place + preceding),
-        )
-        sliced = (
-            self.sliced.withColumn(_SLICE, F.explode(needed_by))
-            .withColumns(columns(self._slice_window()))
-            .where(F.col(_SLICE) == self._slice_of(place))
-        )
+        sliced = self._sliced_nearby(self.sliced, columns, preceding, following)
         return replace(self, whole=whole, sliced=sliced)
 
-    def running(self, measures: Mapping[str, tuple[Aggregate, ColumnLike]]) -> Self:
+    def running(self, measures: Measures) -> Self:
         """Add ``F.sum``, ``F.max`` or ``F.min`` of a value from the key's first row to this one."""
-
-        def so_far(window: WindowSpec) -> dict[str, Column]:
-            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return {name: fn(value).over(frame) for name, (fn, value) in measures.items()}
-
         if any(fn not in _COMBINE for fn, _ in measures.values()):
             raise ValueError("a running measure must be F.sum, F.max or F.min")
-        whole = self.whole.withColumns(so_far(self._whole_window()))
+        whole = self.whole.withColumns(_so_far(measures, self._whole_window()))
+        sliced = None if self.sliced is None else self._sliced_running(self.sliced, measures)
+        return replace(self, whole=whole, sliced=sliced)
+
+    def ranks(self, ranked_by: Sequence[str]) -> Self:
+        """Add ``row_num``, ``rnk`` and ``dense_rnk``.
+
+        The order must begin with the columns ``ranked_by``; rows equal in those share their ranks.
+        """
+        by_value = Window.partitionBy(*self.keys).orderBy(*self.order[: len(ranked_by)])
+        whole = self.whole.withColumns(
+            {
+                "row_num": F.row_number().over(self._whole_window()).cast("long"),
+                "rnk": F.rank().over(by_value).cast("long"),
+                "dense_rnk": F.dense_rank().over(by_value).cast("long"),
+            }
+        )
         if self.sliced is None:
             return replace(self, whole=whole)
-        own = self.sliced.withColumns(so_far(self._slice_window()))
-        combined = {
-            name: _COMBINE[fn](F.col(name), F.col(f"_carried_{name}")).cast(
-                whole.schema[name].dataType
-            )
-            for name, (fn, _) in measures.items()
+        value, leads, place = F.struct(*ranked_by), F.col("_leads"), F.col(_PLACE)
+        flagged = self._sliced_nearby(
+            self.sliced, lambda window: {"_leads": ~value.eqNullSafe(F.lag(value).over(window))}, 1, 0
+        )
+        measures = {
+            "_first": (F.min, place),
+            "rnk": (F.max, F.when(leads, place)),
+            "dense_rnk": (F.sum, leads.cast("int")),
         }
-        sliced = join_on_keys(own, F.broadcast(self._carried(measures)), [*self.keys, _SLICE])
-        return replace(self, whole=whole, sliced=sliced.withColumns(combined).select(own.columns))
+        sliced = self._sliced_running(flagged, measures).withColumns(
+            {"row_num": place - F.col("_first") + 1, "rnk": F.col("rnk") - F.col("_first") + 1}
+        )
+        return replace(self, whole=whole, sliced=sliced.drop("_leads", "_first"))
 
     def with_columns(self, columns: dict[str, Column]) -> Self:
         """Add or replace columns that depend on their own row only."""
@@ -175,19 +178,39 @@ class OrderedRows:
     def _slice_of(self, place: Column) -> Column:
         return quotient(place, self.slice_rows)
 
-    def _carried(self, measures: Mapping[str, tuple[Aggregate, ColumnLike]]) -> DataFrame:
-        """One row per key and slice, with each measure over the key's earlier slices."""
-        earlier = (
-            Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    def _sliced_nearby(
+        self, rows: DataFrame, columns: WindowColumns, preceding: int, following: int
+    ) -> DataFrame:
+        """Lend each row to the slices that can see it, and keep it only in its own."""
+        place = F.col(_PLACE)
+        seen_by = F.sequence(
+            self._slice_of(F.greatest(place - following, F.lit(0))),
+            self._slice_of(place + preceding),
         )
-        per_slice = self.sliced.groupBy(_SLICE, *self.keys).agg(
-            *[fn(value).alias(name) for name, (fn, value) in measures.items()]
+        return (
+            rows.withColumn(_SLICE, F.explode(seen_by))
+            .withColumns(columns(self._slice_window()))
+            .where(F.col(_SLICE) == self._slice_of(place))
         )
-        return per_slice.select(
-            _SLICE,
-            *self.keys,
-            *[fn(name).over(earlier).alias(f"_carried_{name}") for name, (fn, _) in measures.items()],
+
+    def _sliced_running(self, rows: DataFrame, measures: Measures) -> DataFrame:
+        """Combine each slice's own running values with those of all its key's earlier slices."""
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        carries = {f"_carried_{name}": measure for name, measure in measures.items()}
+        carried = (
+            rows.groupBy(_SLICE, *self.keys)
+            .agg(*[fn(value).alias(name) for name, (fn, value) in carries.items()])
+            .withColumns({name: fn(name).over(earlier) for name, (fn, _) in carries.items()})
         )
+        own = rows.withColumns(_so_far(measures, self._slice_window()))
+        types = dict(own.dtypes)
+        combined = {
+            name: _COMBINE[fn](F.col(name), F.col(f"_carried_{name}")).cast(types[name])
+            for name, (fn, _) in measures.items()
+        }
+        joined = join_on_keys(own, F.broadcast(carried), [*self.keys, _SLICE])
+        return joined.withColumns(combined).drop(*carries)
 
     def _renumbered(self) -> Self:
         if self.sliced is None:
@@ -197,6 +220,11 @@ class OrderedRows:
         return replace(self, sliced=numbered.withColumn(_SLICE, self._slice_of(F.col(_PLACE))))
 
 
+def _so_far(measures: Measures, window: WindowSpec) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: fn(value).over(frame) for name, (fn, value) in measures.items()}
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 

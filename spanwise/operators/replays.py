@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import all_present
 from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_hash, fingerprint
-from spanwise.operators.lookups import broadcast_if_small, fits_broadcast
+from spanwise.operators.lookups import broadcast_if_small
 from spanwise.sources.scratch import materialize
 
 HASH = "event_hash"
@@ -35,19 +35,9 @@ def first_sightings(hashed: DataFrame, fields: Sequence[str], seen_at: str) -> D
     )
 
 
-def unseen_rows(
-    batch: DataFrame, target: DataFrame, key: str = HASH, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """The rows of ``batch`` whose key isn't in ``target``, of which only that column is read.
-
-    The keys of a small batch are sent to the target, so that a large target isn't shuffled.
-    ``keys_from`` may be a table with the batch's keys that is cheaper to compute.
-    """
-    wanted = (batch if keys_from is None else keys_from).select(key)
-    known = target.select(key)
-    if fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), key, "left_semi")
-    return batch.join(known, key, "left_anti").select(*batch.columns)
+def unseen_rows(batch: DataFrame, target: DataFrame, key: str = HASH) -> DataFrame:
+    """The rows of ``batch`` whose key isn't in ``target``, of which only that column is read."""
+    return batch.join(target.select(key), key, "left_anti").select(*batch.columns)
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

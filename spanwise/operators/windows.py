@@ -35,20 +35,27 @@ class Series(OrderedRows):
     def frame_totals(self, value: str, lo: int | None, hi: int) -> Self:
         """Add ``frame_sum``, ``frame_count`` and ``frame_avg`` over the rows ``lo`` to ``hi``.
 
-        The bounds are offsets from this row; ``lo=None`` with ``hi=0`` is all rows so far.
+        The bounds are offsets from this row; ``lo=None`` reaches back to the key's first row.
         """
 
-        def totals(window: WindowSpec) -> dict[str, Column]:
-            frame = window.rowsBetween(lo, hi)
-            return {"frame_sum": F.sum(value).over(frame), "frame_count": F.count(value).over(frame)}
+        def within(window: WindowSpec) -> dict[str, Column]:
+            rows = window.rowsBetween(lo, hi)
+            return {"frame_sum": F.sum(value).over(rows), "frame_count": F.count(value).over(rows)}
 
-        if lo is not None and hi is not None:
-            summed = self.nearby(totals, max(-lo, 0), max(hi, 0))
-        elif (lo, hi) == (None, 0):
+        def as_of_last_row(window: WindowSpec) -> dict[str, Column]:
+            rows = window.rowsBetween(min(hi, 0), hi)
+            return {
+                "frame_sum": F.last("frame_sum").over(rows),
+                "frame_count": F.coalesce(F.last("frame_count").over(rows), F.lit(0)),
+            }
+
+        if lo is not None:
+            summed = self.nearby(within, max(-lo, 0), max(hi, 0))
+        else:
             present = F.col(value).isNotNull().cast("int")
             summed = self.running({"frame_sum": (F.sum, value), "frame_count": (F.sum, present)})
-        else:
-            raise ValueError("an unbounded row frame must run from the first row to this one")
+            if hi != 0:
+                summed = summed.nearby(as_of_last_row, max(-hi, 0), max(hi, 0))
         like = self.whole.schema[value].dataType
         return summed.with_columns({"frame_avg": mean("frame_sum", "frame_count", like)})
 
@@ -89,23 +96,6 @@ class Series(OrderedRows):
             {name: F.coalesce(name, F.lit(fill).cast(types[name].dataType)) for name in names}
         )
 
-    def ranks(self, ranked_by: Sequence[str]) -> Self:
-        """Add ``row_num``, ``rnk`` and ``dense_rnk``; rows equal in ``ranked_by`` share the ranks.
-
-        ``ranked_by`` must be the columns that the order begins with.
-        """
-        peers = F.struct(*ranked_by)
-        first_peer = F.col("_first_peer")
-        return (
-            self.nearby(
-                lambda window: {"_first_peer": ~peers.eqNullSafe(F.lag(peers).over(window))}, 1
-            )
-            .running({"row_num": (F.sum, F.lit(1)), "_distinct": (F.sum, first_peer.cast("int"))})
-            .running({"rnk": (F.max, F.when(first_peer, F.col("row_num")))})
-            .with_columns({"dense_rnk": F.col("_distinct")})
-            .drop("_first_peer", "_distinct")
-        )
-
 
 def running_total(
     df: DataFrame,
@@ -198,16 +188,25 @@ def frame_aggregate(
     lo: int | None,
     hi: int | None,
 ) -> DataFrame:
-    """Add ``frame_<fn>`` over an explicit frame of rows, or of days around one date column."""
+    """Add ``frame_<fn>`` over an explicit frame of rows, or of days around one date column.
+
+    ``lo`` and ``hi`` are offsets from the row, and None is no bound.
+    """
     if fn not in _FRAME_COLUMNS:
         raise ValueError(f"unknown aggregate {fn!r}; use one of {', '.join(_FRAME_COLUMNS)}")
-    if frame == "rows":
-        totals = Series.of(df, keys, order).frame_totals(value, lo, hi).rows()
-    elif frame == "range" and len(order) == 1:
+    if frame != "rows" and (frame != "range" or len(order) != 1):
+        raise ValueError("the frame must be 'rows', or 'range' ordered by one date column")
+    if lo is None and hi is None:
+        totals = _key_totals(df, keys, value)
+    elif frame == "range":
         totals = range_totals(df, keys, order[0], value, lo, hi)
+    elif hi is None:
+        # Spark sums a frame that runs to the end anew for every row; backwards it is a running sum.
+        backwards = Series.of(df, keys, order).row_number("_row").reordered([F.desc("_row")])
+        totals = backwards.frame_totals(value, None, -lo).rows().drop("_row")
     else:
-        raise ValueError("the frame must be 'rows', or 'range' ordered by one date column")
-    return totals.drop(*[name for other, name in _FRAME_COLUMNS.items() if other != fn])
+        totals = Series.of(df, keys, order).frame_totals(value, lo, hi).rows()
+    return totals.select(*df.columns, _FRAME_COLUMNS[fn])
 
 
 def share_of_total(
@@ -215,9 +214,9 @@ def share_of_total(
 ) -> DataFrame:
     """Add the key's total and each row's fraction of it, which is null if the total is 0."""
     total, share = names
-    totals = df.groupBy(*keys).agg(F.sum(value).alias(total))
-    totalled = join_on_keys(df, totals, keys) if keys else df.withColumn(total, totals.scalar())
-    return totalled.withColumn(share, ratio(value, total))
+    return _key_totals(df, keys, value).select(
+        *df.columns, F.col("frame_sum").alias(total), ratio(value, "frame_sum").alias(share)
+    )
 
 
 def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
@@ -239,3 +238,15 @@ def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str, value: st
             filled.alias("is_filled"),
         )
     )
+
+
+def _key_totals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the frame columns over each whole key, by a join, since Spark can split that."""
+    measures = {"frame_sum": F.sum(value), "frame_count": F.count(value)}
+    totals = df.groupBy(*keys).agg(*[measure.alias(name) for name, measure in measures.items()])
+    if keys:
+        totalled = join_on_keys(df, totals, keys)
+    else:
+        totalled = df.withColumns({name: totals.select(name).scalar() for name in measures})
+    like = df.schema[value].dataType
+    return totalled.withColumn("frame_avg", mean("frame_sum", "frame_count", like))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import rows_of
 from spanwise.functions.dates import Horizon, month_number, month_start, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import with_rate
@@ -86,6 +87,50 @@ def month_end_recurring_revenue(
     )
 
 
+def recurring_revenue_movements(
+    spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
+) -> DataFrame:
+    """Why recurring revenue moved from one month end to the next, by customers and amount.
+
+    A ``movement`` is ``joined``, ``left``, ``changed_plan`` or ``changed_price``. A plan without a
+    price counts as 0, so a month's movements add up to the change in its recurring revenue.
+    """
+    observed = horizon.whole_months().widened(days_before=1)
+    history = load(spark, sf_dir, "customer_plan_history").where(F.isnotnull("plan_code"))
+    held = month_end_versions(history, CUSTOMER, PLAN, observed)
+    month, plan, rate = F.col("month"), F.col("plan_code"), F.col("rate")
+    by_month = Window.partitionBy(*CUSTOMER).orderBy(month)
+    stayed = F.lag(month).over(by_month) == month - 1
+    steps = (
+        with_rate(held, load(spark, sf_dir, "plan_rates"), "month_end", observed)
+        .withColumns({"month": month_number("month_end"), "rate": F.zeroifnull("monthly_rate_usd")})
+        .withColumns(
+            {
+                "before": F.when(stayed, F.lag(F.struct(plan, rate)).over(by_month)),
+                "stays": F.lead(month).over(by_month).eqNullSafe(month + 1),
+            }
+        )
+    )
+    arrival = {
+        "moved_in": month,
+        "movement": F.when(F.isnull("before"), "joined")
+        .when(F.col("before.plan_code") != plan, "changed_plan")
+        .when(F.col("before.rate") != rate, "changed_price"),
+        "change": total(rate - F.zeroifnull("before.rate")),
+    }
+    departure = {
+        "moved_in": month + 1,
+        "movement": F.when(~F.col("stays"), "left"),
+        "change": total(-rate),
+    }
+    return (
+        steps.select(rows_of(arrival, departure))
+        .where(F.isnotnull("movement") & horizon.holds_month("moved_in"))
+        .groupBy(yearmonth(month_start("moved_in")).alias("yearmonth"), "movement")
+        .agg(F.count("*").alias("customers"), total(F.sum("change")).alias("change_usd"))
+    )
+
+
 def restated_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue events booked under one plan that, by a change recorded later, belong to another."""
     changes = load(spark, sf_dir, "plan_changes").dropna(subset=["plan_code", "effective_date"])

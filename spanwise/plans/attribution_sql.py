@@ -46,6 +46,24 @@ priced AS (
           FROM held WHERE plan_code IS NOT NULL GROUP BY ALL) c)
 SELECT *, (customers * monthly_rate_usd)::DECIMAL(20, 2) AS recurring_revenue_usd FROM priced"""
 
+RECURRING_REVENUE_MOVEMENTS = f"""WITH held AS (
+    SELECT *, {plan_on("id", "month_end")} AS plan_code
+    FROM (SELECT DISTINCT customer_id AS id FROM customer_plan_history),
+         (SELECT n, last_day(DATE '2023-12-01' + to_months(n::INT)) AS month_end
+          FROM range(13) AS t(n))),
+priced AS (
+    SELECT *, (SELECT coalesce(arg_max(monthly_rate_usd, valid_from), 0) FROM plan_rates r
+               WHERE r.plan_code = held.plan_code
+                 AND month_end BETWEEN valid_from AND valid_to) AS rate
+    FROM held)
+SELECT {month_of("b.month_end")} AS yearmonth,
+       CASE WHEN a.plan_code IS NULL THEN 'joined' WHEN b.plan_code IS NULL THEN 'left'
+            WHEN a.plan_code <> b.plan_code THEN 'changed_plan'
+            ELSE 'changed_price' END AS movement,
+       count(*) AS customers, sum(b.rate - a.rate)::DECIMAL(20, 2) AS change_usd
+FROM priced a JOIN priced b ON a.id = b.id AND b.n = a.n + 1
+WHERE a.plan_code IS DISTINCT FROM b.plan_code OR a.rate <> b.rate GROUP BY 1, 2"""
+
 RESTATED_REVENUE = f"""WITH {_NUMBERED},
 candidates AS (
     SELECT customer_id, plan_code, valid_from, valid_to, NULL AS change_id, valid_from AS recorded

@@ -1,11 +1,16 @@
 """Queries that load and check the polls of an event source that replays itself."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spanwise.functions.hashing import fingerprint
+from spanwise.functions.money import ratio
 from spanwise.jobs.event_log import EVENT_FIELDS, LOG, POLL, load_polls
 from spanwise.jobs.incremental import arrival_batches
 from spanwise.jobs.latest_events import merge_latest_events
@@ -84,6 +89,35 @@ def poll_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replays.audit_polls(staged, EVENT_FIELDS, POLL, "event_id", "occurred_at")
 
 
+def event_lateness_sweep(
+    spark: SparkSession, sf_dir: str, hours: Sequence[int] = (1, 6, 24, 72, 168)
+) -> DataFrame:
+    """How many distinct events first arrived more than so many hours after they occurred.
+
+    These are the events at risk under a watermark of that length, or under a poller that only
+    looks back that far.
+    """
+    delays = (
+        load(spark, sf_dir, "staging_events")
+        .dropna()
+        .groupBy("occurred_at", fingerprint(EVENT_FIELDS))
+        .agg((F.min(POLL) - F.col("occurred_at")).alias("delay"))
+    )
+    summaries = [
+        F.struct(
+            F.lit(limit).alias("lateness_hours"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("delay") > F.lit(timedelta(hours=limit))).alias("late_events"),
+        )
+        for limit in hours
+    ]
+    return (
+        delays.agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .withColumn("late_share", ratio("late_events", "events"))
+    )
+
+
 def staged_events_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staged events after being handed over as CSV files, which must change no value."""
     folder = scratch_location(spark, "event-drop")

@@ -60,4 +60,10 @@ SELECT polled_at, staged_rows, invalid_rows, count(seen) AS new_rows,
        count(*) FILTER (edited) AS edited_rows, count(*) FILTER (occurred_at < previous) AS late_rows
 FROM polls LEFT JOIN marked ON seen = polled_at GROUP BY polled_at, staged_rows, invalid_rows"""
 
+EVENT_LATENESS_SWEEP = f"""WITH {CONTENTS}
+SELECT lateness_hours, (SELECT count(*) FROM contents) AS events, count(seen) AS late_events,
+       count(seen) / nullif((SELECT count(*) FROM contents), 0) AS late_share
+FROM unnest([1, 6, 24, 72, 168]) AS t(lateness_hours)
+LEFT JOIN contents ON seen > occurred_at + to_hours(lateness_hours) GROUP BY lateness_hours"""
+
 STAGED_EVENTS_CSV_ROUND_TRIP = f"SELECT {EVENT_FIELDS}, polled_at FROM staging_events"

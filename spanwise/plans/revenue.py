@@ -8,6 +8,7 @@ from spanwise.functions.money import total
 from spanwise.jobs.plan_history import CUSTOMER
 from spanwise.jobs.revenue import DATE_ORDER, REGION, report_revenue
 from spanwise.operators import windows
+from spanwise.operators.coverage import coverage_gaps
 from spanwise.operators.windows import Series
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
@@ -95,6 +96,16 @@ def fill_missing_revenue_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def revenue_reporting_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runs of days for which a region reported nothing, between days for which it did."""
+    reported = _rows(spark, sf_dir).dropna()
+    return (
+        coverage_gaps(reported, REGION, "revenue_date", "revenue_date")
+        .drop("whole_months")
+        .toDF(*REGION, "outage_start", "outage_end", "outage_days")
+    )
+
+
 def customer_running_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's ledger: events numbered, with the balance and the days since the last."""
     events = load(spark, sf_dir, "revenue_events").dropna(subset=["customer_id", "occurred_at"])

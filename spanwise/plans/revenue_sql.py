@@ -72,6 +72,14 @@ SELECT f.*, (f.revenue_usd - d.revenue_usd)::DECIMAL(21, 2) AS day_over_day_chan
 FROM filled f LEFT JOIN filled d ON d.region = f.region AND d.revenue_date = f.revenue_date - 1
 LEFT JOIN filled w ON w.region = f.region AND w.revenue_date = f.revenue_date - 7"""
 
+REVENUE_REPORTING_OUTAGES = f"""WITH missing AS (
+    SELECT *, revenue_date - (row_number() OVER (
+        PARTITION BY region ORDER BY revenue_date))::INT AS run
+    FROM ({FILL_MISSING_REVENUE_DAYS}) WHERE is_filled)
+SELECT region, min(revenue_date) AS outage_start, max(revenue_date) AS outage_end,
+       count(*)::INT AS outage_days
+FROM missing GROUP BY region, run"""
+
 CUSTOMER_RUNNING_REVENUE = """WITH numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY customer_id

@@ -1,9 +1,10 @@
 """Queries over the supplier's deliveries and the sponsors' roster files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END, Horizon
+from spanwise.functions.money import ratio
 from spanwise.jobs import snapshots as jobs
 from spanwise.jobs.roster_files import load_roster_lines
 from spanwise.jobs.snapshots import DELIVERY, MEMBER, SPAN, SPAN_KEY, SPAN_VALUES
@@ -50,6 +51,36 @@ def delivery_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def delivery_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per delivery, the share of the spans open in the one before that it fails to list.
+
+    Suppliers do drop ended spans, but an open span that vanishes points to a file cut short.
+    """
+    is_open = F.max("enrollment_end").eqNullSafe(OPEN_END)
+    by_span = Window.partitionBy(*SPAN_KEY).orderBy(DELIVERY)
+    by_date = Window.orderBy(DELIVERY)
+    open_before = F.lag("open_spans").over(by_date)
+    from_previous = F.col("continued.last_open") == F.lag(DELIVERY).over(by_date)
+    carried_over = F.when(from_previous, F.col("continued.spans")).otherwise(0)
+    return (
+        _reports(spark, sf_dir)
+        .groupBy(*SPAN_KEY, DELIVERY)
+        .agg(is_open.alias("is_open"))
+        .withColumn("last_open", F.lag(F.when(F.col("is_open"), F.col(DELIVERY))).over(by_span))
+        .groupBy(DELIVERY, "last_open")
+        .agg(F.count("*").alias("spans"), F.count_if("is_open").alias("open_spans"))
+        .groupBy(DELIVERY)
+        .agg(
+            F.sum("spans").alias("spans"),
+            F.sum("open_spans").alias("open_spans"),
+            F.max(F.struct("last_open", "spans")).alias("continued"),
+        )
+        .withColumn("vanished_spans", open_before - carried_over)
+        .withColumn("vanished_share", ratio("vanished_spans", open_before))
+        .drop("continued")
+    )
+
+
 def dropped_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans missing from the newest delivery. Those ``still_open`` need the supplier's word."""
     return missing_from_latest(_reports(spark, sf_dir), SPAN_KEY, DELIVERY).select(

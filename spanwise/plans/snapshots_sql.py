@@ -49,6 +49,24 @@ FROM o FULL JOIN n USING (known_on, member_id, enrollment_start)
 WHERE change_kind <> 'changed' OR old_end IS DISTINCT FROM new_end
    OR old_plan IS DISTINCT FROM new_plan"""
 
+DELIVERY_COMPLETENESS = f"""WITH {_REPORTS},
+sizes AS (
+    SELECT file_received_date, count(*) AS spans,
+           count(*) FILTER (enrollment_end = DATE '9999-12-31') AS open_spans,
+           lag(file_received_date) OVER (ORDER BY file_received_date) AS earlier
+    FROM reports GROUP BY file_received_date),
+expected AS (
+    SELECT s.file_received_date, count(*) AS due, count(*) - count(n.member_id) AS vanished
+    FROM sizes s JOIN reports o
+      ON o.file_received_date = earlier AND o.enrollment_end = DATE '9999-12-31'
+    LEFT JOIN reports n ON n.file_received_date = s.file_received_date
+      AND n.member_id = o.member_id AND n.enrollment_start = o.enrollment_start
+    GROUP BY ALL)
+SELECT file_received_date, spans, open_spans,
+       CASE WHEN earlier IS NOT NULL THEN coalesce(vanished, 0) END AS vanished_spans,
+       vanished / due AS vanished_share
+FROM sizes LEFT JOIN expected USING (file_received_date)"""
+
 DROPPED_SPANS = f"""WITH {_REPORTS}
 SELECT member_id, enrollment_start, enrollment_end, plan_code, file_received_date AS last_file,
        (SELECT min(d.known_on) FROM deliveries d

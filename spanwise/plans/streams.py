@@ -1,5 +1,7 @@
 """Queries that run a streaming job over a table's files until it has caught up."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from spanwise.sources.scratch import scratch_location
 from spanwise.sources.store import Store
 from spanwise.sources.tables import table_path
 from spanwise.streaming import tables
+from spanwise.streaming.session_windows import stream_session_log
 
 
 def stream_ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,3 +63,13 @@ def stream_revenue_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = table_path(sf_dir, "customer_plan_history")
     tables.stream_revenue(spark, events, history, output).awaitTermination()
     return Store(spark, output).read(TOTALS)
+
+
+def stream_finished_sessions(
+    spark: SparkSession, sf_dir: str, lateness: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The sessions that a watermarked stream of logins has emitted as finished, each once."""
+    output = scratch_location(spark, "finished-sessions")
+    logins = table_path(sf_dir, "login_events")
+    stream_session_log(spark, logins, output, lateness=lateness).awaitTermination()
+    return Store(spark, output).read(SESSIONS)

@@ -37,3 +37,8 @@ SELECT occurred_at AS revenue_date, plan_code, count(*) AS event_count,
        (sum(sum(amount_usd)) OVER (PARTITION BY plan_code ORDER BY occurred_at))::DECIMAL(20, 2)
            AS running_total
 FROM planned GROUP BY occurred_at, plan_code"""
+
+# The watermark trails the latest login by an hour and counts whole milliseconds.
+STREAM_FINISHED_SESSIONS = f"""{STREAM_LOGIN_SESSIONS}
+WHERE session_end + INTERVAL 90 MINUTES <= (
+    SELECT date_trunc('millisecond', max(logged_in_at)) FROM login_events)"""

@@ -28,3 +28,6 @@ MAX_KEY_SPANS = Setting("spark.spanwise.maxKeySpans", 64)
 
 # The measured size up to which a join side is broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.spanwise.maxBroadcastBytes", 32 * 1024 * 1024)
+
+# A stored table up to this size is simply read and written whole when a batch changes it.
+SMALL_TABLE_BYTES = Setting("spark.spanwise.smallTableBytes", 256 * 1024 * 1024)

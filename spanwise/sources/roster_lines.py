@@ -4,11 +4,14 @@ Spark's CSV reader forgives stray quotes, padded numbers and short dates. A rost
 forgiving is more likely wrong than sloppy, so lines are matched against the exact format instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END
 
+# Dropped files are text, in folders named for their day: file_received_date=2024-02-10/.
+DROP_SCHEMA = "value string, file_received_date date"
+
 # One field: wholly quoted with inner quotes doubled, or free of quotes and commas. The possessive
 # quantifiers keep matching linear and off the stack on very long lines.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -48,6 +51,30 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def with_origin(text: DataFrame) -> DataFrame:
+    """Lines read under ``DROP_SCHEMA``, in batch or as a stream, with their file and split."""
+    return text.select(
+        "_metadata.file_name",
+        "file_received_date",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the lines of ``with_origin`` their ``line_no``, a large file's splits in parallel."""
+    drop = ["file_name", "file_received_date"]
+    earlier = F.sum("count").over(Window.partitionBy(*drop).orderBy("split")) - F.col("count")
+    offsets = lines.groupBy(*drop, "split").count().withColumn("earlier", earlier)
+    # A split is always read in file order, so its ids rise with its lines on every attempt.
+    place = F.row_number().over(Window.partitionBy(*drop, "split").orderBy("read_order"))
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .join(offsets, [*drop, "split"])
+        .select(*drop, (F.col("earlier") + place).alias("line_no"), "line_text")
+    )
+
+
 def parse_roster_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields and a ``reason`` to every line after the header.
 

@@ -11,7 +11,9 @@ Nothing is ever deleted here; ``Store.unused_folders`` tells a retention policy
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +25,19 @@ from spanwise.sources.files import Files
 VERSIONS = "_versions"
 
 _PART = "_part"
-_UNPARTITIONED = "all"
 
 
 class CommitConflict(RuntimeError):
     """Another writer committed first. Open the store again and redo the work on top of theirs."""
 
 
+class _Folder(NamedTuple):
+    table: str
+    part: str | None
+    path: str
+    size: int
+
+
 def part_name(part: Column) -> Column:
     """The text that names a row's part; ``part`` is a date or a number such as a year."""
     return F.coalesce(part.cast("string"), F.lit("none"))
@@ -42,110 +50,135 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self._files = Files(spark, self.location)
-        versions = self._files.names(f"{self.location}/{VERSIONS}")
-        self.version = max((int(name) for name in versions if name.isdigit()), default=0)
+        self.version = self._newest_version()
         manifest = self._manifest(self.version) if self.version else {}
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._schemas: dict[str, dict] = manifest.get("schemas", {})
+        self._folders = [_Folder(**entry) for entry in manifest.get("folders", [])]
         self.last_batch: int = manifest.get("last_batch", -1)
         self._changed = False
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._schemas
+
+    def size(self, table: str) -> int:
+        """The bytes that the table's files take, 0 if there is no such table."""
+        return sum(folder.size for folder in self._select(table))
+
+    def has_parts(self, table: str) -> bool:
+        """Whether the table is stored in parts that can be replaced one by one."""
+        return any(folder.part is not None for folder in self._select(table))
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the result holds."""
         if table not in self:
             raise LookupError(f"{self.location} has no table {table!r}")
-        entry = self._tables[table]
-        paths = [
-            f"{self.location}/{table}/{folder}"
-            for part, folders in entry["parts"].items()
-            if parts is None or part in parts
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
-
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of ``like`` if it doesn't exist yet."""
-        return self.read(table) if table in self else like.limit(0)
+        paths = [f"{self.location}/{table}/{folder.path}" for folder in self._select(table, parts)]
+        return self.spark.read.schema(StructType.fromJson(self._schemas[table])).parquet(*paths)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as written."""
-        folder = uuid4().hex
-        path = f"{self.location}/{table}/{folder}"
-        parts = self._parts_to_extend(table, rows)
-        rows.write.parquet(path)
-        written = self.spark.read.schema(rows.schema).parquet(path)
+        self._check_fit(table, rows, in_parts=False)
+        (folder,) = self._write(table, rows, None)
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.location}/{table}/{folder.path}")
         if table not in self or not written.isEmpty():
-            self._set(table, rows, parts | {_UNPARTITIONED: [*parts.get(_UNPARTITIONED, []), folder]})
+            self._swap(table, rows, old=[], new=[folder])
         return written
 
     def replace(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
         """Make ``rows`` the whole table, stored in parts if ``part`` is given."""
-        self._set(table, rows, self._write(table, rows, part))
+        self._swap(table, rows, old=self._select(table), new=self._write(table, rows, part))
 
     def replace_parts(
         self, table: str, rows: DataFrame, part: Column, parts: Collection[str]
     ) -> None:
-        """Replace the named parts by the rows that belong to them; other parts keep their files."""
-        stored = self._parts_to_extend(table, rows)
-        kept = {name: folders for name, folders in stored.items() if name not in parts}
+        """Replace the named parts by the rows that belong to them; the rest keep their files."""
+        self._check_fit(table, rows, in_parts=True)
         written = self._write(table, rows.where(part_name(part).isin(list(parts))), part)
-        self._set(table, rows, kept | written)
+        self._swap(table, rows, old=self._select(table, parts), new=written)
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all writes at once, noting the micro-batch that they came from, if any."""
         if not self._changed:
             return
         writer, version = uuid4().hex, self.version + 1
-        last_batch = self.last_batch if batch is None else batch
-        manifest = {"writer": writer, "last_batch": last_batch, "tables": self._tables}
+        manifest = {
+            "writer": writer,
+            "last_batch": self.last_batch if batch is None else batch,
+            "schemas": self._schemas,
+            "folders": [folder._asdict() for folder in self._folders],
+        }
         draft = f"{self.location}/{VERSIONS}/draft-{writer}"
         self._files.create_text(f"{draft}/manifest.json", json.dumps(manifest))
         # Renaming a folder is atomic and never replaces a full one, so one writer wins the number.
         self._files.rename(draft, self._version_folder(version))
         if self._manifest(version)["writer"] != writer:
             raise CommitConflict(f"version {version} of {self.location} is already taken")
-        self.version, self.last_batch, self._changed = version, last_batch, False
+        self.version, self.last_batch, self._changed = version, manifest["last_batch"], False
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version doesn't use: superseded, abandoned or being written."""
-        unused = []
-        for table, entry in self._tables.items():
-            used = {path.split("/")[0] for paths in entry["parts"].values() for path in paths}
-            root = f"{self.location}/{table}"
-            unused += [f"{root}/{name}" for name in self._files.names(root) if name not in used]
-        return sorted(unused)
-
-    def _write(self, table: str, rows: DataFrame, part: Column | None) -> dict[str, list[str]]:
-        folder = uuid4().hex
-        path = f"{self.location}/{table}/{folder}"
+        used = {(folder.table, folder.path.split("/")[0]) for folder in self._folders}
+        return sorted(
+            f"{self.location}/{table}/{name}"
+            for table in self._schemas
+            for name in self._files.names(f"{self.location}/{table}")
+            if (table, name) not in used
+        )
+
+    def _select(self, table: str, parts: Collection[str] | None = None) -> list[_Folder]:
+        return [
+            folder
+            for folder in self._folders
+            if folder.table == table and (parts is None or folder.part in parts)
+        ]
+
+    def _write(self, table: str, rows: DataFrame, part: Column | None) -> list[_Folder]:
+        root, name = f"{self.location}/{table}", uuid4().hex
         if part is None:
-            rows.write.parquet(path)
-            return {_UNPARTITIONED: [folder]}
-        # Rebalancing gathers each part into few files and still splits the large parts.
-        placed = rows.withColumn(_PART, part_name(part)).hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(path)
-        return {
-            name.removeprefix(f"{_PART}="): [f"{folder}/{name}"]
-            for name in self._files.names(path)
-            if name.startswith(f"{_PART}=")
-        }
+            rows.write.parquet(f"{root}/{name}")
+            paths = {None: name}
+        else:
+            # Rebalancing gathers each part into few files and still splits the large parts.
+            placed = rows.withColumn(_PART, part_name(part)).hint("rebalance", _PART)
+            placed.write.partitionBy(_PART).parquet(f"{root}/{name}")
+            paths = {
+                child.removeprefix(f"{_PART}="): f"{name}/{child}"
+                for child in self._files.names(f"{root}/{name}")
+                if child.startswith(f"{_PART}=")
+            }
+        return [
+            _Folder(table, label, path, self._files.size(f"{root}/{path}"))
+            for label, path in paths.items()
+        ]
 
-    def _parts_to_extend(self, table: str, rows: DataFrame) -> dict[str, list[str]]:
-        if table not in self:
-            return {}
-        stored = StructType.fromJson(self._tables[table]["schema"])
+    def _check_fit(self, table: str, rows: DataFrame, in_parts: bool) -> None:
+        """Refuse rows that would stand beside files of another schema or layout."""
+        if not self._select(table):
+            return
+        stored = StructType.fromJson(self._schemas[table])
         if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
-            raise ValueError(
-                f"{table} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
-            )
-        return self._tables[table]["parts"]
-
-    def _set(self, table: str, rows: DataFrame, parts: dict[str, list[str]]) -> None:
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
+            given = rows.schema.simpleString()
+            raise ValueError(f"{table} holds {stored.simpleString()}, not {given}")
+        if self.has_parts(table) != in_parts:
+            raise ValueError(f"{table} is {'not ' if in_parts else ''}stored in parts")
+
+    def _swap(self, table: str, rows: DataFrame, old: list[_Folder], new: list[_Folder]) -> None:
+        replaced = set(old)
+        self._folders = [folder for folder in self._folders if folder not in replaced] + new
+        self._schemas[table] = rows.schema.jsonValue()
         self._changed = True
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing them all."""
+
+        def missing(version: int) -> bool:
+            return not self._files.exists(self._version_folder(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
     def _version_folder(self, version: int) -> str:
         return f"{self.location}/{VERSIONS}/{version:010d}"
 

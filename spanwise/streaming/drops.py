@@ -28,12 +28,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_drops(spark: SparkSession, location: str, schema: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The Parquet or CSV files of a folder, or one file, as a stream: oldest first, none too old."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def read_drops(
+    spark: SparkSession, location: str, schema: str, pace: Pace = CATCH_UP, as_text: bool = False
+) -> DataFrame:
+    """A folder's Parquet, CSV or text files, or one file, as a stream. No file is too old."""
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", "36500d")
+    if as_text:
+        reader = reader.format("text")
+    elif is_csv(location):
+        reader = reader.format("csv").options(**read_options())
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    reader = reader.format("csv").options(**read_options()) if is_csv(location) else reader.format("parquet")
     if Files(spark, location).is_file(location):
         # The file source watches folders and patterns only.
         folder, slash, name = location.rpartition("/")

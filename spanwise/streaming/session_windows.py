@@ -3,11 +3,18 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spanwise.functions.clock import MICROSECOND, instant, micros_between
+from spanwise.jobs.sessions import LOGIN_TIME, SESSIONS, USER
 from spanwise.operators.islands import SESSION_GAP, with_duration
+from spanwise.sources import schemas
+from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
+
+# With this on, each task sends on its sessions instead of its events, which defuses a busy key.
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def session_stream(
@@ -23,8 +30,9 @@ def session_stream(
     State stays small at a price: events later than ``lateness`` may be left out. Where every event
     must count, use ``stream_sessions``.
     """
-    # Watermarks need a zoned type; the zoneless time is taken as UTC, whatever the session's zone.
-    event_time = F.timestamp_micros(micros_between(instant(datetime(1970, 1, 1)), ts))
+    # Watermarks need a zoned time after 1970. Counting from the year 1 gives one that keeps all
+    # distances, whatever the session's zone.
+    event_time = F.timestamp_micros(micros_between(instant(datetime.min), ts))
     sessions = (
         stream.where(F.col(ts).isNotNull())
         .withColumn("_event_time", event_time)
@@ -37,3 +45,23 @@ def session_stream(
         )
     )
     return with_duration(sessions.drop("session_window"))
+
+
+def stream_session_log(
+    spark: SparkSession,
+    drops: str,
+    output: str,
+    gap: timedelta = SESSION_GAP,
+    lateness: timedelta = timedelta(hours=1),
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Append each session of the dropped logins to ``sessions`` once it is over."""
+    logins = read_drops(spark, drops, schemas.LOGIN_EVENTS, pace)
+    finished = session_stream(logins, USER, LOGIN_TIME, gap, lateness)
+    # A query keeps the settings that it was started with.
+    before = spark.conf.get(MERGE_BEFORE_SHUFFLE)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        return fold_stream(finished, output, lambda store, new: store.append(SESSIONS, new), pace)
+    finally:
+        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)

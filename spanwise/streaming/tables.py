@@ -18,6 +18,7 @@ from spanwise.jobs.roster_files import fold_roster_lines
 from spanwise.jobs.sessions import LOGIN_TIME, USER, fold_events
 from spanwise.operators.islands import SESSION_GAP
 from spanwise.sources import schemas
+from spanwise.sources.roster_lines import DROP_SCHEMA, number_lines, with_origin
 from spanwise.sources.scratch import materialize
 from spanwise.sources.tables import Source, read_input
 from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
@@ -62,6 +63,16 @@ def stream_roster_lines(
     return fold_stream(stream, output, fold_roster_lines, pace)
 
 
+def stream_roster_files(
+    spark: SparkSession, drops: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep ``resolved_spans`` current from CSV files under ``file_received_date=<day>/``."""
+    stream = with_origin(read_drops(spark, drops, DROP_SCHEMA, pace, as_text=True))
+    return fold_stream(
+        stream, output, lambda store, batch: fold_roster_lines(store, number_lines(batch)), pace
+    )
+
+
 def stream_changes(
     spark: SparkSession, drops: str, history: Source, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
