@@ -46,7 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream", "keep a table current from dropped files", catalog.STREAMS),
         ("query", "run a ready-made query on a folder of tables", catalog.QUERIES),
     ):
-        commands = groups.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
+        group = groups.add_parser(name, help=summary)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for function in functions:
             description = inspect.getdoc(function).replace("``", "")
             headline = description.splitlines()[0].replace("%", "%%")
@@ -57,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
             if name == "query":
                 command.add_argument("--save", metavar="LOCATION", help="store the result there")
             if name != "stream":
-                command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+                command.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser
 
 

@@ -9,10 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import ColumnLike, column, quotient
+from spanwise.functions.columns import ColumnLike, column
 
 MICROSECOND = timedelta(microseconds=1)
-SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 MICROS_PER_MINUTE = 60_000_000
 
@@ -33,9 +32,14 @@ def minutes_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     return micros_between(earlier, later) / MICROS_PER_MINUTE
 
 
+def interval_text(length: timedelta) -> str:
+    """A duration in the form that windows, watermarks and triggers take."""
+    return f"{length // MICROSECOND} microseconds"
+
+
 def time_cell(at: ColumnLike, width: timedelta) -> Column:
-    """The number of a cell on a fixed time grid; times in one cell are at most ``width`` apart."""
-    origin = instant(datetime.min)
-    if width >= SECOND:
-        return quotient((column(at) - origin).cast("long"), width // SECOND)
-    return quotient(micros_between(origin, at), width // MICROSECOND + 1)
+    """The start of a time's cell on a fixed grid; times in one cell are at most ``width`` apart.
+
+    Spark allows one such expression per projection, and drops the rows whose time is null.
+    """
+    return F.window(at, interval_text(max(width, MICROSECOND)))["start"]

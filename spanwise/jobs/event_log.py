@@ -38,10 +38,11 @@ def log_events(
 
     Rows that the delimited encoding can't hash, because a field is null, are quarantined.
     """
-    rows = _hashable(store, batch, fields, encoding)
-    hashed = with_content_hash(rows, fields, algo=algo, encoding=encoding)
-    firsts = first_sightings(hashed.withColumn("_seen", _stamp(seen_at)), fields, "_seen")
-    return append_unseen(store, LOG, firsts, HASH, keys_from=hashed)
+    store.pin(algo=algo, encoding=encoding, fields=",".join(fields))
+    rows = _hashable(store, batch, fields, encoding).withColumn("_seen", _stamp(seen_at))
+    hashes = with_content_hash(rows, fields, algo=algo, encoding=encoding)
+    firsts = first_sightings(rows, fields, "_seen", algo, encoding)
+    return append_unseen(store, LOG, firsts, HASH, keys_from=hashes)
 
 
 def ingest(
@@ -105,7 +106,9 @@ def _commit_events(
             added = append_unseen(store, LOG, added, HASH)
 
 
-def _hashable(store: Store, batch: DataFrame, fields: Sequence[str], encoding: Encoding) -> DataFrame:
+def _hashable(
+    store: Store, batch: DataFrame, fields: Sequence[str], encoding: Encoding
+) -> DataFrame:
     """Quarantine the rows that the encoding can't hash, and return the others."""
     return quarantine_nulls(store, batch, fields) if encoding == "delimited" else batch
 

@@ -1,10 +1,12 @@
 """Steps shared by the jobs that fold batch after batch into stored tables."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanwise.functions.clock import instant
 from spanwise.functions.hashing import fingerprint
 from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
 from spanwise.operators.replays import unseen_rows
@@ -22,13 +24,12 @@ def arrival_batches(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     best loaded in a few large batches. Rows without an arrival time go with the first.
     """
     at = F.col(arrival)
-    bounds = []
-    if count > 1:
-        shares = [index / count for index in range(1, count)]
-        found = df.agg(F.percentile_approx(at, shares, 100).cast("array<string>")).first()[0]
-        bounds = [F.lit(text).cast(df.schema[arrival].dataType) for text in dict.fromkeys(found or [])]
+    first, last = df.agg(F.min(at), F.max(at)).first()
+    if first == last:
+        return [df]
     batches = []
-    for bound in bounds:
+    for cut in sorted({first + (last - first) * step // count for step in range(1, count)}):
+        bound = instant(cut) if isinstance(cut, datetime) else F.lit(cut)
         batches.append(df.where(at.isNull() | (at <= bound)))
         df = df.where(at > bound)
     return [*batches, df]
@@ -61,9 +62,8 @@ def append_unseen(
 def quarantine(store: Store, rejected: DataFrame) -> None:
     """Set rows aside with their ``reason`` and number of ``copies``. A replay adds nothing."""
     distinct = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
-    append_unseen(
-        store, QUARANTINE, distinct.withColumn("row_hash", fingerprint(rejected.columns)), "row_hash"
-    )
+    keyed = distinct.withColumn("row_hash", fingerprint(rejected.columns))
+    append_unseen(store, QUARANTINE, keyed, "row_hash")
 
 
 def null_reason(fields: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, location: str, table: str, folder: str) -> DataFrame:
-    """Copy a stored table into a new folder of plain Parquet, or of CSV if it is named ``*.csv``."""
+    """Copy a stored table into a new folder of plain Parquet, or of CSV if named ``*.csv``."""
     rows = read_table(spark, location, table)
     if is_csv(folder):
         write_csv(rows, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.plan_history import with_plan
 from spanwise.jobs.snapshots import MEMBER, SPAN
+from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.spans import clip_spans, expand_months, monthly_coverage
 from spanwise.sources import schemas
@@ -30,7 +31,7 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, horizon: Horizon) ->
     The price list is laid out by plan and day of the horizon, which makes this a plain join whose
     key is spread over the calendar even if most rows have the same plan.
     """
-    prices = clip_spans(rates.withColumn("set_on", F.col("valid_from")), "valid_from", "valid_to", horizon)
+    prices = clip_spans(rates.withColumn("set_on", F.col("valid_from")), *VALIDITY, horizon)
     offsets = F.explode(F.sequence(F.lit(0), F.datediff("valid_to", "valid_from")))
     daily = (
         prices.withColumn("offset", offsets)
@@ -53,9 +54,12 @@ def bill_months(
 
     A member-month is billed in full, at the plan and price of its first covered day.
     """
-    months = monthly_coverage(read_input(spark, enrollments, schemas.ENROLLMENTS), MEMBER, *SPAN, horizon)
+    spans = read_input(spark, enrollments, schemas.ENROLLMENTS)
+    months = monthly_coverage(spans, MEMBER, *SPAN, horizon)
     billable = months.select(
-        F.col("member_id").alias("customer_id"), "yearmonth", F.col("first_day").alias("billing_date")
+        F.col("member_id").alias("customer_id"),
+        "yearmonth",
+        F.col("first_day").alias("billing_date"),
     )
     plans = read_input(spark, history, schemas.CUSTOMER_PLAN_HISTORY)
     lines = with_rate(

@@ -61,6 +61,7 @@ def fold_changes(
     ``initial`` is the history to start from if none is stored. Every change is noted in
     ``seen_changes``, and the rejected ones in ``quarantine`` too.
     """
+    store.pin(bounds=bounds)
     history = store.read(HISTORY) if HISTORY in store else initial
     fresh = not_yet_stored(store, SEEN_CHANGES, changes.distinct(), "change_id", keys_from=changes)
     issued = "change_id" if in_issue_order else None
@@ -72,7 +73,14 @@ def fold_changes(
 
     def with_changes(stored: DataFrame) -> DataFrame:
         return apply_changes(
-            stored, accepted, CUSTOMER, PLAN, "effective_date", ["change_id"], skip_unchanged, bounds
+            stored,
+            accepted,
+            CUSTOMER,
+            PLAN,
+            "effective_date",
+            tie_break=["change_id"],
+            skip_unchanged=skip_unchanged,
+            bounds=bounds,
         )
 
     touched = accepted.select(*CUSTOMER).distinct()

@@ -19,7 +19,7 @@ OBSERVATIONS = "observations"
 def build_profile_history(
     spark: SparkSession, polls: Source, output: str, bounds: Bounds = "closed"
 ) -> DataFrame:
-    """Replace ``history`` by a version for each change seen from one day's last poll to the next."""
+    """Replace ``history`` by a version for each change from one day's last poll to the next."""
     observations = read_input(spark, polls, schemas.PROFILE_POLLS)
     history = build_history(observations, CUSTOMER, PROFILE, "polled_at", bounds=bounds)
     return publish(history, output, HISTORY)
@@ -41,7 +41,8 @@ def fold_profile_polls(store: Store, polls: DataFrame) -> None:
     new = store.append(OBSERVATIONS, polls)
     touched = new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
     limits = broadcast_if_small(touched)
-    recent = join_on_keys(store.read(OBSERVATIONS), limits, CUSTOMER, "left_semi", day >= rebuild_from)
+    all_polls = store.read(OBSERVATIONS)
+    recent = join_on_keys(all_polls, limits, CUSTOMER, "left_semi", day >= rebuild_from)
     observed = observed_timeline(recent, CUSTOMER, PROFILE, "polled_at")
 
     def with_polls(stored: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def fold_revenue(store: Store, events: DataFrame, plans: DataFrame) -> None:
     written anew and a late event corrects every running total after it.
     """
     distinct = events.dropna(subset=["occurred_at", "amount_usd"]).distinct()
-    new = append_unseen(store, COUNTED, distinct.withColumn(HASH, fingerprint(events.columns)), HASH)
+    keyed = distinct.withColumn(HASH, fingerprint(events.columns))
+    new = append_unseen(store, COUNTED, keyed, HASH)
     amounts = as_of_join(new, plans, CUSTOMER, "occurred_at").select(
         F.col("occurred_at").alias("revenue_date"),
         *PLAN,

@@ -49,6 +49,7 @@ def fold_events(
     A stored session is joined with new events just as a fragment is, so old events are never read
     again. Sessions that are extended or bridged give way to the one that they become.
     """
+    store.pin(gap=gap)
     fragments = session_fragments(events, keys, ts, gap, measures)
 
     def with_events(stored: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def sketch_logins(spark: SparkSession, logins: Source, output: str) -> DataFrame
     A sketch is a set, so logins may come late or twice.
     """
     store = Store(spark, output)
-    sketches = daily_sketches(read_input(spark, logins, schemas.LOGIN_EVENTS), "user_id", LOGIN_TIME)
+    events = read_input(spark, logins, schemas.LOGIN_EVENTS)
+    sketches = daily_sketches(events, "user_id", LOGIN_TIME)
     if SKETCHES in store:
         sketches = merge_sketches(sketches.unionByName(store.read(SKETCHES)))
     store.replace(SKETCHES, sketches)

@@ -83,9 +83,12 @@ def merge_deliveries(spark: SparkSession, deliveries: Source, output: str) -> Da
     )
 
 
-def build_roster(spark: SparkSession, deliveries: Source, output: str, horizon: Horizon) -> DataFrame:
+def build_roster(
+    spark: SparkSession, deliveries: Source, output: str, horizon: Horizon
+) -> DataFrame:
     """Replace ``roster`` by one row per member and covered month, with the plan and the days."""
-    spans = resolved_spans(keyed_reports(read_input(spark, deliveries, schemas.ENROLLMENT_SNAPSHOTS)))
+    reports = keyed_reports(read_input(spark, deliveries, schemas.ENROLLMENT_SNAPSHOTS))
+    spans = resolved_spans(reports)
     months = monthly_coverage(spans, MEMBER, *SPAN, horizon, ["plan_code", "resolved_from_file"])
     return publish(months.drop("first_day"), output, ROSTER)
 
@@ -123,5 +126,6 @@ def adjust_billed_roster(
 
 def _member_months(reports: DataFrame, horizon: Horizon) -> DataFrame:
     resolved = resolve_snapshots(reports.drop("plan_code"), SPAN_KEY, DELIVERY)
-    months = expand_months(proper_spans(resolved, MEMBER, *SPAN), MEMBER, *SPAN, horizon, distinct=True)
+    spans = proper_spans(resolved, MEMBER, *SPAN)
+    months = expand_months(spans, MEMBER, *SPAN, horizon, distinct=True)
     return months.select(*MEMBER, "yearmonth")

@@ -51,6 +51,7 @@ def load_whole_polls(spark: SparkSession, polls: Source, output: str) -> DataFra
     it twice (``repeated_key``). A poll that already has a verdict is skipped.
     """
     store = Store(spark, output)
+    store.pin(algo="md5", encoding="delimited")
     hashed = with_content_hash(read_input(spark, polls, schemas.STAGING_EVENTS), EVENT_FIELDS)
     pending = hashed.groupBy(POLL).agg(
         F.count("*").alias("staged_rows"), F.bool_and(all_present(EVENT_FIELDS)).alias("complete")
@@ -73,7 +74,7 @@ def _of_polls(staged: DataFrame, times: Sequence[datetime]) -> DataFrame:
 
 
 def _unlogged_counts(store: Store, hashed: DataFrame, group: Sequence[Row]) -> dict[int, list[Row]]:
-    """By poll index: its unlogged ``hashes``, and any ``repeated``, per set of ``earlier`` polls."""
+    """By poll index: its unlogged ``hashes`` per set of ``earlier`` polls that hold them too."""
     index = F.array_position(F.array(*[instant(poll[POLL]) for poll in group]), F.col(POLL)) - 1
     rows = _of_polls(hashed, [poll[POLL] for poll in group if poll.complete])
     sightings = rows.groupBy(HASH, index.cast("int").alias("poll")).count()

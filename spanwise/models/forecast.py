@@ -46,6 +46,7 @@ def forecast_daily(
     shrunk = (seen * F.greatest(F.coalesce(observed, F.lit(1.0)), F.lit(0.0)) + _PRIOR_DAYS) / (
         seen + _PRIOR_DAYS
     )
+    factors = [F.max(F.when(F.col("_weekday") == weekday, factor)) for weekday in range(7)]
     models = (
         recent.withColumn("_factor", shrunk)
         .groupBy(*keys)
@@ -53,7 +54,7 @@ def forecast_daily(
             F.count("*").alias("_days"),
             F.median(F.when(age <= LEVEL_DAYS, amount)).alias("baseline"),
             F.median(F.when(age <= LEVEL_DAYS, amount / factor)).alias("_level"),
-            F.array(*[F.max(F.when(F.col("_weekday") == n, factor)) for n in range(7)]).alias("_week"),
+            F.array(*factors).alias("_week"),
         )
         .where(F.col("_days") >= LEVEL_DAYS)
     )

@@ -49,7 +49,8 @@ class Mixture:
         sizes = shares.sum(axis=0)
 
         def average(values: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-            return np.divide((shares * values).sum(axis=0), sizes, otherwise.copy(), where=sizes > 0)
+            sums = (shares * values).sum(axis=0)
+            return np.divide(sums, sizes, out=otherwise.copy(), where=sizes > 0)
 
         means = average(x[:, None], self.means)
         variances = average((x[:, None] - means) ** 2, self.variances)
@@ -93,14 +94,17 @@ def fit_gap_mixture(
     return local_table(events.sparkSession, rows, _SCHEMA)
 
 
-def _binned_pauses(events: DataFrame, keys: Sequence[str], ts: str) -> tuple[np.ndarray, np.ndarray]:
+def _binned_pauses(
+    events: DataFrame, keys: Sequence[str], ts: str
+) -> tuple[np.ndarray, np.ndarray]:
     """Weighted points with the count, mean and variance of the log pauses in every bin."""
     bins = (
         event_gaps(events.select(*keys, ts), keys, ts)
         .where(F.col("minutes_since_prev") > 0)
         .select(F.log10("minutes_since_prev").alias("x"))
         .groupBy(F.floor(F.col("x") * _BINS_PER_DECADE).alias("bin"))
-        .agg(F.count("*").alias("count"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("spread"))
+        .agg(F.count("*"), F.avg("x"), F.stddev_pop("x"))
+        .toDF("bin", "count", "mean", "spread")
         .toArrow()
         .sort_by("bin")
     )

@@ -53,9 +53,10 @@ def _activity(logins: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Each user's sessions, streaks and active days in the lookback before each cutoff."""
     day = F.col("logged_in_at").cast("date")
     past = logins.where((day >= min(cutoffs) - timedelta(LOOKBACK_DAYS)) & (day < max(cutoffs)))
+    lookback_start = F.date_sub("cutoff", LOOKBACK_DAYS)
     session_days = _at_each(summarize_sessions(past, ["user_id"], "logged_in_at"), cutoffs).select(
         *_EXAMPLE,
-        F.greatest(F.col("session_start").cast("date"), F.date_sub("cutoff", LOOKBACK_DAYS)).alias("first"),
+        F.greatest(F.col("session_start").cast("date"), lookback_start).alias("first"),
         F.least(F.col("session_end").cast("date"), F.date_sub("cutoff", 1)).alias("last"),
     )
     streak = day_count("window_start", "window_end")

@@ -22,12 +22,13 @@ def monthly_move_rates(
     """
     by_month = Window.partitionBy(*keys).orderBy("month")
     month, origin, target = F.col("month"), F.col("origin"), F.col("target")
+    held_next_month = F.lead(month).over(by_month) == month + 1
     pairs = (
         month_end_versions(history.where(F.isnotnull(state)), keys, [state], observed)
         .withColumn("month", month_number("month_end"))
         .select(
             F.col(state).alias("origin"),
-            F.when(F.lead(month).over(by_month) == month + 1, F.lead(state).over(by_month)).alias("next"),
+            F.when(held_next_month, F.lead(state).over(by_month)).alias("next"),
             (month < observed.months[-1]).cast("int").alias("paired"),
         )
     )
@@ -44,9 +45,8 @@ def monthly_move_rates(
         .agg(F.sum("moves").alias("moves"), F.sum("holders").alias("holders"))
     )
     rate = F.try_divide("moves", F.sum("moves").over(Window.partitionBy(origin)))
-    return counts.select(origin, target, F.coalesce(rate, F.lit(1.0)).alias("rate"), "holders").where(
-        target.isNotNull()
-    )
+    rates = counts.select(origin, target, F.coalesce(rate, F.lit(1.0)).alias("rate"), "holders")
+    return rates.where(target.isNotNull())
 
 
 def project_state_mix(
@@ -56,7 +56,8 @@ def project_state_mix(
     rates = materialize(monthly_move_rates(history, keys, state, observed))
     stays = F.col("origin") == F.col("target")
     # Each state carries its path so far, so that every step is computed once, in one linear plan.
-    paths = rates.where(stays).select("origin", F.array(F.col("holders").cast("double")).alias("path"))
+    today = F.array(F.col("holders").cast("double"))
+    paths = rates.where(stays).select("origin", today.alias("path"))
     own_path = F.first(F.when(stays, F.col("path")), ignorenulls=True)
     inflow = F.sum(F.element_at("path", -1) * F.col("rate"))
     for _ in range(months):

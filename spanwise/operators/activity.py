@@ -145,7 +145,9 @@ def daily_peaks(sessions: DataFrame, horizon: Horizon) -> DataFrame:
         .groupBy("day")
         .agg(*_first_peak())
         .select(
-            "day", F.coalesce("_open", F.lit(0)).alias("peak_sessions"), F.col("_at").alias("peak_at")
+            "day",
+            F.coalesce("_open", F.lit(0)).alias("peak_sessions"),
+            F.col("_at").alias("peak_at"),
         )
     )
 
@@ -171,7 +173,8 @@ def threshold_sweep(
         )
         # The last fragment of each session carries the session's length.
         length = f"_micros_{threshold}"
-        lengths[length] = F.when(closes, micros_between(F.max(F.when(opens, start)).over(so_far), end))
+        opened_at = F.max(F.when(opens, start)).over(so_far)
+        lengths[length] = F.when(closes, micros_between(opened_at, end))
         summaries.append(
             F.struct(
                 F.lit(threshold).alias("threshold_minutes"),

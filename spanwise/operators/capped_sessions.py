@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import MICROSECOND, micros_between, time_cell
 from spanwise.functions.columns import all_present, quotient
-from spanwise.operators.islands import (
-    SESSION_GAP,
-    join_fragments,
-    session_fragments,
-    with_duration,
-)
+from spanwise.operators.islands import SESSION_GAP, summarize_sessions, with_duration
 from spanwise.operators.joins import as_of_join
+from spanwise.operators.lookups import broadcast_if_small
 from spanwise.settings import MAX_KEY_ROWS
 from spanwise.sources.scratch import materialize
 
@@ -39,21 +35,18 @@ def capped_sessions(
     if not timedelta(0) < gap <= cap:
         raise ValueError("the gap must be positive and no longer than the cap")
     events = df.select(*keys, ts).where(all_present([*keys, ts]))
-    bursts = materialize(
-        join_fragments(session_fragments(events, keys, ts, gap), keys, gap).select(*keys, *_SESSION)
-    )
-    expires = F.col("session_end") - F.col("session_start") > F.lit(cap)
+    bursts = materialize(summarize_sessions(events, keys, ts, gap).select(*keys, *_SESSION))
+    length = F.col("session_end") - F.col("session_start")
+    expiring = bursts.where(length > F.lit(cap))
     huge = F.col("event_count") > MAX_KEY_ROWS.of(df.sparkSession)
     burst_keys = [*keys, "_burst"]
 
-    walked = _walk(_events_of(bursts.where(expires & ~huge), events, keys, ts, gap), burst_keys, ts, cap)
-    sessions = bursts.where(~expires).unionByName(walked.drop("_burst"))
-    longest = F.max(micros_between("session_start", "session_end"))
-    if longest_huge := bursts.where(expires & huge).agg(longest).first()[0]:
-        crowd = _events_of(bursts.where(expires & huge), events, keys, ts, gap)
-        split = _split_by_joins(crowd, burst_keys, ts, cap, gap, longest_huge)
-        sessions = sessions.unionByName(split.drop("_burst"))
+    split = _walk(_events_of(expiring.where(~huge), events, keys, ts, gap), burst_keys, ts, cap)
+    if longest := expiring.where(huge).agg(F.max(length)).first()[0]:
+        crowd = _events_of(expiring.where(huge), events, keys, ts, gap)
+        split = split.unionByName(_split_by_joins(crowd, burst_keys, ts, cap, gap, longest))
 
+    sessions = bursts.where(length <= F.lit(cap)).unionByName(split.drop("_burst"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("session_start")).cast("long")
     return with_duration(sessions.select(*keys, number.alias("session_num"), *_SESSION))
 
@@ -62,11 +55,18 @@ def _events_of(
     bursts: DataFrame, events: DataFrame, keys: Sequence[str], ts: str, gap: timedelta
 ) -> DataFrame:
     """The events of some bursts, with ``_burst``. A key's time cell belongs to only one burst."""
-    cells = F.sequence(time_cell("session_start", gap), time_cell("session_end", gap))
-    owners = bursts.select(
-        *keys, F.col("session_start").alias("_burst"), F.explode(cells).alias("_cell")
+    steps = quotient(micros_between("_cell", "session_end"), gap // MICROSECOND)
+    owners = (
+        bursts.withColumn("_cell", time_cell("session_start", gap))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), steps)))
+        .select(
+            *keys,
+            (F.col("_cell") + F.col("_step") * F.lit(gap)).alias("_cell"),
+            F.col("session_start").alias("_burst"),
+        )
     )
-    return events.withColumn("_cell", time_cell(ts, gap)).join(owners, [*keys, "_cell"]).drop("_cell")
+    cells = events.withColumn("_cell", time_cell(ts, gap))
+    return cells.join(broadcast_if_small(owners), [*keys, "_cell"]).drop("_cell")
 
 
 def _walk(events: DataFrame, burst_keys: Sequence[str], ts: str, cap: timedelta) -> DataFrame:
@@ -97,7 +97,7 @@ def _split_by_joins(
     ts: str,
     cap: timedelta,
     gap: timedelta,
-    longest_micros: int,
+    longest: timedelta,
 ) -> DataFrame:
     """Split bursts of any size: find their session starts, then give each event the latest one."""
     instants = materialize(
@@ -110,9 +110,9 @@ def _split_by_joins(
         burst_keys,
         cap // MICROSECOND,
         gap // MICROSECOND,
-        longest_micros,
+        longest // MICROSECOND,
     )
-    timeline = starts.select(*burst_keys, F.col("_from").alias("since"), F.col("_from").alias("_session"))
+    timeline = starts.withColumnRenamed("_from", "since").withColumn("_session", F.col("since"))
     return (
         as_of_join(instants, timeline, burst_keys, "_from")
         .groupBy(*burst_keys, "_session")
@@ -145,7 +145,8 @@ def _session_starts(
             levels[-1]
             .where(here % width <= cap + gap)
             .join(onward, [*burst_keys, "_to"], "left")
-            .select(*burst_keys, here, F.when(stays, F.col("_beyond")).otherwise(there).alias("_to"))
+            .withColumn("_to", F.when(stays, F.col("_beyond")).otherwise(there))
+            .drop("_beyond")
         )
         levels.append(materialize(hops.where(there.isNotNull())))
         width *= 2

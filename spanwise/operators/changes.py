@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import all_present
 from spanwise.functions.dates import OPEN_END
 from spanwise.operators.lookups import join_on_keys
-from spanwise.operators.ordered import OrderedRows
+from spanwise.operators.ordered import OrderedRows, find_large_keys
 from spanwise.operators.timelines import Bounds, end_before
 
 
@@ -155,8 +155,9 @@ def _real_changes(
         .groupBy(*keys)
         .agg(F.when(F.min(state) == F.max(state), F.min(state)).alias("_stored"))
     )
+    large = find_large_keys(changes, keys)
     return (
-        OrderedRows.of(join_on_keys(changes, stored, keys), keys, order, sized_by=changes)
+        OrderedRows.of(join_on_keys(changes, stored, keys), keys, order, large)
         .nearby(lambda window: {"_before": F.lag(state).over(window)}, preceding=1)
         .where(~state.eqNullSafe(F.coalesce("_before", "_stored")))
     )

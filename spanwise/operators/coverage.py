@@ -202,7 +202,7 @@ def uncovered_facts(
     facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, start: str, end: str
 ) -> DataFrame:
     """Facts dated outside their key's spans, with ``last_covered_day`` and ``next_covered_day``."""
-    # Each window answers for its own days, the gap before it and, if it is the last, all later days.
+    # A window answers for its own days and the gap before it; a key's last also for all later days.
     timeline = _linked_windows(spans, keys, start, end).select(
         *keys,
         F.coalesce(F.date_add("previous_end", 1), F.lit("0001-01-01").cast("date")).alias("since"),

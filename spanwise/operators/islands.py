@@ -65,7 +65,8 @@ def session_fragments(
         raise ValueError("the session gap can't be negative")
     return (
         df.where(F.col(ts).isNotNull())
-        .groupBy(*keys, time_cell(ts, gap).alias("_cell"))
+        .withColumn("_cell", time_cell(ts, gap))
+        .groupBy(*keys, "_cell")
         .agg(
             F.min(ts).alias("session_start"),
             F.max(ts).alias("session_end"),
@@ -141,9 +142,12 @@ def state_runs(df: DataFrame, keys: Sequence[str], order: str, state: Sequence[s
     )
 
 
-def state_changes(df: DataFrame, keys: Sequence[str], order: str, state: Sequence[str]) -> DataFrame:
+def state_changes(
+    df: DataFrame, keys: Sequence[str], order: str, state: Sequence[str]
+) -> DataFrame:
     """The first observation of each run of ``state_runs``."""
-    return _with_state_flags(df, keys, order, state).rows().where("_changed").select(*keys, order, *state)
+    flagged = _with_state_flags(df, keys, order, state).rows()
+    return flagged.where("_changed").select(*keys, order, *state)
 
 
 def merge_spans(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -157,9 +161,11 @@ def merge_spans(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Dat
         .groupBy(*keys, F.col(start).alias("_start"))
         .agg(F.max(end).alias("_end"), F.count("*").alias("_spans"))
     )
+    numbered = _number_islands(
+        longest, keys, "_start", "_end", lambda reach, day: F.datediff(day, reach) > 1
+    )
     return (
-        _number_islands(longest, keys, "_start", "_end", lambda reach, day: F.datediff(day, reach) > 1)
-        .groupBy(*keys, "_island")
+        numbered.groupBy(*keys, "_island")
         .agg(
             F.min("_start").alias("window_start"),
             F.max("_end").alias("window_end"),

@@ -5,6 +5,7 @@ as-of join sorts both sides together, and the span joins add calendar cells to t
 wherever a key has many spans.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ from pyspark.sql.types import DateType
 from spanwise.functions.columns import ColumnLike, all_of, all_present, column
 from spanwise.functions.dates import OPEN_END
 from spanwise.operators.lookups import join_on_keys, measured_bytes
-from spanwise.operators.ordered import OrderedRows
+from spanwise.operators.ordered import OrderedRows, find_large_keys
 from spanwise.settings import MAX_BROADCAST_BYTES, MAX_KEY_SPANS
+from spanwise.sources.scratch import materialize
 
 Span = tuple[str, str]
 
@@ -44,17 +46,19 @@ def as_of_join(
         F.lit(False).alias("_is_fact"),
         F.struct(since, *values).alias("_state"),
     )
+    large = Counter() if few_facts_per_key else Counter(find_large_keys(facts, keys))
+    if not isinstance(timeline.schema[since].dataType, DateType):
+        # Unless the calendar bounds them, the states alone can make a key large.
+        states = materialize(states)
+        large.update(find_large_keys(states, keys))
+    elif large:
+        states = materialize(states)
     both = facts.withColumns({"_at": column(at), "_is_fact": F.lit(True)}).unionByName(
         states, allowMissingColumns=True
     )
-    order = [F.asc_nulls_first("_at"), F.asc("_is_fact")]
-    few_states_per_key = isinstance(timeline.schema[since].dataType, DateType)
-    if few_facts_per_key and few_states_per_key:
-        ordered = OrderedRows.bounded(both, keys, order)
-    else:
-        ordered = OrderedRows.of(both, keys, order, facts if few_states_per_key else both)
     return (
-        ordered.running({"_state": (F.max, "_state")})
+        OrderedRows.of(both, keys, [F.asc_nulls_first("_at"), F.asc("_is_fact")], large)
+        .running({"_state": (F.max, "_state")})
         .rows()
         .where("_is_fact")
         .select(*facts.columns, *[F.col("_state")[name].alias(name) for name in values])

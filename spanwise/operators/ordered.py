@@ -69,19 +69,18 @@ class OrderedRows:
         df: DataFrame,
         keys: Sequence[str],
         order: Sequence[ColumnLike],
-        sized_by: DataFrame | None = None,
+        large: Mapping[int, int] | None = None,
     ) -> Self:
         """Order ``df``, running a job over its key columns to find the large keys.
 
-        If ``df`` is costly to compute, pass as ``sized_by`` a cheaper table that has about as
-        many rows per key, or more.
+        If ``df`` is costly to compute, pass as ``large`` what ``find_large_keys`` says about a
+        cheaper table that has about as many rows per key, or more.
         """
         plain = cls.bounded(df, keys, order)
-        limit = MAX_KEY_ROWS.of(df.sparkSession)
-        large = _large_keys(df if sized_by is None else sized_by, keys, limit)
+        large = find_large_keys(df, keys) if large is None else large
         if not large:
             return plain
-        rows = sum(large.values())
+        rows, limit = sum(large.values()), MAX_KEY_ROWS.of(df.sparkSession)
         count = min(math.ceil(rows * _SLICES_PER_LARGE_KEY / limit), _MAX_SLICES)
         is_large = _key_hash(keys).isin(list(large))
         split = replace(
@@ -131,7 +130,10 @@ class OrderedRows:
             return replace(self, whole=whole)
         value, leads, place = F.struct(*ranked_by), F.col("_leads"), F.col(_PLACE)
         flagged = self._sliced_nearby(
-            self.sliced, lambda window: {"_leads": ~value.eqNullSafe(F.lag(value).over(window))}, 1, 0
+            self.sliced,
+            lambda window: {"_leads": ~value.eqNullSafe(F.lag(value).over(window))},
+            preceding=1,
+            following=0,
         )
         measures = {
             "_first": (F.min, place),
@@ -220,20 +222,12 @@ class OrderedRows:
         return replace(self, sliced=numbered.withColumn(_SLICE, self._slice_of(F.col(_PLACE))))
 
 
-def _so_far(measures: Measures, window: WindowSpec) -> dict[str, Column]:
-    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {name: fn(value).over(frame) for name, (fn, value) in measures.items()}
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _large_keys(df: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
-    """Estimated row counts by key hash, for keys with about ``limit`` rows or more.
+def find_large_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Estimated row counts by key hash, for keys with more than about ``MAX_KEY_ROWS``.
 
     The estimate only picks the way that a key's rows take, so an error in it changes no result.
     """
+    limit = MAX_KEY_ROWS.of(df.sparkSession)
     fraction = min(1.0, _PROBES_PER_LARGE_KEY / limit)
     largest = (
         df.select(*keys)
@@ -247,6 +241,15 @@ def _large_keys(df: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int
     return {key_hash: round(count / fraction) for key_hash, count in largest}
 
 
+def _so_far(measures: Measures, window: WindowSpec) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: fn(value).over(frame) for name, (fn, value) in measures.items()}
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
 def _with_places(df: DataFrame, order: Sequence[ColumnLike], tasks: int) -> DataFrame:
     """Number all rows 0, 1, 2, ... in the given order, by a parallel sort."""
     # The tag lets a range boundary fall between copies. Sorting first makes a retried task tag

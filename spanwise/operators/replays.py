@@ -1,6 +1,7 @@
 """Telling new rows from replayed ones by their content."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,15 +25,23 @@ def with_content_hash(
     return df.withColumn(HASH, content_hash(fields, algo, encoding, sep))
 
 
-def first_sightings(hashed: DataFrame, fields: Sequence[str], seen_at: str) -> DataFrame:
-    """One row per hash with its ``first_seen_at``; of differing rows seen then, the least."""
-    first = F.min(F.struct(F.col(seen_at).alias("first_seen_at"), *fields))
-    return (
-        hashed.groupBy(HASH)
-        .agg(first.alias("_first"))
-        .select(HASH, "_first.*")
-        .select(HASH, *fields, "first_seen_at")
-    )
+def first_sightings(
+    df: DataFrame,
+    fields: Sequence[str],
+    seen_at: str,
+    algo: Algorithm = "md5",
+    encoding: Encoding = "delimited",
+) -> DataFrame:
+    """One row per content hash with its ``first_seen_at``."""
+    hashed = partial(with_content_hash, fields=fields, algo=algo, encoding=encoding)
+    if encoding == "json":
+        # Every content has a hash of its own, so replays can go before anything is hashed.
+        firsts = hashed(df.groupBy(*fields).agg(F.min(seen_at).alias("first_seen_at")))
+    else:
+        # Different contents can share a hash. Of those seen first, the least stands for it.
+        least = F.min(F.struct(F.col(seen_at).alias("first_seen_at"), *fields))
+        firsts = hashed(df).groupBy(HASH).agg(least.alias("_first")).select(HASH, "_first.*")
+    return firsts.select(HASH, *fields, "first_seen_at")
 
 
 def unseen_rows(batch: DataFrame, target: DataFrame, key: str = HASH) -> DataFrame:

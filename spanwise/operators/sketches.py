@@ -75,7 +75,9 @@ def dominant_keys(events: DataFrame, key: str, ts: str, one_in: int) -> DataFram
     keys, so the long tail of keys is never shuffled.
     """
     bucketed = events.where(all_present([key, ts])).select(
-        yearmonth(ts).alias("yearmonth"), key, F.pmod(F.xxhash64(key), _KEY_BUCKETS).alias("_bucket")
+        yearmonth(ts).alias("yearmonth"),
+        key,
+        F.pmod(F.xxhash64(key), _KEY_BUCKETS).alias("_bucket"),
     )
     dominant = F.col("count") * one_in >= F.col("month_events")
     buckets = (

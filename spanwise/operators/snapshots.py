@@ -22,13 +22,10 @@ def resolve_snapshots(
     never depends on row order. Null loses to any value. Each task picks its own winners before the
     shuffle, which makes a much repeated key harmless.
     """
-    ranking = [name for name in dict.fromkeys([version, *tie_break, *df.columns]) if name not in keys]
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(F.struct(*ranking)).alias("_winner"))
-        .select(*keys, "_winner.*")
-        .select(*df.columns)
-    )
+    in_order = dict.fromkeys([version, *tie_break, *df.columns])
+    ranking = [name for name in in_order if name not in keys or name == version]
+    winners = df.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
+    return winners.select(*[name if name in keys else f"_winner.{name}" for name in df.columns])
 
 
 def delivery_reports(df: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:

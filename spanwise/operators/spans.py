@@ -46,7 +46,8 @@ def proper_spans(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Da
 def clip_spans(df: DataFrame, start: str, end: str, horizon: Horizon) -> DataFrame:
     """The part of each span that lies in the horizon; spans without such a part are dropped."""
     first, last = F.col(start), F.col(end)
-    return df.where((first <= last) & (first <= horizon.last) & (last >= horizon.first)).withColumns(
+    reaches_in = (first <= last) & (first <= horizon.last) & (last >= horizon.first)
+    return df.where(reaches_in).withColumns(
         {start: F.greatest(first, F.lit(horizon.first)), end: F.least(last, F.lit(horizon.last))}
     )
 
@@ -122,7 +123,6 @@ def monthly_coverage(
     """
     # Spans are shuffled before they multiply into months, and at most one per key and start is
     # left by then, which bounds what any key can put into a task.
-    latest = F.max(F.struct(start, *attrs)).alias("_latest")
     spans = (
         proper_spans(df, keys, start, end)
         .groupBy(*keys, start)
@@ -132,15 +132,16 @@ def monthly_coverage(
     )
     first_day, last_day = _part_in_month(start, end)
     days = bit_range(F.dayofmonth(first_day), F.dayofmonth(last_day))
+    latest_attrs = [f"_latest.{name}" for name in attrs]
     return (
         expand_months(spans, spans.columns, start, end, horizon)
         .groupBy(*keys, "yearmonth")
         .agg(
             F.min(first_day).alias("first_day"),
             F.bit_count(F.bit_or(days)).alias("covered_days"),
-            *([latest] if attrs else []),
+            F.max(F.struct(start, *attrs)).alias("_latest"),
         )
-        .select(*keys, "yearmonth", *[f"_latest.{name}" for name in attrs], "first_day", "covered_days")
+        .select(*keys, "yearmonth", *latest_attrs, "first_day", "covered_days")
     )
 
 

@@ -98,7 +98,7 @@ def combine_timelines(timelines: Sequence[DataFrame], keys: Sequence[str]) -> Da
     """One timeline with the value columns of all, each null before its own timeline begins."""
     states = [f"_state_{index}" for index in range(len(timelines))]
     packed = [
-        timeline.select(*keys, "since", F.struct(*timeline.drop(*keys, "since").columns).alias(state))
+        timeline.select(*keys, "since", _values(timeline, keys).alias(state))
         for timeline, state in zip(timelines, states, strict=True)
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
@@ -134,6 +134,10 @@ def _by_date(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("since")
 
 
+def _values(timeline: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*[name for name in timeline.columns if name not in (*keys, "since")])
+
+
 def _into_blocks(ranges: DataFrame) -> DataFrame:
     """Cover each range ``[_from, _until)`` with aligned blocks of ``_size`` starting at ``_block``.
 

@@ -39,7 +39,7 @@ def update_history_and_attribute_revenue(
 
 
 def attribute_revenue_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every revenue event once, with the plan that wins on its date, so that totals still add up."""
+    """Every revenue event once, with the plan that wins on its date, so totals still add up."""
     events = load(spark, sf_dir, "revenue_events")
     history = load(spark, sf_dir, "customer_plan_history")
     return look_up_versions(events, history, CUSTOMER, PLAN, "occurred_at").select(
@@ -53,13 +53,15 @@ def attribute_revenue_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 def monthly_revenue_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue per plan with its running total, share and change. No plan is a plan too."""
     events = load(spark, sf_dir, "revenue_events").dropna(subset=["occurred_at", "amount_usd"])
+    history = load(spark, sf_dir, "customer_plan_history")
     monthly = (
-        with_plan(events.drop("event_id"), load(spark, sf_dir, "customer_plan_history"), "occurred_at")
+        with_plan(events, history, "occurred_at")
         .groupBy(month_number("occurred_at").alias("month"), *PLAN)
         .agg(F.count("*").alias("event_count"), total(F.sum("amount_usd")).alias("revenue_usd"))
     )
     revenue = F.col("revenue_usd")
     by_month = Window.partitionBy(*PLAN).orderBy("month")
+    last_month = F.max(revenue).over(by_month.rangeBetween(-1, -1))
     return monthly.select(
         yearmonth(month_start("month")).alias("yearmonth"),
         *PLAN,
@@ -67,7 +69,7 @@ def monthly_revenue_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
         revenue,
         total(F.sum(revenue).over(by_month)).alias("running_total"),
         ratio(revenue, F.sum(revenue).over(Window.partitionBy("month"))).alias("share_of_month"),
-        (revenue - F.max(revenue).over(by_month.rangeBetween(-1, -1))).alias("month_over_month_change"),
+        (revenue - last_month).alias("month_over_month_change"),
     )
 
 
@@ -81,7 +83,8 @@ def month_end_recurring_revenue(
         .groupBy("month_end", *PLAN)
         .agg(F.count("*").alias("customers"))
     )
-    priced = with_rate(holders, load(spark, sf_dir, "plan_rates"), "month_end", horizon.whole_months())
+    rates = load(spark, sf_dir, "plan_rates")
+    priced = with_rate(holders, rates, "month_end", horizon.whole_months())
     return priced.withColumn(
         "recurring_revenue_usd", total(F.col("customers") * F.col("monthly_rate_usd"))
     )
@@ -170,7 +173,7 @@ def _strongest_change(changes: DataFrame, counts_from: Column, name: str) -> Dat
 
 
 def revenue_by_test_arm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The revenue earned while customers were in each experiment arm, per customer exposed to it."""
+    """The revenue earned while customers were in each experiment arm, per customer exposed."""
     polls = load(spark, sf_dir, "profile_polls")
     events = load(spark, sf_dir, "revenue_events").drop("event_id").dropna()
     arms = observed_timeline(polls, CUSTOMER, ["test_arm"], "polled_at")

@@ -16,7 +16,7 @@ def work_off(
     arrival: str,
     batches: int = BACKLOG_BATCHES,
 ) -> DataFrame:
-    """Feed a backlog to a job, oldest first, starting from an empty store. Returns its last result."""
+    """Feed a backlog to a job, oldest first, from an empty store. Returns the last result."""
     spark = backlog.sparkSession
     output = scratch_location(spark, "backlog")
     return [job(spark, batch, output) for batch in arrival_batches(backlog, arrival, batches)][-1]

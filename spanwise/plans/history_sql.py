@@ -96,7 +96,8 @@ FROM steps WHERE from_plan <> plan_code GROUP BY 1, 2, 3"""
 BUILD_PROFILE_HISTORY = profile_history(step=1)
 
 PROFILE_STATUS_RUNS = f"""WITH {_STATUS_CHANGES}
-SELECT c.customer_id, row_number() OVER (PARTITION BY c.customer_id ORDER BY c.polled_at) AS run_num,
+SELECT c.customer_id,
+       row_number() OVER (PARTITION BY c.customer_id ORDER BY c.polled_at) AS run_num,
        c.status, c.polled_at AS first_polled_at, max(p.polled_at) AS last_polled_at,
        count(*) AS poll_count
 FROM polls p ASOF JOIN changes c ON p.customer_id = c.customer_id AND p.polled_at >= c.polled_at

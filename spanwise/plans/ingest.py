@@ -43,7 +43,7 @@ def ingest_polls_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_concurrent_loaders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log after two loaders raced through all polls from opposite ends: still each hash once."""
+    """The log after two loaders raced through all polls from opposite ends: each hash once."""
     output = scratch_location(spark, "shared-log")
     batches = arrival_batches(load(spark, sf_dir, "staging_events"), POLL, BACKLOG_BATCHES)
 
@@ -69,7 +69,8 @@ def upsert_latest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hash_events_sha256(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each staged row's SHA-256 content hash, for sources that might craft collisions."""
     staged = load(spark, sf_dir, "staging_events")
-    return replays.with_content_hash(staged, EVENT_FIELDS, algo="sha256").select("event_id", POLL, HASH)
+    hashed = replays.with_content_hash(staged, EVENT_FIELDS, algo="sha256")
+    return hashed.select("event_id", POLL, HASH)
 
 
 def staged_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:

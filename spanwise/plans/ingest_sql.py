@@ -57,7 +57,8 @@ marked AS (
     FROM contents c)
 SELECT polled_at, staged_rows, invalid_rows, count(seen) AS new_rows,
        staged_rows - invalid_rows - count(seen) AS replayed_rows,
-       count(*) FILTER (edited) AS edited_rows, count(*) FILTER (occurred_at < previous) AS late_rows
+       count(*) FILTER (edited) AS edited_rows,
+       count(*) FILTER (occurred_at < previous) AS late_rows
 FROM polls LEFT JOIN marked ON seen = polled_at GROUP BY polled_at, staged_rows, invalid_rows"""
 
 EVENT_LATENESS_SWEEP = f"""WITH {CONTENTS}

@@ -141,7 +141,8 @@ def revenue_per_member_month(
     paid = (
         load(spark, sf_dir, "revenue_events")
         .where(horizon.whole_months().holds("occurred_at"))
-        .groupBy(F.col("customer_id").alias("member_id"), yearmonth("occurred_at").alias("yearmonth"))
+        .withColumns({"member_id": F.col("customer_id"), "yearmonth": yearmonth("occurred_at")})
+        .groupBy(*MEMBER, "yearmonth")
         .agg(F.sum("amount_usd").alias("paid"))
     )
     monthly = (

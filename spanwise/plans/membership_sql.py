@@ -148,5 +148,6 @@ totals AS (
               AND occurred_at BETWEEN month_start AND month_end)::DECIMAL(20, 2) AS revenue_usd
     FROM months m)
 SELECT *, revenue_usd::DOUBLE / nullif(member_months, 0) AS per_member_usd,
-       (sum(revenue_usd) OVER w)::DOUBLE / nullif(sum(member_months) OVER w, 0) AS ytd_per_member_usd
+       (sum(revenue_usd) OVER w)::DOUBLE / nullif(sum(member_months) OVER w, 0)
+           AS ytd_per_member_usd
 FROM totals WINDOW w AS (ORDER BY yearmonth)"""

@@ -35,7 +35,7 @@ def fit_login_gap_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_region_revenue(
     spark: SparkSession, sf_dir: str, horizon: Horizon = HELD_OUT_WEEKS
 ) -> DataFrame:
-    """Each region's forecast for days that the model hasn't seen, beside a baseline and the truth."""
+    """Each region's forecast for days the model hasn't seen, beside a baseline and the truth."""
     daily = region_days(load(spark, sf_dir, "daily_revenue"))
     return (
         forecast_daily(daily, REGION, "revenue_date", "revenue_usd", horizon)

@@ -9,6 +9,7 @@ from spanwise.jobs.plan_history import CUSTOMER
 from spanwise.jobs.revenue import DATE_ORDER, REGION, report_revenue
 from spanwise.operators import windows
 from spanwise.operators.coverage import coverage_gaps
+from spanwise.operators.ordered import find_large_keys
 from spanwise.operators.windows import Series
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
@@ -59,7 +60,8 @@ def revenue_change_zero_filled(spark: SparkSession, sf_dir: str) -> DataFrame:
 def revenue_calendar_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dated row with the sum, count and mean of its region's last three calendar days."""
     dated = _rows(spark, sf_dir).where(F.isnotnull("revenue_date"))
-    return windows.range_totals(dated, REGION, "revenue_date", "revenue_usd", -2, 0).withColumnsRenamed(
+    totals = windows.range_totals(dated, REGION, "revenue_date", "revenue_usd", lo=-2, hi=0)
+    return totals.withColumnsRenamed(
         {"frame_sum": "sum_3day", "frame_count": "count_3day", "frame_avg": "avg_3day"}
     )
 
@@ -75,7 +77,8 @@ def top_revenue_days(spark: SparkSession, sf_dir: str, places: int = 3) -> DataF
     best_first = Window.partitionBy(*REGION, "yearmonth").orderBy(F.desc("revenue_usd"))
     return (
         region_days(_rows(spark, sf_dir))
-        .select(*REGION, yearmonth("revenue_date").alias("yearmonth"), "revenue_date", "revenue_usd")
+        .withColumn("yearmonth", yearmonth("revenue_date"))
+        .select(*REGION, "yearmonth", "revenue_date", "revenue_usd")
         .withColumn("rnk", F.rank().over(best_first))
         .where(F.col("rnk") <= places)
         .withColumn("rnk", F.col("rnk").cast("long"))
@@ -126,15 +129,20 @@ def customer_revenue_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select(*CUSTOMER, month_number("occurred_at").alias("month"), "amount_usd")
         .dropna()
     )
-    monthly = events.groupBy("month", *CUSTOMER).agg(total(F.sum("amount_usd")).alias("revenue_usd"))
-    ranked = Series.of(monthly, ["month"], [F.desc("revenue_usd")], sized_by=events).ranks(["revenue_usd"])
+    monthly = events.groupBy("month", *CUSTOMER).agg(F.sum("amount_usd").alias("revenue_usd"))
+    busy_months = find_large_keys(events, ["month"])
+    ranked = Series.of(monthly, ["month"], [F.desc("revenue_usd")], busy_months)
     by_month = Window.partitionBy(*CUSTOMER).orderBy("month")
     ranked_last_month = F.lag("month").over(by_month) == F.col("month") - 1
-    return ranked.rows().select(
-        yearmonth(month_start("month")).alias("yearmonth"),
-        *CUSTOMER,
-        "revenue_usd",
-        "rnk",
-        "dense_rnk",
-        F.when(ranked_last_month, F.lag("rnk").over(by_month)).alias("prev_month_rnk"),
+    return (
+        ranked.ranks(["revenue_usd"])
+        .rows()
+        .select(
+            yearmonth(month_start("month")).alias("yearmonth"),
+            *CUSTOMER,
+            "revenue_usd",
+            "rnk",
+            "dense_rnk",
+            F.when(ranked_last_month, F.lag("rnk").over(by_month)).alias("prev_month_rnk"),
+        )
     )

@@ -36,7 +36,7 @@ def sessionize_logins(
 
 
 def label_login_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every login with the pause before it, whether it opens a session, and the session's number."""
+    """Every login with the pause before it, whether it opens a session, and which it is in."""
     return islands.assign_sessions(load(spark, sf_dir, "login_events"), USER, LOGIN_TIME)
 
 
@@ -60,7 +60,7 @@ def login_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def streak_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All users ranked by their longest streak, with the one that they are on now."""
-    return activity.rank_streaks(islands.daily_streaks(_logins(spark, sf_dir), USER, LOGIN_TIME), USER)
+    return activity.rank_streaks(login_streaks(spark, sf_dir), USER)
 
 
 def peak_concurrent_sessions(
@@ -82,7 +82,8 @@ def sessions_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly usage by the plan that each user had on the day a session began."""
     per_day = (
         _sessions(spark, sf_dir)
-        .groupBy(F.col("user_id").alias("customer_id"), F.col("session_start").cast("date").alias("day"))
+        .withColumns({"customer_id": F.col("user_id"), "day": F.col("session_start").cast("date")})
+        .groupBy("customer_id", "day")
         .agg(
             F.count("*").alias("sessions"),
             F.sum("event_count").alias("event_count"),
@@ -90,6 +91,7 @@ def sessions_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
     )
     history = load(spark, sf_dir, "customer_plan_history")
+    mean_micros = F.sum("micros") / F.sum("sessions")
     return (
         with_plan(per_day, history, "day", few_facts_per_key=True)
         .groupBy(yearmonth("day").alias("yearmonth"), "plan_code")
@@ -97,7 +99,7 @@ def sessions_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.sum("sessions").alias("sessions"),
             F.count_distinct("customer_id").alias("users"),
             F.sum("event_count").alias("event_count"),
-            (F.sum("micros") / F.sum("sessions") / MICROS_PER_MINUTE).alias("mean_duration_minutes"),
+            (mean_micros / MICROS_PER_MINUTE).alias("mean_duration_minutes"),
         )
     )
 
@@ -106,7 +108,8 @@ def rolling_active_users(
     spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
 ) -> DataFrame:
     """The exact number of users active in the 1, 7 and 30 days up to each day."""
-    active = activity.rolling_active_keys(_logins(spark, sf_dir), USER, LOGIN_TIME, horizon, (1, 7, 30))
+    logins = _logins(spark, sf_dir)
+    active = activity.rolling_active_keys(logins, USER, LOGIN_TIME, horizon, lengths=(1, 7, 30))
     return active.toDF("activity_date", "users_1day", "users_7day", "users_30day")
 
 
@@ -114,7 +117,8 @@ def approx_active_users(
     spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
 ) -> DataFrame:
     """Active users over 30 days and to date, estimated from one stored sketch per day."""
-    stored = sketch_logins(spark, table_path(sf_dir, "login_events"), scratch_location(spark, "sketches"))
+    logins = table_path(sf_dir, "login_events")
+    stored = sketch_logins(spark, logins, scratch_location(spark, "sketches"))
     return sketches.estimate_active_keys(stored, horizon, days=30).withColumnsRenamed(
         {"day": "activity_date", "trailing": "users_30day", "to_date": "users_ytd"}
     )
@@ -123,7 +127,9 @@ def approx_active_users(
 def approx_session_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of session length in each month."""
     monthly = _sessions(spark, sf_dir).withColumn("yearmonth", yearmonth("session_start"))
-    return sketches.estimate_percentiles(monthly, ["yearmonth"], "duration_minutes", (50, 90, 99)).select(
+    percents = (50, 90, 99)
+    estimates = sketches.estimate_percentiles(monthly, ["yearmonth"], "duration_minutes", percents)
+    return estimates.select(
         "yearmonth", "pct", F.col("row_count").alias("sessions"), "duration_minutes"
     )
 

@@ -100,7 +100,7 @@ def login_sessions(where: str = COMPLETE_LOGINS, gap_minutes: int = 30) -> str:
 
 
 def changed_history(applied: str, history: str = "customer_plan_history", step: int = 1) -> str:
-    """A subquery for a history after the given changes; a version ends ``step`` days before the next."""
+    """A subquery for a changed history; a version ends ``step`` days before the next starts."""
     return f"""(WITH applied AS ({applied}),
         marked AS (
             SELECT h.*, CASE WHEN is_current THEN (SELECT min(effective_date) FROM applied a

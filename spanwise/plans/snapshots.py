@@ -94,7 +94,8 @@ def dropped_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def span_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What was believed about each span, from which delivery and until when."""
-    return build_history(_reports(spark, sf_dir), SPAN_KEY, SPAN_VALUES, DELIVERY).withColumnsRenamed(
+    history = build_history(_reports(spark, sf_dir), SPAN_KEY, SPAN_VALUES, DELIVERY)
+    return history.withColumnsRenamed(
         {"valid_from": "known_from", "valid_to": "known_to"}
     )
 
@@ -110,7 +111,7 @@ def roster_from_snapshots(
 def retroactive_roster_adjustments(
     spark: SparkSession, sf_dir: str, horizon: Horizon = BILLED_HALF_YEAR
 ) -> DataFrame:
-    """The member-months to bill (+1) or credit (-1) for a period that was billed on its last day."""
+    """The member-months to bill (+1) or credit (-1) for a period billed on its last day."""
     deliveries = table_path(sf_dir, "enrollment_snapshots")
     output = scratch_location(spark, "billed-roster")
     return jobs.adjust_billed_roster(spark, deliveries, output, horizon, billed_on=horizon.last)

@@ -124,7 +124,8 @@ lone AS (
     FROM sides JOIN days ON day BETWEEN enrollment_start AND enrollment_end
     GROUP BY ALL HAVING count(DISTINCT side) = 1),
 runs AS (
-    SELECT *, day - (row_number() OVER (PARTITION BY member_id, covered_by ORDER BY day))::INT AS run
+    SELECT *, day - (row_number() OVER (
+        PARTITION BY member_id, covered_by ORDER BY day))::INT AS run
     FROM lone)
 SELECT member_id, min(day) AS range_start, max(day) AS range_end, covered_by,
        count(*)::INT AS range_days

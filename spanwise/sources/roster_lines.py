@@ -14,7 +14,7 @@ DROP_SCHEMA = "value string, file_received_date date"
 
 # One field: wholly quoted with inner quotes doubled, or free of quotes and commas. The possessive
 # quantifiers keep matching linear and off the stack on very long lines.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _IDENTIFIER = r"\A[0-9]{1,18}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -48,7 +48,8 @@ _LINE = r"\A" + ",".join([_FIELD] * len(ROSTER_FIELDS)) + r"\z"
 
 def _unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -80,10 +81,10 @@ def parse_roster_lines(lines: DataFrame) -> DataFrame:
 
     A good line has a null ``reason``. A bad one has null fields and never stops the job.
     """
-    raw = {
-        name: F.regexp_extract("line_text", _LINE, group)
-        for group, name in enumerate(ROSTER_FIELDS, start=1)
-    }
+    # Only the last field can hold a comma and be valid. A quoted comma in an earlier one leaves a
+    # piece with a lone quote, which that field's reader refuses.
+    pieces = F.split("line_text", ",", len(ROSTER_FIELDS))
+    raw = {name: F.get(pieces, position) for position, name in enumerate(ROSTER_FIELDS)}
     reason = F.when(~F.col("line_text").rlike(_LINE), "malformed_line")
     for name in _REQUIRED:
         reason = reason.when(F.col(name).isNull(), f"bad_{name}")

@@ -48,12 +48,13 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._files = Files(spark, self.location)
         self.version = self._newest_version()
         manifest = self._manifest(self.version) if self.version else {}
         self._schemas: dict[str, dict] = manifest.get("schemas", {})
         self._folders = [_Folder(**entry) for entry in manifest.get("folders", [])]
+        self._pinned: dict[str, str] = manifest.get("pinned", {})
         self.last_batch: int = manifest.get("last_batch", -1)
         self._changed = False
 
@@ -75,11 +76,19 @@ class Store:
         paths = [f"{self.location}/{table}/{folder.path}" for folder in self._select(table, parts)]
         return self.spark.read.schema(StructType.fromJson(self._schemas[table])).parquet(*paths)
 
+    def pin(self, **options: object) -> None:
+        """Note options that shape the stored rows, and refuse to go on under different ones."""
+        for name, value in options.items():
+            if self._pinned.setdefault(name, str(value)) != str(value):
+                built_with = f"{name}={self._pinned[name]}"
+                raise ValueError(f"{self.location} was built with {built_with}, not {value}")
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the added rows as written."""
         self._check_fit(table, rows, in_parts=False)
         (folder,) = self._write(table, rows, None)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.location}/{table}/{folder.path}")
+        path = f"{self.location}/{table}/{folder.path}"
+        written = self.spark.read.schema(rows.schema).parquet(path)
         if table not in self or not written.isEmpty():
             self._swap(table, rows, old=[], new=[folder])
         return written
@@ -104,6 +113,7 @@ class Store:
         manifest = {
             "writer": writer,
             "last_batch": self.last_batch if batch is None else batch,
+            "pinned": self._pinned,
             "schemas": self._schemas,
             "folders": [folder._asdict() for folder in self._folders],
         }

@@ -26,6 +26,7 @@ def read_input(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     if isinstance(source, DataFrame):
         declared = StructType.fromDDL(schema)
         return source.select(*[F.col(field.name).cast(field.dataType) for field in declared])
+    source = str(source)
     if is_csv(source):
         return read_csv(spark, source, schema)
     parent, _, name = source.rstrip("/").rpartition("/")

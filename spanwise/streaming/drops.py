@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spanwise.functions.clock import interval_text
 from spanwise.sources.csv_files import read_options
 from spanwise.sources.files import Files
 from spanwise.sources.store import Store
@@ -47,7 +48,10 @@ def read_drops(
 
 
 def fold_stream(
-    stream: DataFrame, output: str, fold: Callable[[Store, DataFrame], object], pace: Pace = CATCH_UP
+    stream: DataFrame,
+    output: str,
+    fold: Callable[[Store, DataFrame], object],
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Start a query that calls ``fold`` on each micro-batch and commits its writes together.
 
@@ -67,4 +71,4 @@ def fold_stream(
     )
     if pace.every is None:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{pace.every.total_seconds():f} seconds").start()
+    return writer.trigger(processingTime=interval_text(pace.every)).start()

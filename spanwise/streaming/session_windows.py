@@ -1,4 +1,4 @@
-"""Sessions from Spark's own streaming state, for consumers that want each one once, when it ends."""
+"""Sessions from Spark's own streaming state, for consumers that want each once, when it ends."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanwise.functions.clock import MICROSECOND, instant, micros_between
+from spanwise.functions.clock import instant, interval_text, micros_between
 from spanwise.jobs.sessions import LOGIN_TIME, SESSIONS, USER
 from spanwise.operators.islands import SESSION_GAP, with_duration
 from spanwise.sources import schemas
@@ -36,8 +36,8 @@ def session_stream(
     sessions = (
         stream.where(F.col(ts).isNotNull())
         .withColumn("_event_time", event_time)
-        .withWatermark("_event_time", f"{lateness // MICROSECOND} microseconds")
-        .groupBy(*keys, F.session_window("_event_time", f"{gap // MICROSECOND} microseconds"))
+        .withWatermark("_event_time", interval_text(lateness))
+        .groupBy(*keys, F.session_window("_event_time", interval_text(gap)))
         .agg(
             F.min(ts).alias("session_start"),
             F.max(ts).alias("session_end"),

@@ -46,7 +46,11 @@ def stream_events(
 
 
 def stream_sessions(
-    spark: SparkSession, drops: str, output: str, gap: timedelta = SESSION_GAP, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    drops: str,
+    output: str,
+    gap: timedelta = SESSION_GAP,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep ``sessions`` current from dropped logins. Sessions still open are in the table too."""
     stream = read_drops(spark, drops, schemas.LOGIN_EVENTS, pace)

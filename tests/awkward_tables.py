@@ -118,7 +118,8 @@ class _Maker(random.Random):
         days = ["2024-02-29", '"2024-01-01"', "9999-12-31", ""] * 4
         days += ["2023-02-29", "2024-1-1", "2024/01/01", "2024-01-01T", "0000-01-01", '""']
         plans = ["OAK", '"A, ""B"""', "", '""', " ELM ", "a\\", '"open', 'in"side', "A,B", '""""']
-        odd_lines = ["", "7;2024-01-01;;OAK", "7,2024-01-01,", '7,2024-01-01,,"' + 'x""' * 9000 + '"']
+        long_line = '7,2024-01-01,,"' + 'x""' * 9000 + '"'
+        odd_lines = ["", "7;2024-01-01;;OAK", "7,2024-01-01,", long_line]
         header = "member_id,enrollment_start,enrollment_end,plan_code"
         rows = []
         for name, month in [("a.csv", 2), ("b.csv", 2), ("a.csv", 4), ("É.csv", 1)]:
@@ -136,8 +137,9 @@ class _Maker(random.Random):
     def staging_events(self):
         polls = [datetime(2024, 3, 10, 2, 30) + timedelta(hours=7 * step) for step in range(20)]
         payloads = ['{"a":1}', '{"a": 1}', "", "null", "x|y", ' "q",\r\n\\ ', "🌲\t"]
+        kinds = ["tap", "Tap", ""]
         events = [
-            (f"e{self.randrange(90)}", user, self.choice(["tap", "Tap", ""]), at, self.choice(payloads))
+            (f"e{self.randrange(90)}", user, self.choice(kinds), at, self.choice(payloads))
             for user in [self.account() for _ in range(20)]
             for at in self.times(8, 0.15)
         ]
@@ -180,18 +182,23 @@ class _Maker(random.Random):
         for customer in [self.account() for _ in range(70)]:
             for at in self.times(6, 0.5):
                 status = self.choice(["active", "active", "active", "Active", "closed"])
-                answers[customer, at] = self.holey(status, "North", self.choice(["a", "a", "b", None]))
+                arm = self.choice(["a", "a", "b", None])
+                answers[customer, at] = self.holey(status, "North", arm)
         return self.with_copies([(*key, *answer) for key, answer in answers.items()])
 
     def revenue_events(self):
-        rows = [(self.randrange(300), self.account(), self.day(), self.amount()) for _ in range(600)]
+        rows = [
+            (self.randrange(300), self.account(), self.day(), self.amount()) for _ in range(600)
+        ]
         rows.append((1, BUSY_ACCOUNT, OPEN_END, Decimal(1)))
         return self.with_copies([self.holey(*row) for row in rows])
 
     def daily_revenue(self):
         regions = ["North"] * 4 + ["north", "North ", "Süd", "", "East", "West"]
         days = [date(2024, 10, 15) + timedelta(offset) for offset in range(80)]
-        rows = [self.holey(self.choice(regions), self.choice(days), self.amount()) for _ in range(350)]
+        rows = [
+            self.holey(self.choice(regions), self.choice(days), self.amount()) for _ in range(350)
+        ]
         rows += [("Even", days[0], Decimal(sign)) for sign in (1, -1)] + [("Blank", days[0], None)]
         rows += [("Idle", idle, Decimal(0)) for idle in days[:30]]
         return self.with_copies(rows)

@@ -36,8 +36,9 @@ def apply_singly(history, changes, skip_unchanged, days_between):
 def test_a_batch_equals_its_changes_applied_singly(spark, bounds, skip_unchanged):
     pick = random.Random(4).choice
     keys = [0] * 30 + list(range(1, 60))
+    flags = [True, False, None]
     history = [
-        (pick(keys), pick(["A", "B", None]), march(pick([1, 5])), OPEN_END, pick([True, False, None]))
+        (pick(keys), pick(["A", "B", None]), march(pick([1, 5])), OPEN_END, pick(flags))
         for _ in range(100)
     ]
     changes = [(march(pick([5, 6, 9])), issue, pick(keys), pick("AB")) for issue in range(220)]
@@ -56,7 +57,12 @@ def test_a_batch_equals_its_changes_applied_singly(spark, bounds, skip_unchanged
 
 def test_screening_names_the_reason(spark):
     history = local_table(spark, [(1, "A", march(5), OPEN_END, True)], HISTORY)
-    feed = [(march(4), 1, 1, "B"), (march(20), 2, 1, None), (march(9), 3, 1, "B"), (march(5), 4, 1, "C")]
+    feed = [
+        (march(4), 1, 1, "B"),
+        (march(20), 2, 1, None),
+        (march(9), 3, 1, "B"),
+        (march(5), 4, 1, "C"),
+    ]
     changes = local_table(spark, feed, CHANGES)
     for issued, last_reason in ((None, None), ("issue", "back_dated")):
         screened = screen_changes(history, changes, ["key"], ["plan"], "effective", issued)

@@ -50,8 +50,10 @@ def test_a_replay_keeps_its_stamp_and_an_edit_is_a_new_row(spark, output):
     assert_rows(logged(spark, output), [("1", "a", MONDAY), ("1", "b", TUESDAY)])
 
 
-@pytest.mark.parametrize(("odd", "violation"), [(("1", "a"), "repeated_key"), (("2", None), "null_key")])
-def test_a_batch_that_breaks_the_key_writes_nothing_unless_told_to_go_on(spark, output, odd, violation):
+@pytest.mark.parametrize(
+    ("odd", "violation"), [(("1", "a"), "repeated_key"), (("2", None), "null_key")]
+)
+def test_a_batch_that_breaks_the_key_writes_nothing_by_default(spark, output, odd, violation):
     records = batch(spark, ("1", "a"), odd)
     with pytest.raises(KeyViolation, match=violation):
         ingest(records, output, FIELDS)
@@ -59,6 +61,12 @@ def test_a_batch_that_breaks_the_key_writes_nothing_unless_told_to_go_on(spark,
     assert ingest(records, output, FIELDS, on_conflict="ignore") == 1
 
 
+def test_a_log_refuses_another_kind_of_hash(spark, output):
+    ingest(batch(spark, ("1", "a")), output, FIELDS)
+    with pytest.raises(ValueError, match="built with encoding=delimited"):
+        ingest(batch(spark, ("1", "a")), output, FIELDS, encoding="json")
+
+
 def test_a_loader_that_is_overtaken_loses_and_doubles_nothing(spark, output, monkeypatch):
     def overtaken(store):
         monkeypatch.undo()
@@ -68,7 +76,8 @@ def test_a_loader_that_is_overtaken_loses_and_doubles_nothing(spark, output, mon
     monkeypatch.setattr(Store, "commit", overtaken)
     ours = batch(spark, ("1", "a"), ("2", "b"), ("5", None), (None, "d"), (None, "d"))
     assert ingest(ours, output, FIELDS, TUESDAY, "ignore") == 1
-    assert_rows(logged(spark, output), [("1", "a", TUESDAY), ("2", "b", MONDAY), ("3", "c", MONDAY)])
+    expected = [("1", "a", TUESDAY), ("2", "b", MONDAY), ("3", "c", MONDAY)]
+    assert_rows(logged(spark, output), expected)
     assert_rows(
         Store(spark, output).read(QUARANTINE).drop("row_hash"),
         [("5", None, "null_text", 1), (None, "d", "null_id", 2)],
@@ -82,8 +91,9 @@ def test_refused_polls_leave_no_trace_in_the_log_and_say_why(spark, output):
         for hour, events in enumerate(polls)
         for event in events
     ]
+    table = local_table(spark, staged, schemas.STAGING_EVENTS)
     for _ in range(2):
-        verdicts = load_whole_polls(spark, local_table(spark, staged, schemas.STAGING_EVENTS), output)
+        verdicts = load_whole_polls(spark, table, output)
         assert [row[3:] for row in sorted(rows(verdicts))] == [
             (0, 0, "repeated_key"),
             (0, 0, "null_key"),

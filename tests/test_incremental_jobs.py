@@ -43,7 +43,8 @@ def run_until_commit(job, *arguments):
     ],
 )
 def test_polls_count_once_despite_a_stop_and_a_replay(spark, awkward, output, job, statement):
-    first, second, third = arrival_batches(load(spark, awkward.path, "staging_events"), "polled_at", 3)
+    staged = load(spark, awkward.path, "staging_events")
+    first, second, third = arrival_batches(staged, "polled_at", 3)
     job(spark, first, output)
     job(spark, second, output)
     run_until_commit(job, spark, third, output)
@@ -91,7 +92,8 @@ def test_a_late_event_bridges_two_sessions_and_rewrites_only_their_month(spark,
 
 def test_attribution_restarts_without_applying_a_change_twice(spark, awkward, output):
     tables = ("customer_plan_history", "plan_changes", "revenue_events")
-    arguments = (spark, *[table_path(awkward.path, name) for name in tables], output, PLAN_LOOKUP_DATE)
+    inputs = [table_path(awkward.path, name) for name in tables]
+    arguments = (spark, *inputs, output, PLAN_LOOKUP_DATE)
     run_until_commit(plan_history.update_and_attribute, *arguments)
     for _ in range(2):
         plan_history.update_and_attribute(*arguments)

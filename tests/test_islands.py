@@ -39,7 +39,12 @@ def test_exactly_the_gap_stays_and_a_microsecond_more_splits(spark):
     events = events_table(spark, {1: [first, second, third, third, None]})
     assert_rows(
         islands.assign_sessions(events, ["key"], "at").drop("key"),
-        [(first, None, 1, 1), (second, 30, 0, 1), (third, 1_800_000_001 / 6e7, 1, 2), (third, 0, 0, 2)],
+        [
+            (first, None, 1, 1),
+            (second, 30, 0, 1),
+            (third, 1_800_000_001 / 6e7, 1, 2),
+            (third, 0, 0, 2),
+        ],
     )
 
 
@@ -64,8 +69,9 @@ def test_each_expiry_depends_on_the_one_before(spark, cap):
         5: [MICROSECOND] * 50,
     }
     times = {key: list(accumulate(pauses[key], initial=at("2024-11-02 20:00"))) for key in pauses}
+    sessions = capped_sessions(events_table(spark, times), ["key"], "at", cap, gap)
     assert_rows(
-        capped_sessions(events_table(spark, times), ["key"], "at", cap, gap).drop("duration_minutes"),
+        sessions.drop("duration_minutes"),
         [(key, *session) for key in times for session in walk(times[key], gap, cap)],
     )
 
@@ -74,7 +80,10 @@ def test_streaks_count_calendar_days_across_the_new_year(spark):
     times = ["2023-12-31 00:00", "2024-01-01 23:59", "2024-01-01 23:59", "2024-01-03 00:00"]
     assert_rows(
         islands.daily_streaks(events_table(spark, {1: map(at, times)}), ["key"], "at").drop("key"),
-        [(day("2023-12-31"), day("2024-01-01"), 2, 3), (day("2024-01-03"), day("2024-01-03"), 1, 1)],
+        [
+            (day("2023-12-31"), day("2024-01-01"), 2, 3),
+            (day("2024-01-03"), day("2024-01-03"), 1, 1),
+        ],
     )
 
 

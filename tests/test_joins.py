@@ -22,7 +22,8 @@ def some_spans(seed, count):
     chance = random.Random(seed)
     starts = [(chance.choice(KEYS), some_day(chance)) for _ in range(count)]
     spans = [(key, start, start + timedelta(chance.randint(-1, 6))) for key, start in starts]
-    return [*spans, *spans[:3], (1, some_day(chance), OPEN_END), (1, None, OPEN_END), (9, *spans[0][1:])]
+    odd = [(1, some_day(chance), OPEN_END), (1, None, OPEN_END), (9, *spans[0][1:])]
+    return [*spans, *spans[:3], *odd]
 
 
 def proper(spans):

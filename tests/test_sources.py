@@ -112,6 +112,8 @@ def test_each_bad_roster_line_gets_its_reason(spark):
         '7,2024-02-29,,"A': "malformed_line",
         '7,2024-02-29,,"A"\n': "malformed_line",
         "7\n,2024-02-29,,A": "bad_member_id",
+        '"77,2024-02-29,,A",b,c,d': "bad_member_id",
+        '7,2024-02-29,",",A': "bad_enrollment_end",
         "7,2023-02-29,,A": "bad_enrollment_start",
         "7,2024-02-29, ,A": "bad_enrollment_end",
     }
@@ -127,7 +129,8 @@ def test_each_bad_roster_line_gets_its_reason(spark):
 def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path, output):
     folder = tmp_path / "drops" / "file_received_date=2024-02-10"
     folder.mkdir(parents=True)
-    lines = [",".join(ROSTER_FIELDS), *[f"{number},2024-01-01,,OAK" for number in range(2, 200)], ""]
+    members = [f"{number},2024-01-01,,OAK" for number in range(2, 200)]
+    lines = [",".join(ROSTER_FIELDS), *members, ""]
     (folder / "roster.csv").write_text("\r\n".join(lines) + "\r\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         loaded = load_roster_files(spark, str(folder.parent), output)

@@ -13,7 +13,8 @@ YEAR = Horizon.year(2024)
 
 
 def spans_table(spark, *bounds):
-    return local_table(spark, [(1, *[text and day(text) for text in span]) for span in bounds], SPANS)
+    dated = [(1, *[text and day(text) for text in span]) for span in bounds]
+    return local_table(spark, dated, SPANS)
 
 
 def months_of(table, horizon=YEAR, distinct=False):
@@ -41,7 +42,10 @@ def test_a_reversed_span_counts_only_within_one_month(spark):
 
 def test_distinct_months_over_many_years(spark):
     table = spans_table(
-        spark, ("1900-01-01", "2005-02-01"), ("2004-12-31", "2010-01-01"), ("2015-01-01", "9999-12-31")
+        spark,
+        ("1900-01-01", "2005-02-01"),
+        ("2004-12-31", "2010-01-01"),
+        ("2015-01-01", "9999-12-31"),
     )
     decades = Horizon.parse("2000-01-01/2020-03-31")
     assert months_of(table, decades, distinct=True) == sorted(set(months_of(table, decades)))
@@ -55,7 +59,8 @@ def test_expanding_equals_joining_to_the_calendar(spark):
 
 
 def test_billing_weights(spark):
-    weighted = spans.prorate_months(spans_table(spark, ("2024-02-02", "2024-03-10")), "start", "end", YEAR)
+    table = spans_table(spark, ("2024-02-02", "2024-03-10"))
+    weighted = spans.prorate_months(table, "start", "end", YEAR)
     assert_rows(
         weighted.select("yearmonth", "covered_days", "full_weight", "half_weight", "daily_weight"),
         [(202402, 28, 1, 0.5, 28 / 29), (202403, 10, 1, 1, 10 / 31)],
@@ -69,8 +74,9 @@ def test_a_monthly_census_counts_whole_months_of_a_ragged_horizon(spark):
         (3, day("2024-10-31"), OPEN_END),
     ]
     horizon = Horizon.parse("2024-08-31/2024-10-01")
-    census = coverage.monthly_census(local_table(spark, members, SPANS), ["key"], "start", "end", horizon)
-    assert_rows(census.drop("month_start"), [(202408, 1, 1, 1), (202409, 0, 0, 1), (202410, 1, 1, 0)])
+    table = local_table(spark, members, SPANS)
+    census = coverage.monthly_census(table, ["key"], "start", "end", horizon).drop("month_start")
+    assert_rows(census, [(202408, 1, 1, 1), (202409, 0, 0, 1), (202410, 1, 1, 0)])
 
 
 def test_bad_arguments_are_refused(spark):

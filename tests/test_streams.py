@@ -44,7 +44,7 @@ def drops(tmp_path):
 
 @pytest.fixture
 def stream_with_a_crash(spark, awkward, drops, output, as_if_large):
-    """Stream a table in three drops, crashing after a commit that the checkpoint never learns of."""
+    """Stream a table in three drops, crashing after a commit that the checkpoint never sees."""
 
     def run(start, table, order="rowid", **inputs):
         def drop_third(number):
@@ -108,7 +108,10 @@ def test_revenue(awkward, stream_with_a_crash):
 
 
 def test_an_older_roster_file_that_lands_later_overwrites_nothing(spark, drops, output):
-    files = {"2024-04-10": ["1,2024-01-01,,NEW"], "2024-02-10": ["1,2024-01-01,,OLD", "2,2024-01-01,,OLD"]}
+    files = {
+        "2024-04-10": ["1,2024-01-01,,NEW"],
+        "2024-02-10": ["1,2024-01-01,,OLD", "2,2024-01-01,,OLD"],
+    }
     for received, lines in files.items():
         folder = Path(drops, f"file_received_date={received}")
         folder.mkdir(parents=True)
@@ -124,7 +127,8 @@ def test_an_older_roster_file_that_lands_later_overwrites_nothing(spark, drops,
 def test_a_running_stream_picks_up_csv_drops(spark, tmp_path, output):
     folder = tmp_path / "logins.csv"
     folder.mkdir()
-    query = tables.stream_sessions(spark, str(folder), output, pace=Pace(every=timedelta(seconds=0.2)))
+    pace = Pace(every=timedelta(seconds=0.2))
+    query = tables.stream_sessions(spark, str(folder), output, pace=pace)
     try:
         for minute in (10, 20):
             hidden = folder / f".{minute}"

@@ -22,8 +22,9 @@ def series():
     chance = random.Random(5)
     days = [None, *[day("2024-02-20") + timedelta(n) for n in range(25)]]
     made = [("big", days[9], 4)] * 70 + [("blank", days[1], None)]
+    amounts = [None, -3, 0, 4, 9]
     for key, count in (("big", 60), (None, 90), ("small", 7), ("lone", 1)):
-        made += [(key, chance.choice(days), chance.choice([None, -3, 0, 4, 9])) for _ in range(count)]
+        made += [(key, chance.choice(days), chance.choice(amounts)) for _ in range(count)]
     by_key = defaultdict(list)
     for row in sorted(made, key=lambda row: (last_if_null(row[1]), last_if_null(row[2]))):
         by_key[row[0]].append(row)

@@ -67,8 +67,9 @@ def test_a_long_pause_splits_a_session(spark):
 
     clocks = {1: "09:00 09:15 09:35 11:50 12:05", 2: "10:00 10:08 10:22 10:45"}
     logins = [(user, time(clock)) for user in clocks for clock in clocks[user].split()]
+    events = local_table(spark, logins, "user int, at timestamp_ntz")
     assert_rows(
-        summarize_sessions(local_table(spark, logins, "user int, at timestamp_ntz"), ["user"], "at"),
+        summarize_sessions(events, ["user"], "at"),
         [
             (1, 1, time("09:00"), time("09:35"), 3, 35.0),
             (1, 2, time("11:50"), time("12:05"), 2, 15.0),
