@@ -4,7 +4,7 @@ The most used operators are available here; the subpackages hold the rest.
 """
 
 from spanwise.functions.dates import OPEN_END, Horizon
-from spanwise.jobs.event_log import KeyViolation, ingest
+from spanwise.jobs.event_log import KeyViolation, LogKey, ingest
 from spanwise.operators.capped_sessions import capped_sessions
 from spanwise.operators.changes import apply_changes, screen_changes
 from spanwise.operators.dimensions import (
@@ -45,6 +45,7 @@ __all__ = [
     "OPEN_END",
     "Horizon",
     "KeyViolation",
+    "LogKey",
     "Series",
     "Store",
     "apply_changes",

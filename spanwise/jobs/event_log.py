@@ -1,6 +1,8 @@
 """An append-only log with one row per content hash, so that loading a row again adds nothing."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal
 
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
-from spanwise.functions.hashing import Algorithm, Encoding
+from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_text
 from spanwise.jobs.incremental import append_unseen, not_yet_stored, quarantine_nulls
 from spanwise.operators.replays import HASH, first_sightings, key_violations, with_content_hash
 from spanwise.sources import schemas
@@ -26,23 +28,55 @@ class KeyViolation(ValueError):
     """A batch would put a null or repeated hash into the log. Nothing was written."""
 
 
+@dataclass(frozen=True)
+class LogKey:
+    """How the rows of a log are identified.
+
+    ``event_time`` may name one of the fields that rises with arrival. A batch is then compared
+    only with the part of a large log that covers the same stretch of time.
+    """
+
+    fields: Sequence[str]
+    algo: Algorithm = "md5"
+    encoding: Encoding = "delimited"
+    event_time: str | None = None
+
+    def hashed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``event_hash``."""
+        return with_content_hash(rows, self.fields, algo=self.algo, encoding=self.encoding)
+
+    def clues(self, rows: DataFrame) -> DataFrame:
+        """Each row's hash, with every event time that a logged row with that hash could have."""
+        if self.event_time is None:
+            return self.hashed(rows).select(HASH)
+        if self.encoding == "json":
+            return self.hashed(rows).select(HASH, self.event_time)
+        # Another row may split the same text into fields differently, so any piece can be its time.
+        pieces = F.split(content_text(self.fields), re.escape(SEPARATOR))
+        times = pieces.try_cast(f"array<{dict(rows.dtypes)[self.event_time]}>")
+        return self.hashed(rows).select(HASH, F.explode(times).alias(self.event_time)).dropna()
+
+
+DELIMITED_KEY = LogKey(EVENT_FIELDS, event_time="occurred_at")
+JSON_KEY = replace(DELIMITED_KEY, algo="sha256", encoding="json")
+
+
 def log_events(
-    store: Store,
-    batch: DataFrame,
-    fields: Sequence[str] = EVENT_FIELDS,
-    seen_at: str | datetime | None = POLL,
-    algo: Algorithm = "md5",
-    encoding: Encoding = "delimited",
+    store: Store, batch: DataFrame, key: LogKey, seen_at: str | datetime | None = POLL
 ) -> DataFrame:
     """Add a batch's unseen contents to the log, without committing. Returns the added rows.
 
-    Rows that the delimited encoding can't hash, because a field is null, are quarantined.
+    Every row must have a hash; see ``hashable_rows``.
     """
-    store.pin(algo=algo, encoding=encoding, fields=",".join(fields))
-    rows = _hashable(store, batch, fields, encoding).withColumn("_seen", _stamp(seen_at))
-    hashes = with_content_hash(rows, fields, algo=algo, encoding=encoding)
-    firsts = first_sightings(rows, fields, "_seen", algo, encoding)
-    return append_unseen(store, LOG, firsts, HASH, keys_from=hashes)
+    store.pin(algo=key.algo, encoding=key.encoding, fields=",".join(key.fields))
+    stamped = batch.withColumn("_seen", _stamp(seen_at))
+    firsts = first_sightings(stamped, key.fields, "_seen", key.algo, key.encoding)
+    return append_unseen(store, LOG, firsts, HASH, key.clues(batch))
+
+
+def hashable_rows(store: Store, batch: DataFrame, key: LogKey) -> DataFrame:
+    """Quarantine the rows that a null field leaves without a hash, and return the others."""
+    return quarantine_nulls(store, batch, key.fields) if key.encoding == "delimited" else batch
 
 
 def ingest(
@@ -53,6 +87,7 @@ def ingest(
     on_conflict: Literal["error", "ignore"] = "error",
     algo: Algorithm = "md5",
     encoding: Encoding = "delimited",
+    event_time: str | None = None,
 ) -> int:
     """Append the unseen rows of a batch of any schema to a log, and return how many there were.
 
@@ -63,10 +98,10 @@ def ingest(
     """
     if on_conflict not in ("error", "ignore"):
         raise ValueError(f"unknown on_conflict {on_conflict!r}; use 'error' or 'ignore'")
-    store = Store(batch.sparkSession, location)
+    store, key = Store(batch.sparkSession, location), LogKey(fields, algo, encoding, event_time)
     if on_conflict == "error":
-        _check_key(store, with_content_hash(batch, fields, algo=algo, encoding=encoding))
-    return _commit_events(store, batch, fields, seen_at, algo, encoding).count()
+        _check_key(store, batch, key)
+    return _commit_events(store, batch, key, seen_at).count()
 
 
 def load_polls(
@@ -78,39 +113,28 @@ def load_polls(
 ) -> DataFrame:
     """Load staged polls into ``event_log``, stamping each content with its first poll."""
     batch = read_input(spark, polls, schemas.STAGING_EVENTS)
-    _commit_events(Store(spark, output), batch, EVENT_FIELDS, POLL, algo, encoding)
+    key = replace(DELIMITED_KEY, algo=algo, encoding=encoding)
+    _commit_events(Store(spark, output), batch, key, POLL)
     return Store(spark, output).read(LOG)
 
 
 def _commit_events(
-    store: Store,
-    batch: DataFrame,
-    fields: Sequence[str],
-    seen_at: str | datetime | None,
-    algo: Algorithm,
-    encoding: Encoding,
+    store: Store, batch: DataFrame, key: LogKey, seen_at: str | datetime | None
 ) -> DataFrame:
     """Log and commit a batch, and return the rows that were added.
 
     A loader that loses the race to commit compares the rows that it meant to add with the log
     again. Each loss is another loader's success, so all of them finish.
     """
-    added = log_events(store, batch, fields, seen_at, algo, encoding)
+    added = log_events(store, hashable_rows(store, batch, key), key, seen_at)
     while True:
         try:
             store.commit()
             return added
         except CommitConflict:
             store = Store(store.spark, store.location)
-            _hashable(store, batch, fields, encoding)
-            added = append_unseen(store, LOG, added, HASH)
-
-
-def _hashable(
-    store: Store, batch: DataFrame, fields: Sequence[str], encoding: Encoding
-) -> DataFrame:
-    """Quarantine the rows that the encoding can't hash, and return the others."""
-    return quarantine_nulls(store, batch, fields) if encoding == "delimited" else batch
+            hashable_rows(store, batch, key)
+            added = append_unseen(store, LOG, added, HASH, key.clues(added))
 
 
 def _stamp(seen_at: str | datetime | None) -> Column:
@@ -119,7 +143,7 @@ def _stamp(seen_at: str | datetime | None) -> Column:
     return F.col(seen_at) if isinstance(seen_at, str) else instant(seen_at)
 
 
-def _check_key(store: Store, hashed: DataFrame) -> None:
-    new = not_yet_stored(store, LOG, hashed.select(HASH), HASH)
-    if found := key_violations(new, [HASH]).first():
+def _check_key(store: Store, batch: DataFrame, key: LogKey) -> None:
+    violations = key_violations(key.hashed(batch), [HASH])
+    if found := not_yet_stored(store, LOG, violations, HASH, key.clues(batch)).first():
         raise KeyViolation(f"{found.violation}: {found.row_count} row(s) with hash {found[HASH]}")

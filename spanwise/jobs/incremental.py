@@ -35,28 +35,38 @@ def arrival_batches(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     return [*batches, df]
 
 
-def not_yet_stored(
-    store: Store, table: str, rows: DataFrame, key: str, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose key the table doesn't hold.
+def stored_candidates(store: Store, table: str, key: str, clues: DataFrame) -> DataFrame:
+    """A stored table, less rows that can't match a batch if it is large enough for that to pay.
 
-    The keys of a small batch are sent to a large table, which is then scanned but not shuffled.
-    ``keys_from`` may be a DataFrame with the batch's keys that is cheaper to compute.
+    ``clues`` holds the batch's keys, and any other values that a stored match must have. Their
+    ranges let the scan skip files, most of them if a value rises with time. If the keys are few
+    they are also sent to the scan, so that the rest of the table isn't shuffled.
     """
+    stored = store.read(table)
+    if not _is_large(store, table):
+        return stored
+    ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in clues.columns]
+    for (name, kind), bounds in zip(clues.dtypes, clues.agg(*ranges).first(), strict=True):
+        stored = stored.where(F.col(name).between(*[F.lit(bound).cast(kind) for bound in bounds]))
+    keys = clues.select(key)
+    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
+
+
+def not_yet_stored(
+    store: Store, table: str, rows: DataFrame, key: str, clues: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose key the table doesn't hold; see ``stored_candidates`` for ``clues``."""
     if table not in store:
         return rows
-    known = store.read(table)
-    wanted = (rows if keys_from is None else keys_from).select(key)
-    if _is_large(store, table) and fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), key, "left_semi")
-    return unseen_rows(rows, known, key)
+    clues = rows.select(key) if clues is None else clues
+    return unseen_rows(rows, stored_candidates(store, table, key, clues), key)
 
 
 def append_unseen(
-    store: Store, table: str, rows: DataFrame, key: str, keys_from: DataFrame | None = None
+    store: Store, table: str, rows: DataFrame, key: str, clues: DataFrame | None = None
 ) -> DataFrame:
     """Append the rows, one per key, that are ``not_yet_stored``. Returns those rows."""
-    return store.append(table, not_yet_stored(store, table, rows, key, keys_from))
+    return store.append(table, not_yet_stored(store, table, rows, key, clues))
 
 
 def quarantine(store: Store, rejected: DataFrame) -> None:

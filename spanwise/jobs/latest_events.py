@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwise.jobs.event_log import EVENT_FIELDS, log_events
+from spanwise.jobs.event_log import EVENT_FIELDS, JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
@@ -20,7 +20,7 @@ def merge_latest_events(spark: SparkSession, polls: Source, output: str) -> Data
     """
     store = Store(spark, output)
     batch = read_input(spark, polls, schemas.STAGING_EVENTS).dropna()
-    versions = log_events(store, batch, algo="sha256", encoding="json").select(
+    versions = log_events(store, batch, JSON_KEY).select(
         *EVENT_FIELDS,
         "first_seen_at",
         F.col("first_seen_at").alias("updated_at"),

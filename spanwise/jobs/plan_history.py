@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import ColumnLike
-from spanwise.jobs.incremental import not_yet_stored, quarantine, revise
+from spanwise.jobs.incremental import not_yet_stored, quarantine, revise, stored_candidates
 from spanwise.operators.changes import (
     apply_changes,
     history_entries,
@@ -62,8 +62,10 @@ def fold_changes(
     ``seen_changes``, and the rejected ones in ``quarantine`` too.
     """
     store.pin(bounds=bounds)
-    history = store.read(HISTORY) if HISTORY in store else initial
-    fresh = not_yet_stored(store, SEEN_CHANGES, changes.distinct(), "change_id", keys_from=changes)
+    history = initial
+    if HISTORY in store:
+        history = stored_candidates(store, HISTORY, "customer_id", changes.select("customer_id"))
+    fresh = not_yet_stored(store, SEEN_CHANGES, changes.distinct(), "change_id")
     issued = "change_id" if in_issue_order else None
     screened = store.append(
         SEEN_CHANGES, screen_changes(history, fresh, CUSTOMER, PLAN, "effective_date", issued)

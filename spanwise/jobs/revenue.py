@@ -55,7 +55,7 @@ def fold_revenue(store: Store, events: DataFrame, plans: DataFrame) -> None:
     """
     distinct = events.dropna(subset=["occurred_at", "amount_usd"]).distinct()
     keyed = distinct.withColumn(HASH, fingerprint(events.columns))
-    new = append_unseen(store, COUNTED, keyed, HASH)
+    new = append_unseen(store, COUNTED, keyed, HASH, clues=keyed.select(HASH, "occurred_at"))
     amounts = as_of_join(new, plans, CUSTOMER, "occurred_at").select(
         F.col("occurred_at").alias("revenue_date"),
         *PLAN,

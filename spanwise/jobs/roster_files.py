@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwise.jobs.incremental import QUARANTINE, quarantine, revise
+from spanwise.jobs.incremental import QUARANTINE, quarantine, revise, stored_candidates
 from spanwise.jobs.snapshots import DELIVERY, RESOLVED, SPAN_KEY
-from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.snapshots import resolve_snapshots
 from spanwise.sources import schemas
 from spanwise.sources.roster_lines import (
@@ -39,8 +38,8 @@ def load_roster_lines(spark: SparkSession, lines: Source, output: str) -> DataFr
     store = Store(spark, output)
     accepted = _accepted_lines(store, read_input(spark, lines, schemas.ENROLLMENT_FILE_LINES))
     if SNAPSHOTS in store:
-        drops = broadcast_if_small(accepted.select(*_DROP).distinct())
-        loaded = store.read(SNAPSHOTS).join(drops, _DROP, "left_semi")
+        drops = accepted.select(*_DROP).distinct()
+        loaded = stored_candidates(store, SNAPSHOTS, "file_name", drops)
         accepted = accepted.join(loaded, _LINE, "left_anti")
     store.append(SNAPSHOTS, accepted)
     store.commit()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import yearmonth
-from spanwise.jobs.event_log import log_events
+from spanwise.jobs.event_log import JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
 from spanwise.operators.islands import (
     SESSION_GAP,
@@ -78,7 +78,7 @@ def update_sessions(
     """
     store = Store(spark, output)
     batch = read_input(spark, polls, schemas.STAGING_EVENTS).dropna()
-    events = log_events(store, batch, algo="sha256", encoding="json")
+    events = log_events(store, batch, JSON_KEY)
     typed = F.struct("occurred_at", "event_type")
     measures = {
         "entry": (F.min, typed),

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
 from spanwise.functions.columns import all_present
-from spanwise.jobs.event_log import EVENT_FIELDS, LOG, POLL
-from spanwise.jobs.incremental import append_unseen, not_yet_stored
-from spanwise.operators.replays import HASH, first_sightings, with_content_hash
+from spanwise.jobs.event_log import DELIMITED_KEY, EVENT_FIELDS, LOG, POLL, log_events
+from spanwise.jobs.incremental import not_yet_stored
+from spanwise.operators.replays import HASH
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, local_table, read_input
@@ -51,18 +51,17 @@ def load_whole_polls(spark: SparkSession, polls: Source, output: str) -> DataFra
     it twice (``repeated_key``). A poll that already has a verdict is skipped.
     """
     store = Store(spark, output)
-    store.pin(algo="md5", encoding="delimited")
-    hashed = with_content_hash(read_input(spark, polls, schemas.STAGING_EVENTS), EVENT_FIELDS)
-    pending = hashed.groupBy(POLL).agg(
+    staged = read_input(spark, polls, schemas.STAGING_EVENTS)
+    pending = staged.groupBy(POLL).agg(
         F.count("*").alias("staged_rows"), F.bool_and(all_present(EVENT_FIELDS)).alias("complete")
     )
     log_rows = store.read(LOG).count() if LOG in store else 0
     if VERDICTS in store:
         pending = pending.join(store.read(VERDICTS), POLL, "left_anti")
     for group in batched(pending.orderBy(POLL).toLocalIterator(), _POLLS_PER_COMMIT):
-        verdicts = _judge(group, _unlogged_counts(store, hashed, group), log_rows)
-        taken = _of_polls(hashed, [verdict.polled_at for verdict in verdicts if verdict.accepted])
-        append_unseen(store, LOG, first_sightings(taken, EVENT_FIELDS, POLL), HASH, keys_from=taken)
+        verdicts = _judge(group, _unlogged_counts(store, staged, group), log_rows)
+        taken = _of_polls(staged, [verdict.polled_at for verdict in verdicts if verdict.accepted])
+        log_events(store, taken, DELIMITED_KEY)
         store.append(VERDICTS, local_table(spark, verdicts, _VERDICT_SCHEMA))
         store.commit()
         log_rows = verdicts[-1].log_rows
@@ -73,15 +72,15 @@ def _of_polls(staged: DataFrame, times: Sequence[datetime]) -> DataFrame:
     return staged.where(F.col(POLL).isin([instant(time) for time in times]))
 
 
-def _unlogged_counts(store: Store, hashed: DataFrame, group: Sequence[Row]) -> dict[int, list[Row]]:
+def _unlogged_counts(store: Store, staged: DataFrame, group: Sequence[Row]) -> dict[int, list[Row]]:
     """By poll index: its unlogged ``hashes`` per set of ``earlier`` polls that hold them too."""
     index = F.array_position(F.array(*[instant(poll[POLL]) for poll in group]), F.col(POLL)) - 1
-    rows = _of_polls(hashed, [poll[POLL] for poll in group if poll.complete])
-    sightings = rows.groupBy(HASH, index.cast("int").alias("poll")).count()
+    rows = _of_polls(staged, [poll[POLL] for poll in group if poll.complete])
+    sightings = DELIMITED_KEY.hashed(rows).groupBy(HASH, index.cast("int").alias("poll")).count()
     before = Window.partitionBy(HASH).orderBy("poll").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("poll"))).over(before)
     counts = (
-        not_yet_stored(store, LOG, sightings, HASH, keys_from=rows)
+        not_yet_stored(store, LOG, sightings, HASH, DELIMITED_KEY.clues(rows))
         .withColumn("earlier", F.coalesce(earlier, F.lit(0)))
         .groupBy("poll", "earlier")
         .agg(F.count("*").alias("hashes"), F.bool_or(F.col("count") > 1).alias("repeated"))

@@ -10,6 +10,7 @@ one carried value for ``running``. Both ways give the same result.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -41,6 +42,8 @@ _ROW_BITS = 33
 _PLACE = "_place"
 _SLICE = "_slice"
 
+_logger = logging.getLogger(__name__)
+
 # How the value carried into a slice combines with the slice's own running value.
 _COMBINE: Mapping[Aggregate, Callable[[Column, Column], Column]] = {
     F.sum: lambda own, carried: F.coalesce(own + carried, own, carried),
@@ -82,6 +85,7 @@ class OrderedRows:
             return plain
         rows, limit = sum(large.values()), MAX_KEY_ROWS.of(df.sparkSession)
         count = min(math.ceil(rows * _SLICES_PER_LARGE_KEY / limit), _MAX_SLICES)
+        _logger.info("%d large key(s) of about %d rows go into %d slices", len(large), rows, count)
         is_large = _key_hash(keys).isin(list(large))
         split = replace(
             plain,

@@ -10,6 +10,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is the NUL character, which the reader would then swallow next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -34,6 +36,10 @@ def read_options() -> dict[str, str]:
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files. Null is an empty field, and empty text is ``""``."""
+    if len(rows.columns) == 1:
+        (name,) = rows.columns
+        blank = F.raise_error("a null in the only column would be a blank line, which readers skip")
+        rows = rows.select(F.coalesce(name, blank).alias(name))
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 

@@ -11,6 +11,7 @@ Nothing is ever deleted here; ``Store.unused_folders`` tells a retention policy
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection
 from typing import NamedTuple
@@ -26,6 +27,8 @@ VERSIONS = "_versions"
 
 _PART = "_part"
 
+_logger = logging.getLogger(__name__)
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed first. Open the store again and redo the work on top of theirs."""
@@ -124,6 +127,8 @@ class Store:
         if self._manifest(version)["writer"] != writer:
             raise CommitConflict(f"version {version} of {self.location} is already taken")
         self.version, self.last_batch, self._changed = version, manifest["last_batch"], False
+        sizes = ", ".join(f"{table} {self.size(table):,} bytes" for table in self._schemas)
+        _logger.info("committed version %d of %s: %s", version, self.location, sizes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version doesn't use: superseded, abandoned or being written."""

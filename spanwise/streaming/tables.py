@@ -4,13 +4,12 @@ None of them has a watermark. Their state is the stored tables, so no row is eve
 replay too old, and the result is the one that a batch job would give on all rows so far.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spanwise.jobs.event_log import EVENT_FIELDS, POLL, log_events
+from spanwise.jobs.event_log import DELIMITED_KEY, POLL, LogKey, hashable_rows, log_events
 from spanwise.jobs.plan_history import CUSTOMER, PLAN, fold_changes, plan_timeline
 from spanwise.jobs.profiles import fold_profile_polls
 from spanwise.jobs.revenue import fold_revenue
@@ -20,21 +19,20 @@ from spanwise.operators.islands import SESSION_GAP
 from spanwise.sources import schemas
 from spanwise.sources.roster_lines import DROP_SCHEMA, number_lines, with_origin
 from spanwise.sources.scratch import materialize
+from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, read_input
 from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
 
 
 def ingest_stream(
-    stream: DataFrame,
-    output: str,
-    fields: Sequence[str],
-    seen_at: str | None = None,
-    pace: Pace = CATCH_UP,
+    stream: DataFrame, output: str, key: LogKey, seen_at: str | None = None, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Load a stream of any schema into a content-hash ``event_log``."""
-    return fold_stream(
-        stream, output, lambda store, batch: log_events(store, batch, fields, seen_at), pace
-    )
+
+    def log_batch(store: Store, batch: DataFrame) -> None:
+        log_events(store, hashable_rows(store, batch, key), key, seen_at)
+
+    return fold_stream(stream, output, log_batch, pace)
 
 
 def stream_events(
@@ -42,7 +40,7 @@ def stream_events(
 ) -> StreamingQuery:
     """Load dropped polls, which arrive whole and in order, into ``event_log``."""
     stream = read_drops(spark, drops, schemas.STAGING_EVENTS, pace)
-    return ingest_stream(stream, output, EVENT_FIELDS, POLL, pace)
+    return ingest_stream(stream, output, DELIMITED_KEY, POLL, pace)
 
 
 def stream_sessions(

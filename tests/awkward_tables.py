@@ -25,7 +25,8 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
 }
-_PLANS = ["OAK", "ELM", "FIR", "OAK", "ELM", "oak", "OAK ", "", "É", "É", "Ａ", "🌲"]
+# Both Unicode forms of one letter, and two characters that UTF-16 would sort the other way round.
+_PLANS = ["OAK", "ELM", "FIR", "OAK", "ELM", "oak", "OAK ", "", "\xc9", "E\u0301", "\uff21", "🌲"]
 _AMOUNTS = ["0.00", "0.01", "-0.02", "1.00", "1.01", "-1.01", "25.50", "25.50", "99999999.99"]
 _EDGE_DAYS = [
     date(1900, 1, 1),

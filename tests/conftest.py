@@ -52,7 +52,15 @@ def output(tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Limits so low that a few rows take the plans meant for huge keys and tables."""
-    limits = {MAX_KEY_ROWS.name: 40, MAX_KEY_SPANS.name: 4, SMALL_TABLE_BYTES.name: 0}
+    limits = {
+        MAX_KEY_ROWS.name: 40,
+        MAX_KEY_SPANS.name: 4,
+        SMALL_TABLE_BYTES.name: 0,
+        # Adaptive execution would gather so few rows into one task, where nothing can go astray.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 3,
+    }
     with configured(spark, limits):
         yield
 

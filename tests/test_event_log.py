@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from spanwise.jobs.event_log import LOG, KeyViolation, ingest
+from spanwise.jobs.event_log import LOG, KeyViolation, ingest, load_polls
 from spanwise.jobs.incremental import QUARANTINE
 from spanwise.jobs.whole_polls import load_whole_polls
 from spanwise.operators.replays import HASH, with_content_hash
@@ -67,6 +67,19 @@ def test_a_log_refuses_another_kind_of_hash(spark, output):
         ingest(batch(spark, ("1", "a")), output, FIELDS, encoding="json")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_log_is_searched_at_every_time_that_a_hash_could_have(spark, output):
+    # The last two events are made up to join to the same text, though their times differ.
+    events = [
+        ("old", 1, "tap", at("2020-01-01"), "p", MONDAY),
+        ("twin", 1, "tap", MONDAY, f"{TUESDAY}|p", MONDAY),
+        ("twin", 1, f"tap|{MONDAY}", TUESDAY, "p", TUESDAY),
+    ]
+    load_polls(spark, local_table(spark, events[:2], schemas.STAGING_EVENTS), output)
+    twin = local_table(spark, events[2:], schemas.STAGING_EVENTS)
+    assert_rows(load_polls(spark, twin, output).drop(HASH), events[:2])
+
+
 def test_a_loader_that_is_overtaken_loses_and_doubles_nothing(spark, output, monkeypatch):
     def overtaken(store):
         monkeypatch.undo()

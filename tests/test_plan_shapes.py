@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon
+from spanwise.jobs.event_log import DELIMITED_KEY, LOG, load_polls
+from spanwise.jobs.incremental import stored_candidates
 from spanwise.jobs.snapshots import resolved_spans
 from spanwise.operators.lookups import broadcast_if_small
+from spanwise.operators.replays import HASH
 from spanwise.operators.spans import expand_months
 from spanwise.operators.windows import share_of_total
 from spanwise.plans import attribution, history, membership, revenue, sessions
 from spanwise.settings import MAX_BROADCAST_BYTES
-from spanwise.sources.tables import load
-from tests.support import configured
+from spanwise.sources import schemas
+from spanwise.sources.store import Store
+from spanwise.sources.tables import load, local_table
+from tests.support import at, configured
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -57,6 +62,17 @@ def test_a_date_lookup_is_pushed_into_the_scan(spark, sample, plan_of):
     assert "LessThanOrEqual(valid_from,2024-03-15)" in plan and "is_current" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_neither_shuffles_a_large_log_nor_scans_its_past(spark, output, plan_of):
+    event = ("a", 1, "tap", at("2024-09-02 08:00"), "{}", at("2024-09-03"))
+    batch = local_table(spark, [event], schemas.STAGING_EVENTS)
+    load_polls(spark, batch, output)
+    candidates = stored_candidates(Store(spark, output), LOG, HASH, DELIMITED_KEY.clues(batch))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(candidates.select(HASH))
+    assert shuffles(plan) == 0 and "GreaterThanOrEqual(occurred_at,2024-09-02T08:00)" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -2,12 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END
@@ -86,19 +88,25 @@ def test_an_output_can_be_compacted_exported_and_read_as_input(spark, output, tm
 
 
 # Made-up text, built from the characters that CSV dialects tend to mangle.
-TRICKY = st.none() | st.text(st.sampled_from(',"\\\r\n\t #\x00﻿ N') | st.characters(codec="utf-8"))
-CORNERS = [None, "", '""', '"', " ", "\\N", "null", "\r\n", "\r", "a\rb", "\n", "a\\", "#", "\x00"]
+MANGLED = ',"\\\r\n\t #\x00\ufeffN'
+TEXTS = st.none() | st.text(st.sampled_from(MANGLED) | st.characters(codec="utf-8"))
+SHORT_TEXTS = [None, *["".join(text) for n in range(4) for text in product(MANGLED, repeat=n)]]
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(TRICKY, st.none() | st.datetimes(), TRICKY), min_size=40, max_size=60))
-@example([(a, time, b) for a in CORNERS for b in CORNERS for time in (None, datetime.max)])
+@given(st.lists(st.tuples(TEXTS, st.none() | st.datetimes(), TEXTS), min_size=40, max_size=60))
+@example([(text, time, text) for text in SHORT_TEXTS for time in (datetime.min, datetime.max)])
 def test_csv_gives_back_every_value(spark, records):
     schema, folder = "a string, time timestamp_ntz, b string", scratch_location(spark, "csv")
     write_csv(local_table(spark, records, schema), folder)
     assert_rows(read_csv(spark, folder, schema), records)
 
 
+def test_csv_refuses_a_row_that_it_would_lose(spark, output):
+    with pytest.raises(PySparkException, match="blank line"):
+        write_csv(local_table(spark, [("a",), (None,)], "only string"), output)
+
+
 def test_each_bad_roster_line_gets_its_reason(spark):
     # Made-up lines, most of them broken on purpose.
     start = day("2024-02-29")
