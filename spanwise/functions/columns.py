@@ -1,10 +1,10 @@
-"""Helpers for arguments that may be a column name or an expression."""
+"""Small building blocks for conditions, sort orders and generated rows."""
 
 import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = str | Column
@@ -30,6 +30,11 @@ def all_present(names: Iterable[ColumnLike]) -> Column:
     return all_of(column(name).isNotNull() for name in names)
 
 
+def without_nulls(df: DataFrame, *names: str) -> DataFrame:
+    """The rows with no null in the named columns, or in any. Unlike ``dropna``, scans apply it."""
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names or df.columns))
+
+
 def quotient(dividend: ColumnLike, divisor: Column | int) -> Column:
     """Integer division, exact over the whole 64-bit range."""
     return F.call_function("div", column(dividend), F.lit(divisor))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
 from spanwise.operators.replays import unseen_rows
@@ -84,7 +85,7 @@ def null_reason(fields: Sequence[str]) -> Column:
 def quarantine_nulls(store: Store, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Quarantine the rows with a null in any of the fields, and return the others."""
     quarantine(store, rows.withColumn("reason", null_reason(fields)).where(F.isnotnull("reason")))
-    return rows.dropna(subset=list(fields))
+    return without_nulls(rows, *fields)
 
 
 def revise(

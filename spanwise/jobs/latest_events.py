@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.jobs.event_log import EVENT_FIELDS, JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
 from spanwise.sources import schemas
@@ -19,7 +20,7 @@ def merge_latest_events(spark: SparkSession, polls: Source, output: str) -> Data
     old version from undoing an edit. Rows that hold a null are ignored.
     """
     store = Store(spark, output)
-    batch = read_input(spark, polls, schemas.STAGING_EVENTS).dropna()
+    batch = without_nulls(read_input(spark, polls, schemas.STAGING_EVENTS))
     versions = log_events(store, batch, JSON_KEY).select(
         *EVENT_FIELDS,
         "first_seen_at",

@@ -63,7 +63,7 @@ def bill_months(
     )
     plans = read_input(spark, history, schemas.CUSTOMER_PLAN_HISTORY)
     lines = with_rate(
-        with_plan(billable, plans, "billing_date", few_facts_per_key=True),
+        with_plan(billable, plans, "billing_date"),
         read_input(spark, rates, schemas.PLAN_RATES),
         "billing_date",
         horizon.whole_months(),

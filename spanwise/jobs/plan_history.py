@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import ColumnLike
 from spanwise.jobs.incremental import not_yet_stored, quarantine, revise, stored_candidates
 from spanwise.operators.changes import (
     apply_changes,
@@ -40,12 +39,10 @@ def plan_timeline(history: DataFrame) -> DataFrame:
     return winning_timeline(history.where(F.isnotnull("plan_code")), CUSTOMER, PLAN)
 
 
-def with_plan(
-    facts: DataFrame, history: DataFrame, day: ColumnLike, few_facts_per_key: bool = False
-) -> DataFrame:
-    """Add the ``plan_code`` that each fact's customer had on its day, null if none."""
+def with_plan(days: DataFrame, history: DataFrame, day: str) -> DataFrame:
+    """Add the ``plan_code``, or null, to a table with at most one row per customer and day."""
     timeline = plan_timeline(history).select(*CUSTOMER, "since", *PLAN)
-    return as_of_join(facts, timeline, CUSTOMER, day, few_facts_per_key=few_facts_per_key)
+    return as_of_join(days, timeline, CUSTOMER, day, few_facts_per_key=True)
 
 
 def fold_changes(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.functions.money import total
 from spanwise.jobs.incremental import append_unseen
@@ -47,23 +48,31 @@ def report_revenue(spark: SparkSession, revenue: Source, output: str) -> DataFra
     return publish(report, output, REPORT)
 
 
+def customer_days(events: DataFrame) -> DataFrame:
+    """The ``event_count`` and ``revenue_usd`` of each customer and ``revenue_date``.
+
+    Whatever depends only on the customer and the date can be looked up for these few rows.
+    """
+    return (
+        without_nulls(events, "occurred_at", "amount_usd")
+        .groupBy(*CUSTOMER, F.col("occurred_at").alias("revenue_date"))
+        .agg(F.count("*").alias("event_count"), F.sum("amount_usd").alias("revenue_usd"))
+    )
+
+
 def fold_revenue(store: Store, events: DataFrame, plans: DataFrame) -> None:
     """Add events not counted before to ``plan_totals``, without committing.
 
     ``plans`` is a timeline of plan codes. The totals have one row per day and plan, so they are
     written anew and a late event corrects every running total after it.
     """
-    distinct = events.dropna(subset=["occurred_at", "amount_usd"]).distinct()
+    distinct = without_nulls(events, "occurred_at", "amount_usd").distinct()
     keyed = distinct.withColumn(HASH, fingerprint(events.columns))
     new = append_unseen(store, COUNTED, keyed, HASH, clues=keyed.select(HASH, "occurred_at"))
-    amounts = as_of_join(new, plans, CUSTOMER, "occurred_at").select(
-        F.col("occurred_at").alias("revenue_date"),
-        *PLAN,
-        F.lit(1).alias("event_count"),
-        F.col("amount_usd").alias("revenue_usd"),
-    )
+    days = customer_days(new)
+    amounts = as_of_join(days, plans, CUSTOMER, "revenue_date", few_facts_per_key=True)
     if TOTALS in store:
-        amounts = amounts.unionByName(store.read(TOTALS).drop("running_total"))
+        amounts = amounts.unionByName(store.read(TOTALS), allowMissingColumns=True)
     daily = amounts.groupBy("revenue_date", *PLAN).agg(
         F.sum("event_count").alias("event_count"), total(F.sum("revenue_usd")).alias("revenue_usd")
     )

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import yearmonth
 from spanwise.jobs.event_log import JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
@@ -77,7 +78,7 @@ def update_sessions(
     that hold a null are ignored.
     """
     store = Store(spark, output)
-    batch = read_input(spark, polls, schemas.STAGING_EVENTS).dropna()
+    batch = without_nulls(read_input(spark, polls, schemas.STAGING_EVENTS))
     events = log_events(store, batch, JSON_KEY)
     typed = F.struct("occurred_at", "event_type")
     measures = {

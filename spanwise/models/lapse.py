@@ -13,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import day_count
 from spanwise.operators.islands import merge_spans, summarize_sessions
 from spanwise.sources.scratch import materialize
@@ -32,7 +33,7 @@ def predict_lapse(logins: DataFrame, polls: DataFrame, cutoff: date) -> DataFram
     A user has lapsed without a login in the ``OUTCOME_DAYS`` from the cutoff.
     """
     cutoffs = [cutoff - timedelta(OUTCOME_DAYS * back) for back in range(_TRAINING_CUTOFFS + 1)]
-    logins = logins.dropna()
+    logins = without_nulls(logins)
     examples = materialize(
         _activity(logins, cutoffs)
         .join(_statuses(polls, cutoffs), _EXAMPLE, "left")

@@ -56,19 +56,13 @@ def point_in_time_join(
 
 
 def look_up_versions(
-    facts: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    attrs: Sequence[str],
-    day: ColumnLike,
-    few_facts_per_key: bool = False,
+    facts: DataFrame, history: DataFrame, keys: Sequence[str], attrs: Sequence[str], day: ColumnLike
 ) -> DataFrame:
     """Give each fact the one version that wins on its date, so that none is lost or multiplied.
 
     Adds ``attrs``, ``valid_from`` and ``matching_versions``; see ``winning_timeline``.
     """
-    timeline = winning_timeline(history, keys, attrs)
-    matched = as_of_join(facts, timeline, keys, day, few_facts_per_key=few_facts_per_key)
+    matched = as_of_join(facts, winning_timeline(history, keys, attrs), keys, day)
     return matched.fillna({"matching_versions": 0})
 
 

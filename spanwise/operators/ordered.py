@@ -86,7 +86,7 @@ class OrderedRows:
         rows, limit = sum(large.values()), MAX_KEY_ROWS.of(df.sparkSession)
         count = min(math.ceil(rows * _SLICES_PER_LARGE_KEY / limit), _MAX_SLICES)
         _logger.info("%d large key(s) of about %d rows go into %d slices", len(large), rows, count)
-        is_large = _key_hash(keys).isin(list(large))
+        is_large = has_large_key(keys, large)
         split = replace(
             plain,
             whole=df.where(~is_large),
@@ -245,6 +245,11 @@ def find_large_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key_hash: round(count / fraction) for key_hash, count in largest}
 
 
+def has_large_key(keys: Sequence[str], large: Mapping[int, int]) -> Column:
+    """True on the rows of the keys that ``find_large_keys`` found, and never null."""
+    return _key_hash(keys).isin(list(large))
+
+
 def _so_far(measures: Measures, window: WindowSpec) -> dict[str, Column]:
     frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return {name: fn(value).over(frame) for name, (fn, value) in measures.items()}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import ColumnLike
 from spanwise.functions.money import mean, ratio
 from spanwise.operators.lookups import join_on_keys
-from spanwise.operators.ordered import OrderedRows
+from spanwise.operators.ordered import OrderedRows, find_large_keys, has_large_key
 
 Direction = Literal["lag", "lead"]
 Frame = Literal["rows", "range"]
@@ -155,27 +155,36 @@ def range_totals(
 ) -> DataFrame:
     """Add ``frame_sum``, ``frame_count`` and ``frame_avg`` over the days ``lo`` to ``hi``.
 
-    The bounds are calendar days from the row's date, None for no bound. The frame slides over one
-    total per key and day, so it costs the same however many rows a day has.
+    The bounds are calendar days from the row's date, None for no bound. For a large key the frame
+    slides over one total per day, which is then joined back to the day's rows.
     """
-    daily = df.groupBy(*keys, day).agg(
-        F.sum(value).alias("frame_sum"), F.count(value).alias("frame_count")
-    )
     frame = (
         Window.partitionBy(*keys)
-        .orderBy(F.unix_date(day).asc_nulls_last())
+        .orderBy(F.asc_nulls_last("_day"))
         .rangeBetween(
             Window.unboundedPreceding if lo is None else lo,
             Window.unboundedFollowing if hi is None else hi,
         )
     )
-    framed = daily.withColumns(
-        {
-            "frame_sum": F.sum("frame_sum").over(frame).cast(daily.schema["frame_sum"].dataType),
+    own = {"frame_sum": F.sum(value), "frame_count": F.count(value)}
+    rows = df.withColumn("_day", F.unix_date(day))
+    totals = rows.withColumns({name: measure.over(frame) for name, measure in own.items()})
+    if large := find_large_keys(df, keys):
+        is_large = has_large_key(keys, large)
+        framed = {
+            "frame_sum": F.sum("frame_sum").over(frame).cast(totals.schema["frame_sum"].dataType),
             "frame_count": F.coalesce(F.sum("frame_count").over(frame), F.lit(0)),
         }
-    ).withColumn("frame_avg", mean("frame_sum", "frame_count", df.schema[value].dataType))
-    return join_on_keys(df, framed, [*keys, day])
+        daily = (
+            rows.where(is_large)
+            .groupBy(*keys, "_day")
+            .agg(*[measure.alias(name) for name, measure in own.items()])
+            .withColumns(framed)
+        )
+        joined = join_on_keys(rows.where(is_large), daily, [*keys, "_day"])
+        totals = totals.where(~is_large).unionByName(joined)
+    like = df.schema[value].dataType
+    return totals.drop("_day").withColumn("frame_avg", mean("frame_sum", "frame_count", like))
 
 
 def frame_aggregate(

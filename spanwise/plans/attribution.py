@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import rows_of
+from spanwise.functions.columns import rows_of, without_nulls
 from spanwise.functions.dates import Horizon, month_number, month_start, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import with_rate
@@ -16,6 +16,7 @@ from spanwise.jobs.plan_history import (
     update_and_attribute,
     with_plan,
 )
+from spanwise.jobs.revenue import customer_days
 from spanwise.operators.dimensions import look_up_versions, month_end_versions
 from spanwise.operators.joins import as_of_join
 from spanwise.operators.timelines import combine_timelines, observed_timeline
@@ -52,12 +53,15 @@ def attribute_revenue_once(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_revenue_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue per plan with its running total, share and change. No plan is a plan too."""
-    events = load(spark, sf_dir, "revenue_events").dropna(subset=["occurred_at", "amount_usd"])
+    days = customer_days(load(spark, sf_dir, "revenue_events"))
     history = load(spark, sf_dir, "customer_plan_history")
     monthly = (
-        with_plan(events, history, "occurred_at")
-        .groupBy(month_number("occurred_at").alias("month"), *PLAN)
-        .agg(F.count("*").alias("event_count"), total(F.sum("amount_usd")).alias("revenue_usd"))
+        with_plan(days, history, "revenue_date")
+        .groupBy(month_number("revenue_date").alias("month"), *PLAN)
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            total(F.sum("revenue_usd")).alias("revenue_usd"),
+        )
     )
     revenue = F.col("revenue_usd")
     by_month = Window.partitionBy(*PLAN).orderBy("month")
@@ -136,7 +140,7 @@ def recurring_revenue_movements(
 
 def restated_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue events booked under one plan that, by a change recorded later, belong to another."""
-    changes = load(spark, sf_dir, "plan_changes").dropna(subset=["plan_code", "effective_date"])
+    changes = without_nulls(load(spark, sf_dir, "plan_changes"), "plan_code", "effective_date")
     stored = plan_timeline(load(spark, sf_dir, "customer_plan_history")).select(
         *CUSTOMER, "since", _claim(F.col("valid_from"), F.lit(None).cast("long")).alias("stored")
     )
@@ -175,22 +179,22 @@ def _strongest_change(changes: DataFrame, counts_from: Column, name: str) -> Dat
 def revenue_by_test_arm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revenue earned while customers were in each experiment arm, per customer exposed."""
     polls = load(spark, sf_dir, "profile_polls")
-    events = load(spark, sf_dir, "revenue_events").drop("event_id").dropna()
+    days = customer_days(load(spark, sf_dir, "revenue_events"))
     arms = observed_timeline(polls, CUSTOMER, ["test_arm"], "polled_at")
     per_customer = (
-        as_of_join(events, arms, CUSTOMER, "occurred_at")
+        as_of_join(days, arms, CUSTOMER, "revenue_date", few_facts_per_key=True)
         .unionByName(polls.select(*CUSTOMER, "test_arm"), allowMissingColumns=True)
         .where(F.isnotnull("test_arm"))
         .groupBy("test_arm", *CUSTOMER)
-        .agg(F.count("amount_usd").alias("events"), F.sum("amount_usd").alias("paid"))
+        .agg(F.sum("event_count").alias("events"), F.sum("revenue_usd").alias("paid"))
     )
     return (
         per_customer.groupBy("test_arm")
         .agg(
             F.count("*").alias("exposed_customers"),
             F.count_if(F.col("events") > 0).alias("paying_customers"),
-            F.sum("events").alias("event_count"),
-            total(F.coalesce(F.sum("paid"), F.lit(0))).alias("revenue_usd"),
+            F.zeroifnull(F.sum("events")).alias("event_count"),
+            total(F.zeroifnull(F.sum("paid"))).alias("revenue_usd"),
         )
         .withColumn("revenue_per_exposed", ratio("revenue_usd", "exposed_customers"))
     )

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.functions.money import ratio
 from spanwise.jobs.event_log import EVENT_FIELDS, LOG, POLL, load_polls
@@ -99,8 +100,7 @@ def event_lateness_sweep(
     looks back that far.
     """
     delays = (
-        load(spark, sf_dir, "staging_events")
-        .dropna()
+        without_nulls(load(spark, sf_dir, "staging_events"))
         .groupBy("occurred_at", fingerprint(EVENT_FIELDS))
         .agg((F.min(POLL) - F.col("occurred_at")).alias("delay"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import bill_months, expand_enrollments
@@ -32,7 +33,7 @@ def member_month_roster(
     spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
 ) -> DataFrame:
     """Exactly one row for each member and month that any of their spans touches."""
-    complete = load(spark, sf_dir, "enrollments").dropna()
+    complete = without_nulls(load(spark, sf_dir, "enrollments"))
     return spans.expand_months(complete, MEMBER, *SPAN, horizon, distinct=True)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.plan_history import CUSTOMER
 from spanwise.jobs.revenue import REGION
@@ -29,7 +30,7 @@ def project_plan_mix(
 
 def fit_login_gap_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The short and the long pauses between logins, and the session threshold that parts them."""
-    return fit_gap_mixture(load(spark, sf_dir, "login_events").dropna(), USER, LOGIN_TIME)
+    return fit_gap_mixture(without_nulls(load(spark, sf_dir, "login_events")), USER, LOGIN_TIME)
 
 
 def forecast_region_revenue(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import month_number, month_start, yearmonth
 from spanwise.functions.money import total
 from spanwise.jobs.plan_history import CUSTOMER
@@ -22,7 +23,7 @@ def _rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def region_days(rows: DataFrame) -> DataFrame:
     """One total per region and day, from the rows that hold no null."""
     return (
-        rows.dropna()
+        without_nulls(rows)
         .groupBy(*REGION, "revenue_date")
         .agg(total(F.sum("revenue_usd")).alias("revenue_usd"))
     )
@@ -101,7 +102,7 @@ def fill_missing_revenue_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_reporting_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of days for which a region reported nothing, between days for which it did."""
-    reported = _rows(spark, sf_dir).dropna()
+    reported = without_nulls(_rows(spark, sf_dir))
     return (
         coverage_gaps(reported, REGION, "revenue_date", "revenue_date")
         .drop("whole_months")
@@ -111,7 +112,7 @@ def revenue_reporting_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_running_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's ledger: events numbered, with the balance and the days since the last."""
-    events = load(spark, sf_dir, "revenue_events").dropna(subset=["customer_id", "occurred_at"])
+    events = without_nulls(load(spark, sf_dir, "revenue_events"), "customer_id", "occurred_at")
     return (
         Series.of(events, CUSTOMER, ["occurred_at", "event_id", "amount_usd"])
         .nearby(lambda window: {"previous_day": F.lag("occurred_at").over(window)}, preceding=1)
@@ -124,11 +125,8 @@ def customer_running_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_revenue_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's revenue rank in each month, and their rank in the month before."""
-    events = (
-        load(spark, sf_dir, "revenue_events")
-        .select(*CUSTOMER, month_number("occurred_at").alias("month"), "amount_usd")
-        .dropna()
-    )
+    complete = without_nulls(load(spark, sf_dir, "revenue_events").drop("event_id"))
+    events = complete.withColumn("month", month_number("occurred_at"))
     monthly = events.groupBy("month", *CUSTOMER).agg(F.sum("amount_usd").alias("revenue_usd"))
     busy_months = find_large_keys(events, ["month"])
     ranked = Series.of(monthly, ["month"], [F.desc("revenue_usd")], busy_months)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import MICROS_PER_MINUTE, micros_between
+from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.jobs.event_log import POLL
 from spanwise.jobs.plan_history import with_plan
@@ -20,7 +21,7 @@ from spanwise.sources.tables import load, table_path
 
 
 def _logins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return load(spark, sf_dir, "login_events").dropna()
+    return without_nulls(load(spark, sf_dir, "login_events"))
 
 
 def _sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def sessions_by_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = load(spark, sf_dir, "customer_plan_history")
     mean_micros = F.sum("micros") / F.sum("sessions")
     return (
-        with_plan(per_day, history, "day", few_facts_per_key=True)
+        with_plan(per_day, history, "day")
         .groupBy(yearmonth("day").alias("yearmonth"), "plan_code")
         .agg(
             F.sum("sessions").alias("sessions"),
