@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import MICROSECOND, micros_between, time_cell
-from spanwise.functions.columns import all_present, quotient
+from spanwise.functions.columns import quotient, without_nulls
 from spanwise.operators.islands import SESSION_GAP, summarize_sessions, with_duration
 from spanwise.operators.joins import as_of_join
 from spanwise.operators.lookups import broadcast_if_small
@@ -24,6 +24,9 @@ from spanwise.sources.scratch import materialize
 
 _SESSION = ("session_start", "session_end", "event_count")
 
+# A walk holds nothing but times, so a task can take more of them than it could whole rows.
+_TIMES_PER_ROW = 4
+
 
 def capped_sessions(
     df: DataFrame, keys: Sequence[str], ts: str, cap: timedelta, gap: timedelta = SESSION_GAP
@@ -34,42 +37,42 @@ def capped_sessions(
     """
     if not timedelta(0) < gap <= cap:
         raise ValueError("the gap must be positive and no longer than the cap")
-    events = df.select(*keys, ts).where(all_present([*keys, ts]))
-    bursts = materialize(summarize_sessions(events, keys, ts, gap).select(*keys, *_SESSION))
+    events = without_nulls(df.select(*keys, F.col(ts).alias("_time")))
+    bursts = materialize(summarize_sessions(events, keys, "_time", gap).select(*keys, *_SESSION))
     length = F.col("session_end") - F.col("session_start")
-    expiring = bursts.where(length > F.lit(cap))
-    huge = F.col("event_count") > MAX_KEY_ROWS.of(df.sparkSession)
-    burst_keys = [*keys, "_burst"]
+    expiring = materialize(bursts.where(length > F.lit(cap)))
+    huge = F.col("event_count") > _TIMES_PER_ROW * MAX_KEY_ROWS.of(df.sparkSession)
 
-    split = _walk(_events_of(expiring.where(~huge), events, keys, ts, gap), burst_keys, ts, cap)
+    walked = _walk(_events_of(expiring.where(~huge), events, keys, gap), keys, cap)
+    sessions = bursts.where(length <= F.lit(cap)).unionByName(walked)
     if longest := expiring.where(huge).agg(F.max(length)).first()[0]:
-        crowd = _events_of(expiring.where(huge), events, keys, ts, gap)
-        split = split.unionByName(_split_by_joins(crowd, burst_keys, ts, cap, gap, longest))
+        split = _split_by_joins(expiring.where(huge), events, keys, cap, gap, longest)
+        sessions = sessions.unionByName(split)
 
-    sessions = bursts.where(length <= F.lit(cap)).unionByName(split.drop("_burst"))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("session_start")).cast("long")
     return with_duration(sessions.select(*keys, number.alias("session_num"), *_SESSION))
 
 
 def _events_of(
-    bursts: DataFrame, events: DataFrame, keys: Sequence[str], ts: str, gap: timedelta
+    stretches: DataFrame, events: DataFrame, keys: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    """The events of some bursts, with ``_burst``. A key's time cell belongs to only one burst."""
+    """The events from each ``session_start`` to its ``session_end``, met by key and time cell."""
     steps = quotient(micros_between("_cell", "session_end"), gap // MICROSECOND)
     owners = (
-        bursts.withColumn("_cell", time_cell("session_start", gap))
+        stretches.select(*keys, "session_start", "session_end")
+        .withColumn("_cell", time_cell("session_start", gap))
         .withColumn("_step", F.explode(F.sequence(F.lit(0), steps)))
-        .select(
-            *keys,
-            (F.col("_cell") + F.col("_step") * F.lit(gap)).alias("_cell"),
-            F.col("session_start").alias("_burst"),
-        )
+        .withColumn("_cell", F.col("_cell") + F.col("_step") * F.lit(gap))
+        .drop("_step")
+    )
+    return (
+        events.withColumn("_cell", time_cell("_time", gap))
+        .join(broadcast_if_small(owners), [*keys, "_cell"])
+        .where(F.col("_time").between(F.col("session_start"), F.col("session_end")))
     )
-    cells = events.withColumn("_cell", time_cell(ts, gap))
-    return cells.join(broadcast_if_small(owners), [*keys, "_cell"]).drop("_cell")
 
 
-def _walk(events: DataFrame, burst_keys: Sequence[str], ts: str, cap: timedelta) -> DataFrame:
+def _walk(events: DataFrame, keys: Sequence[str], cap: timedelta) -> DataFrame:
     """Split bursts whose size has been checked, each as one sorted array."""
     times, starts = F.col("_times"), F.col("_starts")
 
@@ -84,46 +87,43 @@ def _walk(events: DataFrame, burst_keys: Sequence[str], ts: str, cap: timedelta)
 
     indexes = F.sequence(F.lit(0), F.size(times) - 1)
     return (
-        events.groupBy(*burst_keys)
-        .agg(F.sort_array(F.collect_list(ts)).alias("_times"))
+        events.groupBy(*keys, "session_start")
+        .agg(F.sort_array(F.collect_list("_time")).alias("_times"))
         .withColumn("_starts", F.aggregate(indexes, F.array(F.lit(0)), note_start))
-        .select(*burst_keys, F.inline(F.transform(starts, session)))
+        .select(*keys, F.inline(F.transform(starts, session)))
     )
 
 
 def _split_by_joins(
+    bursts: DataFrame,
     events: DataFrame,
-    burst_keys: Sequence[str],
-    ts: str,
+    keys: Sequence[str],
     cap: timedelta,
     gap: timedelta,
     longest: timedelta,
 ) -> DataFrame:
-    """Split bursts of any size: find their session starts, then give each event the latest one."""
+    """Split bursts of any size: find their session starts, then gather the events of each."""
+    burst = [*keys, "session_start", "session_end"]
     instants = materialize(
-        events.groupBy(*burst_keys, ts)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_from", micros_between("_burst", ts))
+        _events_of(bursts, events, keys, gap)
+        .select(*burst, micros_between("session_start", "_time").alias("_from"))
+        .distinct()
     )
-    starts = _session_starts(
-        instants.select(*burst_keys, "_from"),
-        burst_keys,
-        cap // MICROSECOND,
-        gap // MICROSECOND,
-        longest // MICROSECOND,
+    opening = F.col("session_start") + F.col("_from") * F.lit(MICROSECOND)
+    lifetimes = _session_starts(
+        instants, burst, cap // MICROSECOND, gap // MICROSECOND, longest // MICROSECOND
+    ).withColumns(
+        {"session_start": opening, "session_end": F.least("session_end", opening + F.lit(cap))}
     )
-    timeline = starts.withColumnRenamed("_from", "since").withColumn("_session", F.col("since"))
     return (
-        as_of_join(instants, timeline, burst_keys, "_from")
-        .groupBy(*burst_keys, "_session")
-        .agg(F.min(ts), F.max(ts), F.sum("_copies"))
-        .drop("_session")
-        .toDF(*burst_keys, *_SESSION)
+        _events_of(lifetimes, events, keys, gap)
+        .groupBy(*keys, "session_start")
+        .agg(F.max("_time").alias("session_end"), F.count("*").alias("event_count"))
     )
 
 
 def _session_starts(
-    instants: DataFrame, burst_keys: Sequence[str], cap: int, gap: int, longest: int
+    instants: DataFrame, burst: Sequence[str], cap: int, gap: int, longest: int
 ) -> DataFrame:
     """The instants that open a session. Times are microseconds into the burst.
 
@@ -134,26 +134,25 @@ def _session_starts(
     into its narrower stretches. A year at a four-hour cap takes twelve levels.
     """
     here, there = F.col("_from"), F.col("_to")
-    backwards = instants.select(*burst_keys, (-here).alias("since"), here.alias("_to"))
-    hops = as_of_join(instants, backwards, burst_keys, -(here + cap + 1))
+    backwards = instants.select(*burst, (-here).alias("since"), here.alias("_to"))
+    hops = as_of_join(instants, backwards, burst, -(here + cap + 1))
     levels = [materialize(hops.where(there.isNotNull()))]
     width = 2 * cap
     while width <= longest:
-        onward = levels[-1].select(*burst_keys, here.alias("_to"), there.alias("_beyond"))
+        onward = levels[-1].select(*burst, here.alias("_to"), there.alias("_beyond"))
         stays = quotient(here, width) == quotient(there, width)
         hops = (
             levels[-1]
             .where(here % width <= cap + gap)
-            .join(onward, [*burst_keys, "_to"], "left")
-            .withColumn("_to", F.when(stays, F.col("_beyond")).otherwise(there))
-            .drop("_beyond")
+            .join(onward, ["_to", *burst], "left")
+            .select(*burst, here, F.when(stays, F.col("_beyond")).otherwise(there).alias("_to"))
         )
         levels.append(materialize(hops.where(there.isNotNull())))
         width *= 2
 
-    starts = instants.where(here == 0)
+    starts = materialize(instants.where(here == 0))
     for hops in reversed(levels):
-        reached = hops.join(starts, [*burst_keys, "_from"], "left_semi")
-        entries = reached.select(*burst_keys, there.alias("_from"))
+        reached = hops.join(broadcast_if_small(starts), ["_from", *burst], "left_semi")
+        entries = reached.select(*burst, there.alias("_from"))
         starts = materialize(starts.unionByName(entries).distinct())
     return starts

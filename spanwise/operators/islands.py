@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import minutes_between, time_cell
 from spanwise.functions.columns import ColumnLike
+from spanwise.operators.joins import Span
 from spanwise.operators.ordered import Measures, OrderedRows
 from spanwise.operators.spans import proper_spans
 
 SESSION_GAP = timedelta(minutes=30)
 
+# Whether a start, the second argument, is too far from the latest earlier end to continue it.
+Apart = Callable[[Column, Column], Column]
+
 
 def event_gaps(
     df: DataFrame, keys: Sequence[str], ts: str, tie_break: Sequence[ColumnLike] = ()
@@ -81,19 +85,18 @@ def join_fragments(
     fragments: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures | None = None
 ) -> DataFrame:
     """Join fragments, or whole sessions, that overlap or lie at most ``gap`` apart."""
-    numbered = _number_islands(
-        fragments,
-        keys,
-        "session_start",
-        "session_end",
-        lambda reach, start: start - reach > F.lit(gap),
-    )
-    return numbered.groupBy(*keys, F.col("_island").alias("session_num")).agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("event_count").alias("event_count"),
-        *[fn(name).alias(name) for name, (fn, _) in (measures or {}).items()],
-    )
+    bounds = ("session_start", "session_end")
+
+    def apart(reach: Column, start: Column) -> Column:
+        return start - reach > F.lit(gap)
+
+    if measures:
+        joined = _aggregate_islands(
+            fragments, keys, bounds, apart, {"event_count": (F.sum, "event_count"), **measures}
+        )
+    else:
+        joined = _count_islands(fragments, keys, bounds, apart, "event_count")
+    return joined.withColumnRenamed("_island", "session_num")
 
 
 def with_duration(sessions: DataFrame) -> DataFrame:
@@ -158,36 +161,66 @@ def merge_spans(df: DataFrame, keys: Sequence[str], start: str, end: str) -> Dat
     """
     longest = (
         proper_spans(df, keys, start, end)
-        .groupBy(*keys, F.col(start).alias("_start"))
-        .agg(F.max(end).alias("_end"), F.count("*").alias("_spans"))
-    )
-    numbered = _number_islands(
-        longest, keys, "_start", "_end", lambda reach, day: F.datediff(day, reach) > 1
+        .groupBy(*keys, F.col(start).alias("window_start"))
+        .agg(F.max(end).alias("window_end"), F.count("*").alias("span_count"))
     )
-    return (
-        numbered.groupBy(*keys, "_island")
-        .agg(
-            F.min("_start").alias("window_start"),
-            F.max("_end").alias("window_end"),
-            F.sum("_spans").alias("span_count"),
-        )
-        .drop("_island")
+    return _count_islands(
+        longest,
+        keys,
+        ("window_start", "window_end"),
+        lambda reach, day: F.datediff(day, reach) > 1,
+        "span_count",
+    ).drop("_island")
+
+
+def _count_islands(
+    pieces: DataFrame, keys: Sequence[str], bounds: Span, apart: Apart, count: str
+) -> DataFrame:
+    """Join pieces into numbered islands, adding up their ``count``.
+
+    An island opens at each piece that starts ``apart`` from all earlier ends. That piece sees the
+    end and the running count of everything before it, which close the previous island, so the
+    sorted rows need no aggregation afterwards.
+    """
+    start, end = bounds
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openers = pieces.select(
+        *keys,
+        start,
+        F.max(end).over(before).alias("_reach"),
+        F.sum(count).over(before).alias("_count"),
+        F.max(end).over(overall).alias("_last_reach"),
+        F.sum(count).over(overall).alias("_last_count"),
+    ).where(F.isnull("_reach") | apart(F.col("_reach"), F.col(start)))
+    count_at_close = F.coalesce(F.lead("_count").over(in_order), "_last_count")
+    return openers.select(
+        *keys,
+        F.row_number().over(in_order).cast("long").alias("_island"),
+        start,
+        F.coalesce(F.lead("_reach").over(in_order), "_last_reach").alias(end),
+        (count_at_close - F.zeroifnull("_count")).alias(count),
     )
 
 
-def _number_islands(
-    pieces: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    apart: Callable[[Column, Column], Column],
+def _aggregate_islands(
+    pieces: DataFrame, keys: Sequence[str], bounds: Span, apart: Apart, measures: Measures
 ) -> DataFrame:
-    """Add ``_island``, which rises at each piece that starts ``apart`` from all earlier ends."""
+    """Like ``_count_islands``, for measures that can't be had as a difference."""
+    start, end = bounds
     in_order = Window.partitionBy(*keys).orderBy(start)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(apart(reach, F.col(start)), F.lit(True)).cast("int")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pieces.withColumn("_opens", opens).withColumn("_island", F.sum("_opens").over(so_far))
+    return (
+        pieces.withColumn("_opens", F.coalesce(apart(reach, F.col(start)), F.lit(True)))
+        .withColumn("_island", F.count_if("_opens").over(in_order))
+        .groupBy(*keys, "_island")
+        .agg(
+            F.min(start).alias(start),
+            F.max(end).alias(end),
+            *[fn(name).alias(name) for name, (fn, _) in measures.items()],
+        )
+    )
 
 
 def _with_previous(

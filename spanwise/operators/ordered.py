@@ -261,15 +261,12 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _with_places(df: DataFrame, order: Sequence[ColumnLike], tasks: int) -> DataFrame:
     """Number all rows 0, 1, 2, ... in the given order, by a parallel sort."""
-    # The tag lets a range boundary fall between copies. Sorting first makes a retried task tag
-    # its rows as it did before; otherwise a retry could lose some of them and double others.
-    content = [F.col(name).cast("string") if "map<" in kind else name for name, kind in df.dtypes]
-    tagged = df.sortWithinPartitions(F.xxhash64(*content), *content).withColumn(
-        "_tag", F.monotonically_increasing_id()
-    )
+    # The input partition breaks ties, so that a range can end amid copies of a row. Unlike a
+    # random salt, it sends a row the same way when a lost task is run again.
     ranged = materialize(
-        tagged.repartitionByRange(tasks, *order, "_tag")
-        .sortWithinPartitions(*order, "_tag")
+        df.withColumn("_tag", F.spark_partition_id())
+        .repartitionByRange(tasks, *order, "_tag")
+        .sortWithinPartitions(*order)
         .withColumn("_tag", F.monotonically_increasing_id())
     ).withColumn("_range", F.shiftright("_tag", _ROW_BITS))
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")

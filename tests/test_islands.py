@@ -63,10 +63,10 @@ def test_each_expiry_depends_on_the_one_before(spark, cap):
     steady = [timedelta(0), MICROSECOND, 7 * MINUTE, gap, gap]
     pauses = {
         1: chance.choices(steady, k=250),
-        2: [*chance.choices(steady, k=70), gap + MICROSECOND, *chance.choices(steady, k=70)],
-        3: [gap] * 64,
+        2: [*chance.choices(steady, k=170), gap + MICROSECOND, *chance.choices(steady, k=170)],
+        3: [gap] * 256,
         4: [gap] * 8 + [MICROSECOND],
-        5: [MICROSECOND] * 50,
+        5: [MICROSECOND] * 200,
     }
     times = {key: list(accumulate(pauses[key], initial=at("2024-11-02 20:00"))) for key in pauses}
     sessions = capped_sessions(events_table(spark, times), ["key"], "at", cap, gap)

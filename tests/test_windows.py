@@ -124,7 +124,7 @@ def test_without_keys_the_whole_table_is_one_series(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_copies_of_one_row_are_spread_over_even_slices(spark):
-    copies = spark.range(400).select(F.lit("same").alias("key"), F.lit(1).alias("amount"))
+    copies = spark.range(0, 400, 1, 20).select(F.lit("same").alias("key"), F.lit(1).alias("amount"))
     ordered = OrderedRows.of(copies, ["key"], ["amount"])
     assert ordered.whole.isEmpty()
     for task in (F.col("_slice"), F.spark_partition_id()):
