@@ -1,12 +1,10 @@
 """Steps shared by the jobs that fold batch after batch into stored tables."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.clock import instant
 from spanwise.functions.columns import without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
@@ -30,7 +28,7 @@ def arrival_batches(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
         return [df]
     batches = []
     for cut in sorted({first + (last - first) * step // count for step in range(1, count)}):
-        bound = instant(cut) if isinstance(cut, datetime) else F.lit(cut)
+        bound = F.lit(cut.isoformat()).cast(df.schema[arrival].dataType)
         batches.append(df.where(at.isNull() | (at <= bound)))
         df = df.where(at > bound)
     return [*batches, df]

@@ -31,14 +31,12 @@ def fold_profile_polls(store: Store, polls: DataFrame) -> None:
     A late poll can turn a later, unchanged one into a change, so all polls are kept in
     ``observations``. A customer's history is rebuilt from the day of their earliest new poll.
     """
-    rebuild_from = F.col("rebuild_from")
-    day = F.col("polled_at").cast("date")
+    new = store.append(OBSERVATIONS, polls)
     if HISTORY not in store:
-        first = store.append(OBSERVATIONS, polls)
-        history = build_history(first, CUSTOMER, PROFILE, "polled_at", bounds="half_open")
+        history = build_history(new, CUSTOMER, PROFILE, "polled_at", bounds="half_open")
         store.replace(HISTORY, history)
         return
-    new = store.append(OBSERVATIONS, polls)
+    day, rebuild_from = F.col("polled_at").cast("date"), F.col("rebuild_from")
     touched = new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
     limits = broadcast_if_small(touched)
     all_polls = store.read(OBSERVATIONS)

@@ -11,13 +11,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import all_present, rows_of
-from spanwise.functions.dates import Horizon, day_count, month_number, month_start, yearmonth
+from spanwise.functions.dates import (
+    OPEN_END,
+    Horizon,
+    day_count,
+    month_number,
+    month_start,
+    yearmonth,
+)
 from spanwise.operators.islands import merge_spans
 from spanwise.operators.joins import Span, as_of_join, overlap_join
 from spanwise.operators.spans import clip_spans, day_spine, month_spine, proper_spans
 from spanwise.sources.scratch import materialize
 
 
+def coverage_timeline(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """A timeline of whether each key is ``covered``, to be combined with other timelines."""
+    edges = rows_of(
+        {"since": F.col("window_start"), "covered": True},
+        {"since": F.date_add("window_end", 1), "covered": False},
+    )
+    return merge_spans(df, keys, start, end).select(*keys, edges).where(F.col("since") <= OPEN_END)
+
+
 def coverage_gaps(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """The uncovered runs between a key's covered days, with their days and whole months."""
     return (

@@ -59,25 +59,7 @@ def winning_timeline(history: DataFrame, keys: Sequence[str], attrs: Sequence[st
     blocks of 1, 2, 4, ... stretches, and only each block's best is handed down to its stretches.
     In a sound history every version is a single stretch.
     """
-    versions = (
-        history.where(all_present(keys) & (F.col("valid_from") <= F.col("valid_to")))
-        .groupBy(*keys, "valid_from", "valid_to")
-        .agg(F.max(F.struct("valid_from", *attrs)).alias("_version"), F.count("*").alias("_copies"))
-    )
-    edges = versions.select(
-        "*",
-        rows_of(
-            {"since": F.col("valid_from"), "_step": F.col("_copies")},
-            {"since": F.date_add("valid_to", 1), "_step": -F.col("_copies")},
-        ),
-    ).withColumns(
-        {
-            "_from": F.dense_rank().over(_by_date(keys)),
-            "matching_versions": F.sum("_step").over(_by_date(keys)),
-        }
-    )
-    both_edges = Window.partitionBy(*keys, "valid_from", "valid_to")
-    entries = _into_blocks(edges.withColumn("_until", F.max("_from").over(both_edges)))
+    entries = _into_blocks(_contested_ranges(_version_edges(history, keys, attrs), keys))
     # Each edge also carries its date and count down, through the block of its own stretch.
     own_stretch = (F.col("_size") == 1) & (F.col("_block") == F.col("_from"))
     blocks = entries.groupBy(*keys, "_size", "_block").agg(
@@ -138,6 +120,41 @@ def _values(timeline: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in timeline.columns if name not in (*keys, "since")])
 
 
+def _version_edges(history: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Two rows per distinct validity: on its first day and on the day after its last.
+
+    ``_from`` numbers the stretch that begins on that day.
+    """
+    versions = (
+        history.where(all_present(keys) & (F.col("valid_from") <= F.col("valid_to")))
+        .groupBy(*keys, "valid_from", "valid_to")
+        .agg(F.max(F.struct("valid_from", *attrs)).alias("_version"), F.count("*").alias("_copies"))
+    )
+    edges = rows_of(
+        {"since": F.col("valid_from"), "_step": F.col("_copies")},
+        {"since": F.date_add("valid_to", 1), "_step": -F.col("_copies")},
+    )
+    return versions.select("*", edges).withColumns(
+        {
+            "_from": F.dense_rank().over(_by_date(keys)),
+            "matching_versions": F.sum("_step").over(_by_date(keys)),
+        }
+    )
+
+
+def _contested_ranges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_until``, so that ``[_from, _until)`` are the stretches that a version competes for.
+
+    The range is empty on closing edges, and for a version beaten by a longer one of the same day.
+    """
+    # In this order each closing edge comes just before its opening one, longest versions first.
+    longest_first = Window.partitionBy(*keys, "valid_from").orderBy(F.desc("valid_to"), "_step")
+    rival = F.max("_version").over(longest_first.rowsBetween(Window.unboundedPreceding, -2))
+    out_of_contest = (F.col("_step") < 0) | (rival >= F.col("_version"))
+    closes_at = F.lag("_from").over(longest_first)
+    return edges.withColumn("_until", F.when(out_of_contest, F.col("_from")).otherwise(closes_at))
+
+
 def _into_blocks(ranges: DataFrame) -> DataFrame:
     """Cover each range ``[_from, _until)`` with aligned blocks of ``_size`` starting at ``_block``.
 

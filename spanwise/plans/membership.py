@@ -7,13 +7,15 @@ from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import bill_months, expand_enrollments
+from spanwise.jobs.plan_history import PLAN, plan_timeline
 from spanwise.jobs.snapshots import MEMBER, SPAN
 from spanwise.operators import coverage, spans
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.islands import merge_spans
 from spanwise.operators.joins import overlap_join
+from spanwise.operators.timelines import combine_timelines, to_versions, winning_timeline
 from spanwise.plans.calendar import REPORTING_YEAR
-from spanwise.sources.scratch import scratch_location
+from spanwise.sources.scratch import materialize, scratch_location
 from spanwise.sources.tables import load, table_path
 
 
@@ -127,6 +129,42 @@ def monthly_subscription_billing(
     )
 
 
+def prorated_plan_billing(
+    spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
+) -> DataFrame:
+    """One billing line per member, month and plan, charging each covered day at that day's price.
+
+    A day costs its share of the monthly rate, and a line is rounded to cents once. Days without a
+    plan or a price aren't billed.
+    """
+    history = load(spark, sf_dir, "customer_plan_history")
+    plans = plan_timeline(history).select(F.col("customer_id").alias("member_id"), "since", *PLAN)
+    enrolled = coverage.coverage_timeline(_enrollments(spark, sf_dir), MEMBER, *SPAN)
+    states = to_versions(combine_timelines([enrolled, plans], MEMBER), MEMBER, ["covered", *PLAN])
+    billable = spans.clip_spans(states.where("covered"), *VALIDITY, horizon.whole_months())
+
+    rate, priced = "monthly_rate_usd", ("priced_from", "priced_to")
+    price_timeline = winning_timeline(load(spark, sf_dir, "plan_rates"), PLAN, [rate])
+    prices = without_nulls(to_versions(price_timeline, PLAN, [rate]).drop("is_current"))
+    billable, prices = materialize(billable), materialize(prices.toDF(*PLAN, rate, *priced))
+    pieces = overlap_join(billable, prices, VALIDITY, priced, PLAN).select(
+        *MEMBER,
+        *PLAN,
+        rate,
+        F.greatest("valid_from", "priced_from").alias("first"),
+        F.least("valid_to", "priced_to").alias("last"),
+    )
+    amount = F.sum(F.col("covered_days") * F.col(rate)) / F.dayofmonth(F.max("month_end"))
+    return (
+        spans.prorate_months(pieces, "first", "last", horizon, rules=())
+        .groupBy(*MEMBER, "yearmonth", *PLAN)
+        .agg(
+            F.sum("covered_days").cast("int").alias("billed_days"),
+            amount.cast("decimal(10,2)").alias("amount_usd"),
+        )
+    )
+
+
 def revenue_outside_enrollment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue booked while the customer wasn't enrolled, with the nearest covered days."""
     enrolled = _enrollments(spark, sf_dir).withColumnRenamed("member_id", "customer_id")

@@ -1,6 +1,6 @@
 """The results of the membership queries, stated in DuckDB SQL."""
 
-from spanwise.plans.shared_sql import DAYS, MONTHS, SPANS, month_of, plan_on
+from spanwise.plans.shared_sql import DAYS, MONTHS, SPANS, mean_in_cents, month_of, plan_on
 
 _COVERED = f"""{SPANS}, {DAYS}, {MONTHS},
 covered AS (
@@ -127,6 +127,16 @@ SELECT *, (SELECT arg_max(monthly_rate_usd, valid_from) FROM plan_rates r
              AND billing_date BETWEEN valid_from AND valid_to) AS amount_usd
 FROM planned p"""
 
+PRORATED_PLAN_BILLING = f"""WITH {_COVERED},
+planned AS (
+    SELECT *, {plan_on("member_id", "day")} AS plan_code FROM covered WHERE year(day) = 2024),
+prices AS (
+    SELECT plan_code, day, arg_max(monthly_rate_usd, valid_from) AS rate
+    FROM plan_rates JOIN days ON day BETWEEN valid_from AND valid_to GROUP BY ALL)
+SELECT member_id, yearmonth, plan_code, count(*)::INT AS billed_days,
+       {mean_in_cents("sum(rate)", "day(last_day(min(day)))")} AS amount_usd
+FROM planned JOIN prices USING (plan_code, day) GROUP BY member_id, yearmonth, plan_code"""
+
 REVENUE_OUTSIDE_ENROLLMENT = f"""WITH {SPANS}
 SELECT *,
        (SELECT max(enrollment_end) FROM spans
