@@ -7,6 +7,7 @@ wherever a key has many spans.
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,15 @@ from pyspark.sql.types import DateType
 
 from spanwise.functions.columns import ColumnLike, all_of, all_present, column
 from spanwise.functions.dates import OPEN_END
-from spanwise.operators.lookups import join_on_keys, measured_bytes
+from spanwise.operators.lookups import broadcast_if_small, join_on_keys
 from spanwise.operators.ordered import OrderedRows, find_large_keys
-from spanwise.settings import MAX_BROADCAST_BYTES, MAX_KEY_SPANS
+from spanwise.settings import MAX_KEY_SPANS
 from spanwise.sources.scratch import materialize
 
 Span = tuple[str, str]
 
 _GRID_COLUMNS = ("_origin", "_edge", "_width")
+_PROBES_PER_CROWDED_KEY = 8
 
 
 def as_of_join(
@@ -147,53 +149,60 @@ def _grid(
     """A function that adds each crowded key's grid to a table, or None if no key is crowded.
 
     A key is crowded if it has many spans on every side. Without keys there is one grid for all.
+    Every grid leads to the same pairs, so it is enough to fit the grids to a sample.
     """
-    spark = sides[0][0].sparkSession
-    grids = _grid_per_key(sides, keys)
     if not keys:
-        grid = grids.first()
+        grid = _grid_per_key(sides, keys, fraction=1.0).first()
         literals = {name: F.lit(grid[name] or 1) for name in _GRID_COLUMNS}
         return lambda df: df.withColumns(literals)
-    crowded = grids.where(F.col("_fewest") > MAX_KEY_SPANS.of(spark)).drop("_fewest")
-    size = measured_bytes(crowded)
-    if size == 0:
+    limit = MAX_KEY_SPANS.of(sides[0][0].sparkSession)
+    fraction = min(1.0, _PROBES_PER_CROWDED_KEY / limit)
+    grids = _grid_per_key(sides, keys, fraction)
+    crowded = materialize(grids.where(F.col("_fewest") > limit).drop("_fewest"))
+    if crowded.isEmpty():
         return None
-    if size <= MAX_BROADCAST_BYTES.of(spark):
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_small(crowded)
     return lambda df: join_on_keys(df, crowded, keys)
 
 
-def _grid_per_key(sides: Sequence[tuple[DataFrame, Span]], keys: Sequence[str]) -> DataFrame:
+def _grid_per_key(
+    sides: Sequence[tuple[DataFrame, Span]], keys: Sequence[str], fraction: float
+) -> DataFrame:
     """Cells as wide as the key's average span, so that spans touch at most three on average.
 
-    The grid stops at ``_edge``, just past the key's last date other than the open end.
+    A key has no more cells than spans. Its grid runs from ``_origin`` to ``_edge``, just past its
+    last date other than the open end.
     """
-    days, *others = [
+    days = [
         df.select(
             *keys,
-            F.lit(side).alias("side"),
+            F.lit(side).alias("_side"),
             _day_number(start).alias("_first"),
             F.when(F.col(end).cast("date") < OPEN_END, _day_number(end)).alias("_last"),
         )
         for side, (df, (start, end)) in enumerate(sides)
     ]
-    for other in others:
-        days = days.unionByName(other)
-    edge = F.max(F.coalesce("_last", "_first")) + 1
-    last_days = F.coalesce(F.sum("_last"), F.lit(0)) + F.count_if(F.isnull("_last")) * edge
-    counts = [F.count_if(F.col("side") == side) for side in range(len(sides))]
-    return days.groupBy(*keys).agg(
-        F.min("_first").alias("_origin"),
-        edge.alias("_edge"),
-        (F.ceil(F.try_divide(last_days - F.sum("_first"), F.count("*"))) + 1).alias("_width"),
-        F.array_min(F.array(*counts)).alias("_fewest"),
+    origin, edge = F.min("_first"), F.max(F.coalesce("_last", "_first")) + 1
+    last_days = F.zeroifnull(F.sum("_last")) + F.count_if(F.isnull("_last")) * edge
+    days_to_share = F.greatest(last_days - F.sum("_first"), (edge - origin) * fraction)
+    counts = [F.count_if(F.col("_side") == side) for side in range(len(sides))]
+    return (
+        reduce(DataFrame.unionByName, days)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(*keys)
+        .agg(
+            origin.alias("_origin"),
+            edge.alias("_edge"),
+            (F.ceil(F.try_divide(days_to_share, F.count("*"))) + 1).alias("_width"),
+            (F.array_min(F.array(*counts)) / fraction).alias("_fewest"),
+        )
     )
 
 
 def _cell(at: ColumnLike) -> Column:
-    """The grid cell of a date; a key without a grid has the single cell 0."""
-    offset = F.least(_day_number(at), F.col("_edge")) - F.col("_origin")
-    return F.coalesce(F.floor(offset / F.col("_width")), F.lit(0))
+    """The grid cell of a date. The outermost cells never end, and no grid means a single cell."""
+    day = F.greatest(F.least(_day_number(at), F.col("_edge")), F.col("_origin") - 1)
+    return F.zeroifnull(F.floor((day - F.col("_origin")) / F.col("_width")))
 
 
 def _spread(df: DataFrame, span: Span, first_cell: str) -> DataFrame:

@@ -9,18 +9,13 @@ from spanwise.functions.columns import all_of
 from spanwise.settings import MAX_BROADCAST_BYTES
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """About how many bytes the rows of a flat table take in memory. Runs a job."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows of a flat table measure no more than ``MAX_BROADCAST_BYTES``. Runs a job."""
     width = F.lit(8 * (len(df.columns) + 1))
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-    return df.agg(F.sum(width)).first()[0] or 0
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is measured to be within ``MAX_BROADCAST_BYTES``. Runs a job."""
-    return measured_bytes(df) <= MAX_BROADCAST_BYTES.of(df.sparkSession)
+            width += F.zeroifnull(F.octet_length(name))
+    return (df.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES.of(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def proper(spans):
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("keyed", [True, False])
 def test_overlapping_spans_pair_once(spark, keyed):
-    ours, theirs = some_spans(1, 70), some_spans(2, 50)
+    ours, theirs = some_spans(1, 400), some_spans(2, 300)
     left = local_table(spark, ours, "key int, a date, b date")
     right = local_table(spark, theirs, "key int, c date, d date")
     keys = ["key"] if keyed else []
