@@ -14,14 +14,11 @@ from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_t
 from spanwise.jobs.incremental import append_unseen, not_yet_stored, quarantine_nulls
 from spanwise.operators.replays import HASH, first_sightings, key_violations, with_content_hash
 from spanwise.sources import schemas
+from spanwise.sources.names import EVENT_FIELDS, POLL
 from spanwise.sources.store import CommitConflict, Store
 from spanwise.sources.tables import Source, read_input
 
 LOG = "event_log"
-POLL = "polled_at"
-
-# The fields that make an event what it is, in the order in which they are hashed.
-EVENT_FIELDS = ("event_id", "user_id", "event_type", "occurred_at", "payload")
 
 
 class KeyViolation(ValueError):
@@ -56,7 +53,6 @@ class LogKey:
         times = pieces.try_cast(f"array<{dict(rows.dtypes)[self.event_time]}>")
         return self.hashed(rows).select(HASH, F.explode(times).alias(self.event_time)).dropna()
 
-
 DELIMITED_KEY = LogKey(EVENT_FIELDS, event_time="occurred_at")
 JSON_KEY = replace(DELIMITED_KEY, algo="sha256", encoding="json")
 

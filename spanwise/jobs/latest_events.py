@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import without_nulls
-from spanwise.jobs.event_log import EVENT_FIELDS, JSON_KEY, log_events
+from spanwise.jobs.event_log import JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
 from spanwise.sources import schemas
+from spanwise.sources.names import EVENT_FIELDS
 from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, read_input
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.plan_history import with_plan
-from spanwise.jobs.snapshots import MEMBER, SPAN
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.spans import clip_spans, expand_months, monthly_coverage
 from spanwise.sources import schemas
+from spanwise.sources.names import MEMBER, SPAN
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 

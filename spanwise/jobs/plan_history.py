@@ -21,12 +21,10 @@ from spanwise.operators.dimensions import (
 from spanwise.operators.joins import as_of_join
 from spanwise.operators.timelines import Bounds, end_included, winning_timeline
 from spanwise.sources import schemas
+from spanwise.sources.names import CUSTOMER, PLAN
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
-CUSTOMER = ("customer_id",)
-PLAN = ("plan_code",)
-
 HISTORY = "history"
 SEEN_CHANGES = "seen_changes"
 CURRENT_PLANS = "current_plans"

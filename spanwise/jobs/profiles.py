@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.jobs.incremental import revise
-from spanwise.jobs.plan_history import CUSTOMER, HISTORY
+from spanwise.jobs.plan_history import HISTORY
 from spanwise.operators.dimensions import build_history
 from spanwise.operators.lookups import broadcast_if_small, join_on_keys
 from spanwise.operators.timelines import Bounds, observed_timeline, to_versions
 from spanwise.sources import schemas
+from spanwise.sources.names import CUSTOMER, PROFILE
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
-PROFILE = ("status", "region", "test_arm")
 OBSERVATIONS = "observations"
 
 

@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import without_nulls
-from spanwise.functions.hashing import fingerprint
 from spanwise.functions.money import total
-from spanwise.jobs.incremental import append_unseen
-from spanwise.jobs.plan_history import CUSTOMER, PLAN
+from spanwise.jobs.incremental import stored_candidates
 from spanwise.operators.joins import as_of_join
-from spanwise.operators.replays import HASH
+from spanwise.operators.lookups import join_on_keys
 from spanwise.operators.windows import Series
 from spanwise.sources import schemas
+from spanwise.sources.names import CUSTOMER, DATE_ORDER, PLAN, REGION
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
-REGION = ("region",)
-DATE_ORDER = ("revenue_date", "revenue_usd")
-
 REPORT = "revenue_report"
 COUNTED = "counted_events"
 TOTALS = "plan_totals"
@@ -66,10 +62,12 @@ def fold_revenue(store: Store, events: DataFrame, plans: DataFrame) -> None:
     ``plans`` is a timeline of plan codes. The totals have one row per day and plan, so they are
     written anew and a late event corrects every running total after it.
     """
-    distinct = without_nulls(events, "occurred_at", "amount_usd").distinct()
-    keyed = distinct.withColumn(HASH, fingerprint(events.columns))
-    new = append_unseen(store, COUNTED, keyed, HASH, clues=keyed.select(HASH, "occurred_at"))
-    days = customer_days(new)
+    new = without_nulls(events, "occurred_at", "amount_usd").distinct()
+    if COUNTED in store:
+        dates = events.select("occurred_at").distinct()
+        counted = stored_candidates(store, COUNTED, "occurred_at", dates)
+        new = join_on_keys(new, counted, events.columns, "left_anti")
+    days = customer_days(store.append(COUNTED, new))
     amounts = as_of_join(days, plans, CUSTOMER, "revenue_date", few_facts_per_key=True)
     if TOTALS in store:
         amounts = amounts.unionByName(store.read(TOTALS), allowMissingColumns=True)

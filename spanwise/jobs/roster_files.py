@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.jobs.incremental import QUARANTINE, quarantine, revise, stored_candidates
-from spanwise.jobs.snapshots import DELIVERY, RESOLVED, SPAN_KEY
+from spanwise.jobs.snapshots import RESOLVED
 from spanwise.operators.snapshots import resolve_snapshots
 from spanwise.sources import schemas
+from spanwise.sources.names import DELIVERY, SPAN_KEY
 from spanwise.sources.roster_lines import (
     DROP_SCHEMA,
     ROSTER_FIELDS,

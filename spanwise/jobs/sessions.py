@@ -19,14 +19,13 @@ from spanwise.operators.islands import (
 from spanwise.operators.ordered import Measures
 from spanwise.operators.sketches import daily_sketches, merge_sketches
 from spanwise.sources import schemas
+from spanwise.sources.names import LOGIN_TIME, USER
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
 SESSIONS = "sessions"
 SKETCHES = "daily_sketches"
 
-USER = ("user_id",)
-LOGIN_TIME = "logged_in_at"
 
 
 def sessionize(

@@ -11,15 +11,10 @@ from spanwise.jobs.incremental import quarantine_nulls, revise
 from spanwise.operators.snapshots import resolve_snapshots
 from spanwise.operators.spans import expand_months, monthly_coverage, proper_spans
 from spanwise.sources import schemas
+from spanwise.sources.names import DELIVERY, MEMBER, SPAN, SPAN_KEY, SPAN_VALUES
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
-DELIVERY = "file_received_date"
-MEMBER = ("member_id",)
-SPAN = ("enrollment_start", "enrollment_end")
-SPAN_KEY = ("member_id", "enrollment_start")
-SPAN_VALUES = ("enrollment_end", "plan_code")
-
 RESOLVED = "resolved_spans"
 ROSTER = "roster"
 ADJUSTMENTS = "adjustments"

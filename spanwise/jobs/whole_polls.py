@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
 from spanwise.functions.columns import all_present
-from spanwise.jobs.event_log import DELIMITED_KEY, EVENT_FIELDS, LOG, POLL, log_events
+from spanwise.jobs.event_log import DELIMITED_KEY, LOG, log_events
 from spanwise.jobs.incremental import not_yet_stored
 from spanwise.operators.replays import HASH
 from spanwise.sources import schemas
+from spanwise.sources.names import EVENT_FIELDS, POLL
 from spanwise.sources.store import Store
 from spanwise.sources.tables import Source, local_table, read_input
 

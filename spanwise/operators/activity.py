@@ -5,7 +5,7 @@ The only windows without a partition run over one row per calendar day or per st
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import (
@@ -69,15 +69,12 @@ def rank_streaks(streaks: DataFrame, keys: Sequence[str]) -> DataFrame:
     from the number of keys at each length, so the keys themselves are never sorted together.
     """
     length = F.col("streak_days")
-    per_key = (
-        streaks.groupBy(*keys)
-        .agg(
-            F.sum(length).cast("int").alias("active_days"),
-            F.count("*").cast("int").alias("streak_count"),
-            F.max(length).alias("longest_days"),
-            F.min(F.struct((-length).alias("_rank"), "streak_start")).alias("_longest"),
-            F.max(F.struct("streak_end", "streak_days")).alias("_last"),
-        )
+    per_key = streaks.groupBy(*keys).agg(
+        F.sum(length).cast("int").alias("active_days"),
+        F.count("*").cast("int").alias("streak_count"),
+        F.max(length).alias("longest_days"),
+        F.min(F.struct((-length).alias("_rank"), "streak_start")).alias("_longest"),
+        F.max(F.struct("streak_end", "streak_days")).alias("_last"),
     )
     longer = Window.orderBy(F.desc("longest_days"))
     everyone = longer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -190,7 +187,7 @@ def threshold_sweep(
     return totals.select(F.inline("_summaries"))
 
 
-def _first_peak() -> list:
+def _first_peak() -> list[Column]:
     """Aggregates for the greatest ``_open`` of a group and the earliest ``_at`` that has it."""
     ranking = F.when(F.isnotnull("_open"), F.struct((-F.col("_open")).alias("_rank"), "_at"))
     return [F.max("_open").alias("_open"), F.min(ranking)["_at"].alias("_at")]

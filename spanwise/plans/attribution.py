@@ -9,18 +9,13 @@ from spanwise.functions.columns import rows_of, without_nulls
 from spanwise.functions.dates import Horizon, month_number, month_start, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import with_rate
-from spanwise.jobs.plan_history import (
-    CUSTOMER,
-    PLAN,
-    plan_timeline,
-    update_and_attribute,
-    with_plan,
-)
+from spanwise.jobs.plan_history import plan_timeline, update_and_attribute, with_plan
 from spanwise.jobs.revenue import customer_days
 from spanwise.operators.dimensions import look_up_versions, month_end_versions
 from spanwise.operators.joins import as_of_join
 from spanwise.operators.timelines import combine_timelines, observed_timeline
 from spanwise.plans.calendar import PLAN_LOOKUP_DATE, REPORTING_YEAR
+from spanwise.sources.names import CUSTOMER, PLAN
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.jobs import plan_history, profiles
-from spanwise.jobs.plan_history import CUSTOMER, PLAN
 from spanwise.operators import dimensions, timelines
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.islands import state_changes, state_runs
@@ -15,6 +14,7 @@ from spanwise.operators.joins import as_of_join
 from spanwise.operators.ordered import OrderedRows
 from spanwise.operators.spans import clip_spans, proper_spans
 from spanwise.plans.calendar import PLAN_LOOKUP_DATE, REPORTING_YEAR
+from spanwise.sources.names import CUSTOMER, PLAN
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 

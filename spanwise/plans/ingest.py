@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.functions.money import ratio
-from spanwise.jobs.event_log import EVENT_FIELDS, LOG, POLL, load_polls
+from spanwise.jobs.event_log import LOG, load_polls
 from spanwise.jobs.incremental import arrival_batches
 from spanwise.jobs.latest_events import merge_latest_events
 from spanwise.jobs.whole_polls import load_whole_polls
@@ -21,6 +21,7 @@ from spanwise.operators.replays import HASH
 from spanwise.plans.backlog import BACKLOG_BATCHES, work_off
 from spanwise.sources import schemas
 from spanwise.sources.csv_files import read_csv, write_csv
+from spanwise.sources.names import EVENT_FIELDS, POLL
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.store import Store
 from spanwise.sources.tables import load, table_path

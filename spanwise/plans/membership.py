@@ -7,14 +7,14 @@ from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.functions.money import ratio, total
 from spanwise.jobs.membership import bill_months, expand_enrollments
-from spanwise.jobs.plan_history import PLAN, plan_timeline
-from spanwise.jobs.snapshots import MEMBER, SPAN
+from spanwise.jobs.plan_history import plan_timeline
 from spanwise.operators import coverage, spans
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.islands import merge_spans
 from spanwise.operators.joins import overlap_join
 from spanwise.operators.timelines import combine_timelines, to_versions, winning_timeline
 from spanwise.plans.calendar import REPORTING_YEAR
+from spanwise.sources.names import MEMBER, PLAN, SPAN
 from spanwise.sources.scratch import materialize, scratch_location
 from spanwise.sources.tables import load, table_path
 

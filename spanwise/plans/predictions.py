@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon
-from spanwise.jobs.plan_history import CUSTOMER
-from spanwise.jobs.revenue import REGION
-from spanwise.jobs.sessions import LOGIN_TIME, USER
 from spanwise.models.forecast import forecast_daily
 from spanwise.models.gap_mixture import fit_gap_mixture
 from spanwise.models.lapse import predict_lapse
 from spanwise.models.state_mix import project_state_mix
 from spanwise.plans.calendar import HELD_OUT_WEEKS, LAPSE_CUTOFF, OBSERVED_MONTH_ENDS
 from spanwise.plans.revenue import region_days
+from spanwise.sources.names import CUSTOMER, LOGIN_TIME, REGION, USER
 from spanwise.sources.tables import load
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import month_number, month_start, yearmonth
 from spanwise.functions.money import total
-from spanwise.jobs.plan_history import CUSTOMER
-from spanwise.jobs.revenue import DATE_ORDER, REGION, report_revenue
+from spanwise.jobs.revenue import report_revenue
 from spanwise.operators import windows
 from spanwise.operators.coverage import coverage_gaps
 from spanwise.operators.ordered import find_large_keys
 from spanwise.operators.windows import Series
+from spanwise.sources.names import CUSTOMER, DATE_ORDER, REGION
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from spanwise.functions.clock import MICROS_PER_MINUTE, micros_between
 from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
-from spanwise.jobs.event_log import POLL
 from spanwise.jobs.plan_history import with_plan
-from spanwise.jobs.sessions import LOGIN_TIME, USER, sessionize, sketch_logins, update_sessions
+from spanwise.jobs.sessions import sessionize, sketch_logins, update_sessions
 from spanwise.operators import activity, islands, sketches
 from spanwise.operators.capped_sessions import capped_sessions
 from spanwise.plans.backlog import work_off
 from spanwise.plans.calendar import REPORTING_YEAR
+from spanwise.sources.names import LOGIN_TIME, POLL, USER
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 

@@ -7,12 +7,12 @@ from spanwise.functions.dates import OPEN_END, Horizon
 from spanwise.functions.money import ratio
 from spanwise.jobs import snapshots as jobs
 from spanwise.jobs.roster_files import load_roster_lines
-from spanwise.jobs.snapshots import DELIVERY, MEMBER, SPAN, SPAN_KEY, SPAN_VALUES
 from spanwise.operators.coverage import one_sided_coverage
 from spanwise.operators.dimensions import build_history
 from spanwise.operators.snapshots import census_by_delivery, compare_deliveries, missing_from_latest
 from spanwise.plans.backlog import work_off
 from spanwise.plans.calendar import BILLED_HALF_YEAR, REPORTING_YEAR
+from spanwise.sources.names import DELIVERY, MEMBER, SPAN, SPAN_KEY, SPAN_VALUES
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 

@@ -9,8 +9,9 @@ from spanwise.jobs.event_log import LOG
 from spanwise.jobs.plan_history import HISTORY
 from spanwise.jobs.revenue import TOTALS
 from spanwise.jobs.sessions import SESSIONS
-from spanwise.jobs.snapshots import DELIVERY, RESOLVED, SPAN_KEY, SPAN_VALUES
+from spanwise.jobs.snapshots import RESOLVED
 from spanwise.operators.islands import with_duration
+from spanwise.sources.names import DELIVERY, SPAN_KEY, SPAN_VALUES
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.store import Store
 from spanwise.sources.tables import table_path

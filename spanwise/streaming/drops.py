@@ -1,5 +1,6 @@
 """Reading dropped files as a stream, and folding each micro-batch into a store exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -56,19 +57,20 @@ def fold_stream(
     """Start a query that calls ``fold`` on each micro-batch and commits its writes together.
 
     The commit notes the batch's number. Spark repeats a batch if it stopped before noting it in
-    its own checkpoint, and that repeat is then skipped. The checkpoint lives in the store, so the
-    two can't get separated.
+    its own checkpoint, and that repeat is then skipped. The checkpoint lives in the store. If it is
+    lost, the store refuses the new query, which would take every file for new.
     """
+    checkpoint = f"{output}/_checkpoint"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
+        metadata = Files(batch.sparkSession, checkpoint).read_text(f"{checkpoint}/metadata")
+        store.pin(streaming_query=json.loads(metadata)["id"])
         if number > store.last_batch:
             fold(store, batch)
             store.commit(number)
 
-    writer = stream.writeStream.foreachBatch(commit_batch).option(
-        "checkpointLocation", f"{output}/_checkpoint"
-    )
+    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
     if pace.every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=interval_text(pace.every)).start()

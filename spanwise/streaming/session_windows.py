@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanwise.functions.clock import instant, interval_text, micros_between
-from spanwise.jobs.sessions import LOGIN_TIME, SESSIONS, USER
+from spanwise.jobs.sessions import SESSIONS
 from spanwise.operators.islands import SESSION_GAP, with_duration
 from spanwise.sources import schemas
+from spanwise.sources.names import LOGIN_TIME, USER
 from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
 
 # With this on, each task sends on its sessions instead of its events, which defuses a busy key.

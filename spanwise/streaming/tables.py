@@ -9,14 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spanwise.jobs.event_log import DELIMITED_KEY, POLL, LogKey, hashable_rows, log_events
-from spanwise.jobs.plan_history import CUSTOMER, PLAN, fold_changes, plan_timeline
+from spanwise.jobs.event_log import DELIMITED_KEY, LogKey, hashable_rows, log_events
+from spanwise.jobs.plan_history import fold_changes, plan_timeline
 from spanwise.jobs.profiles import fold_profile_polls
 from spanwise.jobs.revenue import fold_revenue
 from spanwise.jobs.roster_files import fold_roster_lines
-from spanwise.jobs.sessions import LOGIN_TIME, USER, fold_events
+from spanwise.jobs.sessions import fold_events
 from spanwise.operators.islands import SESSION_GAP
 from spanwise.sources import schemas
+from spanwise.sources.names import CUSTOMER, LOGIN_TIME, PLAN, POLL, USER
 from spanwise.sources.roster_lines import DROP_SCHEMA, number_lines, with_origin
 from spanwise.sources.scratch import materialize
 from spanwise.sources.store import Store

@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,6 +125,14 @@ def test_an_older_roster_file_that_lands_later_overwrites_nothing(spark, drops,
     )
 
 
+def test_a_store_refuses_a_stream_that_has_forgotten_its_files(spark, drops, output, tmp_path):
+    drop(drops, arrow_table("login_events", [(1, at("2024-05-01 08:00"))]))
+    tables.stream_sessions(spark, drops, output).awaitTermination()
+    restored = copytree(output, tmp_path / "restored", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="built with streaming_query"):
+        tables.stream_sessions(spark, drops, str(restored)).awaitTermination()
+
+
 def test_a_running_stream_picks_up_csv_drops(spark, tmp_path, output):
     folder = tmp_path / "logins.csv"
     folder.mkdir()

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from spanwise.functions.dates import OPEN_END, Horizon
-from spanwise.jobs.event_log import EVENT_FIELDS, LOG, ingest
+from spanwise.jobs.event_log import LOG, ingest
 from spanwise.jobs.revenue import report_revenue
 from spanwise.jobs.snapshots import resolved_spans
 from spanwise.operators.changes import apply_changes
@@ -11,6 +11,7 @@ from spanwise.operators.dimensions import current_versions, point_in_time_join,
 from spanwise.operators.islands import summarize_sessions
 from spanwise.operators.spans import expand_months
 from spanwise.sources import schemas
+from spanwise.sources.names import EVENT_FIELDS
 from spanwise.sources.store import Store
 from spanwise.sources.tables import local_table
 from tests.support import assert_rows, at, day
