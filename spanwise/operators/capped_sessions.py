@@ -5,7 +5,7 @@ don't, though: they cut events into bursts that can be handled apart.
 
 - A burst no longer than the cap is a session as it stands.
 - A longer burst that fits a task is walked once, in order.
-- A longer burst that doesn't is split by joins alone; see ``_session_starts``.
+- A longer burst that doesn't is split by many tasks together; see ``expiries``.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import MICROSECOND, micros_between, time_cell
 from spanwise.functions.columns import quotient, without_nulls
+from spanwise.operators.expiries import session_starts
 from spanwise.operators.islands import SESSION_GAP, summarize_sessions, with_duration
-from spanwise.operators.joins import as_of_join
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.settings import MAX_KEY_ROWS
 from spanwise.sources.scratch import materialize
@@ -45,8 +45,8 @@ def capped_sessions(
 
     walked = _walk(_events_of(expiring.where(~huge), events, keys, gap), keys, cap)
     sessions = bursts.where(length <= F.lit(cap)).unionByName(walked)
-    if longest := expiring.where(huge).agg(F.max(length)).first()[0]:
-        split = _split_by_joins(expiring.where(huge), events, keys, cap, gap, longest)
+    if not expiring.where(huge).isEmpty():
+        split = _split_in_parallel(expiring.where(huge), events, keys, cap, gap)
         sessions = sessions.unionByName(split)
 
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("session_start")).cast("long")
@@ -94,65 +94,25 @@ def _walk(events: DataFrame, keys: Sequence[str], cap: timedelta) -> DataFrame:
     )
 
 
-def _split_by_joins(
-    bursts: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    cap: timedelta,
-    gap: timedelta,
-    longest: timedelta,
+def _split_in_parallel(
+    bursts: DataFrame, events: DataFrame, keys: Sequence[str], cap: timedelta, gap: timedelta
 ) -> DataFrame:
     """Split bursts of any size: find their session starts, then gather the events of each."""
-    burst = [*keys, "session_start", "session_end"]
+    burst = [*[f"_key_{key}" for key in keys], "session_start", "session_end"]
     instants = materialize(
         _events_of(bursts, events, keys, gap)
-        .select(*burst, micros_between("session_start", "_time").alias("_from"))
+        .select(*keys, "session_start", "session_end", micros_between("session_start", "_time"))
+        .toDF(*burst, "at")
         .distinct()
     )
-    opening = F.col("session_start") + F.col("_from") * F.lit(MICROSECOND)
-    lifetimes = _session_starts(
-        instants, burst, cap // MICROSECOND, gap // MICROSECOND, longest // MICROSECOND
-    ).withColumns(
-        {"session_start": opening, "session_end": F.least("session_end", opening + F.lit(cap))}
+    opening = F.col("session_start") + F.col("at") * F.lit(MICROSECOND)
+    lifetimes = (
+        session_starts(instants, burst, cap // MICROSECOND, gap // MICROSECOND)
+        .select(*burst[:-2], opening, F.least("session_end", opening + F.lit(cap)))
+        .toDF(*keys, "session_start", "session_end")
     )
     return (
-        _events_of(lifetimes, events, keys, gap)
+        _events_of(materialize(lifetimes), events, keys, gap)
         .groupBy(*keys, "session_start")
         .agg(F.max("_time").alias("session_end"), F.count("*").alias("event_count"))
     )
-
-
-def _session_starts(
-    instants: DataFrame, burst: Sequence[str], cap: int, gap: int, longest: int
-) -> DataFrame:
-    """The instants that open a session. Times are microseconds into the burst.
-
-    Every instant hops to the one that would open the next session if it opened one itself; the
-    true starts are the path from instant 0. Going up, hops are joined in pairs to leave stretches
-    of twice the width. The path enters a stretch within ``cap + gap`` of its beginning, so each
-    level needs half the instants of the one below. Going down, each level adds the path's entries
-    into its narrower stretches. A year at a four-hour cap takes twelve levels.
-    """
-    here, there = F.col("_from"), F.col("_to")
-    backwards = instants.select(*burst, (-here).alias("since"), here.alias("_to"))
-    hops = as_of_join(instants, backwards, burst, -(here + cap + 1))
-    levels = [materialize(hops.where(there.isNotNull()))]
-    width = 2 * cap
-    while width <= longest:
-        onward = levels[-1].select(*burst, here.alias("_to"), there.alias("_beyond"))
-        stays = quotient(here, width) == quotient(there, width)
-        hops = (
-            levels[-1]
-            .where(here % width <= cap + gap)
-            .join(onward, ["_to", *burst], "left")
-            .select(*burst, here, F.when(stays, F.col("_beyond")).otherwise(there).alias("_to"))
-        )
-        levels.append(materialize(hops.where(there.isNotNull())))
-        width *= 2
-
-    starts = materialize(instants.where(here == 0))
-    for hops in reversed(levels):
-        reached = hops.join(broadcast_if_small(starts), ["_from", *burst], "left_semi")
-        entries = reached.select(*burst, there.alias("_from"))
-        starts = materialize(starts.unionByName(entries).distinct())
-    return starts

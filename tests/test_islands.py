@@ -10,8 +10,10 @@ from spanwise.functions.clock import MICROSECOND, MINUTE
 from spanwise.functions.dates import OPEN_END
 from spanwise.operators import islands
 from spanwise.operators.capped_sessions import capped_sessions
+from spanwise.operators.expiries import session_starts
+from spanwise.settings import MAX_KEY_ROWS
 from spanwise.sources.tables import local_table
-from tests.support import assert_rows, at, day
+from tests.support import assert_rows, at, configured, day
 
 EVENTS = "key int, at timestamp_ntz"
 
@@ -76,6 +78,21 @@ def test_each_expiry_depends_on_the_one_before(spark, cap):
     )
 
 
+@pytest.mark.parametrize("max_key_rows", [10, 90, 100_000])
+def test_session_starts_are_the_same_for_any_width_of_stretch(spark, max_key_rows):
+    cap, gap, chance = 8, 5, random.Random(7)
+    bursts = [list(accumulate(chance.choices([1, 2, gap], k=9 * n), initial=0)) for n in range(12)]
+    bursts += [list(range(0, 300, step)) for step in range(1, gap + 1)]
+    expected = []
+    for number, times in enumerate(bursts):
+        starts = accumulate(times, lambda start, time: time if time - start > cap else start)
+        expected += [(number, start) for start in set(starts)]
+    instants = [(number, time) for number, times in enumerate(bursts) for time in times]
+    table = local_table(spark, instants, "burst int, at bigint")
+    with configured(spark, {MAX_KEY_ROWS.name: max_key_rows}):
+        assert_rows(session_starts(table, ["burst"], cap, gap), expected)
+
+
 def test_streaks_count_calendar_days_across_the_new_year(spark):
     times = ["2023-12-31 00:00", "2024-01-01 23:59", "2024-01-01 23:59", "2024-01-03 00:00"]
     assert_rows(
