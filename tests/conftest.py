@@ -5,9 +5,8 @@ import os
 import pytest
 
 from spanwise.session import build_session
-from spanwise.settings import MAX_KEY_ROWS, MAX_KEY_SPANS, SMALL_TABLE_BYTES
 from tests.awkward_tables import write_awkward_tables
-from tests.support import SourceFolder, configured
+from tests.support import AS_IF_LARGE, SourceFolder, configured
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +23,7 @@ def spark():
             "spark.shuffle.sort.bypassMergeThreshold": "0",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
         },
     )
@@ -51,17 +50,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Limits so low that a few rows take the plans meant for huge keys and tables."""
-    limits = {
-        MAX_KEY_ROWS.name: 40,
-        MAX_KEY_SPANS.name: 4,
-        SMALL_TABLE_BYTES.name: 0,
-        # Adaptive execution would gather so few rows into one task, where nothing can go astray.
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 3,
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -4,13 +4,26 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from spanwise.settings import MAX_KEY_ROWS, MAX_KEY_SPANS, SMALL_TABLE_BYTES
 from spanwise.sources import schemas
 
+# Limits so low that a few rows take the plans meant for huge keys and tables.
+AS_IF_LARGE = {
+    MAX_KEY_ROWS.name: 40,
+    MAX_KEY_SPANS.name: 4,
+    SMALL_TABLE_BYTES.name: 0,
+    # Adaptive execution would gather so few rows into one task, where nothing can go astray.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 3,
+}
+
 day = date.fromisoformat
 at = datetime.fromisoformat
 
@@ -21,13 +34,15 @@ class SourceFolder:
     def __init__(self, path):
         self.path = path
         self._duckdb = duckdb.connect()
+        self._in_use = Lock()
         for name in schemas.BY_TABLE:
             files = Path(path, f"{name}.parquet")
             pattern = files / "*.parquet" if files.is_dir() else files
             self._duckdb.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(pattern)])
 
     def sql(self, statement):
-        return self._duckdb.sql(statement).to_arrow_table()
+        with self._in_use:
+            return self._duckdb.sql(statement).to_arrow_table()
 
 
 @contextmanager

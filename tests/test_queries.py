@@ -1,5 +1,9 @@
-"""Every query with a fixed result against its SQL statement."""
+"""Every query with a fixed result against its SQL statement.
 
+Each runs on the sample tables, and on the awkward ones with the plans meant for large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,29 +11,42 @@ import pytest
 from spanwise.catalog import QUERIES
 from spanwise.plans import ingest, ingest_sql
 from spanwise.plans.shared_sql import EVENT_FIELDS, HASHED
-from tests.support import assert_same_table, rows
+from tests.support import AS_IF_LARGE, assert_same_table, rows
 
 
 def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-each_stated_query = pytest.mark.parametrize(
+def compare(query, spark, tables):
+    expected = tables.sql(statement_of(query))
+    assert expected.num_rows > 0
+    assert_same_table(query(spark, tables.path), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward):
+    """The selected comparisons, started side by side because small jobs leave most cores idle."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    setups = {"sample": (spark, sample), "awkward": (as_if_large, awkward)}
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(query, name): pool.submit(compare, query, *setups[name]) for query, name in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize(
     "query", [query for query in QUERIES if statement_of(query)], ids=lambda query: query.__name__
 )
-
-
-@each_stated_query
-def test_on_the_sample_tables(spark, sample, query):
-    assert_same_table(query(spark, sample.path), sample.sql(statement_of(query)))
-
-
-@each_stated_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward, query):
-    expected = awkward.sql(statement_of(query))
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, awkward.path), expected)
+def test_a_query_equals_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_only_open_ended_queries_lack_a_statement():

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import product
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -149,8 +149,8 @@ def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path, output):
 
 
 def cluster_session(folder):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=Path)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    return Mock(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanwise.functions.dates import OPEN_END
-from spanwise.jobs.event_log import LOG
+from spanwise.jobs.event_log import LOG, LogKey
 from spanwise.jobs.incremental import QUARANTINE
 from spanwise.jobs.plan_history import HISTORY
 from spanwise.jobs.revenue import TOTALS
@@ -18,10 +18,11 @@ from spanwise.jobs.sessions import SESSIONS
 from spanwise.jobs.snapshots import RESOLVED
 from spanwise.operators.islands import with_duration
 from spanwise.plans import streams_sql
+from spanwise.sources import schemas
 from spanwise.sources.store import Store
 from spanwise.sources.tables import table_path
 from spanwise.streaming import tables
-from spanwise.streaming.drops import Pace
+from spanwise.streaming.drops import Pace, read_drops
 from spanwise.streaming.session_windows import stream_session_log
 from tests.awkward_tables import arrow_table
 from tests.support import assert_rows, assert_same_table, at, day
@@ -108,6 +109,16 @@ def test_revenue(awkward, stream_with_a_crash):
     assert_same_table(store.read(TOTALS), awkward.sql(streams_sql.STREAM_REVENUE_BY_PLAN))
 
 
+def test_a_stream_of_any_schema_is_logged_with_its_load_time(spark, drops, output):
+    first, second = (1, at("2024-05-01 08:00")), (2, at("2001-01-01 08:00"))
+    for logins in ([first], [first, second]):
+        drop(drops, arrow_table("login_events", logins))
+    stream = read_drops(spark, drops, schemas.LOGIN_EVENTS, FILE_BY_FILE)
+    tables.ingest_stream(stream, output, LogKey(stream.columns)).awaitTermination()
+    stamped = Store(spark, output).read(LOG).where("first_seen_at IS NOT NULL")
+    assert_rows(stamped.select(stream.columns), [first, second])
+
+
 def test_an_older_roster_file_that_lands_later_overwrites_nothing(spark, drops, output):
     files = {
         "2024-04-10": ["1,2024-01-01,,NEW"],
