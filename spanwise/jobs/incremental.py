@@ -68,11 +68,11 @@ def append_unseen(
     return store.append(table, not_yet_stored(store, table, rows, key, clues))
 
 
-def quarantine(store: Store, rejected: DataFrame) -> None:
+def quarantine(store: Store, rejected: DataFrame, table: str = QUARANTINE) -> None:
     """Set rows aside with their ``reason`` and number of ``copies``. A replay adds nothing."""
     distinct = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
     keyed = distinct.withColumn("row_hash", fingerprint(rejected.columns))
-    append_unseen(store, QUARANTINE, keyed, "row_hash")
+    append_unseen(store, table, keyed, "row_hash")
 
 
 def null_reason(fields: Sequence[str]) -> Column:

@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwise.jobs.incremental import not_yet_stored, quarantine, revise, stored_candidates
+from spanwise.functions.columns import all_present
+from spanwise.jobs.incremental import (
+    append_unseen,
+    not_yet_stored,
+    quarantine,
+    revise,
+    stored_candidates,
+)
 from spanwise.operators.changes import (
     apply_changes,
     history_entries,
@@ -27,6 +34,7 @@ from spanwise.sources.tables import Source, read_input
 
 HISTORY = "history"
 SEEN_CHANGES = "seen_changes"
+IGNORED_ENTRIES = "quarantined_entries"
 CURRENT_PLANS = "current_plans"
 PLANS_AS_OF = "plans_as_of"
 ATTRIBUTED = "attributed_revenue"
@@ -133,17 +141,19 @@ def update_and_attribute(
 def rebuild_plan_history(
     spark: SparkSession, history: Source, changes: Source, output: str
 ) -> DataFrame:
-    """Replace ``history`` by a compact one that takes in all changes, however far back-dated."""
-    entries = history_entries(
-        read_input(spark, history, schemas.CUSTOMER_PLAN_HISTORY),
-        read_input(spark, changes, schemas.PLAN_CHANGES),
-        CUSTOMER,
-        PLAN,
-        "effective_date",
-        "change_id",
-    )
+    """Replace ``history`` by a compact one that takes in all changes, however far back-dated.
+
+    The changes count as seen, so ``apply_plan_changes`` can go on from the result. To take in the
+    changes that it rejected, pass its ``history`` and ``seen_changes`` tables.
+    """
+    feed = read_input(spark, changes, schemas.PLAN_CHANGES)
+    stored = read_input(spark, history, schemas.CUSTOMER_PLAN_HISTORY)
+    entries = history_entries(stored, feed, CUSTOMER, PLAN, "effective_date", "change_id")
     store = Store(spark, output)
-    quarantine(store, entries.where(F.isnotnull("reason")))
+    store.pin(bounds="closed")
+    seen = feed.distinct().withColumn("reason", F.when(~all_present(feed.columns), "null_field"))
+    append_unseen(store, SEEN_CHANGES, seen, "change_id")
+    quarantine(store, entries.where(F.isnotnull("reason")), IGNORED_ENTRIES)
     store.replace(HISTORY, rebuild_history(entries, CUSTOMER, PLAN, "change_id"))
     store.commit()
     return store.read(HISTORY)

@@ -98,6 +98,7 @@ def adjust_billed_roster(
     """
     reports = keyed_reports(read_input(spark, deliveries, schemas.ENROLLMENT_SNAPSHOTS))
     store = Store(spark, output)
+    store.pin(horizon=horizon)
     if ROSTER not in store:
         store.replace(ROSTER, _member_months(reports.where(F.col(DELIVERY) <= billed_on), horizon))
         store.commit()

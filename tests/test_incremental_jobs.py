@@ -110,6 +110,28 @@ def test_attribution_restarts_without_applying_a_change_twice(spark, awkward, ou
     assert set(dict(rejected).values()) == {"null_field", "back_dated"}
 
 
+def test_a_rebuild_in_place_takes_in_a_rejected_change_for_good(spark, output):
+    january, march, may, july = (day(f"2024-0{month}-01") for month in (1, 3, 5, 7))
+    versions = [(1, "OAK", january, day("2024-04-30"), False), (1, "ELM", may, OPEN_END, True)]
+    blank = (2, None, may, OPEN_END, True)
+    history = local_table(spark, [*versions, blank], schemas.CUSTOMER_PLAN_HISTORY)
+    feed = [(1, 1, "ELM", march, at("2024-06-01")), (2, 1, "FIR", july, at("2024-07-01"))]
+    late, both = (local_table(spark, part, schemas.PLAN_CHANGES) for part in (feed[:1], feed))
+
+    assert_rows(plan_history.apply_plan_changes(spark, history, late, output), [*versions, blank])
+    plan_history.rebuild_plan_history(spark, f"{output}/history", both, output)
+    assert_rows(
+        plan_history.apply_plan_changes(spark, history, both, output),
+        [
+            (1, "OAK", january, day("2024-02-29"), False),
+            (1, "ELM", march, day("2024-06-30"), False),
+            (1, "FIR", july, OPEN_END, True),
+        ],
+    )
+    ignored = Store(spark, output).read(plan_history.IGNORED_ENTRIES)
+    assert_rows(ignored.select("customer_id", "reason"), [(2, "null_field")])
+
+
 def test_adjustments_make_the_billed_roster_the_final_one(spark, awkward, output, tmp_path):
     deliveries, horizon = table_path(awkward.path, "enrollment_snapshots"), BILLED_HALF_YEAR
     for _ in range(2):

@@ -3,7 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import product
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
