@@ -25,6 +25,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions, false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def all_present(names: Iterable[ColumnLike]) -> Column:
     """True where none of the columns is null."""
     return all_of(column(name).isNotNull() for name in names)

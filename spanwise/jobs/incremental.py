@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import without_nulls
+from spanwise.functions.columns import all_present, without_nulls
 from spanwise.functions.hashing import fingerprint
 from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
 from spanwise.operators.replays import unseen_rows
@@ -75,14 +75,10 @@ def quarantine(store: Store, rejected: DataFrame, table: str = QUARANTINE) -> No
     append_unseen(store, table, keyed, "row_hash")
 
 
-def null_reason(fields: Sequence[str]) -> Column:
-    """``null_<field>`` for the first of the fields that is null; null if none is."""
-    return F.coalesce(*[F.when(F.isnull(name), f"null_{name}") for name in fields])
-
-
 def quarantine_nulls(store: Store, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Quarantine the rows with a null in any of the fields, and return the others."""
-    quarantine(store, rows.withColumn("reason", null_reason(fields)).where(F.isnotnull("reason")))
+    """Quarantine rows with a null in any of the fields as ``null_<field>``; return the others."""
+    reason = F.coalesce(*[F.when(F.isnull(name), f"null_{name}") for name in fields])
+    quarantine(store, rows.where(~all_present(fields)).withColumn("reason", reason))
     return without_nulls(rows, *fields)
 
 

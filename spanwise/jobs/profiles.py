@@ -39,8 +39,10 @@ def fold_profile_polls(store: Store, polls: DataFrame) -> None:
     day, rebuild_from = F.col("polled_at").cast("date"), F.col("rebuild_from")
     touched = new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
     limits = broadcast_if_small(touched)
-    all_polls = store.read(OBSERVATIONS)
-    recent = join_on_keys(all_polls, limits, CUSTOMER, "left_semi", day >= rebuild_from)
+    # The bound over all customers lets the scan skip old files.
+    earliest = new.agg(F.min(day).cast("timestamp_ntz")).scalar()
+    scanned = store.read(OBSERVATIONS).where(F.col("polled_at") >= earliest)
+    recent = join_on_keys(scanned, limits, CUSTOMER, "left_semi", day >= rebuild_from)
     observed = observed_timeline(recent, CUSTOMER, PROFILE, "polled_at")
 
     def with_polls(stored: DataFrame) -> DataFrame:

@@ -56,15 +56,18 @@ def fold_events(
         joined = join_fragments(stored.unionByName(fragments), keys, gap, measures)
         return joined.drop("session_num")
 
+    # The bound over all keys lets the scan skip old files; each key's own bound does the rest.
+    earliest_end = (F.min(ts) - F.lit(gap)).alias("earliest_end")
+    end = F.col("session_end")
     revise(
         store,
         SESSIONS,
         keys,
-        touched=events.groupBy(*keys).agg(F.min(ts).alias("earliest_new")),
+        touched=events.groupBy(*keys).agg(earliest_end),
         recompute=with_events,
         part=yearmonth("session_end"),
         initial=fragments.limit(0),
-        reach=F.col("earliest_new") - F.col("session_end") <= F.lit(gap),
+        reach=(end >= events.agg(earliest_end).scalar()) & (end >= F.col("earliest_end")),
     )
 
 

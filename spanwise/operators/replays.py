@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import all_present, without_nulls
+from spanwise.functions.columns import all_present, any_of, without_nulls
 from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_hash, fingerprint
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.sources.scratch import materialize
@@ -66,7 +66,7 @@ def key_violations(df: DataFrame, keys: Sequence[str], within: Sequence[str] = (
 def separator_collisions(df: DataFrame, fields: Sequence[str], sep: str = SEPARATOR) -> DataFrame:
     """The distinct contents with the separator in a text field, and how many share their hash."""
     texts = [name for name, kind in df.select(*fields).dtypes if kind == "string"]
-    has_separator = F.array_contains(F.array(*[F.col(name).contains(sep) for name in texts]), True)
+    has_separator = any_of(F.col(name).contains(sep) for name in texts)
     contents = without_nulls(df.select(*fields)).where(has_separator).distinct()
     # One hash has no more contents than there are ways to split its text into fields.
     return with_content_hash(contents, fields, sep).withColumn(
