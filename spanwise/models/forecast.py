@@ -1,7 +1,8 @@
 """Forecasting daily series that follow a weekly rhythm.
 
-A forecast is the key's recent level times its factor for the day of the week. Both are medians, so
-a keying error or an outage barely moves them.
+A forecast is the key's recent level times its factor for the day of the week. The factors are
+learned from all earlier days, each taken relative to its own week so that a trend doesn't blur
+them. Both are medians, so a keying error or an outage barely moves them.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon
 
-# Counted in days that have a value: enough to learn the rhythm, and few enough to follow a trend.
-RHYTHM_DAYS = 182
+# The level is that of the latest days with a value: whole weeks, and few enough to follow a trend.
 LEVEL_DAYS = 28
 
 # A weekday's factor is drawn toward 1 as if it had also been seen on this many ordinary days.
@@ -29,26 +29,26 @@ def forecast_daily(
     """
     amount, age, factor = F.col("_amount"), F.col("_age"), F.col("_factor")
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(day))
-    recent = (
+    training = (
         daily.where(F.col(day) < horizon.first)
         .select(
             *keys,
             F.weekday(day).alias("_weekday"),
+            F.trunc(day, "week").alias("_monday"),
             F.col(value).cast("double").alias("_amount"),
             F.row_number().over(newest_first).alias("_age"),
         )
-        .where(age <= RHYTHM_DAYS)
-        .withColumn("_typical", F.median(amount).over(Window.partitionBy(*keys)))
+        .withColumn("_typical", F.median(amount).over(Window.partitionBy(*keys, "_monday")))
     )
     same_weekday = Window.partitionBy(*keys, "_weekday")
     seen = F.count("*").over(same_weekday)
-    observed = F.try_divide(F.median(amount).over(same_weekday), F.col("_typical"))
+    observed = F.median(F.try_divide(amount, F.col("_typical"))).over(same_weekday)
     shrunk = (seen * F.greatest(F.coalesce(observed, F.lit(1.0)), F.lit(0.0)) + _PRIOR_DAYS) / (
         seen + _PRIOR_DAYS
     )
     factors = [F.max(F.when(F.col("_weekday") == weekday, factor)) for weekday in range(7)]
     models = (
-        recent.withColumn("_factor", shrunk)
+        training.withColumn("_factor", shrunk)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("_days"),

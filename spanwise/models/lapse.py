@@ -21,18 +21,24 @@ from spanwise.sources.scratch import materialize
 LOOKBACK_DAYS = 90
 RECENT_DAYS = 30
 OUTCOME_DAYS = 60
+TRAINING_CUTOFFS = 2
 
-_TRAINING_CUTOFFS = 2
 _STATUSES = ("trial", "past_due", "paused", "closed")
 _EXAMPLE = ["user_id", "cutoff"]
 
 
-def predict_lapse(logins: DataFrame, polls: DataFrame, cutoff: date) -> DataFrame:
+def predict_lapse(
+    logins: DataFrame, polls: DataFrame, cutoff: date, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """One row per user active in the lookback: ``lapse_probability``, and whether they ``lapsed``.
 
-    A user has lapsed without a login in the ``OUTCOME_DAYS`` from the cutoff.
+    A user has lapsed without a login in the ``OUTCOME_DAYS`` from the cutoff. The model learns
+    from every user at ``training_cutoffs`` earlier dates, ``OUTCOME_DAYS`` apart. That bounds its
+    labelled rows; raise it if the logins reach further back than those dates and their lookback.
     """
-    cutoffs = [cutoff - timedelta(OUTCOME_DAYS * back) for back in range(_TRAINING_CUTOFFS + 1)]
+    if training_cutoffs < 1:
+        raise ValueError("training_cutoffs must be at least 1")
+    cutoffs = [cutoff - timedelta(OUTCOME_DAYS * back) for back in range(training_cutoffs + 1)]
     logins = without_nulls(logins)
     examples = materialize(
         _activity(logins, cutoffs)

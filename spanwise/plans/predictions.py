@@ -9,7 +9,7 @@ from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon
 from spanwise.models.forecast import forecast_daily
 from spanwise.models.gap_mixture import fit_gap_mixture
-from spanwise.models.lapse import predict_lapse
+from spanwise.models.lapse import TRAINING_CUTOFFS, predict_lapse
 from spanwise.models.state_mix import project_state_mix
 from spanwise.plans.calendar import HELD_OUT_WEEKS, LAPSE_CUTOFF, OBSERVED_MONTH_ENDS
 from spanwise.plans.revenue import region_days
@@ -49,7 +49,15 @@ def forecast_region_revenue(
     )
 
 
-def predict_login_lapse(spark: SparkSession, sf_dir: str, cutoff: date = LAPSE_CUTOFF) -> DataFrame:
-    """Each recently active user's chance of not coming back, beside what really happened."""
+def predict_login_lapse(
+    spark: SparkSession,
+    sf_dir: str,
+    cutoff: date = LAPSE_CUTOFF,
+    training_cutoffs: int = TRAINING_CUTOFFS,
+) -> DataFrame:
+    """Each recently active user's chance of not coming back, beside what really happened.
+
+    The model learns from all users at ``training_cutoffs`` earlier dates.
+    """
     logins, polls = load(spark, sf_dir, "login_events"), load(spark, sf_dir, "profile_polls")
-    return predict_lapse(logins, polls, cutoff)
+    return predict_lapse(logins, polls, cutoff, training_cutoffs)

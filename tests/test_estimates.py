@@ -20,6 +20,9 @@ from tests.support import assert_rows, assert_same_table, at, day, rows
 
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request):
+    """The samples with the ordinary plans, and the awkward tables with those for large data."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
@@ -128,6 +131,20 @@ def test_the_forecast_ignores_outliers_and_later_days(spark):
     assert [row[3] for row in forecast] == pytest.approx([usual(row[1]) for row in forecast], 0.05)
 
 
+def test_the_rhythm_is_learned_from_all_earlier_days(spark):
+    # The shop hasn't opened on a Sunday for a year. Before that, Sundays were its best days.
+    past = [HELD_OUT_WEEKS.first - timedelta(age) for age in range(1, 700)]
+    takings = [
+        (1, when, 30 if when.weekday() == 6 else 10)
+        for age, when in enumerate(past)
+        if when.weekday() != 6 or age > 365
+    ]
+    daily = local_table(spark, takings, "key int, day date, amount int")
+    forecast = forecast_daily(daily, ["key"], "day", "amount", HELD_OUT_WEEKS)
+    sundays = forecast.where("weekday(day) = 6")
+    assert [row.forecast for row in sundays.collect()] == pytest.approx([30] * 4, abs=0.5)
+
+
 def test_lapse_outcomes_are_exact_and_all_users_are_scored(spark, tables):
     scored = predictions.predict_login_lapse(spark, tables.path)
     assert_same_table(scored.drop("lapse_probability"), tables.sql(predictions_sql.LAPSE_OUTCOMES))
