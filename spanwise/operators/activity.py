@@ -19,6 +19,7 @@ from spanwise.functions.columns import rows_of
 from spanwise.functions.dates import Horizon
 from spanwise.operators.islands import session_fragments
 from spanwise.operators.spans import clip_spans, day_spine
+from spanwise.sources.scratch import materialize
 
 
 def rolling_active_keys(
@@ -76,6 +77,7 @@ def rank_streaks(streaks: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(F.struct((-length).alias("_rank"), "streak_start")).alias("_longest"),
         F.max(F.struct("streak_end", "streak_days")).alias("_last"),
     )
+    per_key = materialize(per_key)
     longer = Window.orderBy(F.desc("longest_days"))
     everyone = longer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_length = (

@@ -48,11 +48,14 @@ def as_of_join(
         F.lit(False).alias("_is_fact"),
         F.struct(since, *values).alias("_state"),
     )
-    large = Counter() if few_facts_per_key else Counter(find_large_keys(facts, keys))
+    # An int and the equal bigint hash differently, so large keys are sought in the common type.
+    common = facts.select(*keys).union(states.select(*keys)).schema
+    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    large = Counter({} if few_facts_per_key else find_large_keys(facts.withColumns(widened), keys))
     if not isinstance(timeline.schema[since].dataType, DateType):
         # Unless the calendar bounds them, the states alone can make a key large.
         states = materialize(states)
-        large.update(find_large_keys(states, keys))
+        large.update(find_large_keys(states.withColumns(widened), keys))
     elif large:
         states = materialize(states)
     both = facts.withColumns({"_at": column(at), "_is_fact": F.lit(True)}).unionByName(

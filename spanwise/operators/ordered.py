@@ -28,11 +28,14 @@ Aggregate = Callable[[ColumnLike], Column]
 Measures = Mapping[str, tuple[Aggregate, ColumnLike]]
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-# These two limits bound everything that is collected or broadcast here. A key that misses the
-# list holds under 1/4096 of the rows and takes the ordinary window.
+# These two limits bound everything that is collected or broadcast here. If more keys are large than
+# can be listed, the whole table is sliced.
 _MAX_LARGE_KEYS = 4096
 _MAX_SLICES = 32_768
 
+# Stands for the hashes of all keys; no real hash is this large.
+_EVERY_KEY = 1 << 63
+
 _PROBES_PER_LARGE_KEY = 64
 _SLICES_PER_LARGE_KEY = 4
 
@@ -208,6 +211,10 @@ class OrderedRows:
             rows.groupBy(_SLICE, *self.keys)
             .agg(*[fn(value).alias(name) for name, (fn, value) in carries.items()])
             .withColumns({name: fn(name).over(earlier) for name, (fn, _) in carries.items()})
+            # Only a slice's first key can have begun earlier, so one row per slice is left.
+            .withColumn("_continued", F.row_number().over(by_slice) > 1)
+            .where("_continued")
+            .drop("_continued")
         )
         own = rows.withColumns(_so_far(measures, self._slice_window()))
         types = dict(own.dtypes)
@@ -240,14 +247,16 @@ def find_large_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .take(_MAX_LARGE_KEYS)
+        .take(_MAX_LARGE_KEYS + 1)
     )
+    if len(largest) > _MAX_LARGE_KEYS:
+        return {_EVERY_KEY: df.count()}
     return {key_hash: round(count / fraction) for key_hash, count in largest}
 
 
 def has_large_key(keys: Sequence[str], large: Mapping[int, int]) -> Column:
     """True on the rows of the keys that ``find_large_keys`` found, and never null."""
-    return _key_hash(keys).isin(list(large))
+    return F.lit(True) if _EVERY_KEY in large else _key_hash(keys).isin(list(large))
 
 
 def _so_far(measures: Measures, window: WindowSpec) -> dict[str, Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import all_present, quotient, rows_of
 from spanwise.functions.dates import OPEN_END
+from spanwise.operators.ordered import OrderedRows, find_large_keys
 
 Bounds = Literal["closed", "half_open"]
 
@@ -62,9 +63,10 @@ def winning_timeline(history: DataFrame, keys: Sequence[str], attrs: Sequence[st
     entries = _into_blocks(_contested_ranges(_version_edges(history, keys, attrs), keys))
     # Each edge also carries its date and count down, through the block of its own stretch.
     own_stretch = (F.col("_size") == 1) & (F.col("_block") == F.col("_from"))
+    edge = F.struct("row_num", "since", "matching_versions")
     blocks = entries.groupBy(*keys, "_size", "_block").agg(
         F.max(F.when(F.col("_step") > 0, F.col("_version"))).alias("_version"),
-        F.max(F.when(own_stretch, F.struct("since", "matching_versions"))).alias("_edge"),
+        F.max(F.when(own_stretch, edge)).alias("_edge"),
     )
     stretches = F.explode(F.sequence("_block", F.col("_block") + F.col("_size") - 1))
     return (
@@ -123,7 +125,9 @@ def _values(timeline: DataFrame, keys: Sequence[str]) -> Column:
 def _version_edges(history: DataFrame, keys: Sequence[str], attrs: Sequence[str]) -> DataFrame:
     """Two rows per distinct validity: on its first day and on the day after its last.
 
-    ``_from`` numbers the stretch that begins on that day.
+    ``_from`` numbers the stretch that begins on that day, and the day's last row has its
+    ``matching_versions``. A key with very many versions is sliced; every later step works on a
+    key's single start, block or stretch, which the calendar bounds.
     """
     versions = (
         history.where(all_present(keys) & (F.col("valid_from") <= F.col("valid_to")))
@@ -134,11 +138,12 @@ def _version_edges(history: DataFrame, keys: Sequence[str], attrs: Sequence[str]
         {"since": F.col("valid_from"), "_step": F.col("_copies")},
         {"since": F.date_add("valid_to", 1), "_step": -F.col("_copies")},
     )
-    return versions.select("*", edges).withColumns(
-        {
-            "_from": F.dense_rank().over(_by_date(keys)),
-            "matching_versions": F.sum("_step").over(_by_date(keys)),
-        }
+    return (
+        OrderedRows.of(versions.select("*", edges), keys, ["since"], find_large_keys(history, keys))
+        .running({"matching_versions": (F.sum, "_step")})
+        .ranks(["since"])
+        .rows()
+        .withColumnRenamed("dense_rnk", "_from")
     )
 
 

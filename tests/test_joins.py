@@ -6,6 +6,7 @@ from datetime import datetime, time, timedelta
 import pytest
 
 from spanwise.functions.dates import OPEN_END
+from spanwise.operators import ordered
 from spanwise.operators.joins import as_of_join, overlap_join, within_join
 from spanwise.settings import MAX_BROADCAST_BYTES
 from spanwise.sources.tables import local_table
@@ -109,3 +110,27 @@ def test_each_fact_gets_the_latest_earlier_state(spark):
     timeline = local_table(spark, changes, "key int, since int, state string")
     joined = as_of_join(local_table(spark, facts, "key int, at int"), timeline, ["key"], "at")
     assert_rows(joined, [(*fact, state_at(*fact)) for fact in facts])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("listable_keys", "sliced_rows"), [(4096, 3 * 101), (2, 3 * 101 + 2)])
+def test_hot_int_keys_are_sliced_against_a_bigint_timeline(
+    spark, monkeypatch, listable_keys, sliced_rows
+):
+    def spy(df, *arguments, number=ordered._with_places):
+        sliced.append(df.count())
+        return number(df, *arguments)
+
+    sliced, start = [], day("2024-01-01")
+    monkeypatch.setattr(ordered, "_with_places", spy)
+    monkeypatch.setattr(ordered, "_MAX_LARGE_KEYS", listable_keys)
+    facts = [(key, start + timedelta(n)) for key in (1, 2, 3) for n in range(100)] + [(4, start)]
+    states = [(key, start, key * 10) for key in (1, 2, 3, 4)]
+    joined = as_of_join(
+        local_table(spark, facts, "key int, at date"),
+        local_table(spark, states, "key bigint, since date, value int"),
+        ["key"],
+        "at",
+    )
+    assert_rows(joined, [(key, at, key * 10) for key, at in facts])
+    assert sliced == [sliced_rows]
