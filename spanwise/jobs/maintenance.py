@@ -22,12 +22,19 @@ def export_table(spark: SparkSession, location: str, table: str, folder: str) ->
     return rows
 
 
+def create_view(
+    spark: SparkSession, location: str, table: str, name: str, temporary: bool = False
+) -> DataFrame:
+    """Make a stored table, as last committed, readable in SQL by name, without copying it."""
+    Store(spark, location).create_view(table, name, temporary)
+    return spark.table(name)
+
+
 def compact_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Rewrite a table that many appends have left in small files. Run it between loads."""
+    """Gather the small folders that appends have left in a table. Run it between loads."""
     store = Store(spark, location)
-    if not store.has_parts(table):
-        store.replace(table, store.read(table).hint("rebalance"))
-        store.commit()
+    store.compact(table)
+    store.commit()
     return store.read(table)
 
 

@@ -13,6 +13,7 @@ Nothing is ever deleted here; ``Store.unused_folders`` tells a retention policy
 import json
 import logging
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from typing import NamedTuple
 from uuid import uuid4
@@ -24,9 +25,14 @@ from pyspark.sql.types import StructType
 from spanwise.sources.files import Files
 
 VERSIONS = "_versions"
+NO_PART = "none"
 
 _PART = "_part"
 
+# Appending merges a part's folders below this size whenever there are more than so many.
+_FULL_FOLDER_BYTES = 1024**3
+_MAX_SMALL_FOLDERS = 8
+
 _logger = logging.getLogger(__name__)
 
 
@@ -42,8 +48,8 @@ class _Folder(NamedTuple):
 
 
 def part_name(part: Column) -> Column:
-    """The text that names a row's part; ``part`` is a date or a number such as a year."""
-    return F.coalesce(part.cast("string"), F.lit("none"))
+    """The text that names a row's part; ``part`` is a date, a number or a plain word."""
+    return F.coalesce(part.cast("string"), F.lit(NO_PART))
 
 
 class Store:
@@ -58,6 +64,7 @@ class Store:
         self._schemas: dict[str, dict] = manifest.get("schemas", {})
         self._folders = [_Folder(**entry) for entry in manifest.get("folders", [])]
         self._pinned: dict[str, str] = manifest.get("pinned", {})
+        self.buckets: dict[str, int] = manifest.get("buckets", {})
         self.last_batch: int = manifest.get("last_batch", -1)
         self._changed = False
 
@@ -72,12 +79,30 @@ class Store:
         """Whether the table is stored in parts that can be replaced one by one."""
         return any(folder.part is not None for folder in self._select(table))
 
+    def parts(self, table: str) -> set[str]:
+        """The names of the table's parts."""
+        return {folder.part for folder in self._select(table)} - {None}
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its parts. Later writes don't change what the result holds."""
-        if table not in self:
-            raise LookupError(f"{self.location} has no table {table!r}")
-        paths = [f"{self.location}/{table}/{folder.path}" for folder in self._select(table, parts)]
-        return self.spark.read.schema(StructType.fromJson(self._schemas[table])).parquet(*paths)
+        return self._scan(self._select(table, parts), self._schema(table))
+
+    def create_view(self, table: str, name: str, temporary: bool = False) -> None:
+        """Let SQL read the committed table as ``name``, until the view is created again."""
+        if self._changed:
+            raise RuntimeError(f"{self.location} has writes that aren't committed")
+        schema, paths = self._schema(table), [folder.path for folder in self._select(table)]
+        columns = [
+            f"CAST({_quoted(f.name) if paths else 'NULL'} AS {f.dataType.simpleString()})"
+            f" AS {_quoted(f.name)}"
+            for f in schema
+        ]
+        files = _quoted(f"{self.location}/{table}/{{{','.join(paths)}}}")
+        self.spark.sql(
+            f"CREATE OR REPLACE {'TEMPORARY ' * temporary}VIEW "
+            f"{'.'.join(map(_quoted, name.split('.')))} AS SELECT {', '.join(columns)} "
+            + (f"FROM parquet.{files}" if paths else "WHERE false")
+        )
 
     def pin(self, **options: object) -> None:
         """Note options that shape the stored rows, and refuse to go on under different ones."""
@@ -86,16 +111,26 @@ class Store:
                 built_with = f"{name}={self._pinned[name]}"
                 raise ValueError(f"{self.location} was built with {built_with}, not {value}")
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be. Returns the added rows as written."""
-        self._check_fit(table, rows, in_parts=False)
-        (folder,) = self._write(table, rows, None)
-        path = f"{self.location}/{table}/{folder.path}"
-        written = self.spark.read.schema(rows.schema).parquet(path)
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be. Returns the added rows as written.
+
+        Small folders are merged as they pile up, so their number follows the table's size and not
+        the number of appends.
+        """
+        self._check_fit(table, rows, in_parts=part is not None)
+        folders = self._write(table, rows, part)
+        written = self._scan(folders, rows.schema)
         if table not in self or not written.isEmpty():
-            self._swap(table, rows, old=[], new=[folder])
+            self._swap(table, rows, old=[], new=folders)
+            piles = [pile for pile in self._small_folders(table) if len(pile) > _MAX_SMALL_FOLDERS]
+            self._merge(table, [folder for pile in piles for folder in _of_like_size(pile)])
         return written
 
+    def compact(self, table: str) -> None:
+        """Merge all the small folders within each part of a table."""
+        piles = [pile for pile in self._small_folders(table) if len(pile) > 1]
+        self._merge(table, [folder for pile in piles for folder in pile])
+
     def replace(self, table: str, rows: DataFrame, part: Column | None = None) -> None:
         """Make ``rows`` the whole table, stored in parts if ``part`` is given."""
         self._swap(table, rows, old=self._select(table), new=self._write(table, rows, part))
@@ -109,7 +144,10 @@ class Store:
         self._swap(table, rows, old=self._select(table, parts), new=written)
 
     def commit(self, batch: int | None = None) -> None:
-        """Publish all writes at once, noting the micro-batch that they came from, if any."""
+        """Publish all writes at once, noting the micro-batch that they came from, if any.
+
+        Racing writers need an atomic folder rename. On an object store, run one per location.
+        """
         if not self._changed:
             return
         writer, version = uuid4().hex, self.version + 1
@@ -117,6 +155,7 @@ class Store:
             "writer": writer,
             "last_batch": self.last_batch if batch is None else batch,
             "pinned": self._pinned,
+            "buckets": self.buckets,
             "schemas": self._schemas,
             "folders": [folder._asdict() for folder in self._folders],
         }
@@ -147,6 +186,33 @@ class Store:
             if folder.table == table and (parts is None or folder.part in parts)
         ]
 
+    def _schema(self, table: str) -> StructType:
+        if table not in self:
+            raise LookupError(f"{self.location} has no table {table!r}")
+        return StructType.fromJson(self._schemas[table])
+
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        paths = [f"{self.location}/{folder.table}/{folder.path}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _small_folders(self, table: str) -> list[list[_Folder]]:
+        by_part = defaultdict(list)
+        for folder in self._select(table):
+            if folder.size < _FULL_FOLDER_BYTES:
+                by_part[folder.part].append(folder)
+        return list(by_part.values())
+
+    def _merge(self, table: str, folders: list[_Folder]) -> None:
+        if not folders:
+            return
+        rows = self._scan(folders, self._schema(table))
+        if self.has_parts(table):
+            part = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]+)/[^/]+$", 1)
+            merged = self._write(table, rows, part)
+        else:
+            merged = self._write(table, rows.hint("rebalance"), None)
+        self._swap(table, rows, old=folders, new=merged)
+
     def _write(self, table: str, rows: DataFrame, part: Column | None) -> list[_Folder]:
         root, name = f"{self.location}/{table}", uuid4().hex
         if part is None:
@@ -170,7 +236,7 @@ class Store:
         """Refuse rows that would stand beside files of another schema or layout."""
         if not self._select(table):
             return
-        stored = StructType.fromJson(self._schemas[table])
+        stored = self._schema(table)
         if {field.name: field.dataType.simpleString() for field in stored} != dict(rows.dtypes):
             given = rows.schema.simpleString()
             raise ValueError(f"{table} holds {stored.simpleString()}, not {given}")
@@ -201,6 +267,18 @@ class Store:
         return json.loads(self._files.read_text(f"{self._version_folder(version)}/manifest.json"))
 
 
+def _of_like_size(folders: list[_Folder]) -> list[_Folder]:
+    """Leave out folders that outweigh all smaller ones, so that a row is seldom written again."""
+    chosen = sorted(folders, key=lambda folder: folder.size)
+    while len(chosen) > 2 and chosen[-1].size > sum(folder.size for folder in chosen[:-1]):
+        chosen.pop()
+    return chosen
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def publish(rows: DataFrame, location: str, table: str) -> DataFrame:
     """Replace one table of a store and return it as read back."""
     store = Store(rows.sparkSession, location)

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END
-from spanwise.jobs.maintenance import compact_table, export_table
+from spanwise.jobs.maintenance import compact_table, create_view, export_table
 from spanwise.jobs.roster_files import load_roster_files
 from spanwise.sources import schemas
 from spanwise.sources.csv_files import read_csv, write_csv
@@ -86,6 +86,35 @@ def test_an_output_can_be_compacted_exported_and_read_as_input(spark, output, tm
         assert_rows(read_input(spark, location, "id bigint"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_folders_do_not_pile_up_over_many_appends(spark, output, parts):
+    def folders(table):
+        return len({name.rpartition("/")[0] for name in table.inputFiles()})
+
+    store, part = Store(spark, output), F.col("id") % 2 if parts > 1 else None
+    for start in range(0, 40, 2):
+        store.append("a", spark.range(start, start + 2, 1, 1), part)
+        assert folders(store.read("a")) <= 8 * parts
+    store.commit()
+    assert folders(compact_table(spark, output, "a")) == parts
+    odd_part = Store(spark, output).read("a", ["1"] if parts > 1 else None)
+    assert_rows(odd_part, [(number,) for number in range(parts - 1, 40, parts)])
+
+
+def test_a_view_shows_a_commit_and_no_later_writes(spark, output):
+    store = Store(spark, output)
+    store.replace("a", spark.range(0), F.col("id") % 2)
+    store.commit()
+    assert_rows(create_view(spark, output, "a", "shown", temporary=True), [])
+    store.append("a", spark.range(3), F.col("id") % 2)
+    with pytest.raises(RuntimeError, match="committed"):
+        store.create_view("a", "shown", temporary=True)
+    store.commit()
+    store.create_view("a", "shown", temporary=True)
+    store.append("a", spark.range(9), F.col("id") % 2)
+    assert_rows(spark.sql("SELECT * FROM shown"), [(0,), (1,), (2,)])
+
+
 # Made-up text, built from the characters that CSV dialects tend to mangle.
 MANGLED = ',"\\\r\n\t #\x00\ufeffN'
 TEXTS = st.none() | st.text(st.sampled_from(MANGLED) | st.characters(codec="utf-8"))
