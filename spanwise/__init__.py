@@ -5,16 +5,19 @@ The most used operators are available here; the subpackages hold the rest.
 
 from spanwise.functions.dates import OPEN_END, Horizon
 from spanwise.jobs.event_log import KeyViolation, LogKey, ingest
+from spanwise.operators.bitemporal import bitemporal_history
 from spanwise.operators.capped_sessions import capped_sessions
 from spanwise.operators.changes import apply_changes, screen_changes
 from spanwise.operators.dimensions import (
     audit_history,
     build_history,
+    build_instant_history,
     current_versions,
     look_up_versions,
     point_in_time_join,
     versions_as_of,
 )
+from spanwise.operators.feeds import Feed, apply_feeds
 from spanwise.operators.islands import (
     assign_sessions,
     daily_streaks,
@@ -43,16 +46,20 @@ from spanwise.streaming.tables import ingest_stream
 
 __all__ = [
     "OPEN_END",
+    "Feed",
     "Horizon",
     "KeyViolation",
     "LogKey",
     "Series",
     "Store",
     "apply_changes",
+    "apply_feeds",
     "as_of_join",
     "assign_sessions",
     "audit_history",
+    "bitemporal_history",
     "build_history",
+    "build_instant_history",
     "build_session",
     "capped_sessions",
     "current_versions",

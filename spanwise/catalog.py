@@ -5,12 +5,15 @@ from collections.abc import Callable
 from importlib import import_module
 
 from spanwise.jobs import (
+    customer_dimension,
     event_log,
     latest_events,
+    ledger,
     maintenance,
     membership,
     plan_history,
     profiles,
+    publishing,
     revenue,
     roster_files,
     sessions,
@@ -28,18 +31,25 @@ JOBS = (
     roster_files.load_roster_lines,
     membership.expand_enrollments,
     membership.bill_months,
+    ledger.bill_deliveries,
     event_log.load_polls,
     whole_polls.load_whole_polls,
     latest_events.merge_latest_events,
+    latest_events.keep_latest_properties,
     sessions.sessionize,
     sessions.update_sessions,
     sessions.sketch_logins,
     plan_history.apply_plan_changes,
     plan_history.update_and_attribute,
     plan_history.rebuild_plan_history,
+    plan_history.build_plan_beliefs,
     profiles.build_profile_history,
+    profiles.build_profile_instants,
+    customer_dimension.update_customer_dimension,
     revenue.report_revenue,
+    publishing.publish_for_sql,
     maintenance.read_table,
+    maintenance.create_view,
     maintenance.export_table,
     maintenance.compact_table,
     maintenance.unused_folders,
@@ -47,6 +57,7 @@ JOBS = (
 
 STREAMS = (
     tables.stream_events,
+    tables.stream_hourly_counts,
     tables.stream_sessions,
     tables.stream_roster_files,
     tables.stream_roster_lines,

@@ -32,6 +32,7 @@ _OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int, "metavar": "N"},
     Sequence[int]: {"type": int, "metavar": "N", "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     timedelta: {"type": duration, "metavar": "DURATION"},
     Horizon: {"type": Horizon.parse, "metavar": "FIRST_DAY/LAST_DAY"},

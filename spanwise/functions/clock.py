@@ -15,12 +15,26 @@ MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 MICROS_PER_MINUTE = 60_000_000
 
+# The end of a period that is still open.
+OPEN_INSTANT = datetime(9999, 12, 31)
+
 
 def instant(value: datetime) -> Column:
     """A zoneless timestamp literal; ``lit`` would read the value in the machine's time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(zoned: ColumnLike) -> Column:
+    """An instant as the zoneless time that it is in UTC."""
+    return instant(datetime(1970, 1, 1)) + F.lit(MICROSECOND) * F.unix_micros(zoned)
+
+
+def micros_text(at: ColumnLike) -> Column:
+    """A zoneless time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``; ``date_format`` skips lost hours."""
+    text = column(at).cast("string")
+    return F.concat(F.left(text, F.lit(19)), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def micros_between(earlier: ColumnLike, later: ColumnLike) -> Column:
     """Elapsed whole microseconds."""
     seconds = (column(later) - column(earlier)).cast("decimal(18,6)")

@@ -1,11 +1,12 @@
 """Small building blocks for conditions, sort orders and generated rows."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 ColumnLike = str | Column
 
@@ -40,6 +41,28 @@ def without_nulls(df: DataFrame, *names: str) -> DataFrame:
     return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names or df.columns))
 
 
+def extreme_row(df: DataFrame, names: Sequence[str], greatest: bool = True) -> Column:
+    """An aggregate: the struct of the named columns that is greatest, or least, column by column.
+
+    Maps and variants have no order, so they are compared last, as JSON.
+    """
+    row, schema = F.struct(*names), df.schema
+    unordered = [name for name in names if not _has_order(schema[name].dataType)]
+    if not unordered:
+        return F.max(row) if greatest else F.min(row)
+    ordered = [name for name in names if name not in unordered]
+    rank = F.struct(*ordered, F.to_json(F.struct(*unordered)))
+    return F.max_by(row, rank) if greatest else F.min_by(row, rank)
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def quotient(dividend: ColumnLike, divisor: Column | int) -> Column:
     """Integer division, exact over the whole 64-bit range."""
     return F.call_function("div", column(dividend), F.lit(divisor))

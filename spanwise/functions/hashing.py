@@ -1,27 +1,39 @@
 """Content hashes, which give a row an identity that survives being delivered again."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanwise.functions.clock import in_utc
+
 Algorithm = Literal["md5", "sha256"]
 Encoding = Literal["delimited", "json"]
 
 SEPARATOR = "|"
 
 
+def zoned_columns(df: DataFrame) -> list[str]:
+    """The columns that hold instants, as opposed to zoneless times."""
+    return [name for name, kind in df.dtypes if kind == "timestamp"]
+
+
 def content_text(
-    fields: Sequence[str], encoding: Encoding = "delimited", sep: str = SEPARATOR
+    fields: Sequence[str],
+    encoding: Encoding = "delimited",
+    sep: str = SEPARATOR,
+    zoned: Collection[str] = (),
 ) -> Column:
     """The text that stands for a row's fields.
 
     The ``delimited`` form escapes nothing, so rows that differ only in which field holds a
     separator look alike, and it is null if any field is. The ``json`` form has neither flaw.
+    ``zoned`` fields are written in UTC, which is the same in every session and repeats no hour.
     """
     # Fields become text first, because to_json would cut timestamps to milliseconds.
-    texts = [F.col(name).cast("string").alias(name) for name in fields]
+    values = {name: in_utc(name) if name in zoned else F.col(name) for name in fields}
+    texts = [values[name].cast("string").alias(name) for name in fields]
     if encoding == "json":
         return F.to_json(F.struct(*texts), {"ignoreNullFields": "false"})
     if encoding == "delimited":
@@ -34,9 +46,10 @@ def content_hash(
     algo: Algorithm = "md5",
     encoding: Encoding = "delimited",
     sep: str = SEPARATOR,
+    zoned: Collection[str] = (),
 ) -> Column:
     """The lower-case hex digest of ``content_text``."""
-    text = content_text(fields, encoding, sep)
+    text = content_text(fields, encoding, sep, zoned)
     if algo == "md5":
         return F.md5(text)
     if algo == "sha256":

@@ -1,7 +1,7 @@
 """An append-only log with one row per content hash, so that loading a row again adds nothing."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal
@@ -10,16 +10,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
-from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_text
-from spanwise.jobs.incremental import append_unseen, not_yet_stored, quarantine_nulls
-from spanwise.operators.replays import HASH, first_sightings, key_violations, with_content_hash
+from spanwise.functions.columns import any_of
+from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_text, zoned_columns
+from spanwise.jobs.incremental import is_large, quarantine, quarantine_nulls
+from spanwise.operators.lookups import fits_broadcast
+from spanwise.operators.replays import (
+    HASH,
+    first_sightings,
+    key_violations,
+    unseen_rows,
+    with_content_hash,
+)
 from spanwise.sources import schemas
 from spanwise.sources.names import EVENT_FIELDS, POLL
-from spanwise.sources.store import CommitConflict, Store
+from spanwise.sources.scratch import materialize
+from spanwise.sources.store import NO_PART, CommitConflict, Store
 from spanwise.sources.tables import Source, read_input
 
 LOG = "event_log"
 
+_DAY = r"\d{4}-\d\d-\d\d"
+
 
 class KeyViolation(ValueError):
     """A batch would put a null or repeated hash into the log. Nothing was written."""
@@ -29,29 +40,39 @@ class KeyViolation(ValueError):
 class LogKey:
     """How the rows of a log are identified.
 
-    ``event_time`` may name one of the fields that rises with arrival. A batch is then compared
-    only with the part of a large log that covers the same stretch of time.
+    ``event_time`` may name a date or time among the fields. A large log is then kept in one part
+    per day, and a batch is compared only with the days that it mentions. ``refuse_sep`` quarantines
+    rows with the separator in a field, which could share their hash with a different row.
     """
 
     fields: Sequence[str]
     algo: Algorithm = "md5"
     encoding: Encoding = "delimited"
     event_time: str | None = None
+    sep: str = SEPARATOR
+    refuse_sep: bool = False
+
+    def __post_init__(self) -> None:
+        if self.event_time not in (None, *self.fields):
+            raise ValueError(f"the event time {self.event_time} must be one of the hashed fields")
 
     def hashed(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``event_hash``."""
-        return with_content_hash(rows, self.fields, algo=self.algo, encoding=self.encoding)
+        return with_content_hash(rows, self.fields, self.sep, self.algo, self.encoding)
 
-    def clues(self, rows: DataFrame) -> DataFrame:
-        """Each row's hash, with every event time that a logged row with that hash could have."""
-        if self.event_time is None:
-            return self.hashed(rows).select(HASH)
+    def day(self, rows: DataFrame) -> Column:
+        """The date that the text of a row's event time begins with, null if there is none."""
+        text = content_text([self.event_time], zoned=zoned_columns(rows))
+        return F.nullif(F.regexp_extract(text, f"^{_DAY}", 0), F.lit(""))
+
+    def possible_days(self, rows: DataFrame) -> Column:
+        """Every ``day`` that a logged row with the same hash could have."""
         if self.encoding == "json":
-            return self.hashed(rows).select(HASH, self.event_time)
-        # Another row may split the same text into fields differently, so any piece can be its time.
-        pieces = F.split(content_text(self.fields), re.escape(SEPARATOR))
-        times = pieces.try_cast(f"array<{dict(rows.dtypes)[self.event_time]}>")
-        return self.hashed(rows).select(HASH, F.explode(times).alias(self.event_time)).dropna()
+            return F.array(self.day(rows))
+        # Another row may split the same text into fields differently.
+        text = content_text(self.fields, sep=self.sep, zoned=zoned_columns(rows))
+        return F.regexp_extract_all(text, F.lit(f"(?<=^|{re.escape(self.sep)})(?=({_DAY}))"))
+
 
 DELIMITED_KEY = LogKey(EVENT_FIELDS, event_time="occurred_at")
 JSON_KEY = replace(DELIMITED_KEY, algo="sha256", encoding="json")
@@ -62,17 +83,54 @@ def log_events(
 ) -> DataFrame:
     """Add a batch's unseen contents to the log, without committing. Returns the added rows.
 
-    Every row must have a hash; see ``hashable_rows``.
+    Every row must have a hash; see ``hashable_rows``. Columns that aren't hashed are logged as they
+    were when the content was first seen.
     """
-    store.pin(algo=key.algo, encoding=key.encoding, fields=",".join(key.fields))
-    stamped = batch.withColumn("_seen", _stamp(seen_at))
-    firsts = first_sightings(stamped, key.fields, "_seen", key.algo, key.encoding)
-    return append_unseen(store, LOG, firsts, HASH, key.clues(batch))
+    store.pin(algo=key.algo, encoding=key.encoding, fields=",".join(key.fields), sep=repr(key.sep))
+    stamped = batch.withColumn("first_seen_at", _stamp(seen_at))
+    if isinstance(seen_at, str) and seen_at not in (*key.fields, "first_seen_at"):
+        stamped = stamped.drop(seen_at)
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return first_sightings(rows, key.fields, "first_seen_at")
+
+    return _append(store, unlogged(store, key.hashed(stamped), key, firsts), key)
+
+
+def unlogged(
+    store: Store, hashed: DataFrame, key: LogKey, per_hash: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``per_hash``, an aggregation by ``event_hash``, to the rows that the log doesn't hold.
+
+    Of a large log only the possible days are read. If the batch's hashes can be broadcast, they are
+    sent to that scan and its replays are dropped before anything is shuffled.
+    """
+    if LOG not in store:
+        return per_hash(hashed)
+    if not is_large(store, LOG):
+        return unseen_rows(per_hash(hashed), store.read(LOG))
+    hashed, days = materialize(hashed), None
+    if store.has_parts(LOG) and key.event_time:
+        mentioned = hashed.select(F.explode(key.possible_days(hashed)).alias("day"))
+        stored = mentioned.where(F.col("day").isin(*store.parts(LOG)))
+        days = {NO_PART, *stored.agg(F.collect_set("day")).first()[0]}
+    logged, hashes = store.read(LOG, days).select(HASH), hashed.select(HASH)
+    if not fits_broadcast(hashes):
+        return unseen_rows(per_hash(hashed), logged)
+    replays = logged.join(F.broadcast(hashes), HASH, "left_semi")
+    return per_hash(unseen_rows(hashed, F.broadcast(replays)))
 
 
 def hashable_rows(store: Store, batch: DataFrame, key: LogKey) -> DataFrame:
-    """Quarantine the rows that a null field leaves without a hash, and return the others."""
-    return quarantine_nulls(store, batch, key.fields) if key.encoding == "delimited" else batch
+    """Quarantine the rows that the key gives no usable hash, and return the others."""
+    if key.encoding != "delimited":
+        return batch
+    complete = quarantine_nulls(store, batch, key.fields)
+    if not key.refuse_sep:
+        return complete
+    ambiguous = any_of(F.col(name).cast("string").contains(key.sep) for name in key.fields)
+    quarantine(store, complete.where(ambiguous).withColumn("reason", F.lit("separator_in_field")))
+    return complete.where(~ambiguous)
 
 
 def ingest(
@@ -84,20 +142,23 @@ def ingest(
     algo: Algorithm = "md5",
     encoding: Encoding = "delimited",
     event_time: str | None = None,
+    sep: str = SEPARATOR,
 ) -> int:
     """Append the unseen rows of a batch of any schema to a log, and return how many there were.
 
     ``seen_at`` is the column or the time to store as ``first_seen_at``, by default now. Rows that
     are already logged are always skipped. A null hash, or a new one that occurs twice, raises
     ``KeyViolation``. With ``on_conflict="ignore"``, a row without a hash is quarantined and a
-    repeated one is kept once. Several loaders may write to one log at the same time.
+    repeated one is kept once. Columns outside ``fields`` are stored as first seen. Several loaders
+    may write to one log at the same time.
     """
     if on_conflict not in ("error", "ignore"):
         raise ValueError(f"unknown on_conflict {on_conflict!r}; use 'error' or 'ignore'")
-    store, key = Store(batch.sparkSession, location), LogKey(fields, algo, encoding, event_time)
+    store = Store(batch.sparkSession, location)
+    key = LogKey(fields, algo, encoding, event_time, sep)
     if on_conflict == "error":
         _check_key(store, batch, key)
-    return _commit_events(store, batch, key, seen_at).count()
+    return commit_events(store, batch, key, seen_at).count()
 
 
 def load_polls(
@@ -106,15 +167,16 @@ def load_polls(
     output: str,
     algo: Algorithm = "md5",
     encoding: Encoding = "delimited",
+    sep: str = SEPARATOR,
 ) -> DataFrame:
     """Load staged polls into ``event_log``, stamping each content with its first poll."""
     batch = read_input(spark, polls, schemas.STAGING_EVENTS)
-    key = replace(DELIMITED_KEY, algo=algo, encoding=encoding)
-    _commit_events(Store(spark, output), batch, key, POLL)
+    key = replace(DELIMITED_KEY, algo=algo, encoding=encoding, sep=sep)
+    commit_events(Store(spark, output), batch, key, POLL)
     return Store(spark, output).read(LOG)
 
 
-def _commit_events(
+def commit_events(
     store: Store, batch: DataFrame, key: LogKey, seen_at: str | datetime | None
 ) -> DataFrame:
     """Log and commit a batch, and return the rows that were added.
@@ -130,7 +192,19 @@ def _commit_events(
         except CommitConflict:
             store = Store(store.spark, store.location)
             hashable_rows(store, batch, key)
-            added = append_unseen(store, LOG, added, HASH, key.clues(added))
+            added = log_events(store, added, key, "first_seen_at")
+
+
+def _append(store: Store, rows: DataFrame, key: LogKey) -> DataFrame:
+    """Append to the log, and put it into parts by day as soon as it is large."""
+    if store.has_parts(LOG):
+        store.pin(event_time=key.event_time)
+        return store.append(LOG, rows, key.day(rows))
+    added = store.append(LOG, rows)
+    if key.event_time and is_large(store, LOG):
+        store.pin(event_time=key.event_time)
+        store.replace(LOG, store.read(LOG), key.day(rows))
+    return added
 
 
 def _stamp(seen_at: str | datetime | None) -> Column:
@@ -140,6 +214,6 @@ def _stamp(seen_at: str | datetime | None) -> Column:
 
 
 def _check_key(store: Store, batch: DataFrame, key: LogKey) -> None:
-    violations = key_violations(key.hashed(batch), [HASH])
-    if found := not_yet_stored(store, LOG, violations, HASH, key.clues(batch)).first():
+    hashed = key.hashed(batch.select(*key.fields))
+    if found := unlogged(store, hashed, key, lambda rows: key_violations(rows, [HASH])).first():
         raise KeyViolation(f"{found.violation}: {found.row_count} row(s) with hash {found[HASH]}")

@@ -1,6 +1,7 @@
 """Steps shared by the jobs that fold batch after batch into stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,64 +16,71 @@ from spanwise.sources.store import Store, part_name
 
 QUARANTINE = "quarantine"
 
+_MIN_BUCKETS = 4
+_MAX_BUCKETS = 4096
+_MIN_BUCKET_BYTES = 32 * 1024
 
-def arrival_batches(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into at most ``count`` batches of whole polls or deliveries, oldest first.
 
-    Every batch costs a pass over the stored table and is a point to resume from, so a backlog is
-    best loaded in a few large batches. Rows without an arrival time go with the first.
+def arrival_batches(df: DataFrame, arrival: str, size: int) -> Iterator[DataFrame]:
+    """Cut a backlog into batches of ``size`` whole polls or deliveries, oldest first.
+
+    Each batch is one commit, and so a point to resume from. Rows without an arrival time go with
+    the first, and an empty backlog is one empty batch.
     """
-    at = F.col(arrival)
-    first, last = df.agg(F.min(at), F.max(at)).first()
-    if first == last:
-        return [df]
-    batches = []
-    for cut in sorted({first + (last - first) * step // count for step in range(1, count)}):
-        bound = F.lit(cut.isoformat()).cast(df.schema[arrival].dataType)
-        batches.append(df.where(at.isNull() | (at <= bound)))
-        df = df.where(at > bound)
-    return [*batches, df]
-
-
-def stored_candidates(store: Store, table: str, key: str, clues: DataFrame) -> DataFrame:
-    """A stored table, less rows that can't match a batch if it is large enough for that to pay.
-
-    ``clues`` holds the batch's keys, and any other values that a stored match must have. Their
-    ranges let the scan skip files, most of them if a value rises with time. If the keys are few
-    they are also sent to the scan, so that the rest of the table isn't shuffled.
+    at, kind = F.col(arrival), df.schema[arrival].dataType
+    arrivals = without_nulls(df.select(arrival)).distinct().collect()
+    *earlier, _ = [group[-1] for group in batched(sorted(arrivals), size)] or [None]
+    rest = df
+    for (last,) in earlier:
+        bound = F.lit(last.isoformat()).cast(kind)
+        yield rest.where(at.isNull() | (at <= bound))
+        rest = df.where(at > bound)
+    yield rest
+
+
+def is_large(store: Store, table: str) -> bool:
+    """Whether a table is too large to be read or written whole for every batch."""
+    return store.size(table) > SMALL_TABLE_BYTES.of(store.spark)
+
+
+def stored_candidates(store: Store, table: str, keys: Sequence[str], batch: DataFrame) -> DataFrame:
+    """Rows of a stored table that include all whose ``keys`` equal those of a row of the batch.
+
+    If the table is large, only the keys' buckets are read, or the files that their range can't rule
+    out. If the keys are few they are also sent to the scan, so that the rest isn't shuffled.
     """
-    stored = store.read(table)
-    if not _is_large(store, table):
-        return stored
-    ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in clues.columns]
-    for (name, kind), bounds in zip(clues.dtypes, clues.agg(*ranges).first(), strict=True):
-        stored = stored.where(F.col(name).between(*[F.lit(bound).cast(kind) for bound in bounds]))
-    keys = clues.select(key)
-    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
-
-
-def not_yet_stored(
-    store: Store, table: str, rows: DataFrame, key: str, clues: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose key the table doesn't hold; see ``stored_candidates`` for ``clues``."""
+    if not is_large(store, table):
+        return store.read(table)
+    wanted, lead = batch.select(*keys), F.col(keys[0])
+    if _has_buckets(store, table):
+        stored = _buckets_of(store, table, keys, wanted)
+    else:
+        bounds = wanted.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
+        low, high = (F.lit(bound).cast(wanted.schema[0].dataType) for bound in bounds)
+        stored = store.read(table).where(lead.between(low, high))
+    if fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    return stored
+
+
+def not_yet_stored(store: Store, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the table doesn't hold."""
     if table not in store:
         return rows
-    clues = rows.select(key) if clues is None else clues
-    return unseen_rows(rows, stored_candidates(store, table, key, clues), key)
+    return unseen_rows(rows, stored_candidates(store, table, [key], rows), key)
 
 
-def append_unseen(
-    store: Store, table: str, rows: DataFrame, key: str, clues: DataFrame | None = None
-) -> DataFrame:
+def append_unseen(store: Store, table: str, rows: DataFrame, key: str) -> DataFrame:
     """Append the rows, one per key, that are ``not_yet_stored``. Returns those rows."""
-    return store.append(table, not_yet_stored(store, table, rows, key, clues))
+    return store.append(table, not_yet_stored(store, table, rows, key))
 
 
 def quarantine(store: Store, rejected: DataFrame, table: str = QUARANTINE) -> None:
     """Set rows aside with their ``reason`` and number of ``copies``. A replay adds nothing."""
-    distinct = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
-    keyed = distinct.withColumn("row_hash", fingerprint(rejected.columns))
-    append_unseen(store, table, keyed, "row_hash")
+    distinct = rejected.groupBy(fingerprint(rejected.columns).alias("row_hash")).agg(
+        F.first(F.struct(*rejected.columns)).alias("_row"), F.count("*").alias("copies")
+    )
+    append_unseen(store, table, distinct.select("_row.*", "copies", "row_hash"), "row_hash")
 
 
 def quarantine_nulls(store: Store, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -88,31 +96,61 @@ def revise(
     keys: Sequence[str],
     touched: DataFrame,
     recompute: Callable[[DataFrame], DataFrame],
-    part: Column,
+    period: Column,
     initial: DataFrame,
     reach: Column | None = None,
 ) -> None:
     """Replace a table, or ``initial`` if it doesn't exist yet, by ``recompute`` of its rows.
 
-    A small table is recomputed whole. One that has grown large is stored by ``part``, a calendar
-    period; only the keys in ``touched`` are recomputed, and only the parts in which a row really
-    changes are written again. ``reach`` may narrow a key's rows further, by a condition on them
-    and the other columns of ``touched``. ``recompute`` must return all other rows as they are.
+    A small table is recomputed whole, and a large one is kept in parts; see ``lay_out``. Only the
+    buckets of the keys in ``touched`` are then read, only those keys recomputed, and only the parts
+    in which a row really changes are written again. ``reach`` may narrow a key's rows further, by a
+    condition on them and the other columns of ``touched``. ``recompute`` must return all other rows
+    as they are.
     """
-    if not store.has_parts(table):
-        stored = store.read(table) if table in store else initial
-        store.replace(table, recompute(stored), part if _is_large(store, table) else None)
-        return
-    touched = broadcast_if_small(materialize(touched))
-    before = join_on_keys(store.read(table), touched, keys, "left_semi", reach)
-    after = materialize(recompute(before))
-    if changed := _changed_parts(before, after, part):
-        others = join_on_keys(store.read(table, changed), touched, keys, "left_anti", reach)
-        store.replace_parts(table, others.unionByName(after), part, changed)
-
-
-def _is_large(store: Store, table: str) -> bool:
-    return store.size(table) > SMALL_TABLE_BYTES.of(store.spark)
+    if _has_buckets(store, table):
+        part = _part(period, keys, store.buckets[table])
+        touched = materialize(touched)
+        nearby, touched = _buckets_of(store, table, keys, touched), broadcast_if_small(touched)
+        before = join_on_keys(nearby, touched, keys, "left_semi", reach)
+        after = materialize(recompute(before))
+        if changed := _changed_parts(before, after, part):
+            others = join_on_keys(store.read(table, changed), touched, keys, "left_anti", reach)
+            store.replace_parts(table, others.unionByName(after), part, changed)
+    else:
+        store.replace(table, recompute(store.read(table) if table in store else initial))
+    lay_out(store, table, keys, period)
+
+
+def lay_out(store: Store, table: str, keys: Sequence[str], period: Column) -> None:
+    """Put a large table into parts, one for each calendar ``period`` and hash bucket of its keys.
+
+    A bucket is about as large as a small table. The table is laid out anew each time it doubles.
+    """
+    bucket_bytes = max(SMALL_TABLE_BYTES.of(store.spark), _MIN_BUCKET_BYTES)
+    buckets = min(max(store.size(table) // bucket_bytes, _MIN_BUCKETS), _MAX_BUCKETS)
+    present = store.buckets[table] if _has_buckets(store, table) else 0
+    if is_large(store, table) and buckets >= 2 * present:
+        store.buckets[table] = buckets
+        store.replace(table, store.read(table), _part(period, keys, buckets))
+
+
+def _has_buckets(store: Store, table: str) -> bool:
+    return table in store.buckets and store.has_parts(table)
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Keys are hashed as text, so that an int finds the bucket of the equal bigint."""
+    return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), F.lit(buckets))
+
+
+def _part(period: Column, keys: Sequence[str], buckets: int) -> Column:
+    return F.concat_ws("_", part_name(period), _bucket(keys, buckets))
+
+
+def _buckets_of(store: Store, table: str, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    wanted = set(rows.agg(F.collect_set(_bucket(keys, store.buckets[table]))).first()[0])
+    return store.read(table, {p for p in store.parts(table) if int(p.rpartition("_")[2]) in wanted})
 
 
 def _changed_parts(before: DataFrame, after: DataFrame, part: Column) -> list[str]:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import without_nulls
+from spanwise.functions.json_members import with_json_members
 from spanwise.jobs.event_log import JSON_KEY, log_events
 from spanwise.jobs.incremental import revise
+from spanwise.operators.snapshots import resolve_snapshots
 from spanwise.sources import schemas
-from spanwise.sources.names import EVENT_FIELDS
-from spanwise.sources.store import Store
+from spanwise.sources.names import EVENT_FIELDS, POLL
+from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
 LATEST = "latest_events"
+PROPERTIES = "latest_properties"
 
 
 def merge_latest_events(spark: SparkSession, polls: Source, output: str) -> DataFrame:
@@ -48,3 +51,17 @@ def merge_latest_events(spark: SparkSession, polls: Source, output: str) -> Data
     revise(store, LATEST, [source_id], touched, with_versions, week, initial=versions.limit(0))
     store.commit()
     return store.read(LATEST)
+
+
+def keep_latest_properties(spark: SparkSession, polls: Source, output: str) -> DataFrame:
+    """Replace ``latest_properties`` by each user's latest event of each type, its payload as a map.
+
+    Of simultaneous events the one that first arrived last wins, so a replay changes nothing. A
+    payload that isn't one JSON object gives an empty map. Rows that hold a null are ignored.
+    """
+    staged = without_nulls(read_input(spark, polls, schemas.STAGING_EVENTS))
+    events = staged.groupBy(*EVENT_FIELDS).agg(F.min(POLL).alias("first_seen_at"))
+    tie_break = ["first_seen_at", "event_id", "payload"]
+    latest = resolve_snapshots(events, ["user_id", "event_type"], "occurred_at", tie_break)
+    parsed = with_json_members(latest, "payload", "properties").drop("payload")
+    return publish(parsed, output, PROPERTIES)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.functions.columns import all_present
+from spanwise.functions.dates import OPEN_END
 from spanwise.jobs.incremental import (
     append_unseen,
+    lay_out,
     not_yet_stored,
     quarantine,
     revise,
     stored_candidates,
 )
+from spanwise.operators.bitemporal import bitemporal_history
 from spanwise.operators.changes import (
     apply_changes,
     history_entries,
@@ -38,6 +41,7 @@ IGNORED_ENTRIES = "quarantined_entries"
 CURRENT_PLANS = "current_plans"
 PLANS_AS_OF = "plans_as_of"
 ATTRIBUTED = "attributed_revenue"
+BELIEFS = "plan_beliefs"
 
 
 def plan_timeline(history: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def fold_changes(
     store.pin(bounds=bounds)
     history = initial
     if HISTORY in store:
-        history = stored_candidates(store, HISTORY, "customer_id", changes.select("customer_id"))
+        history = stored_candidates(store, HISTORY, CUSTOMER, changes)
     fresh = not_yet_stored(store, SEEN_CHANGES, changes.distinct(), "change_id")
     issued = "change_id" if in_issue_order else None
     screened = store.append(
@@ -155,5 +159,24 @@ def rebuild_plan_history(
     append_unseen(store, SEEN_CHANGES, seen, "change_id")
     quarantine(store, entries.where(F.isnotnull("reason")), IGNORED_ENTRIES)
     store.replace(HISTORY, rebuild_history(entries, CUSTOMER, PLAN, "change_id"))
+    lay_out(store, HISTORY, CUSTOMER, F.year("valid_to"))
     store.commit()
     return store.read(HISTORY)
+
+
+def build_plan_beliefs(
+    spark: SparkSession, history: Source, changes: Source, output: str, stored_on: date
+) -> DataFrame:
+    """Replace ``plan_beliefs`` by every plan version ever believed, with when it was.
+
+    The history is known from the start of ``stored_on``, and each change once it is recorded. A
+    change holds from its date onwards, and beats a history row that starts on the same day.
+    """
+    stored = read_input(spark, history, schemas.CUSTOMER_PLAN_HISTORY)
+    feed = read_input(spark, changes, schemas.PLAN_CHANGES).withColumns(
+        {"valid_from": F.col("effective_date"), "valid_to": F.lit(OPEN_END)}
+    )
+    known = F.greatest("recorded_at", F.lit(stored_on).cast("timestamp_ntz"))
+    claims = stored.unionByName(feed, allowMissingColumns=True).withColumn("known", known)
+    beliefs = bitemporal_history(claims, CUSTOMER, PLAN, "known", "change_id")
+    return publish(beliefs, output, BELIEFS)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanwise.jobs.incremental import revise
+from spanwise.jobs.incremental import lay_out, revise
 from spanwise.jobs.plan_history import HISTORY
-from spanwise.operators.dimensions import build_history
+from spanwise.operators.dimensions import build_history, build_instant_history
 from spanwise.operators.lookups import broadcast_if_small, join_on_keys
 from spanwise.operators.timelines import Bounds, observed_timeline, to_versions
 from spanwise.sources import schemas
 from spanwise.sources.names import CUSTOMER, PROFILE
+from spanwise.sources.scratch import materialize
 from spanwise.sources.store import Store, publish
 from spanwise.sources.tables import Source, read_input
 
@@ -25,19 +26,27 @@ def build_profile_history(
     return publish(history, output, HISTORY)
 
 
+def build_profile_instants(spark: SparkSession, polls: Source, output: str) -> DataFrame:
+    """Replace ``history`` by half-open versions that begin at each poll that shows a change."""
+    observations = read_input(spark, polls, schemas.PROFILE_POLLS)
+    history = build_instant_history(observations, CUSTOMER, PROFILE, "polled_at")
+    return publish(history, output, HISTORY)
+
+
 def fold_profile_polls(store: Store, polls: DataFrame) -> None:
     """Work polls of any age into the stored half-open ``history``, without committing.
 
     A late poll can turn a later, unchanged one into a change, so all polls are kept in
     ``observations``. A customer's history is rebuilt from the day of their earliest new poll.
     """
-    new = store.append(OBSERVATIONS, polls)
+    new, period = store.append(OBSERVATIONS, polls), F.year("valid_to")
     if HISTORY not in store:
         history = build_history(new, CUSTOMER, PROFILE, "polled_at", bounds="half_open")
         store.replace(HISTORY, history)
+        lay_out(store, HISTORY, CUSTOMER, period)
         return
     day, rebuild_from = F.col("polled_at").cast("date"), F.col("rebuild_from")
-    touched = new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from"))
+    touched = materialize(new.groupBy(*CUSTOMER).agg(F.min(day).alias("rebuild_from")))
     limits = broadcast_if_small(touched)
     # The bound over all customers lets the scan skip old files.
     earliest = new.agg(F.min(day).cast("timestamp_ntz")).scalar()
@@ -59,7 +68,7 @@ def fold_profile_polls(store: Store, polls: DataFrame) -> None:
         CUSTOMER,
         touched,
         with_polls,
-        part=F.trunc("valid_to", "quarter"),
+        period,
         initial=store.read(HISTORY),
         reach=F.col("valid_to") >= rebuild_from,
     )

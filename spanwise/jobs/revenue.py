@@ -65,7 +65,7 @@ def fold_revenue(store: Store, events: DataFrame, plans: DataFrame) -> None:
     new = without_nulls(events, "occurred_at", "amount_usd").distinct()
     if COUNTED in store:
         dates = events.select("occurred_at").distinct()
-        counted = stored_candidates(store, COUNTED, "occurred_at", dates)
+        counted = stored_candidates(store, COUNTED, ["occurred_at"], dates)
         new = join_on_keys(new, counted, events.columns, "left_anti")
     days = customer_days(store.append(COUNTED, new))
     amounts = as_of_join(days, plans, CUSTOMER, "revenue_date", few_facts_per_key=True)

@@ -21,8 +21,7 @@ from spanwise.sources.tables import Source, read_input
 
 SNAPSHOTS = "snapshots"
 
-_DROP = ["file_name", DELIVERY]
-_LINE = [*_DROP, "line_no"]
+_LINE = ["file_name", DELIVERY, "line_no"]
 
 
 def load_roster_files(spark: SparkSession, drops: str, output: str) -> DataFrame:
@@ -39,8 +38,8 @@ def load_roster_lines(spark: SparkSession, lines: Source, output: str) -> DataFr
     store = Store(spark, output)
     accepted = _accepted_lines(store, read_input(spark, lines, schemas.ENROLLMENT_FILE_LINES))
     if SNAPSHOTS in store:
-        drops = accepted.select(*_DROP).distinct()
-        loaded = stored_candidates(store, SNAPSHOTS, "file_name", drops)
+        names = accepted.select("file_name").distinct()
+        loaded = stored_candidates(store, SNAPSHOTS, ["file_name"], names)
         accepted = accepted.join(loaded, _LINE, "left_anti")
     store.append(SNAPSHOTS, accepted)
     store.commit()
@@ -64,8 +63,8 @@ def fold_roster_lines(store: Store, lines: DataFrame) -> None:
         return resolve_snapshots(both, SPAN_KEY, DELIVERY, tie_break=["file_name", "line_no"])
 
     touched = accepted.select(*SPAN_KEY).distinct()
-    part = F.year("enrollment_start")
-    revise(store, RESOLVED, SPAN_KEY, touched, with_lines, part, initial=accepted.limit(0))
+    period = F.year("enrollment_start")
+    revise(store, RESOLVED, SPAN_KEY, touched, with_lines, period, initial=accepted.limit(0))
 
 
 def _accepted_lines(store: Store, lines: DataFrame) -> DataFrame:

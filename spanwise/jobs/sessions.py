@@ -27,7 +27,6 @@ SESSIONS = "sessions"
 SKETCHES = "daily_sketches"
 
 
-
 def sessionize(
     spark: SparkSession, logins: Source, output: str, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
@@ -65,7 +64,7 @@ def fold_events(
         keys,
         touched=events.groupBy(*keys).agg(earliest_end),
         recompute=with_events,
-        part=yearmonth("session_end"),
+        period=yearmonth("session_end"),
         initial=fragments.limit(0),
         reach=(end >= events.agg(earliest_end).scalar()) & (end >= F.col("earliest_end")),
     )

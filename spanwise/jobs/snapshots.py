@@ -66,8 +66,8 @@ def merge_deliveries(spark: SparkSession, deliveries: Source, output: str) -> Da
         )
 
     touched = reports.select(*SPAN_KEY).distinct()
-    part = F.year("enrollment_start")
-    revise(store, RESOLVED, SPAN_KEY, touched, with_reports, part, initial=reports.limit(0))
+    period = F.year("enrollment_start")
+    revise(store, RESOLVED, SPAN_KEY, touched, with_reports, period, initial=reports.limit(0))
     store.commit()
     return store.read(RESOLVED).select(
         *SPAN_KEY,

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.clock import instant
 from spanwise.functions.columns import all_present
-from spanwise.jobs.event_log import DELIMITED_KEY, LOG, log_events
-from spanwise.jobs.incremental import not_yet_stored
+from spanwise.jobs.event_log import DELIMITED_KEY, LOG, log_events, unlogged
 from spanwise.operators.replays import HASH
 from spanwise.sources import schemas
 from spanwise.sources.names import EVENT_FIELDS, POLL
@@ -77,11 +76,14 @@ def _unlogged_counts(store: Store, staged: DataFrame, group: Sequence[Row]) -> d
     """By poll index: its unlogged ``hashes`` per set of ``earlier`` polls that hold them too."""
     index = F.array_position(F.array(*[instant(poll[POLL]) for poll in group]), F.col(POLL)) - 1
     rows = _of_polls(staged, [poll[POLL] for poll in group if poll.complete])
-    sightings = DELIMITED_KEY.hashed(rows).groupBy(HASH, index.cast("int").alias("poll")).count()
+
+    def sightings(hashed: DataFrame) -> DataFrame:
+        return hashed.groupBy(HASH, index.cast("int").alias("poll")).count()
+
     before = Window.partitionBy(HASH).orderBy("poll").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("poll"))).over(before)
     counts = (
-        not_yet_stored(store, LOG, sightings, HASH, DELIMITED_KEY.clues(rows))
+        unlogged(store, DELIMITED_KEY.hashed(rows), DELIMITED_KEY, sightings)
         .withColumn("earlier", F.coalesce(earlier, F.lit(0)))
         .groupBy("poll", "earlier")
         .agg(F.count("*").alias("hashes"), F.bool_or(F.col("count") > 1).alias("repeated"))

@@ -58,7 +58,9 @@ def apply_changes(
 
     A change closes all current rows of its key and opens a new one. A row replaced on its first
     day stays, covering nothing. ``skip_unchanged`` leaves out changes to the values already
-    current. A change that ``screen_changes`` would reject for its date fails the job.
+    current. A change that ``screen_changes`` would reject for its date fails the job. Further
+    columns of the history stay as they are, and are null in new rows; see ``apply_feeds`` to carry
+    them over instead.
     """
     dated = F.when(F.isnull(effective), F.raise_error(f"a change has no {effective}"))
     steps = changes.withColumn(effective, dated.otherwise(F.col(effective)))
@@ -67,6 +69,18 @@ def apply_changes(
         ordered = _real_changes(history, steps, keys, attrs, order)
     else:
         ordered = OrderedRows.of(steps, keys, order)
+    return open_versions(history, ordered, keys, attrs, effective, bounds)
+
+
+def open_versions(
+    history: DataFrame,
+    ordered: OrderedRows,
+    keys: Sequence[str],
+    attrs: Sequence[str],
+    effective: str,
+    bounds: Bounds,
+) -> DataFrame:
+    """Close the current rows of the changed keys, and add a version for each change in order."""
     chained = ordered.nearby(
         lambda window: {"_next": F.lead(effective).over(window)}, following=1
     ).rows()
@@ -78,7 +92,8 @@ def apply_changes(
         F.isnull("_next").alias("is_current"),
     )
     first_changes = ordered.rows().groupBy(*keys).agg(F.min(effective).alias("_first_change"))
-    return _close_current(history, first_changes, keys, bounds).unionByName(opened)
+    closed = _close_current(history, first_changes, keys, bounds)
+    return closed.unionByName(opened, allowMissingColumns=True)
 
 
 def history_entries(

@@ -6,14 +6,16 @@ version ends on 9999-12-31. With ``closed`` bounds ``valid_to`` is a version's l
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spanwise.functions.clock import OPEN_INSTANT, instant
 from spanwise.functions.columns import ColumnLike, all_present, rows_of
 from spanwise.functions.dates import OPEN_END, Horizon
 from spanwise.operators.joins import as_of_join, within_join
+from spanwise.operators.ordered import OrderedRows
 from spanwise.operators.spans import expand_months, proper_spans
 from spanwise.operators.timelines import (
     Bounds,
@@ -32,7 +34,8 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 
 def versions_as_of(history: DataFrame, at: date, bounds: Bounds = "closed") -> DataFrame:
-    """The rows valid on a date."""
+    """The rows valid on a date, or at a zoneless time."""
+    at = instant(at) if isinstance(at, datetime) else at
     not_ended = F.col("valid_to") >= at if end_included(bounds) else F.col("valid_to") > at
     return history.where((F.col("valid_from") <= at) & not_ended)
 
@@ -96,6 +99,40 @@ def build_history(
     return to_versions(timeline, keys, attrs, bounds)
 
 
+def build_instant_history(
+    observations: DataFrame,
+    keys: Sequence[str],
+    attrs: Sequence[str],
+    at: str,
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``build_history``, with half-open bounds to the microsecond: every change counts.
+
+    Of observations at one instant the greatest ``tie_break`` wins, then the greatest ``attrs``.
+    """
+    state, following = F.struct(*attrs), F.col("_next")
+
+    def next_time(window: WindowSpec) -> dict[str, Column]:
+        return {"_next": F.lead(at).over(window)}
+
+    return (
+        OrderedRows.of(observations.where(F.isnotnull(at)), keys, [at, *tie_break, state])
+        .nearby(next_time, following=1)
+        .where(~following.eqNullSafe(F.col(at)))
+        .nearby(lambda window: {"_before": F.lag(state).over(window)}, preceding=1)
+        .where(~state.eqNullSafe(F.col("_before")))
+        .nearby(next_time, following=1)
+        .rows()
+        .select(
+            *keys,
+            *attrs,
+            F.col(at).alias("valid_from"),
+            F.coalesce(following, instant(OPEN_INSTANT)).alias("valid_to"),
+            following.isNull().alias("is_current"),
+        )
+    )
+
+
 def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count per key and ``problem`` the rows that would spoil point-in-time answers.
 

@@ -1,13 +1,19 @@
 """Telling new rows from replayed ones by their content."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import all_present, any_of, without_nulls
-from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_hash, fingerprint
+from spanwise.functions.columns import all_present, any_of, extreme_row, without_nulls
+from spanwise.functions.hashing import (
+    SEPARATOR,
+    Algorithm,
+    Encoding,
+    content_hash,
+    fingerprint,
+    zoned_columns,
+)
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.sources.scratch import materialize
 
@@ -22,26 +28,20 @@ def with_content_hash(
     encoding: Encoding = "delimited",
 ) -> DataFrame:
     """Add ``event_hash``. Include the source's id in ``fields``, or equal events become one."""
-    return df.withColumn(HASH, content_hash(fields, algo, encoding, sep))
+    return df.withColumn(HASH, content_hash(fields, algo, encoding, sep, zoned_columns(df)))
 
 
-def first_sightings(
-    df: DataFrame,
-    fields: Sequence[str],
-    seen_at: str,
-    algo: Algorithm = "md5",
-    encoding: Encoding = "delimited",
-) -> DataFrame:
-    """One row per content hash with its ``first_seen_at``."""
-    hashed = partial(with_content_hash, fields=fields, algo=algo, encoding=encoding)
-    if encoding == "json":
-        # Every content has a hash of its own, so replays can go before anything is hashed.
-        firsts = hashed(df.groupBy(*fields).agg(F.min(seen_at).alias("first_seen_at")))
-    else:
-        # Different contents can share a hash. Of those seen first, the least stands for it.
-        least = F.min(F.struct(F.col(seen_at).alias("first_seen_at"), *fields))
-        firsts = hashed(df).groupBy(HASH).agg(least.alias("_first")).select(HASH, "_first.*")
-    return firsts.select(HASH, *fields, "first_seen_at")
+def first_sightings(hashed: DataFrame, fields: Sequence[str], seen_at: str) -> DataFrame:
+    """The whole row first seen with each ``event_hash``, with ``seen_at`` as ``first_seen_at``.
+
+    Different rows can share a hash. Of those seen first, the least by ``fields`` and then by the
+    other columns stands for it.
+    """
+    content = [*fields, *hashed.drop(HASH, seen_at, *fields).columns]
+    stamped = hashed.withColumn("first_seen_at", F.col(seen_at))
+    least = extreme_row(stamped, ["first_seen_at", *content], greatest=False)
+    firsts = stamped.groupBy(HASH).agg(least.alias("_first")).select(HASH, "_first.*")
+    return firsts.select(HASH, *content, "first_seen_at")
 
 
 def unseen_rows(batch: DataFrame, target: DataFrame, key: str = HASH) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import rows_of
+from spanwise.functions.columns import extreme_row, rows_of
 from spanwise.functions.dates import Horizon, month_number, month_start, yearmonth
 
 
@@ -24,7 +24,7 @@ def resolve_snapshots(
     """
     in_order = dict.fromkeys([version, *tie_break, *df.columns])
     ranking = [name for name in in_order if name not in keys or name == version]
-    winners = df.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
+    winners = df.groupBy(*keys).agg(extreme_row(df, ranking).alias("_winner"))
     return winners.select(*[name if name in keys else f"_winner.{name}" for name in df.columns])
 
 

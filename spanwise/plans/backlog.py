@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from spanwise.jobs.incremental import arrival_batches
 from spanwise.sources.scratch import scratch_location
 
-BACKLOG_BATCHES = 2
+# The polls or deliveries committed together. Any number gives the same result; a larger one has
+# fewer commits to pay for, and more to do again after a stop.
+BATCH_SIZE = 8
 
 
 def work_off(
     job: Callable[[SparkSession, DataFrame, str], DataFrame],
     backlog: DataFrame,
     arrival: str,
-    batches: int = BACKLOG_BATCHES,
+    batch_size: int,
 ) -> DataFrame:
     """Feed a backlog to a job, oldest first, from an empty store. Returns the last result."""
     spark = backlog.sparkSession
     output = scratch_location(spark, "backlog")
-    return [job(spark, batch, output) for batch in arrival_batches(backlog, arrival, batches)][-1]
+    for batch in arrival_batches(backlog, arrival, batch_size):
+        result = job(spark, batch, output)
+    return result

@@ -10,3 +10,6 @@ PLAN_LOOKUP_DATE = date(2024, 3, 15)
 OBSERVED_MONTH_ENDS = Horizon(date(2023, 12, 31), date(2024, 8, 31))
 HELD_OUT_WEEKS = Horizon(date(2024, 12, 4), date(2024, 12, 31))
 LAPSE_CUTOFF = date(2024, 10, 1)
+
+# The last day that the stored plan history reflects; its feeds begin the day after.
+HISTORY_STORED_ON = date(2024, 9, 14)

@@ -1,19 +1,21 @@
 """Queries that look up, change, build and check the plan and profile histories."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.functions.clock import micros_text
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.jobs import plan_history, profiles
+from spanwise.jobs.customer_dimension import update_customer_dimension
 from spanwise.operators import dimensions, timelines
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.islands import state_changes, state_runs
 from spanwise.operators.joins import as_of_join
 from spanwise.operators.ordered import OrderedRows
 from spanwise.operators.spans import clip_spans, proper_spans
-from spanwise.plans.calendar import PLAN_LOOKUP_DATE, REPORTING_YEAR
+from spanwise.plans.calendar import HISTORY_STORED_ON, PLAN_LOOKUP_DATE, REPORTING_YEAR
 from spanwise.sources.names import CUSTOMER, PLAN
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
@@ -123,3 +125,31 @@ def plan_status_timeline(
     versions = timelines.to_versions(combined, CUSTOMER, ["plan_code", "status"])
     known = versions.dropna(how="all", subset=["plan_code", "status"]).drop("is_current")
     return clip_spans(known, *VALIDITY, horizon)
+
+
+def profile_history_by_instant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The half-open profile history to the microsecond, where a day can have several versions."""
+    polls, output = table_path(sf_dir, "profile_polls"), scratch_location(spark, "profile-instants")
+    history = profiles.build_profile_instants(spark, polls, output)
+    return history.withColumn("valid_to", micros_text("valid_to"))
+
+
+def bitemporal_plan_history(
+    spark: SparkSession, sf_dir: str, stored_on: date = HISTORY_STORED_ON
+) -> DataFrame:
+    """Every plan version that was ever believed, with the time during which it was."""
+    locations = _history_job_locations(spark, sf_dir)
+    beliefs = plan_history.build_plan_beliefs(spark, **locations, stored_on=stored_on)
+    return beliefs.withColumn("known_to", micros_text("known_to"))
+
+
+def maintain_dimension_from_two_feeds(
+    spark: SparkSession, sf_dir: str, stored_on: date = HISTORY_STORED_ON
+) -> DataFrame:
+    """One history of plan and profile, after the plan changes and the polls since it was stored."""
+    return update_customer_dimension(
+        spark,
+        **_history_job_locations(spark, sf_dir),
+        polls=table_path(sf_dir, "profile_polls"),
+        since=stored_on + timedelta(1),
+    )

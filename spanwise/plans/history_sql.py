@@ -124,3 +124,83 @@ states AS (
     WHERE plan_code IS NOT NULL OR status IS NOT NULL)
 SELECT id AS customer_id, plan_code, status, min(day) AS valid_from, max(day) AS valid_to
 FROM states GROUP BY id, plan_code, status, run"""
+
+PROFILE_HISTORY_BY_INSTANT = """WITH changes AS (
+    SELECT * FROM (SELECT DISTINCT * FROM profile_polls)
+    QUALIFY [status, region, test_arm] IS DISTINCT FROM lag([status, region, test_arm]) OVER (
+        PARTITION BY customer_id ORDER BY polled_at))
+SELECT customer_id, status, region, test_arm, polled_at AS valid_from,
+       strftime(lead(polled_at, 1, '9999-12-31') OVER w, '%Y-%m-%d %H:%M:%S.%f') AS valid_to,
+       lead(polled_at) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY polled_at)"""
+
+BITEMPORAL_PLAN_HISTORY = """WITH claims AS (
+    SELECT * FROM (
+        SELECT customer_id, plan_code, valid_from, valid_to, NULL AS change_id,
+               TIMESTAMP '2024-09-14' AS known
+        FROM customer_plan_history
+        UNION
+        SELECT customer_id, plan_code, effective_date, DATE '9999-12-31', change_id,
+               greatest(recorded_at, TIMESTAMP '2024-09-14')
+        FROM plan_changes)
+    WHERE customer_id IS NOT NULL AND plan_code IS NOT NULL AND valid_from <= valid_to),
+moments AS (
+    SELECT *, row_number() OVER w AS n, lead(moment, 1, '9999-12-31') OVER w AS next_moment
+    FROM (SELECT DISTINCT customer_id, known AS moment FROM claims)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY moment)),
+stretches AS (
+    SELECT *, row_number() OVER w AS k, lead(day) OVER w - 1 AS last_day
+    FROM (SELECT DISTINCT customer_id, unnest([valid_from, valid_to + 1]) AS day FROM claims)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY day)),
+winners AS (
+    SELECT DISTINCT ON (customer_id, n, k) *
+    FROM moments JOIN stretches USING (customer_id) JOIN claims USING (customer_id)
+    WHERE known <= moment AND day BETWEEN valid_from AND valid_to
+    ORDER BY valid_from DESC, change_id DESC NULLS LAST, plan_code DESC),
+versions AS (
+    SELECT customer_id, n, moment, next_moment, plan_code, run,
+           min(day) AS valid_from, max(last_day) AS valid_to
+    FROM (SELECT *, k - row_number() OVER (PARTITION BY customer_id, n, plan_code ORDER BY k) AS run
+          FROM winners)
+    GROUP BY ALL)
+SELECT customer_id, plan_code, valid_from, valid_to, min(moment) AS known_from,
+       strftime(max(next_moment), '%Y-%m-%d %H:%M:%S.%f') AS known_to
+FROM (SELECT *, n - row_number() OVER (
+          PARTITION BY customer_id, plan_code, valid_from, valid_to ORDER BY n) AS period
+      FROM versions)
+GROUP BY customer_id, plan_code, valid_from, valid_to, period"""
+
+MAINTAIN_DIMENSION_FROM_TWO_FEEDS = """WITH RECURSIVE
+changes AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id ORDER BY day, change_id NULLS LAST, polled_at) AS n
+    FROM (SELECT *, effective_date AS day FROM plan_changes
+          WHERE plan_code IS NOT NULL AND effective_date IS NOT NULL
+          UNION BY NAME
+          SELECT *, polled_at::DATE AS day FROM profile_polls WHERE polled_at >= '2024-09-15') c
+    WHERE NOT EXISTS (FROM customer_plan_history h
+                      WHERE h.customer_id = c.customer_id AND h.valid_from > c.day)),
+states AS (
+    SELECT customer_id, 0::BIGINT AS n, NULL::DATE AS day, false AS applied,
+           (SELECT [plan_code, NULL, NULL, NULL] FROM customer_plan_history h
+            WHERE h.customer_id = c.customer_id AND is_current
+            ORDER BY valid_from DESC NULLS LAST, plan_code DESC NULLS LAST LIMIT 1) AS held
+    FROM changes c WHERE n = 1
+    UNION ALL
+    SELECT customer_id, n, day, wanted IS DISTINCT FROM held, wanted
+    FROM (SELECT c.*, held,
+                 CASE WHEN change_id IS NULL THEN [held[1], status, region, test_arm]
+                      ELSE [plan_code, held[2], held[3], held[4]] END AS wanted
+          FROM states s JOIN changes c ON c.customer_id = s.customer_id AND c.n = s.n + 1)),
+added AS (
+    SELECT *, lead(day) OVER (PARTITION BY customer_id ORDER BY n) AS cut FROM states WHERE applied)
+SELECT customer_id, held[1] AS plan_code, held[2] AS status, held[3] AS region, held[4] AS test_arm,
+       day AS valid_from, coalesce(cut - 1, DATE '9999-12-31') AS valid_to,
+       cut IS NULL AS is_current
+FROM added
+UNION ALL
+SELECT customer_id, plan_code, NULL, NULL, NULL, valid_from, coalesce(cut - 1, valid_to),
+       CASE WHEN cut IS NULL THEN is_current ELSE false END
+FROM (SELECT *, (SELECT min(day) FROM added a
+                 WHERE a.customer_id = h.customer_id AND h.is_current) AS cut
+      FROM customer_plan_history h)"""

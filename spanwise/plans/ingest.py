@@ -14,11 +14,12 @@ from spanwise.functions.hashing import fingerprint
 from spanwise.functions.money import ratio
 from spanwise.jobs.event_log import LOG, load_polls
 from spanwise.jobs.incremental import arrival_batches
-from spanwise.jobs.latest_events import merge_latest_events
+from spanwise.jobs.latest_events import keep_latest_properties, merge_latest_events
+from spanwise.jobs.publishing import UNIT_SEPARATOR, publish_for_sql
 from spanwise.jobs.whole_polls import load_whole_polls
 from spanwise.operators import replays
 from spanwise.operators.replays import HASH
-from spanwise.plans.backlog import BACKLOG_BATCHES, work_off
+from spanwise.plans.backlog import BATCH_SIZE, work_off
 from spanwise.sources import schemas
 from spanwise.sources.csv_files import read_csv, write_csv
 from spanwise.sources.names import EVENT_FIELDS, POLL
@@ -27,15 +28,17 @@ from spanwise.sources.store import Store
 from spanwise.sources.tables import load, table_path
 
 
-def ingest_event_polls(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_event_polls(spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """The log after loading all polls: each content once, stamped with its first poll."""
-    return work_off(load_polls, load(spark, sf_dir, "staging_events"), POLL)
+    return work_off(load_polls, load(spark, sf_dir, "staging_events"), POLL, batch_size)
 
 
-def ingest_with_json_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_with_json_hash(
+    spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The log under a hash of each event's JSON form, which keeps nulls and separators apart."""
     job = partial(load_polls, algo="sha256", encoding="json")
-    return work_off(job, load(spark, sf_dir, "staging_events"), POLL)
+    return work_off(job, load(spark, sf_dir, "staging_events"), POLL, batch_size)
 
 
 def ingest_polls_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,27 +48,29 @@ def ingest_polls_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_concurrent_loaders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log after two loaders raced through all polls from opposite ends: each hash once."""
+    """The log after two loaders raced poll by poll from opposite ends: each hash once."""
     output = scratch_location(spark, "shared-log")
-    batches = arrival_batches(load(spark, sf_dir, "staging_events"), POLL, BACKLOG_BATCHES)
+    polls = list(arrival_batches(load(spark, sf_dir, "staging_events"), POLL, 1))
 
     def loader(order: list[DataFrame]) -> None:
-        for batch in order:
-            load_polls(spark, batch, output)
+        for poll in order:
+            load_polls(spark, poll, output)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         runs = [
             pool.submit(inheritable_thread_target(spark)(loader), order)
-            for order in (batches, batches[::-1])
+            for order in (polls, polls[::-1])
         ]
     for run in runs:
         run.result()
     return Store(spark, output).read(LOG)
 
 
-def upsert_latest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_latest_events(
+    spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The current version of each source event after merging all polls."""
-    return work_off(merge_latest_events, load(spark, sf_dir, "staging_events"), POLL)
+    return work_off(merge_latest_events, load(spark, sf_dir, "staging_events"), POLL, batch_size)
 
 
 def hash_events_sha256(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,3 +130,25 @@ def staged_events_csv_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_location(spark, "event-drop")
     write_csv(load(spark, sf_dir, "staging_events"), folder)
     return read_csv(spark, folder, schemas.STAGING_EVENTS)
+
+
+def latest_event_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The properties of each user's latest event of each type; one empty row if it has none."""
+    polls = table_path(sf_dir, "staging_events")
+    latest = keep_latest_properties(spark, polls, scratch_location(spark, "properties"))
+    properties = F.explode_outer("properties").alias("property_name", "property_value")
+    return latest.select("user_id", "event_type", "event_id", "occurred_at", properties)
+
+
+def publish_tables_for_sql(
+    spark: SparkSession, sf_dir: str, sep: str = UNIT_SEPARATOR
+) -> DataFrame:
+    """Each logged event with its user's coverage that day, by SQL over two published views."""
+    return publish_for_sql(
+        spark,
+        table_path(sf_dir, "staging_events"),
+        table_path(sf_dir, "enrollment_snapshots"),
+        scratch_location(spark, "published"),
+        sep=sep,
+        temporary=True,
+    )

@@ -68,3 +68,19 @@ FROM unnest([1, 6, 24, 72, 168]) AS t(lateness_hours)
 LEFT JOIN contents ON seen > occurred_at + to_hours(lateness_hours) GROUP BY lateness_hours"""
 
 STAGED_EVENTS_CSV_ROUND_TRIP = f"SELECT {EVENT_FIELDS}, polled_at FROM staging_events"
+
+PUBLISH_TABLES_FOR_SQL = f"""WITH {CONTENTS},
+spans AS (
+    SELECT DISTINCT ON (member_id, enrollment_start) * FROM enrollment_snapshots
+    ORDER BY file_received_date DESC NULLS LAST, enrollment_end DESC NULLS LAST,
+             plan_code DESC NULLS LAST)
+SELECT md5(concat_ws(chr(31), {EVENT_FIELDS})) AS event_hash, event_id, user_id, event_type,
+       occurred_at, seen AS first_seen_at, member_id IS NOT NULL AS enrolled, plan_code
+FROM contents LEFT JOIN spans
+  ON member_id = user_id AND occurred_at::DATE BETWEEN enrollment_start AND enrollment_end
+WHERE NOT contains(event_id || event_type || payload, chr(31))
+QUALIFY row_number() OVER (PARTITION BY {EVENT_FIELDS} ORDER BY enrollment_start DESC) = 1"""
+
+LATEST_EVENT_OF_EACH_TYPE = f"""WITH {CONTENTS}
+SELECT DISTINCT ON (user_id, event_type) user_id, event_type, event_id, occurred_at, payload
+FROM contents ORDER BY occurred_at DESC, seen DESC, event_id DESC, payload DESC"""

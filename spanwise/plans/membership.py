@@ -12,6 +12,7 @@ from spanwise.operators import coverage, spans
 from spanwise.operators.dimensions import VALIDITY
 from spanwise.operators.islands import merge_spans
 from spanwise.operators.joins import overlap_join
+from spanwise.operators.settlement import settle_oldest_first
 from spanwise.operators.timelines import combine_timelines, to_versions, winning_timeline
 from spanwise.plans.calendar import REPORTING_YEAR
 from spanwise.sources.names import MEMBER, PLAN, SPAN
@@ -202,3 +203,23 @@ def revenue_per_member_month(
             ),
         }
     )
+
+
+def settle_bills_oldest_first(
+    spark: SparkSession, sf_dir: str, horizon: Horizon = REPORTING_YEAR
+) -> DataFrame:
+    """Each monthly bill with how much of it the member's payments cover, and since when in full."""
+    bills = monthly_subscription_billing(spark, sf_dir, horizon).where(F.col("amount_usd") > 0)
+    payments = (
+        load(spark, sf_dir, "revenue_events")
+        .where(horizon.holds("occurred_at"))
+        .withColumnsRenamed({"customer_id": "member_id", "occurred_at": "billing_date"})
+    )
+    return settle_oldest_first(bills, payments, MEMBER, "billing_date", "amount_usd").select(
+        *MEMBER,
+        yearmonth("billing_date").alias("yearmonth"),
+        "billing_date",
+        F.col("amount_usd").alias("billed_usd"),
+        F.col("paid").alias("paid_usd"),
+        "settled_on",
+    )

@@ -161,3 +161,21 @@ SELECT *, revenue_usd::DOUBLE / nullif(member_months, 0) AS per_member_usd,
        (sum(revenue_usd) OVER w)::DOUBLE / nullif(sum(member_months) OVER w, 0)
            AS ytd_per_member_usd
 FROM totals WINDOW w AS (ORDER BY yearmonth)"""
+
+SETTLE_BILLS_OLDEST_FIRST = f"""WITH {DAYS},
+bills AS (
+    SELECT *, sum(amount_usd) OVER (PARTITION BY member_id ORDER BY yearmonth) AS owed
+    FROM ({MONTHLY_SUBSCRIPTION_BILLING}) WHERE amount_usd > 0),
+funds AS (
+    SELECT member_id, day, coalesce(sum(amount_usd), 0) AS funds
+    FROM (FROM (SELECT DISTINCT member_id FROM bills), days)
+    LEFT JOIN revenue_events
+      ON customer_id = member_id AND occurred_at BETWEEN DATE '2024-01-01' AND day
+    GROUP BY ALL)
+SELECT member_id, yearmonth, billing_date, amount_usd AS billed_usd,
+       greatest(least(arg_max(funds, day) - owed + amount_usd, amount_usd), 0)::DECIMAL(10, 2)
+           AS paid_usd,
+       nullif(greatest(max(day) FILTER (funds < owed) + 1, billing_date), DATE '2025-01-01')
+           AS settled_on
+FROM bills JOIN funds USING (member_id)
+GROUP BY member_id, yearmonth, billing_date, amount_usd, owed"""

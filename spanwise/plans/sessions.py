@@ -11,14 +11,17 @@ from spanwise.functions.columns import without_nulls
 from spanwise.functions.dates import Horizon, yearmonth
 from spanwise.jobs.plan_history import with_plan
 from spanwise.jobs.sessions import sessionize, sketch_logins, update_sessions
-from spanwise.operators import activity, islands, sketches
+from spanwise.operators import activity, funnels, islands, sketches
 from spanwise.operators.capped_sessions import capped_sessions
-from spanwise.plans.backlog import work_off
+from spanwise.plans.backlog import BATCH_SIZE, work_off
 from spanwise.plans.calendar import REPORTING_YEAR
 from spanwise.sources.names import LOGIN_TIME, POLL, USER
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.tables import load, table_path
 
+# The event types of a purchase, in the order in which a session passes through them.
+PURCHASE_STEPS = ("screen_open", "lookup", "basket_add", "form_sent")
+
 
 def _logins(spark: SparkSession, sf_dir: str) -> DataFrame:
     return without_nulls(load(spark, sf_dir, "login_events"))
@@ -48,9 +51,11 @@ def capped_login_sessions(
     return capped_sessions(_logins(spark, sf_dir), USER, LOGIN_TIME, cap)
 
 
-def update_sessions_from_polls(spark: SparkSession, sf_dir: str) -> DataFrame:
+def update_sessions_from_polls(
+    spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The session table after taking in all event polls, with their replays and late events."""
-    return work_off(update_sessions, load(spark, sf_dir, "staging_events"), POLL)
+    return work_off(update_sessions, load(spark, sf_dir, "staging_events"), POLL, batch_size)
 
 
 def login_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +144,15 @@ def approx_heavy_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts with at least 0.5% of a month's logins, which are likely shared or automated."""
     heavy = sketches.dominant_keys(_logins(spark, sf_dir), "user_id", LOGIN_TIME, one_in=200)
     return heavy.withColumnsRenamed({"events": "estimated_logins", "month_events": "month_logins"})
+
+
+def session_funnel(
+    spark: SparkSession,
+    sf_dir: str,
+    steps: Sequence[str] = PURCHASE_STEPS,
+    gap: timedelta = islands.SESSION_GAP,
+) -> DataFrame:
+    """Per day and step, how many app sessions got that far in order, and after how many minutes."""
+    events = without_nulls(load(spark, sf_dir, "staging_events"))
+    progress = funnels.session_progress(events, USER, "occurred_at", "event_type", steps, gap)
+    return funnels.daily_funnel(progress, steps).withColumnRenamed("step", "event_type")

@@ -117,3 +117,23 @@ SELECT {month_of("logged_in_at")} AS yearmonth, user_id, count(*) AS estimated_l
        (sum(count(*)) OVER (PARTITION BY yearmonth))::BIGINT AS month_logins
 FROM login_events WHERE {COMPLETE_LOGINS}
 GROUP BY yearmonth, user_id QUALIFY estimated_logins * 200 >= month_logins"""
+
+SESSION_FUNNEL = f"""WITH RECURSIVE {CONTENTS},
+events AS {numbered_events("contents", "occurred_at")},
+steps(step_num, event_type) AS (
+    VALUES (1, 'screen_open'), (2, 'lookup'), (3, 'basket_add'), (4, 'form_sent')),
+progress AS (
+    SELECT user_id, session_num, min(occurred_at) AS began, 0 AS step_num,
+           min(occurred_at) AS reached_at, true AS could
+    FROM events GROUP BY ALL
+    UNION ALL
+    SELECT user_id, session_num, began, s.step_num,
+           (SELECT min(occurred_at) FROM events e
+            WHERE e.user_id = p.user_id AND e.session_num = p.session_num
+              AND e.event_type = s.event_type AND (s.step_num = 1 OR occurred_at > reached_at)),
+           reached_at IS NOT NULL
+    FROM progress p JOIN steps s ON s.step_num = p.step_num + 1)
+SELECT began::DATE AS session_date, step_num, event_type, count(*) AS sessions,
+       count(reached_at) AS reached, reached / nullif(count(*) FILTER (could), 0) AS conversion,
+       avg({minutes("began", "reached_at")}) AS mean_minutes
+FROM progress JOIN steps USING (step_num) GROUP BY session_date, step_num, event_type"""

@@ -1,16 +1,19 @@
 """Queries over the supplier's deliveries and the sponsors' roster files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END, Horizon
 from spanwise.functions.money import ratio
 from spanwise.jobs import snapshots as jobs
+from spanwise.jobs.ledger import bill_deliveries
 from spanwise.jobs.roster_files import load_roster_lines
 from spanwise.operators.coverage import one_sided_coverage
 from spanwise.operators.dimensions import build_history
 from spanwise.operators.snapshots import census_by_delivery, compare_deliveries, missing_from_latest
-from spanwise.plans.backlog import work_off
+from spanwise.plans.backlog import BATCH_SIZE, work_off
 from spanwise.plans.calendar import BILLED_HALF_YEAR, REPORTING_YEAR
 from spanwise.sources.names import DELIVERY, MEMBER, SPAN, SPAN_KEY, SPAN_VALUES
 from spanwise.sources.scratch import scratch_location
@@ -27,9 +30,12 @@ def resolve_enrollment_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.resolve_deliveries(spark, deliveries, scratch_location(spark, "resolved"))
 
 
-def upsert_snapshot_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def upsert_snapshot_deliveries(
+    spark: SparkSession, sf_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The resolved spans built by merging deliveries in, with how many of them listed each."""
-    return work_off(jobs.merge_deliveries, load(spark, sf_dir, "enrollment_snapshots"), DELIVERY)
+    deliveries = load(spark, sf_dir, "enrollment_snapshots")
+    return work_off(jobs.merge_deliveries, deliveries, DELIVERY, batch_size)
 
 
 def load_enrollment_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,3 +142,14 @@ def reconcile_enrollments_with_snapshots(
         "supplier": jobs.resolved_spans(_reports(spark, sf_dir)),
     }
     return one_sided_coverage(sides, MEMBER, *SPAN, horizon)
+
+
+def bill_deliveries_with_corrections(
+    spark: SparkSession,
+    sf_dir: str,
+    horizon: Horizon = REPORTING_YEAR,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """The ledger of charges and credits that billing from each delivery in turn has posted."""
+    job = partial(bill_deliveries, rates=table_path(sf_dir, "plan_rates"), horizon=horizon)
+    return work_off(job, _reports(spark, sf_dir), DELIVERY, batch_size)

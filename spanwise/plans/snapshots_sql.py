@@ -130,3 +130,22 @@ runs AS (
 SELECT member_id, min(day) AS range_start, max(day) AS range_end, covered_by,
        count(*)::INT AS range_days
 FROM runs GROUP BY member_id, covered_by, run"""
+
+BILL_DELIVERIES_WITH_CORRECTIONS = f"""WITH {_REPORTS}, {MONTHS},
+planned AS (
+    SELECT DISTINCT ON (known_on, member_id, yearmonth)
+           known_on AS posted_on, member_id, yearmonth, plan_code
+    FROM known JOIN months ON enrollment_start <= month_end AND enrollment_end >= month_start
+    WHERE enrollment_start <= enrollment_end ORDER BY enrollment_start DESC),
+dues AS (
+    SELECT posted_on, member_id, yearmonth, plan_code,
+           coalesce((SELECT arg_max(monthly_rate_usd, valid_from) FROM plan_rates r
+                     WHERE r.plan_code = p.plan_code
+                       AND month_start BETWEEN valid_from AND valid_to), 0) AS due_usd
+    FROM (FROM deliveries AS d(posted_on), months, (SELECT DISTINCT member_id FROM reports)
+          WHERE month_start <= posted_on)
+    LEFT JOIN planned p USING (posted_on, member_id, yearmonth))
+SELECT * REPLACE (due_usd::DECIMAL(10, 2) AS due_usd),
+       (due_usd - lag(due_usd, 1, 0) OVER (
+           PARTITION BY member_id, yearmonth ORDER BY posted_on))::DECIMAL(11, 2) AS amount_usd
+FROM dues QUALIFY amount_usd != 0"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwise.jobs.event_log import LOG
+from spanwise.jobs.hourly_counts import hourly_counts
 from spanwise.jobs.plan_history import HISTORY
 from spanwise.jobs.revenue import TOTALS
 from spanwise.jobs.sessions import SESSIONS
@@ -74,3 +75,13 @@ def stream_finished_sessions(
     logins = table_path(sf_dir, "login_events")
     stream_session_log(spark, logins, output, lateness=lateness).awaitTermination()
     return Store(spark, output).read(SESSIONS)
+
+
+def stream_hourly_event_counts(
+    spark: SparkSession, sf_dir: str, lateness: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Events and users per hour and type, final or still open, and the events that came late."""
+    output = scratch_location(spark, "hourly-counts")
+    polls = table_path(sf_dir, "staging_events")
+    tables.stream_hourly_counts(spark, polls, output, lateness).awaitTermination()
+    return hourly_counts(Store(spark, output))

@@ -3,6 +3,7 @@
 from spanwise.plans.ingest_sql import INGEST_EVENT_POLLS
 from spanwise.plans.shared_sql import (
     ACCEPTABLE_CHANGES,
+    CONTENTS,
     ROSTER_LINES,
     changed_history,
     login_sessions,
@@ -42,3 +43,17 @@ FROM planned GROUP BY occurred_at, plan_code"""
 STREAM_FINISHED_SESSIONS = f"""{STREAM_LOGIN_SESSIONS}
 WHERE session_end + INTERVAL 90 MINUTES <= (
     SELECT date_trunc('millisecond', max(logged_in_at)) FROM login_events)"""
+
+STREAM_HOURLY_EVENT_COUNTS = f"""WITH {CONTENTS},
+marks AS (
+    SELECT seen, max(occurred_at) - INTERVAL 24 HOURS AS watermark
+    FROM contents WHERE occurred_at <= seen GROUP BY seen),
+hourly AS (SELECT *, date_trunc('hour', occurred_at) AS hour_start FROM contents),
+placed AS (
+    SELECT *, (SELECT min(seen) FROM marks WHERE hour_start + INTERVAL 1 HOUR <= watermark) AS shut
+    FROM hourly),
+judged AS (SELECT *, (shut < seen) IS TRUE AS late FROM placed)
+SELECT hour_start, event_type, count(*) FILTER (NOT late) AS event_count,
+       count(DISTINCT user_id) FILTER (NOT late) AS users, count(*) FILTER (late) AS late_events,
+       shut IS NOT NULL AS is_final
+FROM judged GROUP BY ALL"""

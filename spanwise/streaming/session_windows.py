@@ -3,19 +3,28 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanwise.functions.clock import instant, interval_text, micros_between
+from spanwise.functions.clock import MICROSECOND, instant, interval_text, micros_between
 from spanwise.jobs.sessions import SESSIONS
 from spanwise.operators.islands import SESSION_GAP, with_duration
 from spanwise.sources import schemas
 from spanwise.sources.names import LOGIN_TIME, USER
+from spanwise.sources.scratch import materialize
+from spanwise.sources.store import Store
 from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
 
-# With this on, each task sends on its sessions instead of its events, which defuses a busy key.
-MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+LATE_LOGINS = "late_logins"
+PROGRESS = "progress"
+
+_SETTINGS = {
+    # Each task sends on its sessions instead of its events, which defuses a busy key.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The watermark that closes sessions also decides what is late, instead of the one before it.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 
 
 def session_stream(
@@ -31,12 +40,9 @@ def session_stream(
     State stays small at a price: events later than ``lateness`` may be left out. Where every event
     must count, use ``stream_sessions``.
     """
-    # Watermarks need a zoned time after 1970. Counting from the year 1 gives one that keeps all
-    # distances, whatever the session's zone.
-    event_time = F.timestamp_micros(micros_between(instant(datetime.min), ts))
     sessions = (
         stream.where(F.col(ts).isNotNull())
-        .withColumn("_event_time", event_time)
+        .withColumn("_event_time", F.timestamp_micros(_micros(ts)))
         .withWatermark("_event_time", interval_text(lateness))
         .groupBy(*keys, F.session_window("_event_time", interval_text(gap)))
         .agg(
@@ -56,13 +62,45 @@ def stream_session_log(
     lateness: timedelta = timedelta(hours=1),
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Append each session of the dropped logins to ``sessions`` once it is over."""
-    logins = read_drops(spark, drops, schemas.LOGIN_EVENTS, pace)
+    """Append each session of the dropped logins to ``sessions`` once it is over.
+
+    A login whose own session the watermark has already passed goes to ``late_logins`` instead.
+    ``progress`` counts all other ``logins`` that have a time; those that ``sessions`` doesn't count
+    yet are in sessions still open.
+    """
+    logins = read_drops(spark, drops, schemas.LOGIN_EVENTS, pace).where(F.isnotnull(LOGIN_TIME))
     finished = session_stream(logins, USER, LOGIN_TIME, gap, lateness)
+
+    def fold(store: Store, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        arrived = batch.where(F.isnotnull(LOGIN_TIME)).select(*logins.columns)
+        newest, count = store.read(PROGRESS).first() if PROGRESS in store else (None, 0)
+        # Spark keeps its watermark in whole milliseconds.
+        watermark = ((newest or 0) // 1000 - lateness // MICROSECOND // 1000) * 1000
+        late = _micros(LOGIN_TIME) + gap // MICROSECOND <= watermark
+        progress = arrived.agg(
+            F.greatest(F.max(_micros(LOGIN_TIME)), F.lit(newest)).alias("newest_micros"),
+            (F.count_if(~late) + count).alias("logins"),
+        )
+        store.append(SESSIONS, batch.where(F.isnull(LOGIN_TIME)).select(*finished.columns))
+        store.append(LATE_LOGINS, arrived.where(late))
+        store.replace(PROGRESS, progress)
+
     # A query keeps the settings that it was started with.
-    before = spark.conf.get(MERGE_BEFORE_SHUFFLE)
-    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    _configure(spark, _SETTINGS)
     try:
-        return fold_stream(finished, output, lambda store, new: store.append(SESSIONS, new), pace)
+        both = finished.unionByName(logins, allowMissingColumns=True)
+        return fold_stream(both, output, fold, pace)
     finally:
-        spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
+        _configure(spark, before)
+
+
+def _micros(ts: str) -> Column:
+    """Watermarks need a time after 1970. Counting from the year 1 gives one in any time zone."""
+    return micros_between(instant(datetime.min), ts)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)

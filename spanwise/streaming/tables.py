@@ -1,7 +1,7 @@
 """Streams that keep stored tables current.
 
-None of them has a watermark. Their state is the stored tables, so no row is ever too late and no
-replay too old, and the result is the one that a batch job would give on all rows so far.
+Their state is the stored tables, so no row is ever dropped and no replay too old, and the result is
+the one that a batch job would give on all rows so far.
 """
 
 from datetime import timedelta
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spanwise.jobs.event_log import DELIMITED_KEY, LogKey, hashable_rows, log_events
+from spanwise.jobs.hourly_counts import fold_hourly_counts
 from spanwise.jobs.plan_history import fold_changes, plan_timeline
 from spanwise.jobs.profiles import fold_profile_polls
 from spanwise.jobs.revenue import fold_revenue
@@ -44,6 +45,20 @@ def stream_events(
     return ingest_stream(stream, output, DELIMITED_KEY, POLL, pace)
 
 
+def stream_hourly_counts(
+    spark: SparkSession,
+    drops: str,
+    output: str,
+    lateness: timedelta = timedelta(hours=24),
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Count dropped polls into ``final_hours``, ``open_hours`` and ``late_events``."""
+    stream = read_drops(spark, drops, schemas.STAGING_EVENTS, pace)
+    return fold_stream(
+        stream, output, lambda store, batch: fold_hourly_counts(store, batch, lateness), pace
+    )
+
+
 def stream_sessions(
     spark: SparkSession,
     drops: str,

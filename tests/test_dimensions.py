@@ -119,3 +119,17 @@ def test_a_history_keeps_each_days_last_observation_if_it_is_a_change(spark):
             (1, "A", march(8), OPEN_END, True),
         ],
     )
+
+
+def test_further_columns_of_a_history_stay_as_they_are(spark):
+    start, change = day("2024-01-01"), day("2024-03-01")
+    schema = "key int, plan string, note string, valid_from date, valid_to date, is_current boolean"
+    history = local_table(spark, [(1, "OAK", "by phone", start, OPEN_END, True)], schema)
+    changes = local_table(spark, [(1, "ELM", change)], "key int, plan string, effective date")
+    assert_rows(
+        apply_changes(history, changes, ["key"], ["plan"], "effective"),
+        [
+            (1, "OAK", "by phone", start, day("2024-02-29"), False),
+            (1, "ELM", None, change, OPEN_END, True),
+        ],
+    )

@@ -3,15 +3,17 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanwise.jobs.event_log import LOG, KeyViolation, ingest, load_polls
 from spanwise.jobs.incremental import QUARANTINE
+from spanwise.jobs.publishing import publish_for_sql
 from spanwise.jobs.whole_polls import load_whole_polls
 from spanwise.operators.replays import HASH, with_content_hash
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
 from spanwise.sources.tables import local_table
-from tests.support import assert_rows, at, rows
+from tests.support import assert_rows, at, configured, rows
 
 FIELDS = ["id", "text"]
 MONDAY, TUESDAY = at("2024-09-02 08:00"), at("2024-09-03 08:00")
@@ -118,3 +120,77 @@ def test_refused_polls_leave_no_trace_in_the_log_and_say_why(spark, output):
         logged(spark, output).select("event_id", "first_seen_at"),
         [("a", MONDAY.replace(hour=2)), ("c", MONDAY.replace(hour=3))],
     )
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_replay_adds_nothing_whichever_field_is_null(spark, output):
+    event = ("e", 1, "tap", MONDAY, "{}")
+    staged = [(*event[:n], None, *event[n + 1 :], TUESDAY) for n in range(5)] + [(*event, TUESDAY)]
+    for polls in (staged, staged, staged[3:4]):
+        table = local_table(spark, polls, schemas.STAGING_EVENTS)
+        assert_rows(load_polls(spark, table, output, "sha256", "json").drop(HASH), staged)
+    assert Store(spark, output).version == 1
+
+
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("encoding", ["delimited", "json"])
+def test_zoned_times_in_a_repeated_hour_are_two_events_in_any_session(spark, output, encoding):
+    times = batch(spark, ("1", "2024-11-03 05:30:00Z"), ("1", "2024-11-03 06:30:00Z"))
+    events = times.withColumn("text", F.col("text").cast("timestamp"))
+    for zone, added in (("America/New_York", 2), ("America/New_York", 0), ("Pacific/Honolulu", 0)):
+        with configured(spark, {"spark.sql.session.timeZone": zone}):
+            assert ingest(events, output, FIELDS, encoding=encoding, event_time="text") == added
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_very_old_event_reads_only_the_days_concerned(spark, output, monkeypatch):
+    def load(*times):
+        staged = [("e", 1, "tap", time, "{}", TUESDAY) for time in times]
+        load_polls(spark, local_table(spark, staged, schemas.STAGING_EVENTS), output)
+
+    def spy(store, table, parts=None, read=Store.read):
+        searched.append(parts)
+        return read(store, table, parts)
+
+    days, searched = [MONDAY.replace(day=number) for number in range(1, 9)], []
+    load(*days)
+    monkeypatch.setattr(Store, "read", spy)
+    load(days[0], days[7], days[7].replace(hour=9))
+    assert [parts for parts in searched if parts] == [{"none", "2024-09-01", "2024-09-08"}]
+    assert logged(spark, output).count() == 9
+
+
+@pytest.mark.usefixtures("either_size")
+def test_unhashed_columns_are_kept_as_first_seen_under_any_separator(spark, output):
+    def load(*records):
+        table = local_table(spark, records, "id string, text string, tags map<string, int>")
+        return ingest(table, output, FIELDS, MONDAY, "ignore", event_time="text", sep="-")
+
+    assert load(("a|b", "c", {"n": 2}), ("a|b", "c", {"n": 1}), (None, "c", {"n": 0})) == 1
+    assert load(("a", "b|c", {}), ("a|b", "c", {"n": 0}), ("x", "2024-09-02", None)) == 2
+    assert load(("x-2024", "09-02", None)) == 0
+    assert_rows(
+        logged(spark, output).select(*FIELDS, "tags.n"),
+        [("a|b", "c", 1), ("a", "b|c", None), ("x", "2024-09-02", None)],
+    )
+
+
+@pytest.mark.usefixtures("either_size")
+def test_published_views_answer_sql_and_leave_ambiguous_events_out(spark, output):
+    staged = [
+        ("in|side", 1, "tap", MONDAY, "p", TUESDAY),
+        ("after", 1, "tap", TUESDAY, "p", TUESDAY),
+        ("am;biguous", 1, "tap", MONDAY, "p", TUESDAY),
+        ("unknown", None, "tap", MONDAY, "p", TUESDAY),
+    ]
+    monday = MONDAY.date()
+    reports = [(monday, 1, monday.replace(day=1), monday, "OAK"), (monday, 1, monday, monday, None)]
+    polls = local_table(spark, staged, schemas.STAGING_EVENTS)
+    deliveries = local_table(spark, reports, schemas.ENROLLMENT_SNAPSHOTS)
+    for _ in range(2):
+        answer = publish_for_sql(spark, polls, deliveries, output, "log", "spans", ";", True)
+    expected = [("in|side", True, None), ("after", False, None)]
+    assert_rows(answer.select("event_id", "enrolled", "plan_code"), expected)
+    assert_rows(spark.sql("SELECT count(*) FROM log JOIN spans ON user_id = member_id"), [(4,)])
+    reasons = Store(spark, output).read(QUARANTINE).select("reason")
+    assert_rows(reasons, [("separator_in_field",), ("null_user_id",)])

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.dates import OPEN_END, Horizon
 from spanwise.jobs import plan_history, snapshots
+from spanwise.jobs.customer_dimension import update_customer_dimension
 from spanwise.jobs.event_log import load_polls
 from spanwise.jobs.incremental import QUARANTINE, arrival_batches
 from spanwise.jobs.latest_events import merge_latest_events
+from spanwise.jobs.ledger import bill_deliveries
 from spanwise.jobs.membership import bill_months
+from spanwise.jobs.profiles import fold_profile_polls
 from spanwise.jobs.roster_files import load_roster_lines
 from spanwise.jobs.sessions import SESSIONS, fold_events, update_sessions
 from spanwise.operators.islands import SESSION_GAP
@@ -44,7 +47,7 @@ def run_until_commit(job, *arguments):
 )
 def test_polls_count_once_despite_a_stop_and_a_replay(spark, awkward, output, job, statement):
     staged = load(spark, awkward.path, "staging_events")
-    first, second, third = arrival_batches(staged, "polled_at", 3)
+    first, second, third = arrival_batches(staged, "polled_at", 7)
     job(spark, first, output)
     job(spark, second, output)
     run_until_commit(job, spark, third, output)
@@ -57,7 +60,7 @@ def test_polls_count_once_despite_a_stop_and_a_replay(spark, awkward, output, jo
 @pytest.mark.usefixtures("as_if_large")
 def test_deliveries_merge_in_any_order_twice_and_in_pieces(spark, awkward, output):
     everything = load(spark, awkward.path, "enrollment_snapshots")
-    older, newer = arrival_batches(everything, "file_received_date", 2)
+    older, newer = arrival_batches(everything, "file_received_date", 3)
     oak = F.col("plan_code").eqNullSafe("OAK")
     for batch in (newer, older.where(oak), older.where(~oak), newer):
         merged = snapshots.merge_deliveries(spark, batch, output)
@@ -83,11 +86,12 @@ def test_a_late_event_bridges_two_sessions_and_rewrites_only_their_month(spark,
 
     fold("2024-01-05 08:00", "2024-02-05 08:00")
     fold("2024-02-05 09:00", "2024-03-05 08:00")
-    other_months = set(store.read(SESSIONS, ["202401", "202403"]).inputFiles())
+    february = {part for part in store.parts(SESSIONS) if part.startswith("202402")}
+    other_months = set(store.read(SESSIONS, store.parts(SESSIONS) - february).inputFiles())
     fold("2024-02-05 08:30")
     assert len(other_months) == 2 and other_months < set(store.read(SESSIONS).inputFiles())
     bridged = (1, at("2024-02-05 08:00"), at("2024-02-05 09:00"), 3)
-    assert_rows(store.read(SESSIONS, ["202402"]), [bridged])
+    assert_rows(store.read(SESSIONS, february), [bridged])
 
 
 def test_attribution_restarts_without_applying_a_change_twice(spark, awkward, output):
@@ -154,3 +158,87 @@ def test_billing_a_month_again_replaces_only_that_month(spark, output):
     bill("2024-03-31", 10, "2024-01-01/2024-03-31")
     corrected = bill("2024-02-10", 12, "2024-02-15/2024-03-15")
     assert_rows(corrected.select("yearmonth", "amount_usd"), [(202401, 10), (202402, 12)])
+
+
+def rewritten_by(change, spark, output, table):
+    """The stored rows that a change writes, after a first load that must already be in parts."""
+    before = Store(spark, output)
+    assert before.version == 1 and len(before.parts(table)) >= before.buckets[table] > 1
+    change()
+    kept = before.read(table).inputFiles()
+    written = [name for name in Store(spark, output).read(table).inputFiles() if name not in kept]
+    assert len({name.split("/")[-2].rpartition("_")[2] for name in written}) == 1
+    return spark.read.parquet(*written)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_plan_change_rewrites_only_its_bucket(spark, output):
+    old, new = day("2020-01-01"), day("2024-01-01")
+    versions = [(n, "OAK", old, day("2023-12-31"), False) for n in range(400)]
+    versions += [(n, "ELM", new, OPEN_END, True) for n in range(400)]
+    history = local_table(spark, versions, schemas.CUSTOMER_PLAN_HISTORY)
+
+    def apply(*changes):
+        feed = local_table(spark, changes, schemas.PLAN_CHANGES)
+        return plan_history.apply_plan_changes(spark, history, feed, output)
+
+    apply()
+    change = (1, 7, "FIR", day("2024-06-01"), at("2024-06-01"))
+    written = rewritten_by(lambda: apply(change), spark, output, plan_history.HISTORY)
+    assert written.count() < 130 and written.where("plan_code = 'OAK'").isEmpty()
+    assert_rows(written.where("customer_id = 7").select("plan_code"), [("ELM",), ("FIR",)])
+    assert apply().count() == 801
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_corrected_span_rewrites_only_its_bucket(spark, output):
+    def deliver(received, members, plan):
+        reports = [(day(received), n, day("2024-01-01"), OPEN_END, plan) for n in members]
+        delivery = local_table(spark, reports, schemas.ENROLLMENT_SNAPSHOTS)
+        snapshots.merge_deliveries(spark, delivery, output)
+
+    deliver("2024-02-01", range(400), "OAK")
+    written = rewritten_by(
+        lambda: deliver("2024-03-01", [7], "ELM"), spark, output, snapshots.RESOLVED
+    )
+    assert written.count() < 130
+    assert_rows(written.where("plan_code = 'ELM'").select("member_id"), [(7,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_profile_poll_rewrites_only_its_bucket(spark, output):
+    def poll(time, customers, status):
+        answers = [(n, at(time), status, "North", None) for n in customers]
+        store = Store(spark, output)
+        fold_profile_polls(store, local_table(spark, answers, schemas.PROFILE_POLLS))
+        store.commit()
+
+    poll("2024-01-01", range(400), "trial")
+    written = rewritten_by(
+        lambda: poll("2024-02-01", [7], "active"), spark, output, plan_history.HISTORY
+    )
+    assert written.count() < 130
+
+
+@pytest.mark.usefixtures("either_size")
+def test_posted_lines_stay_and_a_delivery_is_posted_once(spark, awkward, output):
+    deliveries = load(spark, awkward.path, "enrollment_snapshots")
+    settings = (output, table_path(awkward.path, "plan_rates"), Horizon.year(2024))
+    older, newer = arrival_batches(deliveries, "file_received_date", 4)
+    posted = bill_deliveries(spark, older, *settings).inputFiles()
+    run_until_commit(bill_deliveries, spark, newer, *settings)
+    for batch in (newer, older, deliveries):
+        ledger = bill_deliveries(spark, batch, *settings)
+    assert Store(spark, output).version == 2 and set(posted) < set(ledger.inputFiles())
+    assert_same_table(ledger, awkward.sql(snapshots_sql.BILL_DELIVERIES_WITH_CORRECTIONS))
+
+
+def test_two_feeds_restart_without_applying_a_change_twice(spark, awkward, output):
+    tables = ("customer_plan_history", "plan_changes", "profile_polls")
+    arguments = (spark, *[table_path(awkward.path, name) for name in tables], output)
+    run_until_commit(update_customer_dimension, *arguments, day("2024-09-15"))
+    for _ in range(2):
+        dimension = update_customer_dimension(*arguments, day("2024-09-15"))
+    assert_same_table(dimension, awkward.sql(history_sql.MAINTAIN_DIMENSION_FROM_TWO_FEEDS))
+    reasons = Store(spark, output).read("quarantined_plans").select("reason").distinct()
+    assert_rows(reasons, [("null_field",), ("back_dated",)])

@@ -3,25 +3,26 @@
 Each runs on the sample tables, and on the awkward ones with the plans meant for large data.
 """
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from spanwise.catalog import QUERIES
-from spanwise.plans import ingest, ingest_sql
+from spanwise.plans import ingest, ingest_sql, sessions, snapshots
 from spanwise.plans.shared_sql import EVENT_FIELDS, HASHED
-from tests.support import AS_IF_LARGE, assert_same_table, rows
+from tests.support import AS_IF_LARGE, assert_rows, assert_same_table, rows
 
 
 def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-def compare(query, spark, tables):
+def compare(query, spark, tables, options):
     expected = tables.sql(statement_of(query))
     assert expected.num_rows > 0
-    assert_same_table(query(spark, tables.path), expected)
+    assert_same_table(query(spark, tables.path, **options), expected)
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,11 @@ def comparisons(request, spark, sample, awkward):
     as_if_large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         as_if_large.conf.set(name, value)
-    setups = {"sample": (spark, sample), "awkward": (as_if_large, awkward)}
+    setups = {
+        "sample": (spark, sample, {}),
+        "awkward": (as_if_large, awkward, {}),
+        "one_by_one": (as_if_large, awkward, {"batch_size": 1}),
+    }
     cases = [
         (item.callspec.params["query"], item.callspec.params["tables"])
         for item in request.session.items
@@ -41,6 +46,21 @@ def comparisons(request, spark, sample, awkward):
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["one_by_one"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.upsert_latest_events,
+        sessions.update_sessions_from_polls,
+        ingest.ingest_event_polls,
+        snapshots.upsert_snapshot_deliveries,
+        snapshots.bill_deliveries_with_corrections,
+    ],
+)
+def test_a_backlog_gives_the_same_at_one_poll_or_delivery_per_batch(comparisons, query, tables):
+    comparisons[query, tables].result()
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(
     "query", [query for query in QUERIES if statement_of(query)], ids=lambda query: query.__name__
@@ -49,10 +69,11 @@ def test_a_query_equals_its_statement(comparisons, query, tables):
     comparisons[query, tables].result()
 
 
-def test_only_open_ended_queries_lack_a_statement():
+def test_only_queries_beyond_plain_sql_lack_a_statement():
     assert {query.__name__ for query in QUERIES if not statement_of(query)} == {
         "ingest_with_json_hash",
         "ingest_concurrent_loaders",
+        "latest_event_properties",
         "approx_active_users",
         "approx_session_duration_quantiles",
         "approx_heavy_users",
@@ -62,16 +83,42 @@ def test_only_open_ended_queries_lack_a_statement():
     }
 
 
+@pytest.mark.usefixtures("either_size")
 def test_the_json_hash_keeps_every_distinct_event(spark, awkward):
-    log = ingest.ingest_with_json_hash(spark, awkward.path)
+    log = ingest.ingest_with_json_hash(spark, awkward.path, batch_size=1)
     assert_same_table(log.drop("event_hash"), awkward.sql(ingest_sql.DISTINCT_EVENTS))
     hashes = [bytes.fromhex(digest) for (digest,) in rows(log.select("event_hash"))]
     assert len(set(hashes)) == len(hashes)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_racing_loaders_log_each_hash_once(spark, awkward):
     logged = rows(ingest.ingest_concurrent_loaders(spark, awkward.path))
     staged = awkward.sql(f"WITH {HASHED} SELECT event_hash, {EVENT_FIELDS}, polled_at FROM hashed")
     candidates = {tuple(row.values()) for row in staged.to_pylist() if row["event_hash"]}
     assert set(logged) <= candidates
     assert sorted(row[0] for row in logged) == sorted({row[0] for row in candidates})
+
+
+def properties_of(payload):
+    try:
+        parsed = json.loads(payload)
+    except ValueError:
+        return {}
+    compact = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    members = parsed.items() if isinstance(parsed, dict) else ()
+    return {key: own if isinstance(own, str | None) else compact(own) for key, own in members}
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_the_latest_events_have_the_properties_that_python_finds(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    winners = [row.values() for row in tables.sql(ingest_sql.LATEST_EVENT_OF_EACH_TYPE).to_pylist()]
+    assert_rows(
+        ingest.latest_event_properties(spark, tables.path),
+        [
+            (*event, *member)
+            for *event, payload in winners
+            for member in properties_of(payload).items() or [(None, None)]
+        ],
+    )

@@ -39,3 +39,10 @@ def test_a_key_that_skips_a_delivery_is_dropped_and_added_but_not_missing(spark)
         ],
     )
     assert_rows(missing_from_latest(table, ["key"], "delivery"), [(2, APRIL, None, MAY)])
+
+
+def test_a_map_column_is_carried_and_breaks_the_last_tie(spark):
+    reports = [(1, MARCH, {"n": 9}), (1, MAY, {"n": 2}), (1, MAY, {"n": 1}), (2, None, None)]
+    table = local_table(spark, reports, "key int, delivery date, tags map<string, int>")
+    resolved = resolve_snapshots(table, ["key"], "delivery")
+    assert_rows(resolved.select("key", "delivery", "tags.n"), [(1, MAY, 2), (2, None, None)])

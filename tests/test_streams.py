@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from spanwise.functions.dates import OPEN_END
 from spanwise.jobs.event_log import LOG, LogKey
+from spanwise.jobs.hourly_counts import FINAL_HOURS, hourly_counts
 from spanwise.jobs.incremental import QUARANTINE
 from spanwise.jobs.plan_history import HISTORY
 from spanwise.jobs.revenue import TOTALS
@@ -23,7 +24,7 @@ from spanwise.sources.store import Store
 from spanwise.sources.tables import table_path
 from spanwise.streaming import tables
 from spanwise.streaming.drops import Pace, read_drops
-from spanwise.streaming.session_windows import stream_session_log
+from spanwise.streaming.session_windows import LATE_LOGINS, PROGRESS, stream_session_log
 from tests.awkward_tables import arrow_table
 from tests.support import assert_rows, assert_same_table, at, day
 
@@ -79,6 +80,34 @@ def test_events(awkward, stream_with_a_crash):
     assert_rows(reasons, [("null_event_id",), ("null_payload",)] * 4)
 
 
+def test_hourly_counts(awkward, stream_with_a_crash):
+    store = stream_with_a_crash(tables.stream_hourly_counts, "staging_events", order="polled_at")
+    assert_same_table(hourly_counts(store), awkward.sql(streams_sql.STREAM_HOURLY_EVENT_COUNTS))
+
+
+def test_a_final_hour_is_written_once_and_later_events_are_late(spark, drops, output):
+    def poll(polled_at, *events):
+        staged = [("e", user, "tap", at(time), "{}", at(polled_at)) for user, time in events]
+        drop(drops, arrow_table("staging_events", staged))
+        tables.stream_hourly_counts(spark, drops, output).awaitTermination()
+        return Store(spark, output)
+
+    first, ahead = (1, "2024-09-01 08:10"), (1, "2024-09-09 00:00")
+    assert_rows(poll("2024-09-01 09:00", first, ahead).read(FINAL_HOURS), [])
+    poll("2024-09-02 09:00", first, (1, "2024-09-01 08:20"), (2, "2024-09-02 09:00"))
+    store = poll("2024-09-02 10:00", first, (3, "2024-09-01 08:59"), (3, "2024-09-01 09:00"))
+    assert_rows(store.read(FINAL_HOURS), [(at("2024-09-01 08:00"), "tap", 2, 1)])
+    assert_rows(
+        hourly_counts(store),
+        [
+            (at("2024-09-01 08:00"), "tap", 2, 1, 1, True),
+            (at("2024-09-01 09:00"), "tap", 1, 1, 0, False),
+            (at("2024-09-02 09:00"), "tap", 1, 1, 0, False),
+            (at("2024-09-09 00:00"), "tap", 1, 1, 0, False),
+        ],
+    )
+
+
 def test_sessions(awkward, stream_with_a_crash):
     store = stream_with_a_crash(tables.stream_sessions, "login_events")
     expected = awkward.sql(streams_sql.STREAM_LOGIN_SESSIONS)
@@ -170,3 +199,22 @@ def test_an_open_session_survives_a_restart_and_is_emitted_once(spark, drops, ou
     assert_rows(stream((1, "2024-03-10 01:50")), [])
     finished = stream((1, "2024-03-10 02:20"), (2, "2024-03-10 09:00"))
     assert_rows(finished, [(1, at("2024-03-10 01:50"), at("2024-03-10 02:20"), 2, 30.0)])
+
+
+def test_emitted_open_and_late_logins_add_up_to_the_input(spark, drops, output):
+    # After the first drop the watermark is 11:00, which a login at 10:30 just fails to outlast.
+    files = [
+        [(1, "08:00"), (1, "08:20"), (2, "12:00:00.000900")],
+        [(1, "08:10"), (3, "10:30"), (4, "10:30:00.000001"), (None, "11:00"), (2, "12:10")],
+        [(5, "01:00"), (5, "01:00"), (6, "13:00")],
+    ]
+    for logins in files:
+        timed = [(user, at(f"2024-05-01 {time}")) for user, time in logins]
+        drop(drops, arrow_table("login_events", timed))
+    stream_session_log(spark, drops, output, pace=FILE_BY_FILE).awaitTermination()
+    store = Store(spark, output)
+    assert_rows(store.read(LATE_LOGINS).select("user_id"), [(1,), (3,), (5,), (5,)])
+    assert_rows(store.read(SESSIONS).select("user_id", "event_count"), [(1, 2), (4, 1), (None, 1)])
+    still_open = spark.read.format("statestore").load(f"{output}/_checkpoint")
+    assert_rows(still_open.select("value.user_id", "value.count"), [(2, 2), (6, 1)])
+    assert_rows(store.read(PROGRESS).select("logins"), [(4 + 3,)])
