@@ -50,7 +50,7 @@ class Blocks(NamedTuple):
         block_bytes = BLOCK_BYTES.of(spark)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
             number = TaskContext.get().partitionId() << 36
             for batch in text_slices(batches, block_bytes):
                 sink = pa.BufferOutputStream()
@@ -129,10 +129,12 @@ def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]
     contents = parcels["parcel"].to_pylist()
     sizes = np.array([zstandard.frame_content_size(c) // layout.itemsize for c in contents], int)
     records, decompressor = np.empty(sizes.sum(), layout), zstandard.ZstdDecompressor()
+    planes = _planes(records)
     for content, (start, stop) in zip(contents, pairwise(offsets_of(sizes)), strict=True):
-        data, size = decompressor.decompress(content), stop - start
-        for name, (kind, offset) in layout.fields.items():
-            records[name][start:stop] = np.frombuffer(data, kind, size, offset * size)
+        data = np.frombuffer(decompressor.decompress(content), np.uint8)
+        for plane in planes:
+            own = plane[start:stop]
+            own[:], data = data[: own.size].reshape(own.shape), data[own.size :]
     return records, sizes
 
 
@@ -141,17 +143,24 @@ def _rows(content: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_buffer(), options=options).read_next_batch()
 
 
+def _planes(records: np.ndarray) -> list[np.ndarray]:
+    """Views that compress well apart: each byte of a number, and each array field as a whole."""
+    table, planes = np.asarray(records).view(np.uint8).reshape(-1, records.itemsize), []
+    for kind, offset in records.dtype.fields.values():
+        field = table[:, offset : offset + kind.itemsize]
+        planes += [field] if kind.shape else list(field.T)
+    return planes
+
+
 def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each delimited stretch of records, field after field so that it compresses well."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    fields = [np.asarray(records[name]) for name in records.dtype.names]
-    parcels = []
+    """A parcel for each delimited stretch of records."""
+    compressor, planes, parcels = zstandard.ZstdCompressor(level=1), _planes(records), []
     for start, stop in pairwise(bounds.tolist()):
         stream = compressor.compressobj(size=(stop - start) * records.itemsize)
         parts = [
-            stream.compress(field[start:stop].tobytes())
+            stream.compress(plane[start:stop].tobytes())
             + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for field in fields
+            for plane in planes
         ]
         parcels.append(b"".join([*parts, stream.flush()]))
     return pa.array(parcels, pa.binary())

@@ -27,9 +27,9 @@ from spanwise.llm.blocks import Blocks
 from spanwise.llm.components import connected_components
 from spanwise.llm.corpus import LOCATOR, keep_once, with_doc_id
 from spanwise.llm.overlap_search import SUBSET_SIZE, Rule, Sets, link
-from spanwise.operators.lookups import join_on_keys
+from spanwise.llm.staging import stage
+from spanwise.operators.lookups import broadcast_if_small, join_on_keys
 from spanwise.settings import Setting
-from spanwise.sources.scratch import materialize
 
 # The shingles in one bundle of sets, which a task compares in memory.
 BUNDLE_SHINGLES = Setting("spark.spanwise.llm.bundleShingles", 1 << 17)
@@ -62,12 +62,13 @@ def similarity_groups(
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("threshold must be in (0, 1] and words at least 1")
     rule = Rule(Fraction(threshold).limit_denominator(1_000_000))
-    rows = materialize(
+    rows = stage(
         Blocks.of(docs).map_with_counts(partial(_shingles, words), partial(_describe, rule), _ROWS)
     )
     candidates = rows.where("elements IS NOT NULL")
-    classes = materialize(candidates.groupBy("digest").agg(F.min("label").alias("label")))
-    sets = materialize(candidates.join(classes, "label", "left_semi").drop("locator", "digest"))
+    classes = stage(candidates.groupBy("digest").agg(F.min("label").alias("label")))
+    representatives = broadcast_if_small(classes.select("label"))
+    sets = stage(candidates.join(representatives, "label", "left_semi").drop("locator", "digest"))
     rule = Rule(rule.threshold, _cheapest_boundary(sets, rule) if boundary is None else boundary)
     labels = _relabel(classes, _components(sets, rule))
     return with_doc_id(_name_groups(rows.select("locator", "size", "digest"), labels))
@@ -159,14 +160,14 @@ def _components(sets: DataFrame, rule: Rule) -> DataFrame:
     """``node`` and ``root`` for the labels of linked sets."""
     postings = _live_postings(sets, rule)
     homes = _bundles(postings)
-    members = materialize(sets.select("label", "size", "elements").join(homes, "label"))
+    members = stage(sets.drop("subset_cost", "scan_cost").join(broadcast_if_small(homes), "label"))
     both = members.withColumn("bundle", F.explode(F.array_distinct(F.array("bundle", "second"))))
     near = connected_components(_links(_gather(both, "hosts"), rule))
 
     undecided = _undecided_postings(postings, homes, near)
     if undecided.isEmpty():
         return near
-    tiles = materialize(_tiles(undecided))
+    tiles = stage(_tiles(undecided))
     guests = members.join(undecided.where("outsider"), "label", "left_semi")
     hosts = members.join(tiles.select(F.col("host").alias("bundle")), "bundle", "left_semi")
     visits = join_on_keys(tiles, _gather(_relabel(guests, near), "guests"), ["bundle"], "inner")
@@ -196,7 +197,7 @@ def _live_postings(sets: DataFrame, rule: Rule) -> DataFrame:
     lists = postings.groupBy("signature").agg(F.count("*").alias("length"), *_extent())
     within_reach = F.expr("reach >= smallest AND size <= farthest")
     live = join_on_keys(postings, lists.where("length > 1"), ["signature"], "inner", within_reach)
-    return materialize(live.drop("smallest", "farthest"))
+    return stage(live.drop("smallest", "farthest"))
 
 
 def _extent() -> list[Column]:
@@ -216,7 +217,7 @@ def _bundles(postings: DataFrame) -> DataFrame:
         F.xxhash64("hub", F.pmod(F.xxhash64("label", F.lit(name)), F.col("shares"))).alias(name)
         for name in ("bundle", "second")
     ]
-    return materialize(hubs.select("label", *draws))
+    return stage(hubs.select("label", *draws))
 
 
 def _gather(members: DataFrame, name: str) -> DataFrame:
@@ -250,9 +251,9 @@ def _undecided_postings(postings: DataFrame, homes: DataFrame, roots: DataFrame)
         split.alias("split"), F.max_by("component", "weight").alias("largest")
     )
     # Any of several equally large components will do, but all postings must see the same one.
-    entries = entries.join(materialize(lists.where("split")), "signature")
+    entries = entries.join(stage(lists.where("split")), "signature")
     outsider = (F.col("component") != F.col("largest")).alias("outsider")
-    return materialize(
+    return stage(
         entries.select("signature", "label", "size", "reach", "bundle", "component", outsider)
     )
 
