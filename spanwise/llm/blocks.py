@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanwise.llm.arrays import offsets_of, run_bounds, text_slices
+from spanwise.llm.arrays import binary_array, byte_view, offsets_of, ranges, run_bounds, text_slices
 from spanwise.llm.corpus import located_texts
 from spanwise.settings import Setting
 from spanwise.sources.scratch import materialize
@@ -26,7 +26,10 @@ from spanwise.sources.scratch import materialize
 # The text in one block. A bucket takes the features of about two blocks.
 BLOCK_BYTES = Setting("spark.spanwise.llm.blockBytes", 4 * 1024 * 1024)
 
-PARCELS = "block long, bucket long, parcel binary"
+PARCELS = "block long, bucket long, parcel binary, compressed boolean"
+
+# Parcels shrink as a corpus grows. Below this many records they aren't worth a call of their own.
+_COMPRESSED_FROM = 64
 
 _TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _TOTAL = np.dtype([("count", "<u4")])
@@ -115,22 +118,29 @@ class Blocks(NamedTuple):
 def to_buckets(block: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
     """A block's records as one parcel for each bucket that they go to."""
     targets, parcels = _sort_into_parcels(buckets, records)
-    return pa.table({"block": np.full(len(targets), block), "bucket": targets, "parcel": parcels})
+    return pa.table({"block": np.full(len(targets), block), "bucket": targets} | parcels)
 
 
 def to_blocks(bucket: int, blocks: np.ndarray, records: np.ndarray) -> pa.Table:
     """A bucket's records as one parcel for each block that they go to."""
     targets, parcels = _sort_into_parcels(blocks, records)
-    return pa.table({"block": targets, "bucket": np.full(len(targets), bucket), "parcel": parcels})
+    return pa.table({"block": targets, "bucket": np.full(len(targets), bucket)} | parcels)
 
 
 def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels in order, and how many each parcel held."""
-    contents = parcels["parcel"].to_pylist()
-    sizes = np.array([zstandard.frame_content_size(c) // layout.itemsize for c in contents], int)
-    records, decompressor = np.empty(sizes.sum(), layout), zstandard.ZstdDecompressor()
-    planes = _planes(records)
-    for content, (start, stop) in zip(contents, pairwise(offsets_of(sizes)), strict=True):
+    compressed = parcels["compressed"].to_numpy()
+    contents = parcels["parcel"].filter(compressed).to_pylist()
+    plain, plain_offsets = byte_view(parcels["parcel"].filter(~compressed).combine_chunks())
+    sizes = np.empty(len(parcels), np.int64)
+    sizes[compressed] = [zstandard.frame_content_size(content) for content in contents]
+    sizes[~compressed] = np.diff(plain_offsets)
+    sizes //= layout.itemsize
+    records, bounds = np.empty(sizes.sum(), layout), offsets_of(sizes)
+    records[ranges(bounds[:-1][~compressed], sizes[~compressed])] = plain.view(layout)
+    planes, decompressor = _planes(records), zstandard.ZstdDecompressor()
+    for content, number in zip(contents, np.flatnonzero(compressed), strict=True):
+        start, stop = bounds[number : number + 2]
         data = np.frombuffer(decompressor.decompress(content), np.uint8)
         for plane in planes:
             own = plane[start:stop]
@@ -152,8 +162,13 @@ def _planes(records: np.ndarray) -> list[np.ndarray]:
     return planes
 
 
-def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A parcel for each delimited stretch of records."""
+def _pack(records: np.ndarray, bounds: np.ndarray) -> dict:
+    """The columns ``parcel`` and ``compressed`` for the delimited stretches of records."""
+    count = len(bounds) - 1
+    if len(records) < _COMPRESSED_FROM * count:
+        data = np.asarray(records).view(np.uint8)
+        parcels = binary_array(data, bounds * records.itemsize)
+        return {"parcel": parcels, "compressed": np.zeros(count, bool)}
     compressor, planes, parcels = zstandard.ZstdCompressor(level=1), _planes(records), []
     for start, stop in pairwise(bounds.tolist()):
         stream = compressor.compressobj(size=(stop - start) * records.itemsize)
@@ -163,10 +178,10 @@ def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
             for plane in planes
         ]
         parcels.append(b"".join([*parts, stream.flush()]))
-    return pa.array(parcels, pa.binary())
+    return {"parcel": pa.array(parcels, pa.binary()), "compressed": np.ones(count, bool)}
 
 
-def _sort_into_parcels(targets: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def _sort_into_parcels(targets: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, dict]:
     order = np.argsort(targets, kind="stable")
     targets = targets[order].astype(np.int64)
     bounds = run_bounds(targets)
@@ -181,5 +196,5 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     sums = np.add.reduceat(tallies["count"][order], bounds[:-1], dtype=np.uint64)
     totals = np.empty(len(tallies), _TOTAL)
     totals["count"][order] = np.repeat(np.minimum(sums, _LOW_HALF), np.diff(bounds))
-    answers = _pack(totals, offsets_of(sizes))
-    return parcels.select(["block", "bucket"]).append_column("parcel", answers)
+    route = {"block": parcels["block"], "bucket": parcels["bucket"]}
+    return pa.table(route | _pack(totals, offsets_of(sizes)))
