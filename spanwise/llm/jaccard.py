@@ -13,7 +13,7 @@
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from spanwise.llm.arrays import GOLDEN, hash_words, mix, offsets_of, ranges
 from spanwise.llm.blocks import Blocks
 from spanwise.llm.components import connected_components
 from spanwise.llm.corpus import LOCATOR, keep_once, with_doc_id
-from spanwise.llm.overlap_search import SUBSET_SIZE, Rule, Sets, link
+from spanwise.llm.overlap_search import SUBSET_SIZE, Rule, Sets, link, pairs
 from spanwise.llm.staging import stage
 from spanwise.operators.lookups import broadcast_if_small, join_on_keys
 from spanwise.settings import Setting
@@ -59,6 +59,62 @@ def similarity_groups(
     and get the same answer, rows that only share an id are separate documents, and a null id stands
     for a group only if it has no other.
     """
+    join = _prepare(docs, threshold, words, boundary)
+    return with_doc_id(_name_groups(join.rows, _relabel(join.classes, _components(join))))
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, words: int = 5, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, between classes of documents with the same set of shingles.
+
+    Returns the members, one row per input row with ``doc_id`` and ``class_id`` (its class's
+    smallest id), and the pairs: ``class_id``, a larger ``other_id`` and their ``similarity``. Odd
+    rows are treated as in ``similarity_groups``, which is the one to use if groups may be huge,
+    because their pairs grow with the square of their size.
+    """
+    join = _prepare(docs, threshold, words, boundary)
+    placed = join.postings.join(join.homes, "label")
+    # With every set an outsider in a component of its own, all bundles on a list visit each other.
+    apart = placed.withColumns({"component": F.col("label"), "outsider": F.lit(True)})
+    at_home = join.homes.select("bundle", F.col("bundle").alias("host")).distinct()
+    rule = join.rule
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in zip(*batch.columns, strict=True)):
+            for found in batched(pairs(rule, *[Sets.of(side.values) for side in tile]), 10_000):
+                yield pa.record_batch(list(zip(*found, strict=True)), ["high", "low", "similarity"])
+
+    visits = _visits(_tiles(apart).union(at_home), join.members, join.members)
+    links = visits.mapInArrow(compare, "high long, low long, similarity double")
+    firsts = join.rows.groupBy("digest").agg(F.min("locator").alias("first"))
+    firsts = stage(firsts.join(join.classes, "digest").select("label", "first"))
+    named = links.join(firsts.toDF("high", "a"), "high").join(firsts.toDF("low", "b"), "low")
+    members = with_doc_id(_name_groups(join.rows, join.classes))
+    return members.select("doc_id", F.col("component_id").alias("class_id")), named.select(
+        F.least("a", "b")["doc_id"].alias("class_id"),
+        F.greatest("a", "b")["doc_id"].alias("other_id"),
+        "similarity",
+    )
+
+
+def drop_near_copies(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
+    """The corpus with one row, that of the smallest id, for each of its ``similarity_groups``."""
+    return keep_once(docs, similarity_groups(docs, threshold, words), F.col("kept"))
+
+
+class _Join(NamedTuple):
+    """The tables of a join, up to the point where sets are compared."""
+
+    rule: Rule
+    rows: DataFrame
+    classes: DataFrame
+    postings: DataFrame
+    homes: DataFrame
+    members: DataFrame
+
+
+def _prepare(docs: DataFrame, threshold: float, words: int, boundary: int | None) -> _Join:
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("threshold must be in (0, 1] and words at least 1")
     rule = Rule(Fraction(threshold).limit_denominator(1_000_000))
@@ -70,13 +126,10 @@ def similarity_groups(
     representatives = broadcast_if_small(classes.select("label"))
     sets = stage(candidates.join(representatives, "label", "left_semi").drop("locator", "digest"))
     rule = Rule(rule.threshold, _cheapest_boundary(sets, rule) if boundary is None else boundary)
-    labels = _relabel(classes, _components(sets, rule))
-    return with_doc_id(_name_groups(rows.select("locator", "size", "digest"), labels))
-
-
-def drop_near_copies(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
-    """The corpus with one row, that of the smallest id, for each of its ``similarity_groups``."""
-    return keep_once(docs, similarity_groups(docs, threshold, words), F.col("kept"))
+    postings = _live_postings(sets, rule)
+    homes = _bundles(postings)
+    members = stage(sets.drop("subset_cost", "scan_cost").join(broadcast_if_small(homes), "label"))
+    return _Join(rule, rows.select("locator", "size", "digest"), classes, postings, homes, members)
 
 
 class _Shingles(NamedTuple):
@@ -156,23 +209,20 @@ def _cheapest_boundary(sets: DataFrame, rule: Rule) -> int:
     return min(range(MAX_BOUNDARY + 1), key=cost)
 
 
-def _components(sets: DataFrame, rule: Rule) -> DataFrame:
+def _components(join: _Join) -> DataFrame:
     """``node`` and ``root`` for the labels of linked sets."""
-    postings = _live_postings(sets, rule)
-    homes = _bundles(postings)
-    members = stage(sets.drop("subset_cost", "scan_cost").join(broadcast_if_small(homes), "label"))
+    rule, members = join.rule, join.members
     both = members.withColumn("bundle", F.explode(F.array_distinct(F.array("bundle", "second"))))
     near = connected_components(_links(_gather(both, "hosts"), rule))
 
-    undecided = _undecided_postings(postings, homes, near)
+    undecided = _undecided_postings(join.postings, join.homes, near)
     if undecided.isEmpty():
         return near
     tiles = stage(_tiles(undecided))
     guests = members.join(undecided.where("outsider"), "label", "left_semi")
     hosts = members.join(tiles.select(F.col("host").alias("bundle")), "bundle", "left_semi")
-    visits = join_on_keys(tiles, _gather(_relabel(guests, near), "guests"), ["bundle"], "inner")
-    hosts = _gather(_relabel(hosts, near), "hosts").withColumnRenamed("bundle", "host")
-    far = connected_components(_links(join_on_keys(visits, hosts, ["host"], "inner"), rule))
+    visits = _visits(tiles, _relabel(hosts, near), _relabel(guests, near))
+    far = connected_components(_links(visits, rule))
     return _relabel(near.toDF("member", "label"), far).toDF("node", "root").union(far)
 
 
@@ -221,10 +271,18 @@ def _bundles(postings: DataFrame) -> DataFrame:
 
 
 def _gather(members: DataFrame, name: str) -> DataFrame:
-    content = F.collect_list(F.struct("label", "size", "elements"))
+    """Sorted, so that a task that is run again chooses the same links as the one that was lost."""
+    content = F.sort_array(F.collect_list(F.struct("label", "size", "elements")))
     return members.groupBy("bundle").agg(content.alias(name))
 
 
+def _visits(tiles: DataFrame, hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """Each tile's ``hosts`` and ``guests``. Hosts join last, so their copies aren't shuffled."""
+    visiting = join_on_keys(tiles, _gather(guests, "guests"), ["bundle"], "inner")
+    hosting = _gather(hosts, "hosts").withColumnRenamed("bundle", "host")
+    return join_on_keys(visiting, hosting, ["host"], "inner").select("hosts", "guests")
+
+
 def _links(tiles: DataFrame, rule: Rule) -> DataFrame:
     """Join each row's ``hosts`` with its ``guests``, or with each other if it has none."""
     sides = [name for name in ("hosts", "guests") if name in tiles.columns]

@@ -6,6 +6,7 @@ same pairs. A *heavy* set has too many pairs, and scans the inverted lists of it
 A set is given by its size and by those of its elements that other sets have too, rarest first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -100,7 +101,7 @@ def link(rule: Rule, hosts: Sets, guests: Sets | None = None) -> list[tuple[int,
         open_hosts = labels[:count] != own
         if not open_hosts.any():
             continue
-        similar = index.similar_to(*probes.member(probe)) & open_hosts
+        similar = (index.overlaps(*probes.member(probe)) > 0) & open_hosts
         root, *others = sorted({int(own), *labels[:count][similar].tolist()})
         if others:
             links += [(other, root) for other in others]
@@ -110,6 +111,17 @@ def link(rule: Rule, hosts: Sets, guests: Sets | None = None) -> list[tuple[int,
     return links
 
 
+def pairs(rule: Rule, hosts: Sets, guests: Sets) -> Iterator[tuple[int, int, float]]:
+    """Each guest's label with that of every similar host with a smaller one, and the similarity."""
+    index = _Index(rule, hosts)
+    for guest, label in enumerate(guests.labels.tolist()):
+        size, elements = guests.member(guest)
+        shared = index.overlaps(size, elements) * (hosts.labels < label)
+        for host in np.flatnonzero(shared):
+            union = size + hosts.sizes[host] - shared[host]
+            yield label, hosts.labels[host], shared[host] / union
+
+
 class _Lists:
     """For each key, the sets that have it."""
 
@@ -132,8 +144,8 @@ class _Index:
         self._by_element = _Lists(heavy, [sets.member(index)[1] for index in heavy])
         self._by_subset = _Lists(light, [rule.subsets(*sets.member(index))[0] for index in light])
 
-    def similar_to(self, size: int, elements: np.ndarray) -> np.ndarray:
-        """A flag for each indexed set."""
+    def overlaps(self, size: int, elements: np.ndarray) -> np.ndarray:
+        """The elements shared with each indexed set that is similar, and 0 for the others."""
         rule, sets = self._rule, self._sets
         overlap = np.zeros(len(sets.sizes), np.int64)
         if rule.scans(size):
@@ -143,4 +155,4 @@ class _Index:
             counts = sets.offsets[met + 1] - sets.offsets[met]
             shared = np.isin(sets.elements[ranges(sets.offsets[met], counts)], elements)
             overlap[met] = np.add.reduceat(shared, offsets_of(counts)[:-1], dtype=np.int64)
-        return sets.sizes <= rule.reach(size, overlap)
+        return overlap * (sets.sizes <= rule.reach(size, overlap))

@@ -9,18 +9,20 @@ import pytest
 
 from spanwise.llm.blocks import BLOCK_BYTES
 from spanwise.llm.components import connected_components
-from spanwise.llm.jaccard import BUNDLE_SHINGLES, drop_near_copies, similarity_groups
+from spanwise.llm.jaccard import BUNDLE_SHINGLES, drop_near_copies, similar_pairs, similarity_groups
 from spanwise.sources.tables import local_table
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import assert_rows, configured, last_if_null
 
 
+def shingles(text, width=5):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    places = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in places)
+
+
 def brute_force(rows, threshold=0.75, width=5):
-    sets = []
-    for _, text in rows:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        places = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in places})
+    sets = [shingles(text, width) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -65,6 +67,20 @@ def test_groups_equal_brute_force(spark, seed, threshold, words, boundary):
         assert_rows(found, brute_force(rows, threshold, words))
 
 
+def test_pairs_equal_brute_force(spark):
+    rows, classes = families(5), {}
+    members = [(n, classes.setdefault(shingles(text) or n, n)) for n, text in rows]
+    links = [
+        (first, second, len(a & b) / len(a | b))
+        for (a, first), (b, second) in combinations(classes.items(), 2)
+        if a != first and b != second and 4 * len(a & b) >= 3 * len(a | b)
+    ]
+    with configured(spark, {BUNDLE_SHINGLES.name: 50}):
+        found_members, found_links = similar_pairs(corpus(spark, rows))
+        assert_rows(found_members, members)
+        assert_rows(found_links, links)
+
+
 def test_exactly_three_quarters_link_and_one_row_of_each_group_stays(spark):
     three, four, six = (" ".join("abcdefghij"[: count + 4]) for count in (3, 4, 6))
     docs = corpus(spark, [(5, three), (2, four), (2, four), (1, six), (7, None), (8, None)])
