@@ -102,8 +102,11 @@ def drop_unidentified(
 ) -> DataFrame:
     """The corpus without the rows that are ``und`` or score below ``min_score``.
 
-    The default is three times the cosine that unrelated vectors typically reach by chance.
+    The default is three times the cosine that unrelated vectors typically reach by chance. If no
+    language was learned there is nothing to judge by, and every row stays.
     """
+    if not profiles.languages:
+        return docs
     if min_score is None:
         min_score = 3 / profiles.prototypes.shape[1] ** 0.5
     rejected = identify_languages(docs, profiles).where(

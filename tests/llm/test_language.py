@@ -64,6 +64,7 @@ def test_empty_tables_and_too_many_labels(spark):
     found = identify_languages(corpus(spark, [(1, "text")]), learn(spark, []))
     assert_rows(found.drop("locator"), [(1, "und", 0.0)])
     assert_rows(identify_languages(corpus(spark, []), learn(spark, LESSONS)), [])
+    assert drop_unidentified(corpus(spark, [(1, "text")]), learn(spark, [])).count() == 1
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn(spark, LESSONS, max_languages=2)
 
