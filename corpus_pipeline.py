@@ -5,6 +5,8 @@ but the last return those rows that stay, with every column as it was. Null text
 letters go in the first stage, repeated rows in the second, and a null id loses to any other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwise.llm.corpus import read_table
@@ -13,6 +15,7 @@ from spanwise.llm.jaccard import drop_near_copies
 from spanwise.llm.language import drop_unidentified, learn_profiles
 from spanwise.llm.queries import held_out, token_digests
 from spanwise.llm.winnowing import drop_contaminated
+from spanwise.session import build_session
 from spanwise.sources.scratch import scratch_location
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
