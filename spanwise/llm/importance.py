@@ -22,7 +22,7 @@ _STRIPE = 1024
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, smoothing: float = 10.0
+    target: DataFrame, raw: DataFrame, buckets: int = 1 << 18, smoothing: float = 10.0
 ) -> np.ndarray:
     """For each bucket, the log of its probability in ``target`` over that in ``raw``.
 
@@ -31,8 +31,10 @@ def fit_log_ratios(
     target or corpus gives every document the same weight.
     """
     wanted, found = _count_features(target, buckets), _count_features(raw, buckets)
-    expected = found * (wanted.sum() / max(found.sum(), 1))
-    return np.log((wanted + smoothing) / (expected + smoothing)) * found.any()
+    if not found.any():
+        return np.zeros(buckets)
+    ratios = (wanted + smoothing) / (found * (wanted.sum() / found.sum()) + smoothing)
+    return np.log(ratios / np.average(ratios, weights=found))
 
 
 def weigh_documents(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -109,6 +111,7 @@ def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, schema)
     totals = np.zeros((stripes, _STRIPE), np.int64)
-    for stripe, counts in partial.groupBy("stripe").applyInArrow(add_up, schema).collect():
-        totals[stripe] = counts
+    summed = partial.groupBy("stripe").applyInArrow(add_up, schema).toArrow()
+    for stripe, counts in zip(*summed.columns, strict=True):
+        totals[stripe.as_py()] = counts.values
     return totals.ravel()[:buckets]

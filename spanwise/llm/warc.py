@@ -38,7 +38,7 @@ def write_warc(
 
     Every row becomes a record, repeated ones too. A null ``html`` is empty and a null ``url`` is
     ``about:blank``. A file is closed once it has ``file_bytes``, and only then gets its name, which
-    comes from its content; so a task that runs twice leaves no partial or second archive file.
+    comes from its content; so a task that is lost leaves no partial archive file behind.
     """
     uri = shared_uri(pages.sparkSession, location)
     Folder.at(uri).make()

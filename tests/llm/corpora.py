@@ -41,5 +41,5 @@ def prose(seed, count, vocabulary=2000):
     return [f"w{chance.randrange(vocabulary)}" for _ in range(count)]
 
 
-def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_folder(scale="sf0.01"):
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spanwise.llm.corpus import read_table
 from spanwise.llm.importance import fit_log_ratios, resample, weigh_documents
-from tests.llm.corpora import ODD_ROWS, corpus, prose
+from spanwise.llm.queries import quality_sample
+from tests.llm.corpora import ODD_ROWS, corpus, prose, sample_folder
 from tests.support import assert_rows, configured, rows
 
 
@@ -22,10 +24,9 @@ def test_weights_are_the_log_ratios_of_the_two_models(spark):
     wanted = Counter(feature for _, text in raw[::3] for feature in features(text))
     found = Counter(feature for _, text in raw for feature in features(text))
     scale = wanted.total() / found.total()
-    expected = {
-        doc_id: sum(math.log((wanted[f] + 2) / (found[f] * scale + 2)) for f in features(text))
-        for doc_id, text in raw
-    }
+    target = Counter({f: n * (wanted[f] + 2) / (n * scale + 2) for f, n in found.items()})
+    ratio = {f: (target[f] / target.total()) / (found[f] / found.total()) for f in found}
+    expected = {doc_id: sum(math.log(ratio[f]) for f in features(text)) for doc_id, text in raw}
     log_ratios = fit_log_ratios(corpus(spark, raw[::3]), corpus(spark, raw), smoothing=2)
     weighed = weigh_documents(corpus(spark, raw), log_ratios).select("doc_id", "log_weight")
     assert dict(rows(weighed)) == pytest.approx(expected)
@@ -60,3 +61,24 @@ def test_empty_tables(spark):
     assert not fit_log_ratios(empty, docs).any()
     assert not fit_log_ratios(docs, empty).any()
     assert_rows(resample(empty, np.zeros(8), 5), [])
+
+
+def test_held_out_good_documents_outweigh_poor_ones(spark):
+    docs = read_table(spark, sample_folder("sf0.1"), "documents")
+    labelled = docs.join(read_table(spark, sample_folder("sf0.1"), "labels"), "doc_id")
+    log_ratios = fit_log_ratios(labelled.where("quality = 1 AND doc_id % 2 = 0"), docs)
+    good, poor = (
+        np.array(rows(weigh_documents(labelled.where(chosen), log_ratios).select("log_weight")))
+        for chosen in ("quality = 1 AND doc_id % 2 = 1", "quality = 0")
+    )
+    assert (good > poor.T).mean() > 0.95
+
+
+def test_the_sample_has_the_size_that_the_labels_suggest_and_few_poor_documents(spark):
+    labels = read_table(spark, sample_folder(), "labels")
+    selected = quality_sample(spark, sample_folder()).where("selected")
+    share = labels.where("quality = 1 AND toxic = 0").count() / labels.count()
+    qualities = Counter(rows(selected.join(labels, "doc_id", "left").select("quality")))
+    documents = read_table(spark, sample_folder(), "documents").count()
+    assert qualities.total() == round(share * documents)
+    assert qualities[0,] < 0.1 * labels.where("quality = 0").count()
