@@ -9,6 +9,7 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMORY_BYTES = 64 * 1024 * 1024
+_MEMORY_BYTES = 48 * 1024 * 1024
+_PIECES_AT_ONCE = 8192
 
 
 def default_tokenizer() -> str:
@@ -117,9 +119,10 @@ class PieceEncoder:
         if len(new):
             places[new] = len(self._pieces) + np.arange(len(new))
             fresh = pieces.take(new)
-            ids = binary_array(*self._encode_pieces(fresh.cast(pa.string()).to_pylist()))
+            portions = batched(fresh.cast(pa.string()).to_pylist(), _PIECES_AT_ONCE)
+            ids = [binary_array(*self._encode_pieces(list(portion))) for portion in portions]
             self._pieces = pa.concat_arrays([self._pieces, fresh])
-            self._ids = pa.concat_arrays([self._ids, ids])
+            self._ids = pa.concat_arrays([self._ids, *ids])
         return self._ids.take(places)
 
 
