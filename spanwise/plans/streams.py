@@ -12,10 +12,11 @@ from spanwise.jobs.revenue import TOTALS
 from spanwise.jobs.sessions import SESSIONS
 from spanwise.jobs.snapshots import RESOLVED
 from spanwise.operators.islands import with_duration
-from spanwise.sources.names import DELIVERY, SPAN_KEY, SPAN_VALUES
+from spanwise.plans.backlog import BATCH_SIZE, work_off
+from spanwise.sources.names import DELIVERY, POLL, SPAN_KEY, SPAN_VALUES
 from spanwise.sources.scratch import scratch_location
 from spanwise.sources.store import Store
-from spanwise.sources.tables import table_path
+from spanwise.sources.tables import load, table_path
 from spanwise.streaming import tables
 from spanwise.streaming.session_windows import stream_session_log
 
@@ -78,10 +79,19 @@ def stream_finished_sessions(
 
 
 def stream_hourly_event_counts(
-    spark: SparkSession, sf_dir: str, lateness: timedelta = timedelta(hours=24)
+    spark: SparkSession,
+    sf_dir: str,
+    lateness: timedelta = timedelta(hours=24),
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Events and users per hour and type, final or still open, and the events that came late."""
-    output = scratch_location(spark, "hourly-counts")
-    polls = table_path(sf_dir, "staging_events")
-    tables.stream_hourly_counts(spark, polls, output, lateness).awaitTermination()
-    return hourly_counts(Store(spark, output))
+    """Events and users per hour and type, final or still open, and the events that came late.
+
+    The polls are dropped in their order, ``batch_size`` at a time, and the stream resumes for each.
+    """
+
+    def drop_and_count(spark: SparkSession, polls: DataFrame, output: str) -> DataFrame:
+        polls.write.mode("append").parquet(f"{output}-drops")
+        tables.stream_hourly_counts(spark, f"{output}-drops", output, lateness).awaitTermination()
+        return hourly_counts(Store(spark, output))
+
+    return work_off(drop_and_count, load(spark, sf_dir, "staging_events"), POLL, batch_size)
