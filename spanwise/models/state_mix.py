@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.columns import rows_of
 from spanwise.functions.dates import Horizon, month_number
 from spanwise.operators.dimensions import month_end_versions
+from spanwise.operators.lookups import fits_broadcast
 from spanwise.sources.scratch import materialize
 
 
@@ -58,6 +59,9 @@ def project_state_mix(
     # Each state carries its path so far, so that every step is computed once, in one linear plan.
     today = F.array(F.col("holders").cast("double"))
     paths = rates.where(stays).select("origin", today.alias("path"))
+    if fits_broadcast(rates):
+        # A table of state pairs that measures this small needs no shuffle between the steps.
+        rates, paths = F.broadcast(rates), paths.coalesce(1)
     own_path = F.first(F.when(stays, F.col("path")), ignorenulls=True)
     inflow = F.sum(F.element_at("path", -1) * F.col("rate"))
     for _ in range(months):

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -11,13 +13,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a new temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spanwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = folder.rstrip("/")
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:

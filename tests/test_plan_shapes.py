@@ -6,11 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon
-from spanwise.jobs.event_log import DELIMITED_KEY, LOG, load_polls
-from spanwise.jobs.incremental import stored_candidates
+from spanwise.jobs.event_log import DELIMITED_KEY, load_polls, unlogged
 from spanwise.jobs.snapshots import resolved_spans
 from spanwise.operators.lookups import broadcast_if_small
-from spanwise.operators.replays import HASH
 from spanwise.operators.spans import expand_months
 from spanwise.operators.windows import share_of_total
 from spanwise.plans import attribution, history, membership, revenue, sessions
@@ -64,13 +62,12 @@ def test_a_date_lookup_is_pushed_into_the_scan(spark, sample, plan_of):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_small_batch_neither_shuffles_a_large_log_nor_scans_its_past(spark, output, plan_of):
-    event = ("a", 1, "tap", at("2024-09-02 08:00"), "{}", at("2024-09-03"))
-    batch = local_table(spark, [event], schemas.STAGING_EVENTS)
-    load_polls(spark, batch, output)
-    candidates = stored_candidates(Store(spark, output), LOG, HASH, DELIMITED_KEY.clues(batch))
-    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = plan_of(candidates.select(HASH))
-    assert shuffles(plan) == 0 and "GreaterThanOrEqual(occurred_at,2024-09-02T08:00)" in plan
+    events = [("a", 1, "tap", at(f"2024-09-0{n} 08:00"), "{}", at("2024-09-03")) for n in (1, 2)]
+    load_polls(spark, local_table(spark, events, schemas.STAGING_EVENTS), output)
+    batch = DELIMITED_KEY.hashed(local_table(spark, events[1:], schemas.STAGING_EVENTS))
+    new = unlogged(Store(spark, output), batch, DELIMITED_KEY, lambda rows: rows)
+    assert shuffles(plan_of(new)) == 0
+    assert [name.split("/")[-2] for name in new.inputFiles()] == ["_part=2024-09-02"]
 
 
 @pytest.mark.parametrize(
