@@ -30,6 +30,7 @@ PARCELS = "block long, bucket long, parcel binary, compressed boolean"
 
 # Parcels shrink as a corpus grows. Below this many records they aren't worth a call of their own.
 _COMPRESSED_FROM = 64
+_MOST_TASKS_PER_BLOCK = 16
 
 _TALLY = np.dtype([("tag", "<u4"), ("count", "<u4")])
 _TOTAL = np.dtype([("count", "<u4")])
@@ -38,13 +39,14 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Blocks(NamedTuple):
-    """Rows of ``block`` and ``content``, and how many buckets suit a corpus of their size.
+    """Rows of ``block`` and ``content``, with as many buckets and tasks as suit their size.
 
     A block's number plus a row's place in it is unique in the corpus.
     """
 
     table: DataFrame
     buckets: int
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -67,8 +69,20 @@ class Blocks(NamedTuple):
 
         packed = located_texts(docs).mapInArrow(pack, "block long, bytes long, content binary")
         table = materialize(packed)
-        needed = math.ceil((table.agg(F.sum("bytes")).first()[0] or 0) / (2 * block_bytes))
-        return cls(table.drop("bytes"), max(needed, spark.sparkContext.defaultParallelism))
+        total = table.agg(F.sum("bytes")).first()[0] or 1
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(partitions, math.ceil(total * _MOST_TASKS_PER_BLOCK / block_bytes))
+        return cls(table.drop("bytes"), tasks * math.ceil(total / (2 * block_bytes * tasks)), tasks)
+
+    def map_buckets(self, parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        """Replace the parcels of each bucket by ``answer`` of them. Tasks get equally many."""
+
+        def apply(received: pa.Table) -> pa.Table:
+            return answer(received.drop_columns("task"))
+
+        dealt = parcels.withColumn("task", F.pmod("bucket", F.lit(self.tasks)).cast("int"))
+        by_bucket = dealt.repartitionById(self.tasks, "task").groupBy("task", "bucket")
+        return by_bucket.applyInArrow(apply, PARCELS)
 
     def map_with_parcels(
         self,
@@ -110,8 +124,7 @@ class Blocks(NamedTuple):
             counts = unpack(totals.sort_by("bucket"), _TOTAL)[0]["count"]
             return finish(number, rows, features, counts[places])
 
-        tallies = self.table.mapInArrow(tally, PARCELS)
-        totals = tallies.groupBy("bucket").applyInArrow(_add_up, PARCELS)
+        totals = self.map_buckets(self.table.mapInArrow(tally, PARCELS), _add_up)
         return self.map_with_parcels(totals, hand_over, schema)
 
 

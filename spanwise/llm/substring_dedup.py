@@ -70,7 +70,7 @@ def remove_repeated_substrings(
     scratch = shared_uri(spark, scratch_location(spark, "suffixes"))
     search = _Search(min_length, max_group, blocks.buckets, scratch)
     segments = blocks.map_with_counts(search.segments, search.ship, PARCELS)
-    cuts = segments.groupBy("bucket").applyInArrow(lambda parcels: search.judge(parcels), PARCELS)
+    cuts = blocks.map_buckets(segments, search.judge)
     return with_doc_id(blocks.map_with_parcels(cuts, _cut_out, _RESULT))
 
 
