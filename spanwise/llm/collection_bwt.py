@@ -16,7 +16,7 @@ from spanwise.llm.shared_files import Tape
 # Stands in the transform before a whole string. UTF-8 has no such byte.
 END = 0xFF
 
-_PAGE_ROWS = 1 << 17
+_PAGE_ROWS = 1 << 18
 
 
 class _Suffixes(NamedTuple):

@@ -10,6 +10,8 @@ collections in such a way that equal strings always meet:
 3. A bucket builds the Burrows-Wheeler transform and LCP array of its segments column by column.
    Each LCP interval of depth ``min_length`` holds all occurrences of one string, and those outside
    its smallest document are sent home to be cut out.
+
+Byte-identical documents are combined beforehand, so that a huge group of copies is sorted once.
 """
 
 from collections.abc import Iterator
@@ -21,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanwise.llm.arrays import (
     GOLDEN,
@@ -37,8 +40,10 @@ from spanwise.llm.arrays import (
 )
 from spanwise.llm.blocks import PARCELS, Blocks, to_blocks, to_buckets, unpack
 from spanwise.llm.collection_bwt import END, prefix_classes, transform
-from spanwise.llm.corpus import LOCATOR, with_doc_id
+from spanwise.llm.corpus import LOCATOR, located_texts, rows_not_at, with_doc_id
 from spanwise.llm.shared_files import Folder, Tape, shared_uri
+from spanwise.llm.staging import stage
+from spanwise.operators.lookups import join_on_keys
 from spanwise.sources.scratch import scratch_location
 
 _RESULT = (
@@ -66,12 +71,26 @@ def remove_repeated_substrings(
     """
     if not 2 <= min_length <= 200:
         raise ValueError("min_length must be between 2 and 200")
-    spark, blocks = docs.sparkSession, Blocks.of(docs)
+    copies = _later_copies(docs, min_length)
+    spark, blocks = docs.sparkSession, Blocks.of(rows_not_at(docs, copies))
     scratch = shared_uri(spark, scratch_location(spark, "suffixes"))
     search = _Search(min_length, max_group, blocks.buckets, scratch)
     segments = blocks.map_with_counts(search.segments, search.ship, PARCELS)
     cuts = blocks.map_buckets(segments, search.judge)
-    return with_doc_id(blocks.map_with_parcels(cuts, _cut_out, _RESULT))
+    everything = F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
+    emptied = copies.withColumns({"removed": F.array(everything), "kept": F.lit(b"")})
+    return with_doc_id(blocks.map_with_parcels(cuts, _cut_out, _RESULT).unionByName(emptied))
+
+
+def _later_copies(docs: DataFrame, min_length: int) -> DataFrame:
+    """``locator`` and ``n_bytes`` of the long enough texts that a smaller id holds whole."""
+    size, digest = F.octet_length("text").cast("long"), F.unhex(F.sha2("text", 256))
+    digests = located_texts(docs).select("locator", size.alias("n_bytes"), digest.alias("digest"))
+    digests = stage(digests).where(F.col("n_bytes") >= min_length)
+    earliest = digests.groupBy("digest").agg(F.min("locator.doc_id").alias("earliest"))
+    later = F.col("earliest") < F.coalesce("locator.doc_id", F.lit(_NO_ID))
+    copies = join_on_keys(digests, earliest, ["digest"], "left_semi", later)
+    return stage(copies.drop("digest"))
 
 
 class _Segments(NamedTuple):

@@ -87,6 +87,9 @@ def test_fifty_bytes_go_and_forty_nine_stay(spark):
     )
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_a_corpus_without_text(spark, rows):
+COPIES = [(doc_id, "é" * size) for doc_id in (2, 1, 1, None) for size in (24, 25)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], COPIES, COPIES[-2:] * 2])
+def test_corpora_without_text_or_of_nothing_but_copies(spark, rows):
     assert_rows(summary(remove_repeated_substrings(corpus(spark, rows))), brute_force(rows, 50))
