@@ -77,6 +77,8 @@ def append_unseen(store: Store, table: str, rows: DataFrame, key: str) -> DataFr
 
 def quarantine(store: Store, rejected: DataFrame, table: str = QUARANTINE) -> None:
     """Set rows aside with their ``reason`` and number of ``copies``. A replay adds nothing."""
+    if table in store and rejected.isEmpty():
+        return
     distinct = rejected.groupBy(fingerprint(rejected.columns).alias("row_hash")).agg(
         F.first(F.struct(*rejected.columns)).alias("_row"), F.count("*").alias("copies")
     )

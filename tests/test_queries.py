@@ -19,10 +19,35 @@ def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
+def keeps_every_distinct_event(log, tables):
+    assert_same_table(log.drop("event_hash"), tables.sql(ingest_sql.DISTINCT_EVENTS))
+    hashes = [bytes.fromhex(digest) for (digest,) in rows(log.select("event_hash"))]
+    assert len(set(hashes)) == len(hashes)
+
+
+def has_each_hash_once(log, tables):
+    logged = rows(log)
+    staged = tables.sql(f"WITH {HASHED} SELECT event_hash, {EVENT_FIELDS}, polled_at FROM hashed")
+    candidates = {tuple(row.values()) for row in staged.to_pylist() if row["event_hash"]}
+    assert set(logged) <= candidates
+    assert sorted(row[0] for row in logged) == sorted({row[0] for row in candidates})
+
+
+# What must hold of the logs whose exact rows are open.
+PROPERTIES = {
+    ingest.ingest_concurrent_loaders: has_each_hash_once,
+    ingest.ingest_with_json_hash: keeps_every_distinct_event,
+}
+
+
 def compare(query, spark, tables, options):
-    expected = tables.sql(statement_of(query))
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, tables.path, **options), expected)
+    result = query(spark, tables.path, **options)
+    if query in PROPERTIES:
+        PROPERTIES[query](result, tables)
+    else:
+        expected = tables.sql(statement_of(query))
+        assert expected.num_rows > 0
+        assert_same_table(result, expected)
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +66,17 @@ def comparisons(request, spark, sample, awkward):
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         yield {(query, name): pool.submit(compare, query, *setups[name]) for query, name in cases}
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("query", PROPERTIES)
+def test_racing_loaders_and_the_json_hash_lose_and_double_nothing(comparisons, query, tables):
+    comparisons[query, tables].result()
+
+
 @pytest.mark.parametrize("tables", ["one_by_one"])
 @pytest.mark.parametrize(
     "query",
@@ -53,6 +84,7 @@ def comparisons(request, spark, sample, awkward):
         ingest.upsert_latest_events,
         sessions.update_sessions_from_polls,
         ingest.ingest_event_polls,
+        ingest.ingest_with_json_hash,
         snapshots.upsert_snapshot_deliveries,
         snapshots.bill_deliveries_with_corrections,
     ],
@@ -83,23 +115,6 @@ def test_only_queries_beyond_plain_sql_lack_a_statement():
     }
 
 
-@pytest.mark.usefixtures("either_size")
-def test_the_json_hash_keeps_every_distinct_event(spark, awkward):
-    log = ingest.ingest_with_json_hash(spark, awkward.path, batch_size=1)
-    assert_same_table(log.drop("event_hash"), awkward.sql(ingest_sql.DISTINCT_EVENTS))
-    hashes = [bytes.fromhex(digest) for (digest,) in rows(log.select("event_hash"))]
-    assert len(set(hashes)) == len(hashes)
-
-
-@pytest.mark.usefixtures("either_size")
-def test_racing_loaders_log_each_hash_once(spark, awkward):
-    logged = rows(ingest.ingest_concurrent_loaders(spark, awkward.path))
-    staged = awkward.sql(f"WITH {HASHED} SELECT event_hash, {EVENT_FIELDS}, polled_at FROM hashed")
-    candidates = {tuple(row.values()) for row in staged.to_pylist() if row["event_hash"]}
-    assert set(logged) <= candidates
-    assert sorted(row[0] for row in logged) == sorted({row[0] for row in candidates})
-
-
 def properties_of(payload):
     try:
         parsed = json.loads(payload)
