@@ -58,8 +58,8 @@ def test_a_repeated_poll_adds_only_its_new_event(spark, output):
     ]
     polls = [local_table(spark, poll, schemas.STAGING_EVENTS) for poll in (events[:3], events)]
     assert [ingest(poll, output, EVENT_FIELDS) for poll in polls] == [3, 1]
-    log = Store(spark, output).read(LOG).dropna()
-    assert_rows(log.select(*EVENT_FIELDS), [event[:5] for event in events])
+    log = Store(spark, output).read(LOG).dropna(subset=["event_hash", "first_seen_at"])
+    assert_rows(log.select(*polls[0].columns), events)
 
 
 def test_a_long_pause_splits_a_session(spark):
