@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from spanwise.llm.memory import release_free_memory
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -25,11 +27,17 @@ def chunk_bounds(sizes: np.ndarray, max_total: int, max_items: int) -> Iterator[
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
-    """The batches in slices whose ``text`` column is small enough to work on in one go."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        for start, stop in chunk_bounds(sizes, max_bytes, max_rows):
-            yield batch.slice(start, stop - start)
+    """The rows in slices whose ``text`` column is about as large as can be worked on in one go."""
+    release_free_memory()
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        bounds = chunk_bounds(pc.binary_length(rows["text"]).to_numpy(), max_bytes, max_rows)
+        *full, last = [rows.slice(start, stop - start) for start, stop in bounds]
+        yield from full
+        rest = [last]
+    yield from rest
+    release_free_memory()
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

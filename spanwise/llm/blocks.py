@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spanwise.llm.arrays import binary_array, byte_view, offsets_of, ranges, run_bounds, text_slices
 from spanwise.llm.corpus import located_texts
+from spanwise.llm.memory import release_free_memory
 from spanwise.settings import Setting
 from spanwise.sources.scratch import materialize
 
@@ -162,6 +163,7 @@ def unpack(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]
 
 
 def _rows(content: pa.BinaryScalar) -> pa.RecordBatch:
+    release_free_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(content.as_buffer(), options=options).read_next_batch()
 

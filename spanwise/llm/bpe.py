@@ -61,7 +61,8 @@ def encode(
             yield pa.record_batch(columns)
 
     schema = f"doc_id long, n_tokens long, ids {id_type(packed)}"
-    return texts(docs).mapInArrow(run, f"{schema}, decoded string" if decoded else schema)
+    rows = texts(docs, F.col("doc_id").cast("long"))
+    return rows.mapInArrow(run, f"{schema}, decoded string" if decoded else schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -109,7 +110,11 @@ class Codec:
             if number not in spelled:
                 spelled[number] = bytes(map(byte_of.__getitem__, token))
         self._bytes = pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)], pa.binary())
-        self.encode = PieceEncoder(definition, self._encode_pieces)
+        self._pieces = PieceEncoder(definition)
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of each text."""
+        return self._pieces.encode(texts, self._encode_pieces)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each delimited stretch of ids."""

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwise.llm.memory import limit_arrow_batches
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.sources.scratch import materialize
 from spanwise.sources.tables import table_path
@@ -32,14 +33,15 @@ def locator() -> Column:
     ).cast(LOCATOR)
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and a ``text`` that is never null."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+def texts(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Some columns and a ``text`` that is never null, ready to be handed to Python."""
+    limit_arrow_batches(docs.sparkSession)
+    return docs.select(*columns, whole_text().alias("text"))
 
 
 def located_texts(docs: DataFrame) -> DataFrame:
-    """``locator`` and a ``text`` that is never null."""
-    return docs.select(locator().alias("locator"), whole_text().alias("text"))
+    """``texts`` with their ``locator``."""
+    return texts(docs, locator().alias("locator"))
 
 
 def with_doc_id(located: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanwise.llm.arrays import GOLDEN, hash_words, list_array, mix, text_slices
-from spanwise.llm.corpus import LOCATOR, located_texts, whole_text, with_doc_id
+from spanwise.llm.corpus import LOCATOR, located_texts, texts, with_doc_id
 from spanwise.sources.scratch import materialize
 from spanwise.sources.tables import local_table
 
@@ -109,7 +109,7 @@ def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:
             total += batch["counts"].flatten().to_numpy().reshape(-1, _STRIPE).sum(axis=0)
         yield pa.record_batch({"stripe": batch["stripe"][:1], "counts": [total]})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, schema)
+    partial = texts(docs).mapInArrow(count, schema)
     totals = np.zeros((stripes, _STRIPE), np.int64)
     summed = partial.groupBy("stripe").applyInArrow(add_up, schema).toArrow()
     for stripe, counts in zip(*summed.columns, strict=True):

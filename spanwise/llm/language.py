@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanwise.llm.arrays import GOLDEN, mix, run_bounds, text_slices
-from spanwise.llm.corpus import LOCATOR, located_texts, rows_not_at, whole_text, with_doc_id
+from spanwise.llm.corpus import LOCATOR, located_texts, rows_not_at, texts, with_doc_id
 from spanwise.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -52,7 +52,7 @@ def learn_profiles(
         for language, total in totals.items():
             yield pa.record_batch({"lang": [language], "vector": [total]})
 
-    examples = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    examples = texts(labelled, F.col("lang").cast("string"))
     cells = (
         examples.where("lang IS NOT NULL")
         .mapInArrow(add_up, "lang string, vector array<long>")

@@ -23,7 +23,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_MEMORY_BYTES = 48 * 1024 * 1024
+_MEMORY_BYTES = 32 * 1024 * 1024
 _PIECES_AT_ONCE = 8192
 
 
@@ -82,19 +82,19 @@ def is_plain_byte_level(definition: str) -> bool:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_pieces``, which it calls only for pieces that are new."""
+    """Cuts texts into pieces and remembers their ids."""
 
-    def __init__(self, definition: str, encode_pieces: Callable[[list[str]], Encoded]) -> None:
+    def __init__(self, definition: str) -> None:
         added = [token["content"].encode() for token in json.loads(definition)["added_tokens"]]
         self._cuts = _cut_table(added)
-        self._encode_pieces = encode_pieces
         self._pieces = self._ids = pa.array([], pa.binary())
 
-    def __call__(self, texts: pa.Array) -> Encoded:
+    def encode(self, texts: pa.Array, encode_new: Callable[[list[str]], Encoded]) -> Encoded:
+        """The ids of each text. ``encode_new`` is called only for pieces not met before."""
         data, offsets = byte_view(texts)
         bounds = self._bounds(data, offsets)
         coded = binary_array(data, bounds).dictionary_encode()
-        ids, ends = byte_view(self._look_up(coded.dictionary).take(coded.indices))
+        ids, ends = byte_view(self._look_up(coded.dictionary, encode_new).take(coded.indices))
         return ids.view("<u4"), ends[np.searchsorted(bounds, offsets)] // 4
 
     def _bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -106,11 +106,11 @@ class PieceEncoder:
         cut[offsets] = 1
         return np.flatnonzero(cut.view(bool))
 
-    def _look_up(self, pieces: pa.Array) -> pa.Array:
+    def _look_up(self, pieces: pa.Array, encode_new: Callable[[list[str]], Encoded]) -> pa.Array:
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            # Frequent pieces are met early, so the older half is the one worth keeping.
-            half = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+            # Frequent pieces are met early, so the newest are the ones to forget.
+            kept = len(self._pieces) * 7 // 8
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
         asked = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         known = np.flatnonzero(asked >= 0)
@@ -120,9 +120,10 @@ class PieceEncoder:
             places[new] = len(self._pieces) + np.arange(len(new))
             fresh = pieces.take(new)
             portions = batched(fresh.cast(pa.string()).to_pylist(), _PIECES_AT_ONCE)
-            ids = [binary_array(*self._encode_pieces(list(portion))) for portion in portions]
+            ids = [binary_array(*encode_new(list(portion))) for portion in portions]
             self._pieces = pa.concat_arrays([self._pieces, fresh])
             self._ids = pa.concat_arrays([self._ids, *ids])
+            pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
 

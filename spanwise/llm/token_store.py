@@ -15,6 +15,7 @@ last, names only those of attempts that succeeded.
 import hashlib
 import struct
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, pairwise
 from uuid import uuid4
 
@@ -162,7 +163,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], Encoded]:
         return np.fromiter(chain.from_iterable(found), "<u4"), offsets_of(list(map(len, found)))
 
     if is_plain_byte_level(definition):
-        return PieceEncoder(definition, encode)
+        return partial(PieceEncoder(definition).encode, encode_new=encode)
     return lambda strings: encode(strings.to_pylist())
 
 
@@ -174,7 +175,7 @@ def _serialize(encoded: Encoded, end_id: int, width: int) -> list[bytes]:
 
 def _sample(docs: DataFrame, size: int) -> pa.Array:
     """Texts chosen by a hash of their ids, so that a rerun trains the same dictionary."""
-    thinned = texts(docs).where(
+    thinned = texts(docs, F.col("doc_id")).where(
         F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // max(size, 1)))) == 0
     )
     beginnings = thinned.select(F.left("text", F.lit(_SAMPLE_CHARACTERS)).alias("text"))
