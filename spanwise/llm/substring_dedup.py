@@ -49,7 +49,10 @@ from spanwise.sources.scratch import scratch_location
 _RESULT = (
     f"locator {LOCATOR}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 )
-_CUT = np.dtype([("start", "<u4"), ("length", "u1")])
+
+# Windows to cut out. If ``twin`` isn't 0, only where the equal ones so many bytes earlier are too.
+_CUT = np.dtype([("start", "<u4"), ("windows", "u1"), ("twin", "<u4")])
+
 _NO_ID = np.iinfo(np.int64).max
 _COLLECTION_SEGMENTS = 40_000
 _HASHED_AT_ONCE = 1 << 15
@@ -79,7 +82,7 @@ def remove_repeated_substrings(
     cuts = blocks.map_buckets(segments, search.judge)
     everything = F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
     emptied = copies.withColumns({"removed": F.array(everything), "kept": F.lit(b"")})
-    return with_doc_id(blocks.map_with_parcels(cuts, _cut_out, _RESULT).unionByName(emptied))
+    return with_doc_id(blocks.map_with_parcels(cuts, search.cut_out, _RESULT).unionByName(emptied))
 
 
 def _later_copies(docs: DataFrame, min_length: int) -> DataFrame:
@@ -165,15 +168,13 @@ class _Search:
         """Parcel out the segments that may repeat something."""
         source = _Source(rows, self)
         shared = segments.pick((counts > 1) & (counts <= self.max_group))
-        crowded, later_segments = source.combine(segments.pick(counts > self.max_group))
-        outgoing, settled = [source.parcels(block, shared)], [later_segments]
+        crowded, cuts = source.combine(segments.pick(counts > self.max_group))
+        outgoing, settled = [source.parcels(block, shared)], [cuts]
         for low, high in chunk_bounds(crowded.windows, _SHIPPED_AT_ONCE, _SHIPPED_AT_ONCE):
-            windows, later = source.combine(source.single_windows(crowded.pick(slice(low, high))))
+            windows, cuts = source.combine(source.single_windows(crowded.pick(slice(low, high))))
             outgoing.append(source.parcels(block, windows))
-            settled.append(later)
-        for later in settled:
-            cuts = np.rec.fromarrays([later.starts, later.windows + self.length - 1], dtype=_CUT)
-            outgoing.append(to_buckets(block, np.full(len(cuts), -1 - block), cuts))
+            settled.append(cuts)
+        outgoing += [to_buckets(block, np.full(len(cuts), -1 - block), cuts) for cuts in settled]
         return pa.concat_tables(outgoing)
 
     def judge(self, parcels: pa.Table) -> pa.Table:
@@ -207,9 +208,26 @@ class _Search:
         limits = np.arange(len(records)) * classes.shape[1]
         starts, ends = true_runs(earliest[classes.ravel()] < ages, limits)
         segment, offset = np.divmod(starts, classes.shape[1])
-        fields = [records["start"][segment] + offset, ends - starts + self.length - 1]
+        fields = [records["start"][segment] + offset, ends - starts, np.zeros_like(starts)]
         return segment, np.rec.fromarrays(fields, dtype=_CUT)
 
+    def cut_out(self, block: int, rows: pa.RecordBatch, parcels: pa.Table) -> pa.Table:
+        """Apply the cuts that were sent to a block."""
+        data, offsets = byte_view(rows["text"])
+        firsts, stops = true_runs(_repeated_windows(unpack(parcels, _CUT)[0], len(data)), offsets)
+        reach = np.zeros(len(data), np.uint32)
+        reach[firsts] = stops + self.length - 1
+        removed = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.uint32)
+        starts, ends = true_runs(removed, offsets)
+        first_run = np.searchsorted(starts, offsets)
+        origins = np.repeat(offsets[:-1], np.diff(first_run))
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        kept = binary_array(data[~removed], offsets - offsets_of(ends - starts)[first_run])
+        return pa.table(
+            [rows["locator"], np.diff(offsets), list_array(spans, first_run), kept],
+            ["locator", "n_bytes", "removed", "kept"],
+        )
+
 
 class _Source:
     """A block's bytes and ids, from which its segments are read."""
@@ -224,14 +242,16 @@ class _Source:
         buckets = (segments.hashes >> np.uint64(32)) % np.uint64(self._search.buckets)
         return to_buckets(block, buckets, self._records(segments))
 
-    def combine(self, segments: _Segments) -> tuple[_Segments, _Segments]:
-        """Of equal segments, those in the block's earliest document, and the later ones."""
+    def combine(self, segments: _Segments) -> tuple[_Segments, np.ndarray]:
+        """Of equal segments the first in the earliest document, and cuts for the others."""
         records = self._records(segments)
-        strings, string_of = _distinct_rows(records["bytes"])
-        earliest = np.full(len(strings), _NO_ID)
-        np.minimum.at(earliest, string_of, records["owner"])
-        later = earliest[string_of] < records["owner"]
-        return segments.pick(~later), segments.pick(later)
+        _, string_of = _distinct_rows(records["bytes"])
+        order = np.lexsort([records["start"], records["owner"], string_of])
+        model = records[order[run_bounds(string_of[order])[:-1]]][["start", "owner"]][string_of]
+        twin = (segments.starts - model["start"]) * (records["owner"] == model["owner"])
+        cuts = np.rec.fromarrays([segments.starts, segments.windows, twin], dtype=_CUT)
+        is_model = segments.starts == model["start"]
+        return segments.pick(is_model), cuts[~is_model]
 
     def single_windows(self, segments: _Segments) -> _Segments:
         """Each window as a segment of its own, routed by all its bytes."""
@@ -276,21 +296,14 @@ def _collections(keys: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
         yield order[ranges(starts[low:high], sizes[low:high])]
 
 
-def _cut_out(block: int, rows: pa.RecordBatch, parcels: pa.Table) -> pa.Table:
-    data, offsets = byte_view(rows["text"])
-    cuts = unpack(parcels, _CUT)[0]
-    reach = np.zeros(len(data), np.uint32)
-    np.maximum.at(reach, cuts["start"], cuts["start"] + cuts["length"])
-    removed = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.uint32)
-    starts, ends = true_runs(removed, offsets)
-    first_run = np.searchsorted(starts, offsets)
-    origins = np.repeat(offsets[:-1], np.diff(first_run))
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    return pa.table(
-        {
-            "locator": rows["locator"],
-            "n_bytes": np.diff(offsets),
-            "removed": list_array(spans, first_run),
-            "kept": binary_array(data[~removed], offsets - offsets_of(ends - starts)[first_run]),
-        }
-    )
+def _repeated_windows(cuts: np.ndarray, size: int) -> np.ndarray:
+    """A flag for each byte of a block at which a window that must go begins."""
+    certain, twins = cuts[cuts["twin"] == 0], cuts[cuts["twin"] > 0]
+    repeated = np.zeros(size, bool)
+    repeated[ranges(certain["start"], certain["windows"])] = True
+    places = ranges(twins["start"], twins["windows"])
+    models = places - np.repeat(twins["twin"], twins["windows"])
+    # Segments were combined first and their windows then, so a model may be a twin itself.
+    for _ in range(2):
+        repeated[places] = repeated[models]
+    return repeated

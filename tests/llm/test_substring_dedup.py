@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from spanwise.llm.blocks import BLOCK_BYTES
+from spanwise.llm.blocks import BLOCK_BYTES, Blocks
 from spanwise.llm.collection_bwt import END, transform
 from spanwise.llm.shared_files import Folder, Tape
 from spanwise.llm.substring_dedup import remove_repeated_substrings
@@ -72,6 +72,19 @@ def test_removal_equals_brute_force(spark, length, max_group):
         assert_rows(summary(result), brute_force(rows, length))
 
 
+def test_endless_repetition_puts_next_to_nothing_into_the_buckets(spark, monkeypatch):
+    def spy(blocks, parcels, answer, deal=Blocks.map_buckets):
+        shipped.append(parcels.where("bucket >= 0 AND compressed").count())
+        return deal(blocks, parcels, answer)
+
+    shipped, rows = [], [(3, "z" * 90_000 + "."), (1, "zy" * 40_000), (2, "z" * 80_000 + "yz" * 99)]
+    monkeypatch.setattr(Blocks, "map_buckets", spy)
+    with configured(spark, {BLOCK_BYTES.name: 50_000}):
+        result = remove_repeated_substrings(corpus(spark, rows), max_group=100)
+        assert_rows(summary(result), brute_force(rows, 50))
+    assert shipped == [0, 0]
+
+
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     text = "".join(chr(0x30 + n) for n in range(70))
     rows = [(1, text[:60]), (2, text[60:]), (3, f" {text[:49]} "), (4, f" {text[5:55]} ")]
