@@ -52,7 +52,7 @@ def write_warc(
             draft, content, entries, offset = f".{uuid4().hex}", hashlib.sha256(), [], 0
             with folder.create(draft, _BUFFER_BYTES) as file:
                 while row and offset < file_bytes:
-                    member = gzip.compress(_record(row.pop("text"), row, date), 3, mtime=0)
+                    member = gzip.compress(_record(row.pop("text"), row, date), mtime=0)
                     file.write(member)
                     content.update(member)
                     entries.append(row | {"offset": offset, "length": len(member)})
