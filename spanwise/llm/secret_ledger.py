@@ -88,6 +88,7 @@ def _scan(contents: DataFrame, unseen: DataFrame, rules: list[SecretRule]) -> Da
         result = F.struct(
             F.lit(rule.version).alias("rule"),
             F.lit(rule.min_length).alias("min_length"),
+            F.lit(rule.whole_match).alias("whole_match"),
             F.when(F.regexp_like("text", pattern), matches).alias("matches"),
         )
         return F.when(F.substring("due", number, 1) == "1", result)
@@ -100,10 +101,12 @@ def _scan(contents: DataFrame, unseen: DataFrame, rules: list[SecretRule]) -> Da
 def _findings(scans: DataFrame) -> DataFrame:
     """Add up the lengths into positions."""
     matched = scans.select("blob", F.inline("scans")).where("matches IS NOT NULL").distinct()
-    matches = matched.select("blob", "rule", "min_length", F.posexplode("matches").alias("n", "m"))
+    each = F.posexplode("matches").alias("n", "m")
+    matches = matched.select("blob", "rule", "min_length", "whole_match", each)
     so_far = Window.partitionBy("blob", "rule").orderBy("n")
     placed = matches.withColumn("end", F.sum(F.col("m.gap") + F.col("m.whole")).over(so_far))
-    start = (F.col("end") - F.col("m.secret")).alias("start")
+    length = F.when(F.col("whole_match"), F.col("m.whole")).otherwise(F.col("m.secret"))
+    start = (F.col("end") - length).alias("start")
     return placed.where("m.secret >= min_length").select("blob", "rule", start, "end")
 
 

@@ -10,13 +10,15 @@ class SecretRule:
     """A Java regular expression, matched leftmost and without overlap.
 
     The secret is ``group``, which must end where the match does. A match must not be empty, and
-    one whose secret is shorter than ``min_length`` is dropped after it has consumed its text.
+    one whose secret is shorter than ``min_length`` is dropped after it has consumed its text. The
+    span that is reported covers the secret, or with ``whole_match`` all that was matched.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -25,7 +27,7 @@ class SecretRule:
         return f"{self.kind}@{digest[:16]}"
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
@@ -33,6 +35,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),

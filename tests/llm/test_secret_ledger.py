@@ -28,7 +28,7 @@ def brute_force(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -46,6 +46,18 @@ def test_spans_equal_brute_force(spark, output):
         assert_rows(found.selectExpr("doc_id", LISTED), expected)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, output):
+    rows = [
+        (1, "🙂 Password = 'abcdef'"),
+        (2, "password = 'abcde'"),
+        (3, f"token={'ab' * 12} api_key:AKIA{'X' * 16}"),
+    ]
+    assert_rows(
+        scan_versions(corpus(spark, rows), output).selectExpr("doc_id", LISTED),
+        [(1, "assign:2:20"), (2, ""), (3, "assign:0:30,hex:6:30,assign:31:59,access:39:59")],
+    )
+
+
 def test_further_kinds(spark, output):
     rows = [
         (1, "-----BEGIN RSA PRIVATE KEY-----"),
