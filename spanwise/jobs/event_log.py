@@ -13,7 +13,7 @@ from spanwise.functions.clock import instant
 from spanwise.functions.columns import any_of
 from spanwise.functions.hashing import SEPARATOR, Algorithm, Encoding, content_text, zoned_columns
 from spanwise.jobs.incremental import is_large, quarantine, quarantine_nulls
-from spanwise.operators.lookups import fits_broadcast
+from spanwise.operators.lookups import measured_bytes, never_broadcast
 from spanwise.operators.replays import (
     HASH,
     first_sightings,
@@ -21,6 +21,7 @@ from spanwise.operators.replays import (
     unseen_rows,
     with_content_hash,
 )
+from spanwise.settings import MAX_BROADCAST_BYTES
 from spanwise.sources import schemas
 from spanwise.sources.names import EVENT_FIELDS, POLL
 from spanwise.sources.scratch import materialize
@@ -31,6 +32,11 @@ LOG = "event_log"
 
 _DAY = r"\d{4}-\d\d-\d\d"
 
+# A broadcast passes through the driver on every load. That pays only for hashes that take next to
+# nothing, or that spare the shuffle of a log so many times their size.
+_FEW_HASHES_BYTES = 1024 * 1024
+_MIN_LOG_TO_HASHES = 256
+
 
 class KeyViolation(ValueError):
     """A batch would put a null or repeated hash into the log. Nothing was written."""
@@ -102,21 +108,23 @@ def unlogged(
 ) -> DataFrame:
     """Apply ``per_hash``, an aggregation by ``event_hash``, to the rows that the log doesn't hold.
 
-    Of a large log only the possible days are read. If the batch's hashes can be broadcast, they are
-    sent to that scan and its replays are dropped before anything is shuffled.
+    Of a large log only the possible days are read. If the batch's hashes are few, they are sent to
+    that scan and its replays are dropped before anything is shuffled. Otherwise batch and log meet
+    in a shuffle, and no hash passes through the driver.
     """
     if LOG not in store:
         return per_hash(hashed)
     if not is_large(store, LOG):
-        return unseen_rows(per_hash(hashed), store.read(LOG))
+        return unseen_rows(per_hash(hashed), never_broadcast(store.read(LOG)))
     hashed, days = materialize(hashed), None
     if store.has_parts(LOG) and key.event_time:
         mentioned = hashed.select(F.explode(key.possible_days(hashed)).alias("day"))
         stored = mentioned.where(F.col("day").isin(*store.parts(LOG)))
         days = {NO_PART, *stored.agg(F.collect_set("day")).first()[0]}
     logged, hashes = store.read(LOG, days).select(HASH), hashed.select(HASH)
-    if not fits_broadcast(hashes):
-        return unseen_rows(per_hash(hashed), logged)
+    few = max(_FEW_HASHES_BYTES, store.size(LOG) // _MIN_LOG_TO_HASHES)
+    if measured_bytes(hashes) > min(few, MAX_BROADCAST_BYTES.of(store.spark)):
+        return unseen_rows(per_hash(hashed), never_broadcast(logged))
     replays = logged.join(F.broadcast(hashes), HASH, "left_semi")
     return per_hash(unseen_rows(hashed, F.broadcast(replays)))
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.columns import all_present, without_nulls
 from spanwise.functions.hashing import fingerprint
-from spanwise.operators.lookups import broadcast_if_small, fits_broadcast, join_on_keys
+from spanwise.operators.lookups import (
+    broadcast_if_small,
+    fits_broadcast,
+    join_on_keys,
+    never_broadcast,
+)
 from spanwise.operators.replays import unseen_rows
 from spanwise.settings import SMALL_TABLE_BYTES
 from spanwise.sources.scratch import materialize
@@ -67,7 +72,7 @@ def not_yet_stored(store: Store, table: str, rows: DataFrame, key: str) -> DataF
     """The rows whose key the table doesn't hold."""
     if table not in store:
         return rows
-    return unseen_rows(rows, stored_candidates(store, table, [key], rows), key)
+    return unseen_rows(rows, never_broadcast(stored_candidates(store, table, [key], rows)), key)
 
 
 def append_unseen(store: Store, table: str, rows: DataFrame, key: str) -> DataFrame:

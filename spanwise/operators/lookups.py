@@ -9,13 +9,18 @@ from spanwise.functions.columns import all_of
 from spanwise.settings import MAX_BROADCAST_BYTES
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows of a flat table measure no more than ``MAX_BROADCAST_BYTES``. Runs a job."""
+def measured_bytes(df: DataFrame) -> int:
+    """About what the rows of a flat table take in memory. Runs a job."""
     width = F.lit(8 * (len(df.columns) + 1))
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             width += F.zeroifnull(F.octet_length(name))
-    return (df.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES.of(df.sparkSession)
+    return df.agg(F.sum(width)).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows of a flat table measure no more than ``MAX_BROADCAST_BYTES``. Runs a job."""
+    return measured_bytes(df) <= MAX_BROADCAST_BYTES.of(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -23,6 +28,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join side to be shuffled, however small Spark estimates it to be."""
+    return df.hint("merge")
+
+
 def join_on_keys(
     rows: DataFrame,
     per_key: DataFrame,

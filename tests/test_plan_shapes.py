@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.event_log import DELIMITED_KEY, load_polls, unlogged
+from spanwise.jobs.incremental import QUARANTINE, not_yet_stored
 from spanwise.jobs.snapshots import resolved_spans
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.spans import expand_months
@@ -70,6 +71,31 @@ def test_a_small_batch_neither_shuffles_a_large_log_nor_scans_its_past(spark, ou
     assert [name.split("/")[-2] for name in new.inputFiles()] == ["_part=2024-09-02"]
 
 
+@pytest.mark.usefixtures("either_size")
+def test_neither_a_log_nor_a_sizeable_batch_is_broadcast(spark, output, plan_of):
+    def poll(count):
+        event = ("a", 1, "tap", at("2024-09-02 08:00"), "{}", at("2024-09-03"))
+        ids = F.sequence(F.lit(1), F.lit(count)).cast("array<string>")
+        one = local_table(spark, [event], schemas.STAGING_EVENTS)
+        return one.withColumn("event_id", F.explode(ids))
+
+    load_polls(spark, poll(100), output)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        batch = DELIMITED_KEY.hashed(poll(30_000))
+        new = unlogged(Store(spark, output), batch, DELIMITED_KEY, lambda rows: rows)
+        assert new.toArrow().num_rows == 29_900
+        assert "Broadcast" not in plan_of(new)
+
+
+def test_the_quarantine_is_not_broadcast_to_find_replays(spark, output, plan_of):
+    broken = [("a", None, "tap", at("2024-09-02 08:00"), "{}", at("2024-09-03"))]
+    load_polls(spark, local_table(spark, broken, schemas.STAGING_EVENTS), output)
+    store = Store(spark, output)
+    new = not_yet_stored(store, QUARANTINE, store.read(QUARANTINE), "row_hash")
+    assert new.toArrow().num_rows == 0
+    assert "Broadcast" not in plan_of(new)
+
+
 @pytest.mark.parametrize(
     "query",
     [
