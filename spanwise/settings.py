@@ -31,3 +31,6 @@ MAX_BROADCAST_BYTES = Setting("spark.spanwise.maxBroadcastBytes", 32 * 1024 * 10
 
 # A stored table up to this size is simply read and written whole when a batch changes it.
 SMALL_TABLE_BYTES = Setting("spark.spanwise.smallTableBytes", 256 * 1024 * 1024)
+
+# A stream that sorts its input gets one task for so many bytes of dropped files.
+SORT_TASK_BYTES = Setting("spark.spanwise.sortTaskBytes", 8 * 1024 * 1024)

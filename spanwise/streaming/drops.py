@@ -5,7 +5,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanwise.functions.clock import interval_text
@@ -29,6 +31,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_CHECKPOINT = "_checkpoint"
+
 
 def read_drops(
     spark: SparkSession, location: str, schema: str, pace: Pace = CATCH_UP, as_text: bool = False
@@ -48,6 +52,27 @@ def read_drops(
     return reader.load(location)
 
 
+def largest_batch_bytes(spark: SparkSession, location: str, pace: Pace = CATCH_UP) -> int:
+    """The most that one micro-batch could take of the files that are there now. None is opened."""
+    try:
+        files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        # A stream may watch a pattern that nothing matches yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    sizes = files.select("length")
+    if pace.max_files:
+        sizes = sizes.orderBy(F.desc("length")).limit(pace.max_files)
+    return sizes.agg(F.sum("length")).first()[0] or 0
+
+
+def is_settled(store: Store) -> bool:
+    """Whether Spark has also noted the store's last micro-batch, and so won't repeat it."""
+    noted = f"{store.location}/{_CHECKPOINT}/commits/{store.last_batch}"
+    return Files(store.spark, noted).exists(noted)
+
+
 def fold_stream(
     stream: DataFrame,
     output: str,
@@ -60,7 +85,7 @@ def fold_stream(
     its own checkpoint, and that repeat is then skipped. The checkpoint lives in the store. If it is
     lost, the store refuses the new query, which would take every file for new.
     """
-    checkpoint = f"{output}/_checkpoint"
+    checkpoint = f"{output}/{_CHECKPOINT}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
@@ -69,6 +94,9 @@ def fold_stream(
         if number > store.last_batch:
             fold(store, batch)
             store.commit(number)
+        else:
+            # Nothing is stored again, but a query with state must run the batch to commit it.
+            batch.write.format("noop").mode("overwrite").save()
 
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", checkpoint)
     if pace.every is None:

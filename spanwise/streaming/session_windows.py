@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,33 @@ from pyspark.sql.streaming import StreamingQuery
 from spanwise.functions.clock import MICROSECOND, instant, interval_text, micros_between
 from spanwise.jobs.sessions import SESSIONS
 from spanwise.operators.islands import SESSION_GAP, with_duration
+from spanwise.settings import SORT_TASK_BYTES
 from spanwise.sources import schemas
 from spanwise.sources.names import LOGIN_TIME, USER
 from spanwise.sources.scratch import materialize
 from spanwise.sources.store import Store
-from spanwise.streaming.drops import CATCH_UP, Pace, fold_stream, read_drops
+from spanwise.streaming.drops import (
+    CATCH_UP,
+    Pace,
+    fold_stream,
+    is_settled,
+    largest_batch_bytes,
+    read_drops,
+)
 
 LATE_LOGINS = "late_logins"
 PROGRESS = "progress"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     # Each task sends on its sessions instead of its events, which defuses a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The watermark that closes sessions also decides what is late, instead of the one before it.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # All sessions of a backlog are state until the watermark moves, which a heap can't hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -67,17 +81,27 @@ def stream_session_log(
     A login whose own session the watermark has already passed goes to ``late_logins`` instead.
     ``progress`` counts all other ``logins`` that have a time; those that ``sessions`` doesn't count
     yet are in sessions still open.
+
+    The number of tasks follows the size of the files that are there at the start; see
+    ``SORT_TASK_BYTES``. The state keeps the number of partitions that it had at the first start.
     """
     logins = read_drops(spark, drops, schemas.LOGIN_EVENTS, pace).where(F.isnotnull(LOGIN_TIME))
-    finished = session_stream(logins, USER, LOGIN_TIME, gap, lateness)
+    needed = ceil(largest_batch_bytes(spark, drops, pace) / SORT_TASK_BYTES.of(spark))
+    tasks = max(needed, int(spark.conf.get(_PARTITIONS)))
+    # A task sorts all its logins to merge them, and a file split may hold tens of millions. Dealing
+    # them by user and day bounds that sort whatever the files are like, also for a busy user.
+    dealt = logins.repartition(tasks, *USER, F.col(LOGIN_TIME).cast("date"))
+    resumed = Store(spark, output)
+    if PROGRESS in resumed and is_settled(resumed):
+        # Once merged with a later login, a late one would slip past the watermark.
+        dealt = dealt.where(~_late(resumed.read(PROGRESS).first().newest_micros, gap, lateness))
+    finished = session_stream(dealt, USER, LOGIN_TIME, gap, lateness)
 
     def fold(store: Store, batch: DataFrame) -> None:
         batch = materialize(batch)
         arrived = batch.where(F.isnotnull(LOGIN_TIME)).select(*logins.columns)
         newest, count = store.read(PROGRESS).first() if PROGRESS in store else (None, 0)
-        # Spark keeps its watermark in whole milliseconds.
-        watermark = ((newest or 0) // 1000 - lateness // MICROSECOND // 1000) * 1000
-        late = _micros(LOGIN_TIME) + gap // MICROSECOND <= watermark
+        late = _late(newest, gap, lateness)
         progress = arrived.agg(
             F.greatest(F.max(_micros(LOGIN_TIME)), F.lit(newest)).alias("newest_micros"),
             (F.count_if(~late) + count).alias("logins"),
@@ -87,8 +111,9 @@ def stream_session_log(
         store.replace(PROGRESS, progress)
 
     # A query keeps the settings that it was started with.
-    before = {name: spark.conf.get(name) for name in _SETTINGS}
-    _configure(spark, _SETTINGS)
+    settings = _SETTINGS | {_PARTITIONS: str(tasks)}
+    before = {name: spark.conf.get(name) for name in settings}
+    _configure(spark, settings)
     try:
         both = finished.unionByName(logins, allowMissingColumns=True)
         return fold_stream(both, output, fold, pace)
@@ -96,6 +121,12 @@ def stream_session_log(
         _configure(spark, before)
 
 
+def _late(newest_micros: int | None, gap: timedelta, lateness: timedelta) -> Column:
+    # Spark keeps its watermark in whole milliseconds.
+    watermark = ((newest_micros or 0) // 1000 - lateness // MICROSECOND // 1000) * 1000
+    return _micros(LOGIN_TIME) + gap // MICROSECOND <= watermark
+
+
 def _micros(ts: str) -> Column:
     """Watermarks need a time after 1970. Counting from the year 1 gives one in any time zone."""
     return micros_between(instant(datetime.min), ts)

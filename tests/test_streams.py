@@ -19,14 +19,15 @@ from spanwise.jobs.sessions import SESSIONS
 from spanwise.jobs.snapshots import RESOLVED
 from spanwise.operators.islands import with_duration
 from spanwise.plans import streams_sql
+from spanwise.settings import SORT_TASK_BYTES
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
 from spanwise.sources.tables import table_path
 from spanwise.streaming import tables
-from spanwise.streaming.drops import Pace, read_drops
+from spanwise.streaming.drops import Pace, largest_batch_bytes, read_drops
 from spanwise.streaming.session_windows import LATE_LOGINS, PROGRESS, stream_session_log
 from tests.awkward_tables import arrow_table
-from tests.support import assert_rows, assert_same_table, at, day
+from tests.support import assert_rows, assert_same_table, at, configured, day
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -218,3 +219,61 @@ def test_emitted_open_and_late_logins_add_up_to_the_input(spark, drops, output):
     still_open = spark.read.format("statestore").load(f"{output}/_checkpoint")
     assert_rows(still_open.select("value.user_id", "value.count"), [(2, 2), (6, 1)])
     assert_rows(store.read(PROGRESS).select("logins"), [(4 + 3,)])
+
+
+def test_one_file_of_one_user_is_sorted_in_tasks_that_follow_its_size(spark, drops, output):
+    times = [at("2024-05-01 08:00") + n * timedelta(minutes=20) for n in range(500)]
+    logins = [(1, time) for time in times] + [(2, at("2024-06-01"))]
+    drop(drops, arrow_table("login_events", logins))
+    an_eleventh = Path(drops, "drop-0.parquet").stat().st_size // 11 + 1
+    with configured(spark, {SORT_TASK_BYTES.name: an_eleventh, "spark.sql.shuffle.partitions": 2}):
+        query = stream_session_log(spark, drops, output)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert_rows(Store(spark, output).read(SESSIONS), [(1, times[0], times[-1], 500, 499 * 20.0)])
+
+    tracker = spark.sparkContext.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(query.runId)))
+    scan, merge, *_ = map(tracker.getStageInfo, sorted(first_job.stageIds))
+    assert (scan.numTasks, merge.numTasks) == (1, 11)
+    state = query.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == 11 and "rocksdbSstFileSize" in state.customMetrics
+
+
+def test_the_largest_batch_is_all_files_or_the_largest_that_the_pace_allows(spark, tmp_path):
+    assert largest_batch_bytes(spark, str(tmp_path)) == 0
+    for name, size in (("a", 10), ("b", 300), ("c", 20), (".unfinished", 4000)):
+        (tmp_path / name).write_bytes(bytes(size))
+    assert largest_batch_bytes(spark, str(tmp_path)) == 330
+    assert largest_batch_bytes(spark, str(tmp_path), Pace(max_files=2)) == 320
+    assert largest_batch_bytes(spark, f"{tmp_path}/c") == 20
+    assert largest_batch_bytes(spark, f"{tmp_path}/*.parquet") == 0
+
+
+def stream_logins(spark, drops, output, *files):
+    for logins in files:
+        timed = [(user, at(f"2024-05-01 {time}")) for user, time in logins]
+        drop(drops, arrow_table("login_events", timed))
+    stream_session_log(spark, drops, output).awaitTermination()
+    return Store(spark, output)
+
+
+def test_a_late_login_joins_no_session_of_a_resumed_stream(spark, drops, output):
+    stream_logins(spark, drops, output, [(1, "12:00")])
+    files = [(2, "10:20"), (2, "10:40"), (3, "10:20")], [(3, "10:40"), (1, "15:00")]
+    store = stream_logins(spark, drops, output, *files)
+    assert_rows(store.read(LATE_LOGINS).select("user_id"), [(2,), (3,)])
+    assert_rows(store.read(SESSIONS).select("user_id", "event_count"), [(1, 1), (2, 1), (3, 1)])
+
+
+def test_a_repeated_batch_is_not_late_by_its_own_watermark(spark, drops, output):
+    def commit_and_crash(store, batch, commit=Store.commit):
+        commit(store, batch)
+        raise ConnectionError("crashed on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "commit", commit_and_crash)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            stream_logins(spark, drops, output, [(1, "08:00"), (2, "12:00")])
+    store = stream_logins(spark, drops, output, [(3, "15:00")])
+    assert_rows(store.read(SESSIONS).select("user_id", "event_count"), [(1, 1), (2, 1)])
