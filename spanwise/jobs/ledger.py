Shuffle spans, not months, in bill_deliveries_with_corrections

Symptom: Billing from 5 MB of deliveries wrote and read 299 MB of shuffle.
Evidence: 258 MB of it were spans already multiplied into months and postings (5.6M rows), then doubled into a charge and a reversal each (9.8M rows), for 0.89M ledger lines.
Fix: Resolved spans are partitioned by member, into spark.sql.shuffle.partitions tasks, before they are expanded, and each due is compared with the previous posting's in the same task. Only changes and a batch's first posting are shuffled to meet the ledger. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1469 -> 464 s, shuffle 3.19 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 36 -> 3 s, peak JVM execution memory of a task 906 -> 176 MB; at 6 GB of input CPU 3711 -> 1766 s, shuffle 19.40 -> 3.91 GB, spill 2.16 -> 0.00 GB, read 1.85 -> 1.64 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 1 GB of input CPU 1493 -> 597 s, shuffle 3.14 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 906 -> 176 MB.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanwise.functions.columns import rows_of
+from spanwise.functions.columns import all_of, rows_of
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.incremental import revise
 from spanwise.jobs.membership import with_rate
@@ -70,34 +70,58 @@ def _dues(reports: DataFrame, rates: DataFrame, days: list[date], horizon: Horiz
     of_span = Window.partitionBy(*SPAN_KEY).orderBy(posting)
     superseded = F.lead(posting, default=len(days)).over(of_span)
     standing = resolve_snapshots(numbered, [*SPAN_KEY, "posting"], DELIVERY, SPAN_VALUES)
+    # Spans are shuffled before they multiply into months and postings. At most one per start and
+    # posting is left by then, which bounds what any member can put into a task. Without a number,
+    # Spark would merge the partitions by their size before they multiply.
+    partitions = int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    standing = standing.repartition(partitions, *MEMBER)
     standing = proper_spans(standing.withColumn("until", superseded - 1), MEMBER, *SPAN)
     plans = (
         expand_months(standing, [*SPAN_KEY, *PLAN, "posting", "until"], *SPAN, horizon)
         .withColumn("posting", F.explode(F.sequence(posting, "until")))
         .where(F.col("month_start") <= calendar[posting])
-        .groupBy("posting", *_MONTH, "month_start")
+        .groupBy(*_MONTH, "posting", "month_start")
         .agg(F.max_by("plan_code", "enrollment_start").alias("plan_code"))
     )
     return with_rate(plans, rates, "month_start", horizon.whole_months())
 
 
 def _lines(dues: DataFrame, ledger: DataFrame, days: list[date]) -> DataFrame:
-    """What is due at one posting is charged there and taken back at the next."""
-    posting, due = F.col("posting"), F.zeroifnull("monthly_rate_usd")
-    moves = rows_of(
-        {"posting": posting, "plan_code": F.col("plan_code"), "due": due, "amount": due},
-        {"posting": posting + 1, "plan_code": None, "due": None, "amount": -due},
-    )
-    earlier = ledger.selectExpr(*_MONTH, "0 AS posting", "-amount_usd AS amount")
+    """Each change in what is due; the first posting also takes back what the ledger holds."""
+    posting, changes = F.col("posting"), _changes(dues, len(days))
+    earlier = ledger.groupBy(*_MONTH).agg(F.sum("amount_usd").alias("posted"))
+    settles = all_of(changes[name] == earlier[name] for name in _MONTH) & (posting == 0)
+    amount = F.zeroifnull("amount") - F.zeroifnull("posted")
     return (
-        dues.select(*_MONTH, moves)
-        .unionByName(earlier, allowMissingColumns=True)
-        .where(posting < len(days))
-        .groupBy(F.lit(days)[posting].alias("posted_on"), *_MONTH)
-        .agg(
-            F.max("plan_code").alias("plan_code"),
-            F.zeroifnull(F.sum("due")).cast("decimal(10,2)").alias("due_usd"),
-            F.sum("amount").cast("decimal(11,2)").alias("amount_usd"),
+        changes.join(earlier, settles, "full")
+        .select(
+            F.lit(days)[F.zeroifnull(posting)].alias("posted_on"),
+            *[F.coalesce(changes[name], earlier[name]).alias(name) for name in _MONTH],
+            "plan_code",
+            F.zeroifnull("due").cast("decimal(10,2)").alias("due_usd"),
+            amount.cast("decimal(11,2)").alias("amount_usd"),
         )
         .where(F.col("amount_usd") != 0)
     )
+
+
+def _changes(dues: DataFrame, postings: int) -> DataFrame:
+    """All dues of the first posting, and later ones by the ``amount`` that they rise or fall.
+
+    A month that is no longer covered at the next posting is credited there, without a plan.
+    """
+    posting, due = F.col("posting"), F.col("due")
+    of_month = Window.partitionBy(*_MONTH).orderBy(posting)
+    was_due = F.lag(posting).over(of_month) == posting - 1
+    stays_due = F.lead(posting, default=postings).over(of_month) == posting + 1
+    rise = due - F.when(was_due, F.lag(due).over(of_month)).otherwise(0)
+    moves = rows_of(
+        {"posting": posting, "plan_code": F.col("plan_code"), "due": due, "amount": F.col("rise")},
+        {"posting": posting + 1, "plan_code": None, "due": None, "amount": F.col("credit")},
+    )
+    return (
+        dues.withColumn("due", F.zeroifnull("monthly_rate_usd"))
+        .withColumns({"rise": rise, "credit": F.when(~stays_due, -due)})
+        .select(*_MONTH, moves)
+        .where((posting == 0) | (F.col("amount") != 0))
+    )

@@ -233,6 +233,46 @@ def test_posted_lines_stay_and_a_delivery_is_posted_once(spark, awkward, output)
     assert_same_table(ledger, awkward.sql(snapshots_sql.BILL_DELIVERIES_WITH_CORRECTIONS))
 
 
+@pytest.mark.parametrize("batch_size", [2, 4])
+def test_lapses_returns_and_unpriced_plans_are_billed_in_any_batch(spark, output, batch_size):
+    days = [day(f"2024-02-0{n}") for n in range(1, 5)]
+    start, end = day("2024-01-01"), day("2024-01-31")
+    oak, unlisted = (end, "OAK"), None
+    reported = {
+        1: [oak, (None, "OAK"), unlisted, oak],
+        2: [oak, (end, "ELM"), (end, "FIR"), (end, None)],
+        3: [(end, None), oak, (day("2023-12-31"), "OAK"), unlisted],
+        4: [oak, unlisted, oak, (end, "ASH")],
+        None: [oak] * 4,
+    }
+    reports = [
+        (received, member, start, *span)
+        for member, spans in reported.items()
+        for received, span in zip(days, spans, strict=True)
+        if span
+    ]
+    prices = [(plan, start, end, usd) for plan, usd in (("OAK", 10), ("ELM", 10), ("ASH", 25))]
+    rates = local_table(spark, prices, schemas.PLAN_RATES)
+    deliveries = local_table(spark, reports * 2, schemas.ENROLLMENT_SNAPSHOTS)
+    assert_rows(bill_deliveries(spark, deliveries.limit(0), output, rates, Horizon.year(2024)), [])
+    for batch in arrival_batches(deliveries, "file_received_date", batch_size):
+        ledger = bill_deliveries(spark, batch, output, rates, Horizon.year(2024))
+    assert_rows(
+        ledger,
+        [
+            (days[0], 1, 202401, "OAK", 10, 10),
+            (days[1], 1, 202401, None, 0, -10),
+            (days[3], 1, 202401, "OAK", 10, 10),
+            (days[0], 2, 202401, "OAK", 10, 10),
+            (days[2], 2, 202401, "FIR", 0, -10),
+            (days[1], 3, 202401, "OAK", 10, 10),
+            (days[2], 3, 202401, None, 0, -10),
+            (days[0], 4, 202401, "OAK", 10, 10),
+            (days[3], 4, 202401, "ASH", 25, 15),
+        ],
+    )
+
+
 def test_two_feeds_restart_without_applying_a_change_twice(spark, awkward, output):
     tables = ("customer_plan_history", "plan_changes", "profile_polls")
     arguments = (spark, *[table_path(awkward.path, name) for name in tables], output)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spanwise.functions.dates import Horizon
 from spanwise.jobs.event_log import DELIMITED_KEY, load_polls, unlogged
 from spanwise.jobs.incremental import QUARANTINE, not_yet_stored
+from spanwise.jobs.ledger import LEDGER, bill_deliveries
 from spanwise.jobs.snapshots import resolved_spans
 from spanwise.operators.lookups import broadcast_if_small
 from spanwise.operators.spans import expand_months
@@ -16,7 +17,7 @@ from spanwise.plans import attribution, history, membership, revenue, sessions
 from spanwise.settings import MAX_BROADCAST_BYTES
 from spanwise.sources import schemas
 from spanwise.sources.store import Store
-from spanwise.sources.tables import load, local_table
+from spanwise.sources.tables import load, local_table, table_path
 from tests.support import at, configured
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -96,6 +97,22 @@ def test_the_quarantine_is_not_broadcast_to_find_replays(spark, output, plan_of)
     assert "Broadcast" not in plan_of(new)
 
 
+def test_billing_shuffles_spans_and_not_their_months(spark, sample, output, plan_of, monkeypatch):
+    def spy(store, table, rows, append=Store.append):
+        plans[table] = plan_of(rows)
+        return append(store, table, rows)
+
+    plans = {}
+    monkeypatch.setattr(Store, "append", spy)
+    deliveries, rates = (table_path(sample.path, t) for t in ("enrollment_snapshots", "plan_rates"))
+    with configured(spark, {"spark.sql.shuffle.partitions": 5}):
+        bill_deliveries(spark, deliveries, output, rates, Horizon.year(2024))
+    without_rates = plans[LEDGER].partition("BroadcastExchange")[0]
+    months, _, spans = without_rates.rpartition("Generate explode")
+    assert (shuffles(spans), shuffles(months), months.count("Sort [")) == (2, 0, 1)
+    assert re.search(r"hashpartitioning\(member_id#\w+, 5\), REPARTITION_BY_NUM", spans)
+
+
 @pytest.mark.parametrize(
     "query",
     [
