Make fingerprints cheaper in benchmark_contamination

Symptom: Finding benchmark text took 545 CPU seconds per GB, nearly all of it in the JVM.
Evidence: The stage that fingerprints documents used 266 of 271 JVM seconds. It ran translate over every character, split words with a slow negated character class, hashed each word five times and took window minima in interpreted array lambdas.
Fix: Words are matched as they stand and hashed once, ignoring case; the exact A to Z folding is applied only to the words compared at a hit. Window minima are row expressions, which Spark compiles. The pipeline's decontamination stage uses the same code.
Effect: at 0.6 GB of input CPU 1714 -> 328 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 144 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8371 -> 2559 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 248 -> 129 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 1379 -> 398 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 122 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,8 @@ from spanwise.operators.lookups import broadcast_if_small
 from spanwise.sources.scratch import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tries a class range by range, so listing the letters is cheaper than excluding the rest.
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 
 def find_contamination(
@@ -47,7 +48,8 @@ def find_contamination(
             for n in sorted(lengths)
         ],
     )
-    known = known.select("fingerprint", "length", "item_id", _context(window, gram).alias("theirs"))
+    theirs = _folded(_context(window, gram))
+    known = known.select("fingerprint", "length", "item_id", theirs.alias("theirs"))
     known = broadcast_if_small(materialize(known.distinct()))
 
     own = docs.select(locator().alias("locator"), _words().alias("words"))
@@ -74,49 +76,54 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _words() -> Column:
-    folded = F.translate(whole_text(), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
 
 
-def _slide(values: str, width: int, combine) -> Column:
-    """``combine`` applied to every ``width`` consecutive elements of an array column."""
-    last = F.size(values) - width
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-    return F.transform(starts, lambda at: combine([F.get(values, at + n) for n in range(width)]))
+def _folded(text: Column) -> Column:
+    """Only A to Z in lower case. This is slow, so it is kept for the words around a hit."""
+    return F.translate(text, _UPPER, _UPPER.lower())
+
+
+def _word_hash(word: Column) -> Column:
+    """Equal for words that are equal once ``_folded``. The collation keeps the JVM's locale out."""
+    return F.xxhash64(F.lower(word.cast("string collate UNICODE")))
+
+
+def _gram_hashes(k: int) -> Column:
+    """A hash of the ``k`` word ``hashes`` from each place on, with that place in the low bits."""
+
+    def placed(first: Column, at: Column) -> Column:
+        others = [F.get("hashes", at + n) for n in range(1, k)]
+        return F.shiftleft(F.xxhash64(first, *others), 30).bitwiseOR(at)
+
+    return F.transform("hashes", placed)
 
 
 def _fingerprints(rows: DataFrame, lengths: list[int], window: int, gram: int) -> DataFrame:
     """Add a row for each ``fingerprint``, with its ``place``, under each window ``length``.
 
     A text without any keeps one row of nulls. A hash's low bits hold its place, so that the least
-    one of a window is its leftmost among equals and tells where it is.
+    one of a window is its leftmost among equals and tells where it is. ``ordinal`` is the first
+    window to choose it.
     """
     carried = rows.columns
-
-    def placed(hashes: Column) -> Column:
-        return F.transform(hashes, lambda value, at: F.shiftleft(value, 30) + at)
-
-    def least(values: list[Column]) -> Column:
-        return F.least(*values) if len(values) > 1 else values[0]
-
-    rows = rows.withColumns(
-        {
-            f"grams_{k}": placed(_slide("words", k, lambda words: F.xxhash64(*words)))
-            for k in {min(gram, length) for length in lengths}
-        }
-    )
-    chosen = [
-        F.struct(
-            F.lit(length).alias("length"),
-            F.array_distinct(
-                _slide(f"grams_{min(gram, length)}", max(length - gram, 0) + 1, least)
-            ).alias("chosen"),
-        )
+    by_length = [
+        F.struct(F.lit(length).alias("length"), F.col(f"grams_{min(gram, length)}").alias("grams"))
         for length in lengths
     ]
+    ordinal, last = F.col("ordinal"), F.size("words") - F.col("length")
+    width = F.greatest(F.col("length") - (gram - 1), F.lit(1))
+    least = F.array_min(F.slice("grams", ordinal + 1, width))
+    least_before = F.when(ordinal > 0, F.array_min(F.slice("grams", ordinal, width)))
+    # Windows are rows because Spark compiles row expressions, but interprets those of an array.
     return (
-        rows.select(*carried, F.inline_outer(F.array(*chosen)))
-        .select(*carried, "length", F.posexplode_outer("chosen").alias("ordinal", "value"))
+        rows.withColumn("hashes", F.transform("words", _word_hash))
+        .withColumns({f"grams_{k}": _gram_hashes(k) for k in {min(gram, n) for n in lengths}})
+        .select(*carried, F.inline_outer(F.array(*by_length)))
+        .withColumn("ordinal", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("value", least)
+        .where(F.coalesce(F.col("value") != least_before, F.lit(True)))
+        .select(*carried, "length", "ordinal", "value")
         .withColumn("fingerprint", F.shiftright("value", 30))
         .withColumn("place", F.col("value").bitwiseAND((1 << 30) - 1).cast("int"))
     )
@@ -124,16 +131,18 @@ def _fingerprints(rows: DataFrame, lengths: list[int], window: int, gram: int) -
 
 def _context(window: int, gram: int) -> Column:
     """The words that a window over the gram at ``place`` can reach, empty beyond the text."""
-    around = [F.get("words", F.col("place") + n) for n in range(gram - window, window)]
-    return F.concat_ws(" ", *[F.coalesce(word, F.lit("")) for word in around])
+    first, end = F.col("place") - (window - gram), F.col("place") + window
+    start, blank = F.greatest(first, F.lit(0)), F.lit(" ")
+    within = F.array_join(F.slice("words", start + 1, end - start), " ")
+    return F.concat(F.repeat(blank, -first), within, F.repeat(blank, end - F.size("words")))
 
 
 def _extend(hits: DataFrame, window: int, gram: int) -> DataFrame:
     """Grow each hit both ways while the words agree; it is a ``span`` if a whole window does."""
     behind = window - gram
-    agree = F.zip_with(
-        F.split("ours", " "), F.split("theirs", " "), lambda a, b: (a == b) & (a != "")
-    )
+
+    def same(ours: Column, theirs: Column) -> Column:
+        return (ours != "") & ((ours == theirs) | (_folded(ours) == theirs))
 
     def run(flags: Column) -> Column:
         return F.array_position(F.array_append(flags, False), False) - 1
@@ -141,6 +150,7 @@ def _extend(hits: DataFrame, window: int, gram: int) -> DataFrame:
     start = F.col("place") - run(F.reverse(F.slice("agree", 1, behind)))
     end = F.col("place") + run(F.slice("agree", behind + 1, window))
     span = F.when(end - start >= F.col("length"), F.struct(start.alias("start"), end.alias("end")))
+    agree = F.zip_with(F.split("ours", " "), F.split("theirs", " "), same)
     compared = hits.withColumn("agree", agree)
     return compared.select("locator", "n_words", "item_id", span.alias("span"))
 

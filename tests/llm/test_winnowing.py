@@ -72,6 +72,32 @@ def test_ten_shared_words_are_a_span_and_nine_are_not(spark):
     assert_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_only_ascii_letters_are_folded_in_any_locale(spark, language):
+    # Made up so that lower-casing all of Unicode, or by Turkish rules, would find other items.
+    texts = ["ÉCOLE Ici", "École ici", "école ici", "IŞIK", "iŞik", "ışık", "ΟΔΟΣ.A", "ΟΔΟΣ a"]
+    texts += ["οδος a", "\N{KELVIN SIGN}m", "KM", "km", "𐐀X\x00@[`{\x7f\x80", "𐐀x \x80"]
+    items = list(enumerate([*texts, "", None]))
+    documents = [*items, *items, (None, "Km"), (None, None), (0, "other")]
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag(language))
+    try:
+        assert_rows(summary(spark, documents, items), brute_force(documents, items))
+    finally:
+        locale.setDefault(usual)
+
+
+def test_a_document_is_split_and_hashed_once_and_folded_only_at_hits(spark):
+    found = find_contamination(corpus(spark, [(1, "a B c")]), benchmark(spark, [(1, "a b")]))
+    inlining = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+    with configured(spark, {"spark.sql.optimizer.excludedRules": inlining}):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    at_hits, _, everywhere = plan.partition("Join LeftOuter")
+    assert "translate(" in at_hits and "translate(" not in everywhere
+    assert everywhere.count("regexp_extract_all(") == everywhere.count("lower(") == 1
+
+
 def test_empty_tables(spark):
     assert_rows(summary(spark, [], [(1, "a b")]), [])
     assert_rows(summary(spark, [(1, "a b")], []), [(1, 2, 0, "")])
